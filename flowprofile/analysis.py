@@ -23,7 +23,7 @@ from flowprofile.functions.text import profile_key
 from flowprofile.operators import reports
 from flowprofile.operators.columns import normalize_columns, numeric_columns, resolve_label
 from flowprofile.operators.covariance import Projection
-from flowprofile.operators.features import FeatureSpace, fit_features
+from flowprofile.operators.features import fit_features
 from flowprofile.operators.kmeans import fit_profiles
 from flowprofile.operators.labels import filter_labels, main_attack_labels, supported_labels
 from flowprofile.operators.profiles import Profiles
@@ -77,25 +77,22 @@ class Analysis:
 
     def overview(self) -> DataFrame:
         """A row per profile with its scaled centre, size, fingerprint, stability and ranked actions."""
-        profile = ["label", "profile_id"]
-        names = f"CAST(array({', '.join(map(text_literal, self.top_features))}) AS array<string>)"
-        fingerprints = self.tables["fingerprints"].selectExpr(
-            *profile, f"{names} AS top_features", f"{double_array(map(quoted, self.top_features))} AS means"
-        )
+        space, profile = self.profiles.space, ["label", "profile_id"]
+        names = ", ".join(map(text_literal, self.top_features))
         in_order = F.expr("sort_array(collect_list(struct(rank, action))).action AS actions")
+        actions = self.tables["recommendations"].groupBy("profile_key").agg(in_order)
         return (
-            self.profiles.report()
+            self.profiles.sized("label_flows")
             .select("*", profile_key())
-            .join(fingerprints, profile)
-            .join(self.tables["stability"].select(*profile, "stability_pct"), profile)
-            .join(self.tables["recommendations"].groupBy("profile_key").agg(in_order), "profile_key", "left")
+            .join(self.tables["stability"], profile)
+            .join(actions, "profile_key", "left")
             .selectExpr(
                 *profile,
-                "centre",
+                f"{space.scaled('centre')} AS centre",
                 "flow_count",
                 "label_flows",
-                "top_features",
-                "means",
+                f"CAST(array({names}) AS array<string>) AS top_features",
+                f"{double_array(space.pick('mean', self.top_features))} AS means",
                 "stability_pct",
                 "coalesce(actions, array()) AS actions",
             )
@@ -186,7 +183,7 @@ def analyze(
             "rank int, feature string, importance double",
         ),
         **profiles.to_tables(),
-        "fingerprints": profiles.table.selectExpr("label", "profile_id", "flow_count", *_means(space, top)),
+        "fingerprints": reports.fingerprint_cells(profiles.table, space, top),
         "recommendations": recommendations,
         "stability": stability,
     }
@@ -238,9 +235,3 @@ def _report_refused(captures: Captures, store: Store) -> None:
     version = store.replace({"files": captures.refused_files()})
     for status, files in sorted(version.read("files").groupBy("status").count().collect()):
         log.warning("Refused %d capture file(s) as %s; they are listed in %s/files.", files, status, version.path)
-
-
-def _means(space: FeatureSpace, features: Sequence[str]) -> list[str]:
-    """A measured profile's mean of each of these columns, null for one that did not become a feature."""
-    means = dict(zip(space.names, space.elements("mean")))
-    return [f"{means.get(name, 'double(NULL)')} AS {quoted(name)}" for name in features]

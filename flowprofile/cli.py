@@ -63,14 +63,13 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Analysis:
 
 def _show(analysis: Analysis) -> None:
     tables = analysis.tables
+    means = reports.fingerprint_table(tables["fingerprints"])
     sections = {
         "Summary": tables["summary"],
-        "Recommended actions": reports.recommendation_table(tables["recommendations"]).orderBy("profile_key"),
-        "Stability under noise": tables["stability"].select("label", "profile_name", "score_text").orderBy(1, 2),
+        "Recommended actions": reports.recommendation_table(tables["recommendations"]),
+        "Stability under noise": tables["stability"].select("label", "profile_name", "score_text"),
+        "Fingerprints": means.select("label", "display_name", means.colRegex("`text_.*`")),
     }
-    if analysis.top_features:
-        means = reports.fingerprint_table(tables["fingerprints"], analysis.top_features)
-        sections["Fingerprints"] = means.select("label", "display_name", means.colRegex("`text_.*`")).orderBy(1, 2)
     for title, table in sections.items():
         print(title)
-        table.show(100, truncate=False)
+        table.orderBy(1, 2).show(100, truncate=False)

@@ -30,7 +30,7 @@ def split_groups(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[t
     """Each distinct key in the batch, with the positions of its rows."""
     positions = np.arange(batch.num_rows)
     if not keys:
-        yield (), positions
+        yield from [((), positions)] if batch.num_rows else []
         return
     numbered = pa.table(batch.select(keys)).append_column("_row", pa.array(positions))
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])

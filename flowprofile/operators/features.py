@@ -56,6 +56,11 @@ class FeatureSpace:
         """The entries of an array expression or, without one, a point's own coordinates."""
         return [f"get({vector}, {i})" for i in range(len(self.names))] if vector else self.coordinates
 
+    def pick(self, vector: str, names: Sequence[str]) -> list[str]:
+        """A vector's entries for these columns, null for one that did not become a feature."""
+        entries = dict(zip(self.names, self.elements(vector)))
+        return [entries.get(name, "double(NULL)") for name in names]
+
     def named(self, vector: str | None = None) -> list[str]:
         """The entries of a vector, or of the point, as columns named after the features."""
         return [f"{value} AS {quoted(name)}" for value, name in zip(self.elements(vector), self.names)]

@@ -154,12 +154,15 @@ class Profiles:
         """The same centres, carrying what ``measure`` finds."""
         return self.with_groups(nest_profiles(self.measure(points), self.keys))
 
-    def report(self, total: str = "label_flows") -> DataFrame:
-        """Measured profiles with their centres in scaled units, and their group's size in ``total``."""
+    def sized(self, total: str) -> DataFrame:
+        """A row per measured profile, with the number of flows in its whole group in ``total``."""
         size = f"aggregate(profiles.flow_count, 0L, (sum, n) -> sum + n) AS {total}"
-        return self.groups.table.selectExpr(*self.keys, size, "inline(profiles)").selectExpr(
-            *self.keys, "profile_id", f"{self.space.scaled('centre')} AS centre", "flow_count", "cost", total
-        )
+        return self.groups.table.selectExpr(*self.keys, size, "inline(profiles)")
+
+    def report(self, total: str = "label_flows") -> DataFrame:
+        """The ``sized`` profiles with their centres in scaled units."""
+        centre = f"{self.space.scaled('centre')} AS centre"
+        return self.sized(total).selectExpr(*self.keys, "profile_id", centre, "flow_count", "cost", total)
 
 
 def nest_profiles(table: DataFrame, keys: Sequence[str]) -> DataFrame:

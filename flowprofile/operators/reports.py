@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import quoted
+from flowprofile.functions.sql import text_literal
 from flowprofile.functions.text import NO_ACTION, display_name, display_number, profile_name
+from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.kmeans import PROFILES_PER_GROUP
 from flowprofile.operators.ratings import TOP_ACTIONS
 
@@ -20,9 +21,16 @@ def key_features(ranked: Sequence[str]) -> str:
     return ", ".join(ranked[:KEY_FEATURES])
 
 
-def fingerprint_table(fingerprints: DataFrame, features: Sequence[str], k: int = PROFILES_PER_GROUP) -> DataFrame:
-    """Fingerprints transposed: a row per label and feature, with each profile's mean as number and text."""
-    cells = fingerprints.unpivot(["label", "profile_id"], [quoted(name) for name in features], "feature", "mean")
+def fingerprint_cells(profiles: DataFrame, space: FeatureSpace, features: Sequence[str]) -> DataFrame:
+    """From profiles with a ``mean`` vector, a row per profile and feature; null if the space lacks it."""
+    means = zip(map(text_literal, features), space.pick("mean", features))
+    cells = ", ".join(f"struct({name}, {mean})" for name, mean in means)
+    typed = f"CAST(array({cells}) AS array<struct<feature: string, mean: double>>)"
+    return profiles.selectExpr("label", "profile_id", f"inline({typed})")
+
+
+def fingerprint_table(cells: DataFrame, k: int = PROFILES_PER_GROUP) -> DataFrame:
+    """``fingerprint_cells`` as a row per label and feature, with each profile's mean as number and text."""
     means = cells.groupBy("label", "feature").agg(
         *[F.expr(f"max(mean) FILTER (WHERE profile_id = {i}) AS mean_{i}") for i in range(k)]
     )

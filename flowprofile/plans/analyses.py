@@ -47,7 +47,7 @@ def outcome_driven_analysis(spark: SparkSession, data_dir: str, output_dir: str
     actions = read_actions(spark, data_dir)
     analysis = analyze_parquet(spark, path, "full", output_dir, actions, FLOW_KEY, responses=responses)
     profile = ["label", "profile_id"]
-    profiles = analysis.tables["fingerprints"].select(*profile, profile_key(), "flow_count")
+    profiles = analysis.tables["centres"].select(*profile, profile_key(), "flow_count")
     profiles = profiles.join(analysis.tables["stability"].select(*profile, "stability_pct"), profile)
     return profiles.join(analysis.tables["recommendations"], "profile_key")
 

@@ -31,7 +31,9 @@ def profile_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fingerprint_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprints as a report shows them: a row per feature and a column per profile."""
-    return reports.fingerprint_table(profile_fingerprints(spark, data_dir), SIGNATURE_FEATURES)
+    flows, signatures = flows_and_signatures(spark, data_dir)
+    means = fingerprints.mean_vectors(flows, signatures)
+    return reports.fingerprint_table(reports.fingerprint_cells(means, signatures.space, SIGNATURE_FEATURES))
 
 
 def profile_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
