@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import double_array, quoted, text_literal
+from flowprofile.functions.sql import double_array, quoted, text_array
 from flowprofile.functions.text import profile_key
 from flowprofile.operators import reports
 from flowprofile.operators.columns import normalize_columns, numeric_columns, resolve_label
@@ -33,7 +33,7 @@ from flowprofile.operators.sampling import stratified_sample
 from flowprofile.operators.stability import centre_stability
 from flowprofile.operators.trees import TOP_FEATURES, fit_label_tree
 from flowprofile.runtime import concurrently, local_table, materialize, stage
-from flowprofile.sources.captures import LINE_KEY, PRESET_FEATURES, Captures, with_inferred_types
+from flowprofile.sources.captures import LINE_KEY, PRESET_FEATURES, Captures
 from flowprofile.sources.store import Store
 
 MODES = ("demo", "full")
@@ -43,13 +43,13 @@ PRESET_LABELS = ("ATTACK", "BENIGN")
 
 # The actions that are recommended from unless a catalogue is given.
 DEFAULT_ACTIONS = (
-    "Analyze-Payload",
-    "Apply-WAF-Rule",
-    "Blacklist-IP",
+    "Rate-Limit-IPs",
     "Block-Port-80",
     "Isolate-Host",
-    "Rate-Limit-IPs",
+    "Analyze-Payload",
     "Reset-Connection",
+    "Blacklist-IP",
+    "Apply-WAF-Rule",
 )
 
 log = logging.getLogger(__name__)
@@ -78,7 +78,6 @@ class Analysis:
     def overview(self) -> DataFrame:
         """A row per profile with its scaled centre, size, fingerprint, stability and ranked actions."""
         space, profile = self.profiles.space, ["label", "profile_id"]
-        names = ", ".join(map(text_literal, self.top_features))
         in_order = F.expr("sort_array(collect_list(struct(rank, action))).action AS actions")
         actions = self.tables["recommendations"].groupBy("profile_key").agg(in_order)
         return (
@@ -91,7 +90,7 @@ class Analysis:
                 f"{space.scaled('centre')} AS centre",
                 "flow_count",
                 "label_flows",
-                f"CAST(array({names}) AS array<string>) AS top_features",
+                f"{text_array(self.top_features)} AS top_features",
                 f"{double_array(space.pick('mean', self.top_features))} AS means",
                 "stability_pct",
                 "coalesce(actions, array()) AS actions",
@@ -111,16 +110,14 @@ def flows_for_mode(flows: DataFrame, mode: str, key: Sequence[str] = ()) -> Data
 
     The demo sample is staged, so that the later scans read a twentieth of the data.
     """
-    flows = resolve_label(normalize_columns(flows))
-    needed = flows.select(*map(quoted, [*key, "label", *numeric_columns(flows, exclude=key)]))
-    rows = sample_for_mode(needed, mode)
+    rows = sample_for_mode(_needed_columns(resolve_label(normalize_columns(flows)), key), mode)
     return stage(rows, "demo-sample") if mode == "demo" else rows
 
 
 def captures_for_mode(captures: Captures, mode: str) -> DataFrame:
-    """CSV captures made ready for ``analyze``: the lines of the mode, with the types that they infer as."""
-    records = captures.records(captures.usable_names() or ["label"])
-    return with_inferred_types(sample_for_mode(records, mode, LINE_KEY))
+    """CSV captures made ready for ``analyze``: the lines of the mode, typed and staged so as to be parsed once."""
+    chosen = Captures(captures.files, sample_for_mode(captures.lines, mode, LINE_KEY))
+    return stage(_needed_columns(chosen.inferred_flows(), LINE_KEY), "captured-flows")
 
 
 def analyze(
@@ -231,6 +228,10 @@ def analyze_captures(
     return analysis
 
 
+def _needed_columns(flows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return flows.select(*map(quoted, [*key, "label", *numeric_columns(flows, exclude=key)]))
+
+
 def _report_refused(captures: Captures, store: Store) -> None:
     version = store.replace({"files": captures.refused_files()})
     for status, files in sorted(version.read("files").groupBy("status").count().collect()):

@@ -13,6 +13,13 @@ from flowprofile.operators import reports
 from flowprofile.sources.captures import PRESET_FEATURES, Captures
 from flowprofile.sources.tables import action_names
 
+SESSION_SETTINGS = {
+    "spark.app.name": "flowprofile",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # On very wide tables, prefer unfused operators to a fused method that is too long for the JIT compiler.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -20,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one analysis and return the exit status: 0 on success and 1 on failure."""
     options = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = SparkSession.builder.appName("flowprofile").getOrCreate()
+    spark = SparkSession.getActiveSession() or SparkSession.builder.config(map=SESSION_SETTINGS).getOrCreate()
     try:
         analysis = _run(spark, options)
         if analysis.has_profiles:

@@ -18,12 +18,28 @@ def result_schema(source: DataFrame, keys: Sequence[str], columns: str) -> tuple
     return schema, to_arrow_schema(schema)
 
 
-def to_matrix(rows: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
-    """Null-free numeric columns as a matrix of doubles with one line per row."""
-    matrix = np.empty((rows.num_rows, len(columns)))
-    for position, name in enumerate(columns):
-        matrix[:, position] = rows.column(name).to_numpy()
-    return matrix
+def to_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """A column of equally long arrays as a matrix with a line per row. Null entries become NaN."""
+    if isinstance(vectors, pa.ChunkedArray):
+        vectors = vectors.combine_chunks()
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), width)
+
+
+def to_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def rebatch(batches: Iterator[pa.RecordBatch], size_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about this size."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.nbytes
+        if held >= size_bytes:
+            yield pa.concat_batches(waiting)
+            waiting, held = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
 
 
 def split_groups(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[tuple, np.ndarray]]:

@@ -11,14 +11,26 @@ from flowprofile.functions.sql import double_literal, text_literal
 SEED = 42
 
 
+def random_bits(seed: int, purpose: str, *key: str) -> str:
+    """A uniformly drawn long."""
+    return f"xxhash64({int(seed)}L, {text_literal(purpose)}, {', '.join(key)})"
+
+
 def uniform(seed: int, purpose: str, *key: str) -> str:
     """A uniform draw strictly between 0 and 1."""
-    bits = f"shiftrightunsigned(xxhash64({int(seed)}L, {text_literal(purpose)}, {', '.join(key)}), 12)"
-    return f"(({bits} + 0.5D) * {double_literal(2.0**-52)})"
+    return _fraction(f"shiftrightunsigned({random_bits(seed, purpose, *key)}, 12)", 52)
+
+
+def gaussians(bits: str, n: int) -> list[str]:
+    """So many independent standard normal draws from one ``random_bits``, by the Box-Muller transform."""
+    draws = []
+    for pair in range(0, n, 2):
+        fresh = f"xxhash64({pair}, {bits})"
+        radius = f"sqrt(-2D * ln({_fraction(f'shiftrightunsigned({fresh}, 32)', 32)}))"
+        angle = f"2D * pi() * {_fraction(f'({fresh} & {2**32 - 1}L)', 32)}"
+        draws += [f"{radius} * cos({angle})", f"{radius} * sin({angle})"]
+    return draws[:n]
 
 
-def gaussian(seed: int, purpose: str, *key: str) -> str:
-    """A standard normal draw, by the Box-Muller transform."""
-    radius = uniform(seed, f"{purpose}/radius", *key)
-    angle = uniform(seed, f"{purpose}/angle", *key)
-    return f"(sqrt(-2D * ln({radius})) * cos(2D * pi() * {angle}))"
+def _fraction(number: str, bits: int) -> str:
+    return f"(({number} + 0.5D) * {double_literal(2.0**-bits)})"

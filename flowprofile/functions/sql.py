@@ -10,6 +10,8 @@ from collections.abc import Iterable, Sequence
 
 INFINITY = "double('Infinity')"
 
+_TERMS_PER_METHOD = 24
+
 
 def quoted(name: str) -> str:
     """A column name that is safe in SQL whatever characters it holds."""
@@ -36,8 +38,18 @@ def zero_filled(value: str, data_type: str = "double") -> str:
     return f"coalesce({finite(value, data_type)}, 0D)"
 
 
+def typed_array(items: Iterable[str], element_type: str) -> str:
+    """An array that has this element type even when it is empty."""
+    return f"CAST(array({', '.join(items)}) AS array<{element_type}>)"
+
+
 def double_array(items: Iterable[str]) -> str:
-    return f"CAST(array({', '.join(items)}) AS array<double>)"
+    return typed_array(items, "double")
+
+
+def text_array(values: Iterable[str]) -> str:
+    """A constant array of these texts."""
+    return typed_array(map(text_literal, values), "string")
 
 
 def total(terms: Sequence[str]) -> str:
@@ -48,14 +60,15 @@ def total(terms: Sequence[str]) -> str:
     return f"({total(terms[:half])} + {total(terms[half:])})"
 
 
-def compiled_apart(expression: str) -> str:
-    """The same value, computed in a generated method of its own.
+def compiled_total(terms: Sequence[str]) -> str:
+    """Like ``total``, for sums that are computed for every row of a large table.
 
     The JVM does not JIT-compile methods over 8 KB, which a few long sums in one projection exceed,
-    at a cost of five to ten times the run time. Spark moves an expression that occurs twice into
-    its own method and evaluates it once.
+    at a cost of five to ten times the run time. Spark moves an expression that occurs twice into a
+    method of its own and evaluates it once, so each stretch of terms is written twice.
     """
-    return f"greatest({expression}, {expression})"
+    stretches = [total(terms[i : i + _TERMS_PER_METHOD]) for i in range(0, len(terms), _TERMS_PER_METHOD)]
+    return total([f"greatest({stretch}, {stretch})" for stretch in stretches])
 
 
 def clock_hour(timestamp: str) -> str:

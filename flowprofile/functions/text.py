@@ -12,12 +12,12 @@ _PROFILE_KEY = r"(?s)\A(.*)_P([0-9]{1,9})\z"
 
 def is_benign(label: Column | str) -> Column:
     """Whether the label is plain 'benign' in any case. Such labels are not chosen for profiling."""
-    return F.lower(label) == "benign"
+    return F.regexp_like(label, F.lit(r"(?i)\Abenign\z"))
 
 
 def mentions_benign(label: Column | str) -> Column:
     """Whether a label or profile key contains 'benign' in any case. Such traffic needs no mitigation."""
-    return F.lower(label).contains("benign")
+    return F.regexp_like(label, F.lit("(?i)benign"))
 
 
 def profile_key(label: Column | str = "label", profile_id: Column | str = "profile_id") -> Column:
@@ -39,9 +39,9 @@ def profile_name(profile_id: Column | str = "profile_id") -> Column:
     return F.concat(F.lit("Profile "), profile_id)
 
 
-def display_name(feature: Column | str) -> Column:
+def display_name(feature: str) -> str:
     """A feature's heading in a report: ``flow_bytes_s`` becomes ``Flow Bytes S``."""
-    return F.initcap(F.translate(feature, "_", " "))
+    return feature.replace("_", " ").title()
 
 
 def display_number(value: Column | str, grouping: bool = True) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.arrow import result_schema, split_groups, to_matrix
-from flowprofile.functions.sql import compiled_apart, double_literal, total
+from flowprofile.functions.sql import compiled_total, double_literal, text_array
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.relational import Lookup
 
@@ -74,11 +74,11 @@ class Projection:
         keys = self.groups.keys
         components = self.groups.table.selectExpr(*keys, "posexplode(components) AS (i, axis)")
         entries = components.selectExpr("*", "posexplode(axis.loadings) AS (j, loading)")
-        return entries.select(
+        return entries.selectExpr(
             *keys,
-            F.expr("i + 1 AS component"),
-            F.lit(list(self.space.names)).cast("array<string>")[F.col("j")].alias("feature"),
-            F.expr(f"IF(abs(loading) < {double_literal(NEGLIGIBLE_LOADING)}, 0D, loading) AS loading"),
+            "i + 1 AS component",
+            f"get({text_array(self.space.names)}, j) AS feature",
+            f"IF(abs(loading) < {double_literal(NEGLIGIBLE_LOADING)}, 0D, loading) AS loading",
             "axis.variance_share",
         )
 
@@ -90,10 +90,9 @@ class Projection:
         lookup = self.groups.narrowed(self.groups.table.selectExpr(*self.groups.keys, *axes))
 
         def coordinate(axis: int) -> str:
-            if len(space.names) < axis:
+            if space.width < axis:
                 return "double(NULL)"
-            products = [f"{x} * {a}" for x, a in zip(space.coordinates, space.elements(f"_axis{axis}"))]
-            return compiled_apart(total(products))
+            return compiled_total([f"{x} * {a}" for x, a in zip(space.elements(), space.elements(f"_axis{axis}"))])
 
         placed = lookup.join(points).selectExpr("*", f"{coordinate(1)} AS pc1", f"{coordinate(2)} AS pc2")
         return placed.drop("_axis1", "_axis2")
@@ -121,8 +120,7 @@ def _from_scatter(
     Every task reduces its rows to one set of moments per group. Only those are shuffled, and they
     are merged as they stream in.
     """
-    coordinates, weights = space.coordinates, space.weights
-    points = points.select(*keys, *coordinates)
+    points, weights = points.select(*keys, "point"), space.weights
     partial_schema, partial_arrow = result_schema(points, keys, "n bigint, mean array<double>, scatter array<double>")
     schema, arrow_schema = result_schema(points, keys, columns)
 
@@ -136,7 +134,7 @@ def _from_scatter(
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups: dict[tuple, Moments] = {}
         for batch in batches:
-            matrix = to_matrix(batch, coordinates)
+            matrix = to_matrix(batch["point"], len(weights))
             for key, rows in split_groups(batch, keys):
                 found = _moments(matrix[rows])
                 groups[key] = _merge(groups[key], found) if key in groups else found

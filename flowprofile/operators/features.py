@@ -21,59 +21,67 @@ from flowprofile.operators.relational import Lookup, index_strings
 from flowprofile.operators.statistics import summarize
 from flowprofile.runtime import concurrently, local_table
 
+# All that screening and scaling need to know about a column.
+_DESCRIPTION = {
+    "has_nan": "bool_or(isnan({value}))",
+    "has_gaps": "bool_or({finite} IS NULL)",
+    "minimum": "min({finite})",
+    "maximum": "max({finite})",
+    "deviation": "stddev_samp({filled})",
+}
+
 
 @dataclass(frozen=True)
 class FeatureSpace:
     """Feature names with their scales; a scale of 0 marks a constant, which distances ignore.
 
-    Points and centres stay in original units, and scaling happens inside the distance. Methods that
-    return text return SQL expressions.
+    Points and centres are arrays in original units, and scaling happens inside the distance. Vectors
+    are passed to the methods, and returned by them, as SQL expressions.
     """
 
     names: tuple[str, ...]
     scales: tuple[float, ...]
 
     @property
-    def coordinates(self) -> list[str]:
-        """The columns in which ``locate`` puts the filled features."""
-        return [f"_x{position}" for position in range(len(self.names))]
+    def width(self) -> int:
+        return len(self.names)
 
     @property
     def weights(self) -> np.ndarray:
         return np.array([1 / scale if scale else 0.0 for scale in self.scales])
 
     def locate(self, flows: DataFrame, *keep: str) -> DataFrame:
-        """Turn flows into points: the ``keep`` expressions, then a zero-filled double per feature."""
-        types = dict(flows.dtypes)
-        filled = [zero_filled(quoted(name), types[name]) for name in self.names]
-        return flows.selectExpr(*keep, *[f"{value} AS {x}" for value, x in zip(filled, self.coordinates)])
+        """Turn flows into points: the ``keep`` expressions, and the zero-filled features in ``point``."""
+        return flows.selectExpr(*keep, f"{filled_vector(flows, self.names)} AS point")
 
-    def vector(self, aggregate: str = "") -> str:
-        """A point's coordinates as an array or, given an aggregate such as ``avg``, a group's."""
-        return double_array(f"{aggregate}({x})" for x in self.coordinates)
+    def elements(self, vector: str = "point") -> list[str]:
+        return [f"get({vector}, {position})" for position in range(self.width)]
 
-    def elements(self, vector: str | None = None) -> list[str]:
-        """The entries of an array expression or, without one, a point's own coordinates."""
-        return [f"get({vector}, {i})" for i in range(len(self.names))] if vector else self.coordinates
+    def aggregate(self, function: str, vector: str = "point") -> str:
+        """An aggregate such as ``avg`` of a group's vectors, entry by entry."""
+        return double_array(f"{function}({value})" for value in self.elements(vector))
 
     def pick(self, vector: str, names: Sequence[str]) -> list[str]:
         """A vector's entries for these columns, null for one that did not become a feature."""
         entries = dict(zip(self.names, self.elements(vector)))
         return [entries.get(name, "double(NULL)") for name in names]
 
-    def named(self, vector: str | None = None) -> list[str]:
-        """The entries of a vector, or of the point, as columns named after the features."""
+    def named(self, vector: str = "point") -> list[str]:
+        """A vector's entries as columns named after the features."""
         return [f"{value} AS {quoted(name)}" for value, name in zip(self.elements(vector), self.names)]
 
-    def scaled(self, vector: str | None = None) -> str:
-        """A vector, or the point, in units of the scales and not centred."""
+    def scaled(self, vector: str = "point") -> str:
+        """A vector in units of the scales, not centred."""
         pairs = zip(self.elements(vector), self.scales)
         return double_array(f"{value} / {double_literal(scale)}" if scale else "0D" for value, scale in pairs)
 
-    def squared_distance(self, to: str, origin: str | None = None) -> str:
-        """The squared scaled distance to the vector ``to`` from ``origin`` or, without one, the point."""
-        triples = zip(self.elements(origin), self.elements(to), self.weights)
-        return total([f"pow(({a} - {b}) * {double_literal(w)}, 2D)" for a, b, w in triples if w])
+    def squared_gaps(self, one: str, other: str) -> list[str]:
+        """The terms of ``squared_distance``."""
+        triples = zip(self.elements(one), self.elements(other), self.weights)
+        return [f"pow(({a} - {b}) * {double_literal(weight)}, 2D)" for a, b, weight in triples if weight]
+
+    def squared_distance(self, one: str, other: str) -> str:
+        return total(self.squared_gaps(one, other))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         rows = zip(range(len(self.names)), self.names, self.scales)
@@ -137,11 +145,19 @@ def assemble(flows: DataFrame, names: Sequence[str], *keep: str) -> DataFrame:
     return packed.withMetadata("features", {"names": list(names)})
 
 
-def unpack_vector(table: DataFrame, column: str, names: Sequence[str]) -> DataFrame:
-    """Replace an array by a column per entry. Rows whose array has another length are left out."""
-    others = [quoted(other) for other in table.columns if other != column]
-    entries = [f"get({quoted(column)}, {i}) AS {quoted(name)}" for i, name in enumerate(names)]
-    return table.where(F.size(quoted(column)) == len(names)).selectExpr(*others, *entries)
+def filled_vector(flows: DataFrame, names: Sequence[str]) -> str:
+    """SQL for an array of these columns, zero-filled."""
+    types = dict(flows.dtypes)
+    return double_array(zero_filled(quoted(name), types[name]) for name in names)
+
+
+def vector_points(table: DataFrame, column: str, width: int, *keep: str) -> tuple[DataFrame, FeatureSpace]:
+    """A table that already has vectors as points, and their space. Vectors of another width are left out."""
+    vectors = table.where(F.size(column) == width)
+    entries = vectors.selectExpr(f"posexplode({column}) AS (position, entry)")
+    scales = {row.position: _scale(row) for row in summarize(entries, ["entry"], _DESCRIPTION, ["position"]).collect()}
+    space = FeatureSpace(*zip(*[(f"{column}_{i}", scales.get(i, 0.0)) for i in range(width)]))
+    return vectors.selectExpr(*keep, f"transform({column}, entry -> {zero_filled('entry')}) AS point"), space
 
 
 @dataclass(frozen=True)
@@ -174,14 +190,7 @@ class Preparation:
 
 
 def _describe(flows: DataFrame, columns: Sequence[str]) -> list[Row]:
-    measures = {
-        "has_nan": "bool_or(isnan({value}))",
-        "has_gaps": "bool_or({finite} IS NULL)",
-        "minimum": "min({finite})",
-        "maximum": "max({finite})",
-        "deviation": "stddev_samp({filled})",
-    }
-    described = {row.feature: row for row in summarize(flows, columns, measures).collect()}
+    described = {row.feature: row for row in summarize(flows, columns, _DESCRIPTION).collect()}
     return [described[name] for name in columns]
 
 

@@ -25,7 +25,7 @@ _DISTINCT_SKETCH_BITS = 14
 def mean_vectors(flows: DataFrame, profiles: Profiles, by: Sequence[str] = ()) -> DataFrame:
     """The ``flow_count`` and ``mean`` vector of each profile that has flows, further split ``by`` columns."""
     grouped = profiles.score(flows, *by).groupBy(*profiles.keys, "profile_id", *by)
-    return grouped.agg(F.expr("count(*) AS flow_count"), F.expr(f"{profiles.space.vector('avg')} AS mean"))
+    return grouped.agg(F.expr("count(*) AS flow_count"), F.expr(f"{profiles.space.aggregate('avg')} AS mean"))
 
 
 def fingerprints(flows: DataFrame, profiles: Profiles) -> DataFrame:

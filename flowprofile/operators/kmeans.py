@@ -42,9 +42,10 @@ TASK_VALUES = 8_000_000
 # The expected size of the sample from which a large group takes its starting centres.
 START_ROWS = 50_000
 
-# A large group has settled when moving its centres would lower its cost by less than this share.
-# The second value only allows for rounding, for runs that must equal a fixed number of iterations.
-_FIT_TOLERANCE = 1e-4
+# A group has settled when moving its centres would lower its cost by less than this share: where an
+# iteration takes a scan, where it is cheap, and where only floating-point error may be ignored.
+_SCAN_TOLERANCE = 1e-4
+_TASK_TOLERANCE = 1e-6
 _EXACT_TOLERANCE = 1e-24
 
 
@@ -61,8 +62,9 @@ def fit_profiles(
 
     A group gets fewer only if it has fewer distinct points. No profile is empty, and they are numbered
     in the order of their centres. Several values of ``k`` are all fitted, under the further key ``k``.
+    A large group starts from a random sample of its rows, which repeats while they are read the same way.
     """
-    points = points.select(*keys, *space.coordinates).dropna(subset=list(keys))
+    points = points.select(*keys, "point").dropna(subset=list(keys))
     large = large_groups(points, space, keys)
     sample = points.withColumn("_whole", F.lit(True))
     if not large.is_empty:
@@ -74,7 +76,7 @@ def fit_profiles(
         keys = (*keys, "k")
 
     schema, arrow_schema = result_schema(sample, keys, f"profiles array<{MEASURED_PROFILE}>, whole boolean")
-    coordinates, weights = space.coordinates, space.weights
+    weights = space.weights
 
     def cluster(key: tuple, rows: pa.Table) -> pa.Table:
         group = {name: value.as_py() for name, value in zip(keys, key)}
@@ -82,13 +84,13 @@ def fit_profiles(
         if whole and rows.num_rows < min_rows:
             return arrow_schema.empty_table()
         # Ordering by content makes the seeded choices independent of how the rows arrived.
-        matrix = to_matrix(rows, coordinates)[np.argsort(rows["_order"].to_numpy())]
+        matrix = to_matrix(rows["point"], len(weights))[np.argsort(rows["_order"].to_numpy())]
         random = np.random.default_rng([seed, zlib.crc32(repr(group).encode())])
         start = _spread_out(matrix, weights, group["k"] if several else k, random)
         profiles = _iterate_in_task(matrix, start, weights, iterations, keep_identity=False)
         return pa.Table.from_pylist([{**group, "profiles": profiles, "whole": whole}], arrow_schema)
 
-    ordered = sample.selectExpr("*", f"xxhash64({space.vector()}) AS _order")
+    ordered = sample.withColumn("_order", F.xxhash64("point"))
     groups = Lookup.of(ordered.groupBy(*keys).applyInArrow(cluster, schema), *keys)
     fitted = Profiles(space, groups, max(k) if several else k)
     if large.is_empty:
@@ -136,14 +138,14 @@ def first_distinct_points(
     min_rows: int = MIN_SUPPORT,
 ) -> Profiles:
     """Starting centres that need no random choice: each group's first ``k`` distinct points by ``order``."""
-    points = points.select(*keys, order, *space.coordinates).dropna(subset=list(keys))
+    points = points.select(*keys, order, "point").dropna(subset=list(keys))
     schema, arrow_schema = result_schema(points, [*keys, order], "centre array<double>")
-    coordinates = space.coordinates
+    width = space.width
 
     def first_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             batch = batch.sort_by(order)
-            matrix, found = to_matrix(batch, coordinates), []
+            matrix, found = to_matrix(batch["point"], width), []
             for key, rows in split_groups(batch, keys):
                 for _ in range(k):
                     if len(rows):
@@ -162,13 +164,13 @@ def first_distinct_points(
 def large_groups(points: DataFrame, space: FeatureSpace, keys: Sequence[str]) -> Lookup:
     """The groups that must not be gathered in one task, with their row ``count``."""
     counts = points.groupBy(*keys).count()
-    return Lookup.of(counts.where(F.col("count") > TASK_VALUES // (len(space.names) + len(keys))), *keys)
+    return Lookup.of(counts.where(F.col("count") > TASK_VALUES // (space.width + len(keys))), *keys)
 
 
 def _refine(points: DataFrame, start: Profiles, iterations: int, stride: int) -> Iterator[tuple[int, Profiles]]:
     """The number of iterations done and the measured profiles, after each scan of the points."""
     space, keys = start.space, start.keys
-    points = points.select(*keys, *space.coordinates)
+    points = points.select(*keys, "point")
     known = start.groups.join(points, "left_semi")
     if not large_groups(known, space, keys).is_empty:
         yield from _iterate_across_tasks(points, start, iterations)
@@ -181,17 +183,19 @@ def _refine(points: DataFrame, start: Profiles, iterations: int, stride: int) ->
 
 
 def _refine_in_tasks(points: DataFrame, start: Profiles, iterations: int) -> Profiles:
-    keys, coordinates, weights = start.keys, start.space.coordinates, start.space.weights
+    keys, weights = start.keys, start.space.weights
     schema, arrow_schema = result_schema(points, keys, f"profiles array<{MEASURED_PROFILE}>")
 
     def refine(rows: pa.Table, model: pa.Table) -> pa.Table:
         [group] = model.to_pylist()
         centres = np.array([profile["centre"] for profile in group["profiles"]])
-        moved = _iterate_in_task(to_matrix(rows, coordinates), centres, weights, iterations, keep_identity=True)
+        matrix = to_matrix(rows["point"], len(weights))
+        moved = _iterate_in_task(matrix, centres, weights, iterations, keep_identity=True)
         for profile, before in zip(moved, group["profiles"]):
             profile["profile_id"] = before["profile_id"]
         return pa.Table.from_pylist([{**group, "profiles": moved}], arrow_schema)
 
+    # The points were filtered by this same table; fresh aliases keep the two sides of the cogroup apart.
     models = start.groups.table.selectExpr(*[f"{key} AS {key}" for key in keys], "profiles AS profiles")
     return start.with_groups(points.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(refine, schema))
 
@@ -205,7 +209,7 @@ def _iterate_across_tasks(
     ids follow their order. Without it they keep their identity.
     """
     saving = f"p.flow_count * {start.space.squared_distance('p.mean', 'p.centre')}"
-    tolerance = double_literal(_FIT_TOLERANCE if k else _EXACT_TOLERANCE)
+    tolerance = double_literal(_SCAN_TOLERANCE if k else _EXACT_TOLERANCE)
     moving = f"aggregate(profiles, 0D, (sum, p) -> sum + {saving} - {tolerance} * p.cost) > 0"
     same_ids = "transform(profiles, p -> struct(p.profile_id AS profile_id, p.mean AS centre))"
 
@@ -227,11 +231,8 @@ def _fill_empty(points: DataFrame, state: Profiles, k: str | None) -> Profiles:
     short = f"size({occupied}) < {k} AND exists(profiles, p -> p.cost > 0 OR p.flow_count = 0)"
     while k and not state.groups.table.where(short).isEmpty():
         lacking = state.where(short)
-        farthest = (
-            lacking.assign(points)
-            .groupBy(*state.keys)
-            .agg(F.expr(f"max(struct(squared_distance, {state.space.vector()} AS point)) AS farthest"))
-        )
+        assigned = lacking.assign(points).groupBy(*state.keys)
+        farthest = assigned.agg(F.expr("max(struct(squared_distance, point)) AS farthest"))
         added = "IF(farthest.squared_distance > 0, array(farthest.point), array())"
         centres = F.expr(_numbered(f"concat({occupied}.centre, {added})"))
         completed = lacking.groups.table.join(farthest, list(state.keys)).withColumn("profiles", centres)
@@ -270,7 +271,7 @@ def _iterate_in_task(
     points: np.ndarray, centres: np.ndarray, weights: np.ndarray, iterations: int, keep_identity: bool
 ) -> list[dict]:
     """Lloyd's algorithm on a group that fits in memory, giving its measured profiles."""
-    moves = 0
+    moves, tolerance = 0, 0.0 if keep_identity else _TASK_TOLERANCE
     while True:
         if not keep_identity:
             centres = np.array(sorted(centres.tolist()))
@@ -279,9 +280,10 @@ def _iterate_in_task(
         counts, sums = totals_by_centre(points, nearest, len(centres))
         costs = np.bincount(nearest, gaps, len(centres))
         means = np.where(costs[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
+        saving = counts @ (((means - centres) * weights) ** 2).sum(axis=1)
         if not keep_identity and not counts.all() and gaps.any():
             centres[counts.argmin()] = points[gaps.argmax()]
-        elif moves < iterations and not np.array_equal(means, centres):
+        elif moves < iterations and saving > tolerance * costs.sum():
             centres, moves = means, moves + 1
         else:
             fields = ("profile_id", "centre", "flow_count", "cost", "mean")

@@ -1,4 +1,4 @@
-"""Comparisons across labels: which known profile an unknown flow resembles, and which profiles are alike.
+"""Comparisons across labels: which known profile a doubtful flow resembles, and which profiles are alike.
 
 Each row is held against a whole catalogue of known behaviours inside its task, and only the best
 matches come out, so no pairs are ever produced. A catalogue that is too large for one broadcast is
@@ -31,7 +31,7 @@ _MATCHES = "array<struct<distance: double, label: string, profile_id: int>>"
 def triage(flows: DataFrame, profiles: Profiles, key: str = "flow_id") -> DataFrame:
     """For each distinct flow of a label without profiles, the nearest profile and the nearest other label."""
     space = profiles.space
-    unknown = profiles.groups.join(space.locate(flows, key, "label"), "left_anti").distinct()
+    unknown = profiles.groups.join(space.locate(flows, key, "label"), "left_anti")
     matched = _nearest(unknown, profiles.table, space, n=2, one_per_label=True)
     return matched.selectExpr(
         key,
@@ -41,7 +41,27 @@ def triage(flows: DataFrame, profiles: Profiles, key: str = "flow_id") -> DataFr
         "get(matches, 0).distance AS distance",
         "get(matches, 1).label AS runner_up_label",
         "get(matches, 1).distance AS runner_up_distance",
+    ).distinct()
+
+
+def suspect_labels(flows: DataFrame, profiles: Profiles, key: str = "flow_id", ratio: float = 5.0) -> DataFrame:
+    """The distinct flows that lie over ``ratio`` times nearer another label's profile than their own.
+
+    Flows within one scale unit of their own profile are never suspect, however well another fits, so
+    only the others are held against the catalogue.
+    """
+    scored = profiles.score(flows, key).where("distance > 1").select(key, "label", "profile_id", "distance", "point")
+    matched = _nearest(scored, profiles.table, profiles.space, n=1, one_per_label=False)
+    compared = matched.selectExpr(
+        key,
+        "label",
+        "profile_id",
+        "distance",
+        "get(matches, 0).label AS likely_label",
+        "get(matches, 0).profile_id AS likely_profile_id",
+        "get(matches, 0).distance AS likely_distance",
     )
+    return compared.where(F.col("distance") > ratio * F.col("likely_distance")).distinct()
 
 
 def similar_profiles(flows: DataFrame, profiles: Profiles, n: int = 3) -> DataFrame:
@@ -49,8 +69,7 @@ def similar_profiles(flows: DataFrame, profiles: Profiles, n: int = 3) -> DataFr
     space = profiles.space
     means = mean_vectors(exclude_benign(flows), profiles).selectExpr("label", "profile_id", "mean AS centre")
     means = materialize(means)
-    points = space.locate(means.selectExpr("label", "profile_id", *space.named("centre")), "label", "profile_id")
-    matched = _nearest(points, means, space, n, one_per_label=False)
+    matched = _nearest(means.withColumnRenamed("centre", "point"), means, space, n, one_per_label=False)
     return matched.selectExpr("label", "profile_id", "posexplode(matches) AS (i, match)").selectExpr(
         "label",
         "profile_id",
@@ -86,14 +105,14 @@ def _nearest_in_page(
         return points.withColumn("matches", F.array().cast(_MATCHES))
     shared = points.sparkSession.sparkContext.broadcast(sorted(map(tuple, page)))
     schema, arrow_schema = result_schema(points, points.columns, f"matches {_MATCHES}")
-    coordinates, weights = space.coordinates, space.weights
+    weights = space.weights
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, ids, centres = zip(*shared.value)
         codes = {name: code for code, name in enumerate(names)}
         label_of = np.array([codes[name] for name in names])
         for batch in batches:
-            distances = squared_distances(to_matrix(batch, coordinates), np.array(centres), weights)
+            distances = squared_distances(to_matrix(batch["point"], len(weights)), np.array(centres), weights)
             own = np.array([codes.get(label, -1) for label in batch["label"].to_pylist()])
             distances[own[:, None] == label_of] = np.inf
             rows = np.arange(batch.num_rows)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import double_literal, text_literal
+from flowprofile.functions.sql import double_literal, text_array, text_literal
 from flowprofile.operators.labels import exclude_benign
 
 
@@ -34,7 +34,7 @@ RULES = (
 def candidate_actions(profiles: DataFrame, actions: Sequence[str]) -> DataFrame:
     """Each distinct attack ``profile_key`` with each action of the catalogue."""
     keys = exclude_benign(profiles.select("profile_key"), "profile_key").distinct()
-    return keys.withColumn("action", F.explode(F.lit(list(actions)).cast("array<string>")))
+    return keys.withColumn("action", F.explode(F.expr(text_array(actions))))
 
 
 def with_prior(pairs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import compiled_apart, quoted
+from flowprofile.functions.sql import compiled_total, quoted
 from flowprofile.operators.features import FeatureSpace, fit_scales
 from flowprofile.operators.relational import Lookup
 from flowprofile.runtime import concurrently
@@ -22,9 +22,8 @@ MEASURED_PROFILE = (
     "struct<profile_id: int, centre: array<double>, flow_count: bigint, cost: double, mean: array<double>>"
 )
 
-# Distances are written out term by term so that they compile. These bound the terms in one generated
-# method, and in a projection before it gives way to an interpreted loop over the centres.
-_TERMS_PER_METHOD = 32
+# Distances are written out term by term so that they compile. Beyond this many terms they give way
+# to an interpreted loop over the centres.
 MAX_COMPILED_TERMS = 512
 
 
@@ -50,8 +49,7 @@ class Profiles:
     def from_signatures(cls, signatures: DataFrame, flows: DataFrame, features: Sequence[str]) -> Profiles:
         """Hand-written centres, with distances in units of the features' spread over all ``flows``."""
         unscaled = FeatureSpace(tuple(features), (1.0,) * len(features))
-        points = unscaled.locate(signatures, "label", "profile_id")
-        centres = points.selectExpr("label", "profile_id", f"{unscaled.vector()} AS centre")
+        centres = unscaled.locate(signatures, "label", "profile_id").withColumnRenamed("point", "centre")
         space, profiles = concurrently(
             flows.sparkSession, lambda: fit_scales(flows, features), lambda: cls.from_centres(centres, unscaled)
         )
@@ -86,13 +84,10 @@ class Profiles:
 
     def distances(self, field: str = "centre") -> str:
         """SQL for a joined point's squared distances to a vector of each profile, null in unused slots."""
-        terms = self.slots * len(self.space.names)
-        if terms > MAX_COMPILED_TERMS:
-            return f"transform(_{field}s, vector -> {self.space.squared_distance('vector')})"
-        distances = [self.space.squared_distance(f"_{field}{slot}") for slot in range(self.slots)]
-        if terms > _TERMS_PER_METHOD:
-            distances = [compiled_apart(distance) for distance in distances]
-        return f"array({', '.join(distances)})"
+        if self.slots * self.space.width > MAX_COMPILED_TERMS:
+            return f"transform(_{field}s, vector -> {self.space.squared_distance('point', 'vector')})"
+        gaps = [self.space.squared_gaps("point", f"_{field}{slot}") for slot in range(self.slots)]
+        return f"array({', '.join(map(compiled_total, gaps))})"
 
     def assign(self, points: DataFrame, keep_unmatched: bool = False, also: Sequence[str] = ()) -> DataFrame:
         """Give each point the nearest profile of its own group; ties go to the lowest ``profile_id``.
@@ -106,20 +101,18 @@ class Profiles:
         for field in ("centre", *also):
             vectors += [f"get(profiles, {slot}).{field} AS _{field}{slot}" for slot in range(self.slots)]
         lookup = self.groups.narrowed(self.groups.table.selectExpr(*self.keys, "profiles", *vectors))
-
-        def matched(value: str) -> str:
-            # Were it nullable, a later join would push a copy of the whole computation down as a filter.
-            return f"IF(_profile_ids IS NULL, NULL, {value})" if keep_unmatched else f"coalesce({value}, 0)"
-
+        nearest = "int(array_position(_distances, array_min(_distances))) - 1"
         return (
             lookup.join(points, "left" if keep_unmatched else "inner")
-            .selectExpr("*", f"{self.distances()} AS _distances")
-            .selectExpr("*", "int(array_position(_distances, array_min(_distances))) - 1 AS slot")
+            .selectExpr("*", f"{self.distances()} AS _computed")
+            # Filters are not pushed through a generator, so later ones do not compute the distances again.
+            .selectExpr("*", "explode(array(_computed)) AS _distances")
+            .selectExpr("*", f"nvl2(_profile_ids, {nearest}, NULL) AS slot")
             .selectExpr(
                 *map(quoted, points.columns),
-                f"{matched('get(_profile_ids, slot)')} AS profile_id",
-                f"{matched('get(_distances, slot)')} AS squared_distance",
-                f"{matched('sqrt(get(_distances, slot))')} AS distance",
+                "get(_profile_ids, slot) AS profile_id",
+                "get(_distances, slot) AS squared_distance",
+                "sqrt(get(_distances, slot)) AS distance",
                 "get(profiles, slot) AS profile",
                 "slot",
                 "profiles",
@@ -137,17 +130,14 @@ class Profiles:
         One scan with partial aggregation; only a few numbers per task and profile are shuffled. The
         mean is the centre itself if no point lies off it.
         """
-        totals = (
-            self.assign(points)
-            .groupBy(*self.keys, "profile_id")
-            .agg(*map(F.expr, ["count(*) AS n", "sum(squared_distance) AS sse", f"{self.space.vector('avg')} AS m"]))
-        )
+        measures = ["count(*) AS n", "sum(squared_distance) AS sse", f"{self.space.aggregate('avg')} AS average"]
+        totals = self.assign(points).groupBy(*self.keys, "profile_id").agg(*map(F.expr, measures))
         centres = self.table.select(*self.keys, "profile_id", "centre")
         return centres.join(totals, [*self.keys, "profile_id"], "left").selectExpr(
             *centres.columns,
             "coalesce(n, 0L) AS flow_count",
             "coalesce(sse, 0D) AS cost",
-            "IF(sse > 0, m, centre) AS mean",
+            "IF(sse > 0, average, centre) AS mean",
         )
 
     def measured(self, points: DataFrame) -> Profiles:

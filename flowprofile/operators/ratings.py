@@ -68,7 +68,8 @@ def best_actions(pairs: DataFrame, n: int = TOP_ACTIONS) -> DataFrame:
 
 def proven_actions(profiles: Profiles, ratings: DataFrame, actions: Sequence[str]) -> Lookup:
     """The best rated ``action`` of each of these profiles that has been rated, with its ``effectiveness``."""
-    wanted = ratings.join(profiles.table.select(profile_key()), "profile_key", "left_semi")
+    keys = profiles.groups.narrowed(profiles.table.select(profile_key())).by("profile_key")
+    wanted = keys.join(ratings, "left_semi")
     best = best_actions(pair_ratings(valid_ratings(wanted, actions)), n=1)
     return Lookup.of(best.select("profile_key", "action", "effectiveness"), "profile_key")
 
@@ -131,8 +132,8 @@ class RatingIndex:
         return {"profiles": self.profiles.table, "actions": self.actions.table}
 
     def encode(self, ratings: DataFrame) -> DataFrame:
-        """Add ``profile_idx`` and ``action_idx``."""
-        return self.actions.join(self.profiles.join(ratings))
+        """Replace ``profile_key`` and ``action`` by ``profile_idx`` and ``action_idx``."""
+        return self.actions.join(self.profiles.join(ratings)).drop("profile_key", "action")
 
     def decode(self, numbered: DataFrame) -> DataFrame:
         """Add the ``profile_key`` and ``action`` that those numbers stand for."""

@@ -17,15 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowprofile.functions.arrow import to_matrix, to_vectors
 from flowprofile.functions.draws import SEED
-from flowprofile.functions.sql import double_array, text_literal
-from flowprofile.operators.priors import RULES, Rule, effectiveness_priors
-from flowprofile.operators.ratings import TOP_ACTIONS
+from flowprofile.functions.sql import double_array, text_array, text_literal, typed_array
+from flowprofile.operators.priors import RULES, Rule, effectiveness_priors, with_prior
+from flowprofile.operators.ratings import TOP_ACTIONS, pair_ratings
 from flowprofile.operators.relational import Lookup
 from flowprofile.runtime import local_table, materialize
 
 RANK = 5
 PENALTY = 0.1
+BACKTEST_DAYS = 7
 
 # The action factors start from a fit to this many profiles, which saves most passes over all of them.
 START_PROFILES = 1_000
@@ -57,20 +59,19 @@ class Recommender:
 
     def top_actions(self, n: int = TOP_ACTIONS) -> DataFrame:
         """Each profile's ``n`` highest scoring actions, tried or not, with the ``observed`` rating if any."""
-        options = ", ".join(
-            f"struct(-scores[{i}] AS cost, {text_literal(action)} AS action, ratings[{i}] AS observed)"
-            for action, i in self._rated_actions().items()
-        )
-        typed = f"CAST(array({options}) AS array<struct<cost: double, action: string, observed: double>>)"
+        options = [
+            f"struct(-scores[{i}], {text_literal(action)}, ratings[{i}])" for action, i in self._rated_actions().items()
+        ]
+        typed = typed_array(options, "struct<cost: double, action: string, observed: double>")
         ranked = self.profiles.selectExpr("profile_key", f"posexplode(slice(sort_array({typed}), 1, {n}))")
         return ranked.selectExpr("profile_key", "pos + 1 AS rank", "col.action", "-col.cost AS score", "col.observed")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the ``predicted`` score to each row whose profile and action the model has seen."""
-        position = F.array_position(F.lit(list(self.actions)).cast("array<string>"), F.col("action"))
         known = pairs.where(F.col("action").isin(list(self._rated_actions())))
         scored = Lookup.of(self.profiles.select("profile_key", "scores"), "profile_key").join(known)
-        return scored.select(*pairs.columns, F.get("scores", position.cast("int") - 1).alias("predicted"))
+        position = f"int(array_position({text_array(self.actions)}, action)) - 1"
+        return scored.selectExpr(*pairs.columns, f"get(scores, {position}) AS predicted")
 
     def _rated_actions(self) -> dict[str, int]:
         return {action: i for i, action in enumerate(self.actions) if self.action_pairs[i]}
@@ -94,9 +95,9 @@ def fit_recommender(
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = _profile_factors(*_unpack(batch), factors, penalty)
-            batch = batch.append_column("factors", _as_lists(own))
-            yield batch.append_column("scores", _as_lists(own @ factors.T))
+            own = _profile_factors(*_unpack(batch, len(factors)), factors, penalty)
+            batch = batch.append_column("factors", to_vectors(own))
+            yield batch.append_column("scores", to_vectors(own @ factors.T))
 
     schema = "profile_key string, ratings array<double>, factors array<double>, scores array<double>"
     return Recommender(tuple(actions), factors, pairs, rows.mapInArrow(complete, schema))
@@ -134,12 +135,38 @@ def recommend_from_outcomes(
     )
 
 
-def backtest(ratings: DataFrame, actions: Sequence[str], days: int = 7) -> DataFrame:
-    """Predict the ratings of the last ``days`` from a model of the earlier ones. Undated ones are left out."""
+def split_by_time(ratings: DataFrame, days: int = BACKTEST_DAYS) -> tuple[DataFrame, DataFrame]:
+    """The ratings up to ``days`` before the latest, and the later ones. Undated ones are left out."""
     dated = materialize(ratings.where("rated_at IS NOT NULL"))
-    cut = dated.selectExpr(f"max(rated_at) - INTERVAL {int(days)} DAYS").scalar()
-    model = fit_recommender(dated.where(F.col("rated_at") <= cut), actions)
-    return model.predict(dated.where(F.col("rated_at") > cut))
+    cut = dated.selectExpr(f"string(max(rated_at) - INTERVAL {int(days)} DAYS)").first()[0]
+    later = F.col("rated_at") > F.lit(cut).cast(dated.schema["rated_at"].dataType)
+    return dated.where(~later), dated.where(later)
+
+
+def backtest(earlier: DataFrame, later: DataFrame, actions: Sequence[str]) -> DataFrame:
+    """The later ratings with what a model of the earlier ones ``predicted``, where it knows both sides."""
+    return fit_recommender(earlier, actions).predict(later)
+
+
+def compare_with_baselines(earlier: DataFrame, later: DataFrame, actions: Sequence[str]) -> DataFrame:
+    """The backtest's errors beside those of simpler predictions for the same ratings.
+
+    These are the rule's prior, the action's mean, and the pair's own mean where it has one.
+    """
+    pairs = Lookup.of(pair_ratings(earlier).withColumnRenamed("effectiveness", "pair_mean"), "profile_key", "action")
+    means = Lookup.of(pairs.table.groupBy("action").agg(F.avg("pair_mean").alias("action_mean")), "action")
+    tested = with_prior(means.join(pairs.join(backtest(earlier, later, actions), "left")))
+    guesses = """stack(4, 'factor_model', predicted, 'rule_prior', prior, 'action_mean', action_mean,
+        'pair_mean', coalesce(pair_mean, action_mean)) AS (method, guess)"""
+    return (
+        tested.selectExpr("effectiveness", guesses)
+        .groupBy("method")
+        .agg(
+            F.expr("count(*) AS rating_count"),
+            F.expr("sqrt(avg(pow(guess - effectiveness, 2))) AS rmse"),
+            F.expr("avg(guess - effectiveness) AS bias"),
+        )
+    )
 
 
 def _starting_factors(rows: DataFrame, guess: np.ndarray, penalty: float) -> np.ndarray:
@@ -148,14 +175,14 @@ def _starting_factors(rows: DataFrame, guess: np.ndarray, penalty: float) -> np.
     def converge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         factors = guess
         if sample := list(batches):
-            ratings, rated = _unpack(pa.concat_batches(sample))
+            ratings, rated = _unpack(pa.concat_batches(sample), len(factors))
             own = _profile_factors(ratings, rated, factors, penalty)
             for _ in range(500):
                 previous, factors = factors, _solve(*_equations(ratings.T, rated.T, own, penalty), factors, 2)
                 own = _solve(*_equations(ratings, rated, factors, penalty), own, 2)
                 if np.abs(factors - previous).max() < 1e-5:
                     break
-        yield pa.record_batch({"factors": _as_lists(factors)})
+        yield pa.record_batch({"factors": to_vectors(factors)})
 
     sample = rows.orderBy(F.xxhash64("profile_key")).limit(START_PROFILES).select("ratings")
     found = sample.mapInArrow(converge, "factors array<double>").collect()
@@ -172,7 +199,7 @@ def _action_equations(
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(sum(sizes))
         for batch in batches:
-            ratings, rated = _unpack(batch)
+            ratings, rated = _unpack(batch, len(factors))
             own = _profile_factors(ratings, rated, factors, penalty)
             gram, target = _equations(ratings.T, rated.T, own, penalty)
             constant = (ratings**2).sum() + penalty * rated.sum(axis=1) @ (own**2).sum(axis=1)
@@ -215,11 +242,7 @@ def _quadratic_loss(gram: np.ndarray, target: np.ndarray, factors: np.ndarray) -
     return np.einsum("ij,ijk,ik->", factors, gram, factors) - 2 * (target * factors).sum()
 
 
-def _unpack(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(batch: pa.RecordBatch, actions: int) -> tuple[np.ndarray, np.ndarray]:
     """A batch's ratings as a matrix with 0 for unrated pairs, and a matrix with 1 for the rated ones."""
-    ratings = batch["ratings"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)
+    ratings = to_matrix(batch["ratings"], actions)
     return np.nan_to_num(ratings), 1.0 - np.isnan(ratings)
-
-
-def _as_lists(matrix: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())

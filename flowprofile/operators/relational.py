@@ -69,19 +69,23 @@ def top_per_group(table: DataFrame, by: Sequence[str], order: Sequence[Column |
 
 
 def running_totals(
-    table: DataFrame, by: Sequence[str], order: Sequence[Column | str], totals: Mapping[str, Column]
+    table: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column | str],
+    totals: Mapping[str, Column],
+    largest_group: int,
 ) -> DataFrame:
     """Add the named running sums, current row included; ``order`` must tell a group's rows apart.
 
-    Up to ``WINDOW_ROWS`` rows this is a plain window. A larger table is cut into ranges that are
-    summed in parallel, each starting from the total of the ranges before it.
+    ``largest_group`` is a bound on a group's rows. Up to ``WINDOW_ROWS`` this is a plain window. Beyond
+    that the table is cut into ranges that are summed in parallel, each starting from the total of the
+    ranges before it.
     """
 
     def so_far(*partition: Column | str) -> Window:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    table = materialize(table)
-    if table.count() <= WINDOW_ROWS:
+    if largest_group <= WINDOW_ROWS:
         return table.withColumns({name: F.sum(value).over(so_far(*by)) for name, value in totals.items()})
 
     ranges = materialize(table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))
@@ -99,7 +103,8 @@ def running_totals(
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 in the given order, however many there are."""
-    numbered = running_totals(table, (), order, {name: F.lit(1)})
+    table = materialize(table)
+    numbered = running_totals(table, (), order, {name: F.lit(1)}, largest_group=table.count())
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import text_literal
+from flowprofile.functions.sql import text_literal, typed_array
 from flowprofile.functions.text import NO_ACTION, display_name, display_number, profile_name
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.kmeans import PROFILES_PER_GROUP
@@ -23,24 +23,19 @@ def key_features(ranked: Sequence[str]) -> str:
 
 def fingerprint_cells(profiles: DataFrame, space: FeatureSpace, features: Sequence[str]) -> DataFrame:
     """From profiles with a ``mean`` vector, a row per profile and feature; null if the space lacks it."""
-    means = zip(map(text_literal, features), space.pick("mean", features))
-    cells = ", ".join(f"struct({name}, {mean})" for name, mean in means)
-    typed = f"CAST(array({cells}) AS array<struct<feature: string, mean: double>>)"
+    cells = [
+        f"struct({text_literal(name)}, {text_literal(display_name(name))}, {mean})"
+        for name, mean in zip(features, space.pick("mean", features))
+    ]
+    typed = typed_array(cells, "struct<feature: string, display_name: string, mean: double>")
     return profiles.selectExpr("label", "profile_id", f"inline({typed})")
 
 
 def fingerprint_table(cells: DataFrame, k: int = PROFILES_PER_GROUP) -> DataFrame:
     """``fingerprint_cells`` as a row per label and feature, with each profile's mean as number and text."""
-    means = cells.groupBy("label", "feature").agg(
-        *[F.expr(f"max(mean) FILTER (WHERE profile_id = {i}) AS mean_{i}") for i in range(k)]
-    )
-    return means.select(
-        "label",
-        "feature",
-        display_name("feature").alias("display_name"),
-        *[f"mean_{i}" for i in range(k)],
-        *[display_number(f"mean_{i}").alias(f"text_{i}") for i in range(k)],
-    )
+    means = [F.expr(f"max(mean) FILTER (WHERE profile_id = {i}) AS mean_{i}") for i in range(k)]
+    texts = [display_number(f"mean_{i}").alias(f"text_{i}") for i in range(k)]
+    return cells.groupBy("label", "feature", "display_name").agg(*means).select("*", *texts)
 
 
 def recommendation_table(ranked: DataFrame, listed: DataFrame | None = None, n: int = TOP_ACTIONS) -> DataFrame:

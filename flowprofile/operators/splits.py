@@ -8,113 +8,141 @@ intervals whose bound reaches the best cut. Where the cuts fall affects the cost
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flowprofile.functions.arrow import rebatch, to_matrix
 from flowprofile.functions.draws import SEED
-from flowprofile.functions.sql import INFINITY, double_array, double_literal, quoted, zero_filled
-from flowprofile.operators.labels import labelled
+from flowprofile.functions.sql import double_literal
+from flowprofile.operators.features import filled_vector
+from flowprofile.operators.labels import count_labels, labelled
 from flowprofile.operators.relational import Lookup, running_totals
 from flowprofile.runtime import local_table, materialize
 
 # Gains this close count as equal, and the lowest of their thresholds wins.
 GAIN_TOLERANCE = 1e-12
 
-_SEARCH_STEPS = 8
-_CUTS = 2**_SEARCH_STEPS - 1
+CUTS = 400
+
+_COUNTING_BYTES = 64 * 2**20
+
+
+@dataclass(frozen=True)
+class _Labels:
+    """The ``flow_count`` of every label, with the sum of those counts and of their squares."""
+
+    sizes: Lookup
+    rows: int
+    squares: int
+
+    @classmethod
+    def of(cls, flows: DataFrame) -> _Labels:
+        sizes = Lookup.of(count_labels(flows), "label")
+        sums = sizes.table.selectExpr("sum(flow_count)", f"sum({_product('flow_count', 'flow_count')})").first()
+        return cls(sizes, *(int(value or 0) for value in sums))
 
 
 def best_single_splits(flows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Per zero-filled feature, the ``threshold`` with the highest Gini ``gain`` and the rows at or below it."""
-    flows, types = labelled(flows), dict(flows.dtypes)
-    names = local_table(flows.sparkSession, enumerate(features), "position int, feature string")
-    labels = Lookup.of(flows.groupBy("label").agg(F.count("*").alias("label_total")), "label")
-    rows, squares = labels.table.selectExpr("sum(label_total)", f"sum({_exact('label_total', 'label_total')})").first()
-    rows, squares = rows or 0, int(squares or 0)
-
-    vector = double_array(zero_filled(quoted(name), types[name]) for name in features)
-    vectors = flows.selectExpr("label", f"{vector} AS vector")
-    values = _with_next_cut(vectors, rows)
-    coarse = _gains(values.selectExpr("position", "cut AS threshold", "label"), labels, rows, squares)
-    # At most one row per feature and cut.
-    promising = F.broadcast(materialize(_promising_cuts(coarse, rows)))
-    refined = values.join(promising, ["position", "cut"], "left")
-    thresholds = refined.selectExpr("position", "IF(promising, value, cut) AS threshold", "label")
-    candidates = materialize(_gains(thresholds, labels, rows, squares).where(F.col("left_flows") < rows))
-
-    highest = F.broadcast(candidates.groupBy("position").agg(F.max("gain").alias("highest")))
+    points = labelled(flows).selectExpr("label", f"{filled_vector(flows, features)} AS point")
+    labels = _Labels.of(points)
+    # The values of a few random rows cut each feature into intervals with similar numbers of rows.
+    drawn = points.sample(min(1.0, CUTS / max(labels.rows, 1)), SEED).limit(2 * CUTS).toArrow()
+    cuts = [np.union1d(values, [np.inf]) for values in to_matrix(drawn["point"], len(features)).T]
+
+    at_cuts = _gains(_count_labels_by_threshold(points, cuts), labels, thresholds=2 * CUTS + 1)
+    promising = _promising_intervals(at_cuts, labels.rows).collect()
+    opened = [np.isin(own, [row.cut for row in promising if row.position == i]) for i, own in enumerate(cuts)]
+    thresholds = 2 * CUTS + 1 + sum(row.inside for row in promising)
+    candidates = _gains(_count_labels_by_threshold(points, cuts, opened), labels, thresholds)
+    candidates = materialize(candidates.where(F.col("left_flows") < labels.rows))
+
+    # One row per feature, which bounds the broadcast.
+    highest = candidates.groupBy("position").agg(F.max("gain").alias("highest"))
     best = (
-        candidates.join(highest, "position")
+        candidates.join(F.broadcast(highest), "position")
         .where(F.col("gain") >= F.col("highest") - GAIN_TOLERANCE)
         .groupBy("position")
         .agg(F.expr("min(struct(threshold, gain, left_flows)) AS best"))
     )
+    names = local_table(flows.sparkSession, enumerate(features), "position int, feature string")
     return names.join(best, "position", "left").selectExpr(
         "feature", "best.threshold", "coalesce(best.gain, 0D) AS gain", "best.left_flows"
     )
 
 
-def _with_next_cut(vectors: DataFrame, rows: int) -> DataFrame:
-    """A row per flow and feature, with its ``value`` and the lowest ``cut`` at or above it.
+def _count_labels_by_threshold(
+    points: DataFrame, cuts: list[np.ndarray], opened: list[np.ndarray] | None = None
+) -> DataFrame:
+    """Count each value under the next cut up or, if the interval below that cut is ``opened``, as itself."""
 
-    The cuts are the values of a few random rows, so the intervals hold similar numbers of rows.
-    """
-    chosen = vectors.sample(min(1.0, 0.9 * _CUTS / max(rows, 1)), SEED).limit(_CUTS)
-    padded = f"concat(sort_array(collect_set(value)), array_repeat({INFINITY}, {_CUTS})) AS cuts"
-    entries = "posexplode(vector) AS (position, value)"
-    cuts = materialize(chosen.selectExpr(entries).groupBy("position").agg(F.expr(padded)))
-    search = vectors.selectExpr("label", entries, "0 AS below").join(F.broadcast(cuts), "position", "left")
-    for step in reversed([2**power for power in range(_SEARCH_STEPS)]):
-        search = search.withColumn("below", F.expr(f"IF(value > cuts[below + {step - 1}], below + {step}, below)"))
-    return search.selectExpr("position", "label", "value", f"coalesce(cuts[below], {INFINITY}) AS cut")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, _COUNTING_BYTES):
+            encoded = batch["label"].dictionary_encode()
+            codes, names = encoded.indices.to_numpy(), encoded.dictionary
+            for position, column in enumerate(to_matrix(batch["point"], len(cuts)).T):
+                values, thresholds = np.ascontiguousarray(column), cuts[position]
+                if opened:
+                    thresholds = np.union1d(thresholds, values[opened[position][thresholds.searchsorted(values)]])
+                cells, n = np.unique(thresholds.searchsorted(values) * len(names) + codes, return_counts=True)
+                slot, code = np.divmod(cells, len(names))
+                columns = [np.full(len(n), position, np.int32), thresholds[slot], names.take(code), n]
+                yield pa.record_batch(columns, names=["position", "threshold", "label", "n"])
+
+    partial = points.mapInArrow(count, "position int, threshold double, label string, n bigint")
+    return partial.groupBy("position", "threshold", "label").agg(F.sum("n").alias("n"))
 
 
-def _gains(values: DataFrame, labels: Lookup, rows: int, squares: int) -> DataFrame:
-    """The ``gain`` and ``left_flows`` at every distinct threshold among the values.
+def _gains(counts: DataFrame, labels: _Labels, thresholds: int) -> DataFrame:
+    """The ``gain`` and ``left_flows`` at each of a feature's at most so many ``thresholds``.
 
     With L and R a label's rows on the two sides, the gain needs only the sums of L² and R² over the
-    labels. Each (threshold, label) count changes them by a known step, so two running totals do it
-    without a column per label.
+    labels. Each count changes them by a known step, so two running totals do it without a column
+    per label.
     """
-    counts = labels.join(values.groupBy("position", "threshold", "label").count())
-    per_label = running_totals(counts, ["position", "label"], ["threshold"], {"so_far": F.col("count")})
+    sized = labels.sizes.join(counts)
+    per_label = running_totals(sized, ["position", "label"], ["threshold"], {"so_far": F.col("n")}, thresholds)
     steps = per_label.groupBy("position", "threshold").agg(
-        F.expr("sum(count) AS moved"),
-        F.expr(f"sum({_exact('count', '2 * so_far - count')}) AS left_step"),
-        F.expr(f"sum({_exact('count', '2 * (label_total - so_far) + count')}) AS right_step"),
+        F.expr("sum(n) AS moved"),
+        F.expr(f"sum({_product('n', '2 * so_far - n')}) AS left_step"),
+        F.expr(f"sum({_product('n', '2 * (flow_count - so_far) + n')}) AS right_step"),
     )
     totals = {"left_flows": F.col("moved"), "left_squares": F.col("left_step"), "right_loss": F.col("right_step")}
-    right = f"try_divide(double({squares}BD - right_loss), {rows}L - left_flows)"
-    purity = f"(double(left_squares) / left_flows + {right} - {double_literal(squares / max(rows, 1))})"
-    return running_totals(steps, ["position"], ["threshold"], totals).selectExpr(
-        "position", "threshold", "left_flows", f"greatest({purity} / {rows}L, 0D) AS gain"
+    left = "double(left_squares) / left_flows"
+    right = f"try_divide(double({labels.squares}BD - right_loss), {labels.rows}L - left_flows)"
+    unsplit = double_literal(labels.squares / max(labels.rows, 1))
+    return running_totals(steps, ["position"], ["threshold"], totals, thresholds).selectExpr(
+        "position", "threshold", "left_flows", f"greatest(({left} + {right} - {unsplit}) / {labels.rows}L, 0D) AS gain"
     )
 
 
-def _promising_cuts(gains: DataFrame, rows: int) -> DataFrame:
-    """The cuts that end an interval in which the best threshold may lie.
+def _promising_intervals(gains: DataFrame, rows: int) -> DataFrame:
+    """The upper ``cut`` of each interval in which the best threshold may lie, and the rows ``inside`` it.
 
     A gain equals |D|² / (left rows × right rows), where D is how far the left side's label counts are
     from their fair shares. One row moves D by at most √2, which bounds |D| between two cuts, and the
     product of the sides is least at one of them.
     """
     ends = gains.selectExpr("*", f"double(left_flows) * ({rows}L - left_flows) AS sides")
-    before = "OVER (PARTITION BY position ORDER BY threshold)"
+    in_order = "OVER (PARTITION BY position ORDER BY threshold)"
     intervals = ends.selectExpr(
         "position",
         "threshold AS cut",
-        f"sqrt(gain * sides) + lag(sqrt(gain * sides), 1, 0D) {before} AS imbalance",
-        f"left_flows - lag(left_flows, 1, 0L) {before} AS inside",
-        f"least(sides, lag(sides, 1, 0D) {before}) AS sides",
+        f"sqrt(gain * sides) + lag(sqrt(gain * sides), 1, 0D) {in_order} AS imbalance",
+        f"left_flows - lag(left_flows, 1, 0L) {in_order} AS inside",
+        f"least(sides, lag(sides, 1, 0D) {in_order}) AS sides",
         "max(gain) OVER (PARTITION BY position) AS best",
     )
     margin = double_literal(1000 * GAIN_TOLERANCE)
     reachable = f"pow((imbalance + sqrt(2) * inside) / 2, 2) >= (best - {margin}) * sides"
-    return intervals.where(reachable).selectExpr("position", "cut", "true AS promising")
+    return intervals.where(reachable).select("position", "cut", "inside")
 
 
-def _exact(left: str, right: str) -> str:
-    """A product of two counts as a decimal; on large tables it overflows a long."""
+def _product(left: str, right: str) -> str:
+    """The product of two counts as a decimal; on large tables it overflows a long."""
     return f"CAST({left} AS decimal(18)) * CAST({right} AS decimal(18))"

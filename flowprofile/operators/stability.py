@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.arrow import result_schema
-from flowprofile.functions.draws import SEED, gaussian
+from flowprofile.functions.draws import SEED, gaussians, random_bits
 from flowprofile.functions.geometry import squared_distances
-from flowprofile.functions.sql import double_literal, quoted
+from flowprofile.functions.sql import double_array, double_literal, quoted
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.profiles import Profiles
 
@@ -62,46 +62,53 @@ def noisy_picks(
 def centre_stability(profiles: Profiles, noise: float = NOISE, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
     """The percentage of a centre's noisy copies that stay nearest to it: how well centres are separated."""
     own = noisy_picks(profiles, [noise], trials, seed).where("assigned_id = profile_id")
-    return own.selectExpr(
-        *profiles.keys, "profile_id", f"{trials} AS trials", "picks AS hits", f"100D * picks / {trials} AS stability_pct"
-    )
+    percentage = f"100D * picks / {trials} AS stability_pct"
+    return own.selectExpr(*profiles.keys, "profile_id", f"{trials} AS trials", "picks AS hits", percentage)
 
 
-def perturb(
-    points: DataFrame, space: FeatureSpace, key: str, trials: int, noise: float = NOISE, seed: int = SEED
-) -> DataFrame:
-    """Turn every point into ``trials`` noisy copies. Rows with the same ``key`` must be identical.
+def perturb(points: DataFrame, space: FeatureSpace, key: str, noise: float = NOISE, seed: int = SEED) -> DataFrame:
+    """Turn every point into as many noisy copies as its ``trials`` column says. ``key`` must be unique.
 
-    Identical rows have nothing to seed separate noise with, so they are counted and their trials
-    numbered through. The trials of a much repeated row are spread over the cluster in chunks.
+    A point with very many trials has them spread over the cluster in chunks.
     """
-    counted = points.groupBy(*points.columns).agg((F.count("*") * trials).alias("_trials"))
-    few = counted.where(f"_trials <= {TRIALS_PER_CHUNK}").selectExpr("*", "0L AS _first")
-    many = counted.where(f"_trials > {TRIALS_PER_CHUNK}").selectExpr(
-        "*", f"explode(sequence(0L, _trials - 1, {TRIALS_PER_CHUNK}L)) AS _first"
+    few = points.where(f"trials <= {TRIALS_PER_CHUNK}").selectExpr("*", "0L AS _first")
+    many = points.where(f"trials > {TRIALS_PER_CHUNK}").selectExpr(
+        "*", f"explode(sequence(0L, trials - 1, {TRIALS_PER_CHUNK}L)) AS _first"
     )
     chunks = few.union(many.repartition(points.sparkSession.sparkContext.defaultParallelism, key, "_first"))
-    numbers = f"sequence(_first, least(_first + {TRIALS_PER_CHUNK}, _trials) - 1)"
-    noisy = [
-        f"{x} + {double_literal(noise * scale)} * {gaussian(seed, x, quoted(key), '_trial')} AS {x}"
-        for x, scale in zip(space.coordinates, space.scales)
-    ]
-    unchanged = [quoted(name) for name in points.columns if name not in space.coordinates]
-    return chunks.selectExpr("*", f"explode_outer({numbers}) AS _trial").selectExpr(*unchanged, *noisy)
+    draws = zip(space.elements(), space.scales, gaussians("_bits", space.width))
+    noisy = double_array(f"{value} + {double_literal(noise * scale)} * {draw}" for value, scale, draw in draws)
+    return (
+        chunks.selectExpr("*", f"explode(sequence(_first, least(_first + {TRIALS_PER_CHUNK}, trials) - 1)) AS _trial")
+        .selectExpr("*", f"{random_bits(seed, 'noise', quoted(key), '_trial')} AS _bits")
+        .withColumn("point", F.expr(noisy))
+        .drop("trials", "_first", "_trial", "_bits")
+    )
 
 
 def flow_stability(
     flows: DataFrame, profiles: Profiles, key: str = "flow_id", trials: int = 5, noise: float = NOISE, seed: int = SEED
 ) -> DataFrame:
-    """The percentage of noisy copies of its own flows that each profile keeps."""
+    """The percentage of noisy copies of its own flows that each profile keeps, at ``trials`` per row.
+
+    Repeated rows have nothing to seed separate noise with, so they are counted and their trials
+    numbered through.
+    """
     space, keys = profiles.space, profiles.keys
-    points = profiles.score(flows, key).selectExpr(*keys, key, "profile_id AS origin", *space.coordinates)
-    again = profiles.assign(perturb(points, space, key, trials, noise, seed))
-    return again.groupBy(*keys, "origin").agg(
-        F.expr(f"count(*) div {trials} AS flow_count"),
-        F.expr("count(*) AS trials"),
-        F.expr("100D * count_if(profile_id = origin) / count(*) AS stability_pct"),
-    ).withColumnRenamed("origin", "profile_id")
+    distinct = profiles.groups.join(flows, "left_semi").groupBy(*keys, key, *map(quoted, space.names)).count()
+    points = profiles.score(distinct, key, "count").selectExpr(
+        *keys, key, "point", "profile_id AS origin", f"count * {trials} AS trials"
+    )
+    return (
+        profiles.assign(perturb(points, space, key, noise, seed))
+        .groupBy(*keys, "origin")
+        .agg(
+            F.expr(f"count(*) div {trials} AS flow_count"),
+            F.expr("count(*) AS trials"),
+            F.expr("100D * count_if(profile_id = origin) / count(*) AS stability_pct"),
+        )
+        .withColumnRenamed("origin", "profile_id")
+    )
 
 
 def _count_picks(test: dict, trials: int) -> np.ndarray:

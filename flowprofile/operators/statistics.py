@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.sql import double_literal, finite, quoted, text_literal, zero_filled
+from flowprofile.runtime import materialize
 
 # Beyond this many aggregates a stage falls out of whole-stage code generation and runs far slower.
 _AGGREGATES_PER_SCAN = 48
@@ -88,6 +89,22 @@ def missing_values(table: DataFrame, columns: Sequence[str], by: Sequence[str] =
     )
 
 
+def blind_spots(table: DataFrame, columns: Sequence[str], source: str, margin: float = 0.5) -> DataFrame:
+    """Where a ``source`` lacks a column in a share of its rows that is over ``margin`` above the others'."""
+    gaps = summarize(table, columns, {"flow_count": "count(*)", "missing": "count(*) - count({finite})"}, [source])
+    gaps = materialize(gaps)
+    # One row per feature, which bounds the broadcast.
+    overall = gaps.groupBy("feature").agg(F.sum("flow_count").alias("all_flows"), F.sum("missing").alias("all_missing"))
+    shares = gaps.join(F.broadcast(overall), "feature").selectExpr(
+        source,
+        "feature",
+        "flow_count",
+        "missing / flow_count AS missing_share",
+        "try_divide(all_missing - missing, all_flows - flow_count) AS others_missing_share",
+    )
+    return shares.where(F.col("missing_share") > F.col("others_missing_share") + margin)
+
+
 def approximate_quantiles(
     table: DataFrame, columns: Sequence[str], quantiles: Mapping[str, float], by: Sequence[str] = ("label",)
 ) -> DataFrame:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import NamedTuple
@@ -15,11 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flowprofile.functions.draws import SEED
-from flowprofile.functions.sql import double_array, quoted, zero_filled
 from flowprofile.functions.text import is_benign
+from flowprofile.operators.features import filled_vector
 from flowprofile.operators.labels import count_labels, filter_labels, labelled
 from flowprofile.operators.sampling import TRAINING_FRACTION, in_training_sample, sample_rows
-from flowprofile.runtime import concurrently, local_table
+from flowprofile.runtime import cached, concurrently, local_table
 
 MAX_DEPTH = 10
 TOP_FEATURES = 10
@@ -74,9 +73,8 @@ class LabelTree:
         """The ``keep`` columns of every flow and the id of the ``leaf`` that it reaches."""
         if not self.model:
             return flows.select(*keep, F.lit(1).alias("leaf"))
-        model = self.model
-        only_leaf = {model.leafCol: "leaf", model.predictionCol: "", model.probabilityCol: "", model.rawPredictionCol: ""}
-        routed = model.transform(flows.select(*keep, _vectors(flows, self.features)), only_leaf)
+        router = self.model.copy().setLeafCol("leaf").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
+        routed = router.transform(flows.select(*keep, _vectors(flows, self.features)))
         leaves = ", ".join(str(node.node_id) for node in self.nodes() if node.feature is None)
         return routed.withColumn("leaf", F.expr(f"coalesce(array({leaves})[int(leaf)], 1)")).drop("features")
 
@@ -90,7 +88,7 @@ def fit_label_tree(
     max_depth: int = MAX_DEPTH,
 ) -> LabelTree:
     """Grow the tree on a sample of the labelled flows."""
-    with _training_set(labelled(flows), features, key, fraction, seed) as training:
+    with cached(_training_set(labelled(flows), features, key, fraction, seed)) as training:
         return _grow(training, features, seed, max_depth)
 
 
@@ -109,7 +107,7 @@ def rank_against_benign(
     """
     spark = flows.sparkSession
     merged = flows.withColumn("label", F.when(is_benign("label"), "benign").otherwise(F.col("label")))
-    with _training_set(filter_labels(merged, [*labels, "benign"]), features, key, fraction, seed) as training:
+    with cached(_training_set(filter_labels(merged, [*labels, "benign"]), features, key, fraction, seed)) as training:
         pairs = [filter_labels(training, [label, "benign"]) for label in labels]
         trees = concurrently(spark, *[partial(_grow, rows, features, seed, max_depth) for rows in pairs])
     rankings = [tree.ranking(spark).select(F.lit(label).alias("label"), "*") for label, tree in zip(labels, trees)]
@@ -156,21 +154,16 @@ def tree_confusion(traffic: DataFrame) -> DataFrame:
     )
 
 
-@contextmanager
 def _training_set(
     flows: DataFrame, features: Sequence[str], key: Sequence[str], fraction: float, seed: int
-) -> Iterator[DataFrame]:
-    """The sample as labelled vectors, cached while trees grow on it.
+) -> DataFrame:
+    """The sample as labelled vectors.
 
     Every partition shuffles a full set of histograms per level, so the thinned partitions are merged.
     """
     sample = sample_rows(flows, key, fraction, seed).select("label", _vectors(flows, features))
     cores = flows.sparkSession.sparkContext.defaultParallelism
-    training = sample.coalesce(max(cores, int(len(flows.inputFiles()) * fraction))).persist()
-    try:
-        yield training
-    finally:
-        training.unpersist()
+    return sample.coalesce(max(cores, int(len(flows.inputFiles()) * fraction)))
 
 
 def _grow(training: DataFrame, features: Sequence[str], seed: int, max_depth: int) -> LabelTree:
@@ -185,6 +178,5 @@ def _grow(training: DataFrame, features: Sequence[str], seed: int, max_depth: in
 
 
 def _vectors(flows: DataFrame, features: Sequence[str]) -> Column:
-    types = dict(flows.dtypes)
-    values = F.expr(double_array(zero_filled(quoted(name), types[name]) for name in features))
+    values = F.expr(filled_vector(flows, features))
     return array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(features)}})

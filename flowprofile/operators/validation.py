@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofile.functions.draws import SEED, uniform
+from flowprofile.functions.sql import quoted
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.kmeans import PROFILES_PER_GROUP, fit_profiles
 from flowprofile.operators.profiles import Profiles
@@ -76,6 +77,32 @@ def compare_profile_counts(
     )
 
 
+def match_to_signatures(flows: DataFrame, learned: Profiles, signatures: Profiles) -> DataFrame:
+    """For each learned profile, the signature that most of its flows belong to.
+
+    ``agreement`` is the share of its flows that do, and ``signature_distance`` their mean distance from
+    that signature. All three are null for a label without signatures.
+    """
+    names = [quoted(name) for name in signatures.space.names]
+    placed = learned.score(flows, *names).selectExpr("label", "profile_id AS learned_id", *names)
+    overlaps = (
+        signatures.score(placed, "learned_id", keep_unmatched=True)
+        .groupBy("label", "learned_id", "profile_id")
+        .agg(F.expr("count(*) AS n"), F.expr("avg(distance) AS distance"))
+    )
+    matched = overlaps.groupBy("label", "learned_id").agg(
+        F.expr("sum(n) AS flow_count"), F.expr("min(struct(-n, profile_id, n, distance)) AS main")
+    )
+    return matched.selectExpr(
+        "label",
+        "learned_id AS profile_id",
+        "flow_count",
+        "main.profile_id AS signature_profile_id",
+        "nvl2(main.profile_id, main.n / flow_count, NULL) AS agreement",
+        "main.distance AS signature_distance",
+    )
+
+
 def refit_agreement(
     points: DataFrame,
     space: FeatureSpace,
@@ -102,7 +129,7 @@ def refit_agreement(
         lambda: fit_profiles(points, space, k=k, seed=seed),
         lambda: fit_profiles(resampled, space, ["label", "refit"], k, seed, min_rows=1),
     )
-    placed = original.assign(points).selectExpr("label", "profile_id AS origin", *space.coordinates)
+    placed = original.assign(points).selectExpr("label", "profile_id AS origin", "point")
     overlaps = refitted.assign(per_refit(placed)).groupBy("label", "refit", "origin", "profile_id").count()
 
     def size(profile: str):

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flowprofile.functions.sql import compiled_total
 from flowprofile.operators import kmeans
 from flowprofile.operators.covariance import Projection
-from flowprofile.operators.features import fit_features, fit_scales, unpack_vector
+from flowprofile.operators.features import fit_features, vector_points
 from flowprofile.operators.labels import exclude_benign, labelled
 from flowprofile.plans.inputs import flows_and_signatures, main_attack_points
 from flowprofile.runtime import concurrently
@@ -55,12 +56,11 @@ def sensor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vector_profiles(spark: SparkSession, data_dir: str, width: int = 64) -> DataFrame:
     """Profile a labelled table of vectors, and give each its profile and distance from that profile's mean."""
-    names = [f"element_{position}" for position in range(width)]
-    vectors = unpack_vector(labelled(read_stored(spark, data_dir, "embeddings")), "embedding", names)
-    space = fit_scales(vectors, names)
-    points = space.locate(vectors, "vec_id", "label")
+    vectors = labelled(read_stored(spark, data_dir, "embeddings"))
+    points, space = vector_points(vectors, "embedding", width, "vec_id", "label")
     assigned = kmeans.fit_profiles(points, space).assign(points).selectExpr("*", "profile.mean")
-    return assigned.selectExpr("vec_id", "label", "profile_id", f"sqrt({space.squared_distance('mean')}) AS distance")
+    distance = f"sqrt({compiled_total(space.squared_gaps('point', 'mean'))}) AS distance"
+    return assigned.selectExpr("vec_id", "label", "profile_id", distance)
 
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,7 +43,7 @@ def index_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     history = materialize(rating_history(spark, data_dir)[0].drop("rated_at"))
     index = ratings.RatingIndex.fit(history)
     Store.at(spark, output_dir, "rating_index").replace(index.to_tables())
-    numbered = index.encode(history)
+    numbered = index.decode(index.encode(history))
     return numbered.select("rating_id", "profile_idx", "action_idx", "profile_key", "action", "effectiveness")
 
 
@@ -83,10 +83,17 @@ def recommend_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommender_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last week's ratings beside what a model of the earlier ones predicts for them."""
-    tested = recommender.backtest(*_attack_history(spark, data_dir))
+    history, actions = _attack_history(spark, data_dir)
+    tested = recommender.backtest(*recommender.split_by_time(history), actions)
     return tested.select("rating_id", "profile_key", "action", "effectiveness", "predicted")
 
 
+def recommender_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the factor model predicts the last week better than the rules or plain averages do."""
+    history, actions = _attack_history(spark, data_dir)
+    return recommender.compare_with_baselines(*recommender.split_by_time(history), actions)
+
+
 def recommendation_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's table of every attack profile's three best actions by observed effectiveness."""
     history, _ = _attack_history(spark, data_dir)

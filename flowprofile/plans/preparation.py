@@ -34,6 +34,12 @@ def missing_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.missing_values(flows, numeric_columns(flows))
 
 
+def sensor_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that a sensor fails to report although others do; zero-filled, they pass for a behaviour."""
+    flows = read_flows(spark, data_dir)
+    return statistics.blind_spots(flows, numeric_columns(flows), source="sensor_id")
+
+
 def feature_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and the 5% and 95% points of every feature per label; means mislead on heavy tails."""
     flows = labelled(read_flows(spark, data_dir))

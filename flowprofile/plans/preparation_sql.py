@@ -37,6 +37,15 @@ SELECT label, feature, count(*) AS flow_count,
 FROM cells GROUP BY ALL
 """
 
+SENSOR_BLIND_SPOTS = f"""
+WITH {CELLS},
+gaps AS (SELECT sensor_id, feature, (finite IS NULL)::INT AS missing FROM cells JOIN numbered USING (row_id)),
+shares AS (SELECT sensor_id, feature, count(*) AS flow_count, avg(missing) AS missing_share FROM gaps GROUP BY ALL)
+SELECT *, (SELECT avg(missing) FROM gaps g
+           WHERE g.feature = shares.feature AND g.sensor_id != shares.sensor_id) AS others_missing_share
+FROM shares WHERE missing_share > others_missing_share + 0.5
+"""
+
 FEATURE_CORRELATION = f"""
 WITH {CELLS},
 kept AS (SELECT row_id, feature, filled, scale FROM cells JOIN features USING (feature))

@@ -59,6 +59,11 @@ def triage_unknown_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.triage(*flows_and_signatures(spark, data_dir))
 
 
+def suspect_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flows that are probably mislabelled, each with the label that fits it far better."""
+    return neighbours.suspect_labels(*flows_and_signatures(spark, data_dir))
+
+
 def similar_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attack profiles of different labels that behave alike, and so may share countermeasures."""
     return neighbours.similar_profiles(*flows_and_signatures(spark, data_dir))

@@ -67,6 +67,16 @@ LEFT JOIN placed a ON a.flow_id = u.flow_id AND a.place = 1
 LEFT JOIN placed b ON b.flow_id = u.flow_id AND b.place = 2
 """
 
+SUSPECT_LABELS = f"""
+WITH {NUMBERED}, {ASSIGNED},
+rivals AS (
+    SELECT a.flow_id, a.label, a.profile_id, a.distance, s.label AS likely_label,
+           s.profile_id AS likely_profile_id, sqrt({squared_distance("a", "s")}) AS likely_distance
+    FROM assigned a JOIN signatures s ON a.label != s.label, scales
+    QUALIFY row_number() OVER (PARTITION BY a.flow_id ORDER BY likely_distance, s.label, s.profile_id) = 1)
+SELECT * FROM rivals WHERE distance > 1 AND distance > 5 * likely_distance
+"""
+
 SIMILAR_PROFILES = f"""
 WITH {NUMBERED}, {ASSIGNED}, {_FINGERPRINTS},
 attacks AS (SELECT * FROM fingerprints WHERE label NOT ILIKE '%benign%'),

@@ -8,6 +8,8 @@ from flowprofile.operators import reports, stability, validation
 from flowprofile.operators.kmeans import fit_profiles
 from flowprofile.operators.labels import exclude_benign
 from flowprofile.plans.inputs import flows_and_signatures, main_attack_points
+from flowprofile.runtime import concurrently
+from flowprofile.sources.tables import read_flows
 
 SWEEP_NOISES = (0.2, 0.5, 1.0)
 SWEEP_TRIALS = 50_000
@@ -52,11 +54,19 @@ def refit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.refit_agreement(points, space, key="flow_id")
 
 
+def learned_against_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which signature each learned profile corresponds to; one far from all is a behaviour nobody has described."""
+    learned, (_, signatures) = concurrently(
+        spark, lambda: fit_profiles(*main_attack_points(spark, data_dir)), lambda: flows_and_signatures(spark, data_dir)
+    )
+    return validation.match_to_signatures(read_flows(spark, data_dir), learned, signatures)
+
+
 def label_granularity_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and stability of profiling each attack label by itself against profiling all as one ATTACK."""
     points, space = main_attack_points(spark, data_dir)
     schemes = "stack(2, 'specific', label, 'generic', 'ATTACK') AS (scheme, label)"
     keys = ["scheme", "label"]
-    profiles = fit_profiles(exclude_benign(points).selectExpr(schemes, *space.coordinates), space, keys)
+    profiles = fit_profiles(exclude_benign(points).selectExpr(schemes, "point"), space, keys)
     scored = profiles.report().join(stability.centre_stability(profiles), [*keys, "profile_id"])
     return scored.select(*keys, "profile_id", "centre", "flow_count", "label_flows", "cost", "stability_pct")

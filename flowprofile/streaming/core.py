@@ -8,17 +8,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from flowprofile.runtime import is_local
 from flowprofile.sources.store import Store, UpsertTable
 from flowprofile.sources.tables import SCHEMAS, table_path
 
 BATCH_BYTES_PER_CORE = 128 * 2**20
 
-# Deduplication remembers every id, which is more than a heap should hold. Settings of the session win.
+# Deduplication remembers every id, which is more than a heap should hold.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,7 +39,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, bounded_batches:
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", table_path(data_dir, name)))
 
 
-def each_once(stream: DataFrame, key: str) -> DataFrame:
+def each_once(stream: DataFrame, *key: str) -> DataFrame:
     """Pass each ``key`` once, however late its copies arrive; there is no watermark to drop rows by.
 
     Spark shuffles all copies of a row to one task before it drops them. Thinning them out where they
@@ -46,9 +48,9 @@ def each_once(stream: DataFrame, key: str) -> DataFrame:
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(~batch[key].to_pandas().duplicated().to_numpy())
+            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
 
 def append_to(stream: DataFrame, store: Store) -> DataFrame:
@@ -77,13 +79,25 @@ def for_each_batch(
 
 
 def _drain(writer: DataStreamWriter, store: Store) -> None:
-    conf = store.spark.conf
-    defaults = {name: value for name, value in STATE_SETTINGS.items() if conf.get(name, None) is None}
-    try:
-        for name, value in defaults.items():
-            conf.set(name, value)
+    with _state_defaults(store.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{store.path}/checkpoint")
-    finally:
-        for name in defaults:
-            conf.unset(name)
     query.awaitTermination()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings that the session leaves open, while a stream starts and takes its copy of them.
+
+    State partitions are not coalesced at run time, so a single machine gets only one per core.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    partitions = cores if is_local(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": partitions}
+    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in open_settings:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in open_settings:
+            spark.conf.unset(name)

@@ -19,7 +19,7 @@ from flowprofile.functions.arrow import result_schema, to_matrix
 from flowprofile.functions.geometry import squared_distances, totals_by_centre
 from flowprofile.operators.kmeans import large_groups
 from flowprofile.operators.profiles import Profiles, nest_profiles
-from flowprofile.runtime import local_table, materialize, stage
+from flowprofile.runtime import cached, local_table, materialize
 from flowprofile.sources.store import Store, UpsertTable
 from flowprofile.streaming.core import for_each_batch
 
@@ -28,7 +28,10 @@ _ENTRY = "profile_id int, day date, flow_count bigint, total array<double>"
 
 @dataclass(frozen=True)
 class DailyLearner:
-    """Learns from a stream whose micro-batches come in order of day; a batch may hold any part of any days."""
+    """Learns from a stream whose micro-batches come in order of day; a batch may hold any part of any days.
+
+    A straggler still joins the centres of its own day, but the days after it are not assigned again.
+    """
 
     start: Profiles
     store: Store
@@ -40,11 +43,11 @@ class DailyLearner:
 
     def learn(self, points: DataFrame, batch: int) -> None:
         """Enter one micro-batch in the ledger. Entering the same batch again replaces its entries."""
-        points = stage(points, "arrivals")
         earlier = self._entries().where(F.col("batch") < batch).drop("batch")
-        small = large_groups(points, self.start.space, ["label"]).is_empty
-        entries = self._learn_in_tasks(points, earlier) if small else self._learn_day_by_day(points, earlier)
-        self._ledger.merge(entries.withColumn("batch", F.lit(batch).cast("bigint")))
+        with cached(points):
+            small = large_groups(points, self.start.space, ["label"]).is_empty
+            entries = self._learn_in_tasks(points, earlier) if small else self._learn_day_by_day(points, earlier)
+            self._ledger.merge(entries.withColumn("batch", F.lit(batch).cast("bigint")))
 
     def centres(self, before: datetime.date | None = None) -> DataFrame:
         """Every ``centre`` with its ``flow_count``, after all days so far or as the day ``before`` began."""
@@ -80,21 +83,21 @@ class DailyLearner:
             totals = (
                 profiles.assign(points.where(F.col("day") == day))
                 .groupBy("label", "profile_id", "day")
-                .agg(F.expr("count(*) AS flow_count"), F.expr(f"{profiles.space.vector('sum')} AS total"))
+                .agg(F.expr("count(*) AS flow_count"), F.expr(f"{profiles.space.aggregate('sum')} AS total"))
             )
             entries = entries.unionByName(materialize(totals))
         return entries
 
     def _learn_in_tasks(self, points: DataFrame, earlier: DataFrame) -> DataFrame:
         """When every label of the batch is small: one task takes a label through all of its days."""
-        coordinates, weights = self.start.space.coordinates, self.start.space.weights
+        weights = self.start.space.weights
         schema, arrow_schema = result_schema(points, ["label"], _ENTRY)
 
         def learn(rows: pa.Table, history: pa.Table) -> pa.Table:
             known = history.sort_by("profile_id").to_pylist()
             starts = {entry["profile_id"]: entry["total"] for entry in known if entry["day"] is None}
             entries = [entry for entry in known if entry["day"] is not None]
-            matrix, days, old = to_matrix(rows, coordinates), rows["day"].to_numpy(), len(entries)
+            matrix, days, old = to_matrix(rows["point"], len(weights)), rows["day"].to_numpy(), len(entries)
             for day in np.unique(days):
                 past = [entry for entry in entries if entry["day"] < day.item()]
                 centres = np.array([_mean(past, profile_id, start) for profile_id, start in starts.items()])
@@ -107,9 +110,8 @@ class DailyLearner:
             return pa.Table.from_pylist(entries[old:], arrow_schema)
 
         # A label's history is its starting centres, as entries without a day, and its totals per day.
-        totals = ", ".join(f"sum({value})" for value in self.start.space.elements("total"))
         by_day = earlier.groupBy("label", "profile_id", "day").agg(
-            F.expr("sum(flow_count) AS flow_count"), F.expr(f"array({totals}) AS total")
+            F.expr("sum(flow_count) AS flow_count"), F.expr(f"{self.start.space.aggregate('sum', 'total')} AS total")
         )
         starts = self.start.table.selectExpr("label", "profile_id", "centre AS total")
         history = by_day.unionByName(starts, allowMissingColumns=True)

@@ -19,8 +19,7 @@ from flowprofile.operators.ratings import RANKING_DECIMALS, TOP_ACTIONS, is_vali
 from flowprofile.operators.relational import Lookup
 from flowprofile.streaming.core import each_once
 
-# Responses meet their flow in this many separate lanes, so those of one flow are not all in one task.
-RESPONSE_LANES = 4
+RESPONSE_LANES = 256
 
 
 def hourly_label_counts(flows: DataFrame) -> DataFrame:
@@ -65,15 +64,18 @@ def mitigation_alerts(flows: DataFrame, profiles: Profiles, proven: Lookup) -> D
 
 
 def quick_responses(flows: DataFrame, responses: DataFrame, actions: Sequence[str], minutes: int = 60) -> DataFrame:
-    """Each valid response that came within ``minutes`` of the start of its attack flow, with its ``delay``."""
+    """Each valid response that came within ``minutes`` of the start of its attack flow, with its ``delay``.
+
+    Joining on the flow alone would put all its responses in one task. So they are dealt into lanes: a
+    first join copies the flow into just the lanes that are in use, and a second meets them there.
+    """
     attacks = exclude_benign(flows).select("flow_id", "label", "started_at").dropna()
     outcomes = responses.where(is_valid_outcome(actions)).dropna(subset=["flow_id", "applied_at"])
-    every_lane = each_once(attacks, "flow_id").selectExpr("*", f"explode(sequence(1, {RESPONSE_LANES})) AS lane")
-    one_lane = each_once(outcomes, "response_id").selectExpr(
-        "*", f"pmod(hash(response_id), {RESPONSE_LANES}) + 1 AS lane"
-    )
+    outcomes = outcomes.selectExpr("*", f"pmod(hash(response_id), {RESPONSE_LANES}) AS lane")
+    lanes = each_once(outcomes.select("flow_id", "lane"), "flow_id", "lane")
+    attacks_in_lanes = lanes.join(each_once(attacks, "flow_id"), "flow_id")
+    matched = each_once(outcomes, "response_id").join(attacks_in_lanes, ["flow_id", "lane"])
     delay = "double(CAST(applied_at - started_at AS decimal(20, 6))) AS delay"
-    matched = one_lane.join(every_lane, ["flow_id", "lane"])
     timed = matched.selectExpr("response_id", "flow_id", "label", "action", "effectiveness", delay)
     return timed.where(F.col("delay").between(0, 60 * minutes))
 

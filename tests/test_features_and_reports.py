@@ -98,8 +98,9 @@ def test_a_second_benign_spelling_costs_a_place(spark):
 
 
 def test_fingerprints_are_laid_out_for_reading(spark):
-    rows = [("a", 0, "flow_bytes_s", 12345.6), ("a", 2, "flow_bytes_s", -0.256)]
-    cells = local_table(spark, rows, "label string, profile_id int, feature string, mean double")
+    rows = [("a", 0, [1.0, 12345.6]), ("a", 2, [1.0, -0.256])]
+    means = local_table(spark, rows, "label string, profile_id int, mean array<double>")
+    cells = reports.fingerprint_cells(means, features.FeatureSpace(("x", "flow_bytes_s"), (1.0, 1.0)), ["flow_bytes_s"])
     assert rows_of(reports.fingerprint_table(cells)) == [
         ("a", "flow_bytes_s", "Flow Bytes S", 12345.6, None, -0.256, "12,345.60", None, "-0.26")
     ]

@@ -30,7 +30,8 @@ def either_start(request):
 
 
 def mean_ratings(data_dir, condition=ATTACKS):
-    statement = f"WITH {RATINGS} SELECT profile_key, action, avg(effectiveness) FROM valid WHERE {condition} GROUP BY ALL"
+    statement = f"""WITH {RATINGS}
+        SELECT profile_key, action, avg(effectiveness) FROM valid WHERE {condition} GROUP BY ALL"""
     return {(key, action): mean for key, action, mean in rows_of(run_sql(statement, data_dir))}
 
 
@@ -51,7 +52,8 @@ def test_factors_reach_the_least_loss(spark, data_dir):
     observed = mean_ratings(data_dir)
     rows = mitigation.fit_recommender(spark, data_dir).collect()
     sides = [{row.name: row.factors for row in rows if row.side == side} for side in ("profile", "action")]
-    assert brute.factor_loss(observed, *sides) <= 1.02 * brute.factor_loss(observed, *brute.least_loss_factors(observed))
+    least = brute.factor_loss(observed, *brute.least_loss_factors(observed))
+    assert brute.factor_loss(observed, *sides) <= 1.02 * least
     for row in rows:
         assert len(row.factors) == 5 and min(row.factors) >= 0
         assert row.rated_pairs == sum(pair[row.side == "action"] == row.name for pair in observed) > 0
@@ -63,7 +65,8 @@ def test_the_loss_is_no_worse_than_that_of_mllib(spark, small):
     numbered = [(keys.index(key), actions.index(action), rating) for (key, action), rating in observed.items()]
     learner = ALS(rank=5, regParam=0.1, nonnegative=True, seed=42, numUserBlocks=2, numItemBlocks=2)
     model = learner.fit(local_table(spark, numbered, "user int, item int, rating double"))
-    theirs = [{names[i]: f for i, f in side.collect()} for names, side in ((keys, model.userFactors), (actions, model.itemFactors))]
+    sides = ((keys, model.userFactors), (actions, model.itemFactors))
+    theirs = [{names[i]: factors for i, factors in side.collect()} for names, side in sides]
     rows = mitigation.fit_recommender(spark, small).collect()
     ours = [{row.name: row.factors for row in rows if row.side == side} for side in ("profile", "action")]
     assert brute.factor_loss(observed, *ours) <= brute.factor_loss(observed, *theirs)
@@ -74,7 +77,7 @@ def test_recommendations_from_history(spark, data_dir):
     observed = mean_ratings(data_dir)
     rows = mitigation.recommend_from_history(spark, data_dir).collect()
     assert_three_ranked_actions_each(rows, {key for key, _ in observed})
-    assert [row.observed for row in rows] == pytest.approx([observed.get((row.profile_key, row.action)) for row in rows])
+    assert all(row.observed == pytest.approx(observed.get((row.profile_key, row.action))) for row in rows)
     assert np.sqrt(np.mean(score_errors(rows, "score", observed) ** 2)) <= 0.05
 
 
@@ -99,6 +102,18 @@ def test_backtest_predicts_the_last_week_from_the_weeks_before(spark, data_dir):
     assert_same_rows([row[:4] for row in rows], [tuple(rating.values())[:4] for rating in tested])
     assert np.sqrt(np.mean(score_errors(rows, "predicted", training) ** 2)) <= 0.05
 
+    assumed = {row[:2]: row[-1] for row in rows_of(run_sql(EFFECTIVENESS_PRIORS, data_dir))}
+    means = {name: np.mean([r for (_, action), r in training.items() if action == name]) for name in actions}
+    guesses = {
+        "factor_model": [row.predicted for row in rows],
+        "rule_prior": [assumed[row[1:3]] for row in rows],
+        "action_mean": [means[row.action] for row in rows],
+        "pair_mean": [training.get(row[1:3], means[row.action]) for row in rows],
+    }
+    errors = {method: np.array(guess) - [row.effectiveness for row in rows] for method, guess in guesses.items()}
+    expected = [(method, len(e), float(np.sqrt(np.mean(e**2))), float(e.mean())) for method, e in errors.items()]
+    assert_same_rows(rows_of(mitigation.recommender_baselines(spark, data_dir)), expected)
+
 
 def test_only_rated_actions_are_recommended(spark):
     rows = [("a_P0", "one", 0.9), ("b_P0", "one", 0.8), ("b_P0", "two", 0.2), ("c_P0", "two", 0.0)]
@@ -120,7 +135,8 @@ def test_every_rating_is_counted_or_quarantined(spark, awkward, tmp_path):
     quarantine = Store.at(spark, str(tmp_path), "rating_quarantine").latest().read("ratings").collect()
     assert counted + len(quarantine) == len(set(load(awkward, "ratings")["rating_id"].to_pylist()))
     reasons = {row.rating_id: row.reason for row in quarantine}
-    assert [reasons[900_000 + i] for i in (2, 4, 13)] == ["effectiveness_out_of_range", "no_effectiveness", "no_profile"]
+    expected = {900_002: "effectiveness_out_of_range", 900_004: "no_effectiveness", 900_013: "no_profile"}
+    assert expected.items() <= reasons.items()
 
 
 def test_a_source_without_the_rating_columns_is_refused(spark):
@@ -131,5 +147,5 @@ def test_a_source_without_the_rating_columns_is_refused(spark):
 def test_numbers_decode_to_the_names_they_came_from(spark, awkward):
     history, _ = rating_history(spark, awkward)
     index = ratings.RatingIndex.fit(history)
-    decoded = index.decode(index.encode(history).drop("profile_key", "action"))
+    decoded = index.decode(index.encode(history))
     assert_same_rows(rows_of(decoded.select(*history.columns)), rows_of(history))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowprofile import runtime
 from flowprofile.operators import relational
 from flowprofile.operators.relational import Lookup
-from flowprofile.plans import clustering, ingestion, mitigation, preparation, scoring, selection
+from flowprofile.plans import clustering, ingestion, mitigation, preparation, scoring, selection, validation
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -23,13 +23,24 @@ def explained(table, mode="simple"):
 
 
 @pytest.mark.parametrize(
-    "job", [scoring.assign_profiles, preparation.prepare_features, ingestion.read_flows_csv, clustering.project_profiles]
+    "job",
+    [scoring.assign_profiles, preparation.prepare_features, ingestion.read_flows_csv, clustering.project_profiles],
 )
 def test_row_level_jobs_neither_shuffle_nor_leave_the_jvm(spark, tiny, job):
     assert not re.search(r"\bExchange|Python|Arrow|NestedLoop|Cartesian", explained(job(spark, tiny)))
 
 
-@pytest.mark.parametrize("job", [scoring.profile_fingerprints, clustering.project_profiles, preparation.column_spread])
+@pytest.mark.parametrize(
+    "job",
+    [
+        clustering.project_profiles,
+        clustering.vector_profiles,
+        preparation.column_spread,
+        scoring.suspect_labels,
+        validation.flow_noise_stability,
+        validation.profile_silhouette,
+    ],
+)
 def test_wide_expressions_stay_small_enough_for_the_jit_compiler(spark, tiny, job):
     sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(-?[0-9]+)", explained(job(spark, tiny), "codegen"))]
     assert 0 < min(sizes) and max(sizes) < 8000
@@ -65,7 +76,7 @@ def test_running_totals_continue_across_ranges(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     table = session.range(1000).selectExpr("id", "IF(id % 10 = 0, 'few', NULL) AS side")
-    summed = relational.running_totals(table, ["side"], [F.desc("id")], {"total": F.col("id")})
+    summed = relational.running_totals(table, ["side"], [F.desc("id")], {"total": F.col("id")}, largest_group=900)
     expected = []
     for side in ("few", None):
         ids = [i for i in reversed(range(1000)) if (i % 10 == 0) == (side == "few")]

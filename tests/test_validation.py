@@ -12,12 +12,12 @@ from flowprofile.operators import stability
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.profiles import Profiles
 from flowprofile.operators.validation import compare_profile_counts, refit_agreement
-from flowprofile.plans import validation
+from flowprofile.plans import clustering, validation
 from flowprofile.plans.inputs import flows_and_signatures
 from flowprofile.runtime import local_table
 from flowprofile.sources.tables import SIGNATURE_FEATURES
 from tests import brute
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of
 
 PLANE = FeatureSpace(("x", "y"), (1.0, 1.0))
 
@@ -74,15 +74,15 @@ def test_noise_sweep(spark, awkward):
 
 def test_perturbed_flows(spark, data_dir):
     flows = brute.flows_in(data_dir)
-    scaled = flows.filled(SIGNATURE_FEATURES) / flows.signature_scale
+    points = flows.filled(SIGNATURE_FEATURES)
     rows = validation.flow_noise_stability(spark, data_dir).collect()
     assert sum(row.flow_count for row in rows) == sum(label in flows.signatures for label in flows.labels)
     for row in rows:
         ids, centres = scaled_signatures(flows, row.label)
         slot, own_label = ids.index(row.profile_id), flows.labels == row.label
         original = list(flows.signatures[row.label].values())
-        nearest = brute.gaps(flows.filled(SIGNATURE_FEATURES)[own_label], original, flows.signature_scale).argmin(axis=1)
-        members = scaled[own_label][nearest == slot]
+        nearest = brute.gaps(points[own_label], original, flows.signature_scale).argmin(axis=1)
+        members = points[own_label][nearest == slot] / flows.signature_scale
         assert (row.flow_count, row.trials) == (len(members), 5 * len(members))
         expected = 100 * brute.pick_chances(members, centres, 0.2, 100_000)[slot]
         assert abs(row.stability_pct - expected) <= 270 / math.sqrt(row.trials)
@@ -147,7 +147,8 @@ def test_real_clusters_are_reproducible_and_arbitrary_ones_are_not(spark):
     rows += [("ring", math.cos(angle), math.sin(angle)) for angle in np.linspace(0, 2 * math.pi, 3000)]
     result = refit_agreement(keyed_points(spark, rows), PLANE, key="id").collect()
     real, ring = ([row for row in result if row.label == label] for label in ("real", "ring"))
-    assert [(row.refits, row.recovered, row.min_jaccard, row.verdict) for row in real] == [(5, 5, 1, "reproducible")] * 3
+    assert [(row.refits, row.recovered, row.min_jaccard) for row in real] == [(5, 5, 1)] * 3
+    assert {row.verdict for row in real} == {"reproducible"}
     assert max(row.centre_shift for row in real) < 0.05 < min(row.centre_shift for row in ring)
     assert len(ring) == 3 and all(row.min_jaccard < 0.75 for row in ring)
 
@@ -157,3 +158,18 @@ def test_refit_agreement_covers_every_learned_profile(spark, awkward):
     rows = validation.refit_agreement(spark, awkward).collect()
     assert sorted(row[:2] for row in rows) == sorted((label, i) for label in flows.main_labels() for i in range(3))
     assert all(0 < row.min_jaccard <= row.mean_jaccard + 1e-12 <= 1 + 1e-9 for row in rows)
+
+
+def test_learned_profiles_are_matched_with_the_signature_of_most_of_their_flows(spark, awkward):
+    flows, expected = brute.flows_in(awkward), []
+    fitted = clustering.fit_profiles(spark, awkward).orderBy("profile_id").collect()
+    for label in flows.main_labels():
+        learned = brute.gaps(flows.of(label), [row.centre for row in fitted if row.label == label]).argmin(axis=1)
+        points = flows.filled(SIGNATURE_FEATURES)[flows.labels == label]
+        distances = np.sqrt(brute.gaps(points, list(flows.signatures[label].values()), flows.signature_scale))
+        for profile_id in range(3):
+            own = distances[learned == profile_id]
+            main = int(np.bincount(own.argmin(axis=1)).argmax())
+            agreeing = own[own.argmin(axis=1) == main, main]
+            expected.append((label, profile_id, len(own), main, len(agreeing) / len(own), float(agreeing.mean())))
+    assert_same_rows(rows_of(validation.learned_against_signatures(spark, awkward)), expected)
