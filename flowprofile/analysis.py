@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from flowprofile.functions.sql import double_array, quoted, text_array
 from flowprofile.functions.text import profile_key
 from flowprofile.operators import reports
-from flowprofile.operators.columns import normalize_columns, numeric_columns, resolve_label
+from flowprofile.operators.columns import normalize_columns, numeric_columns, require_columns, resolve_label
 from flowprofile.operators.covariance import Projection
 from flowprofile.operators.features import fit_features
 from flowprofile.operators.kmeans import fit_profiles
@@ -229,6 +229,7 @@ def analyze_captures(
 
 
 def _needed_columns(flows: DataFrame, key: Sequence[str]) -> DataFrame:
+    require_columns(flows, key, "flow")
     return flows.select(*map(quoted, [*key, "label", *numeric_columns(flows, exclude=key)]))
 
 

@@ -6,10 +6,12 @@ import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flowprofile.analysis import DEFAULT_ACTIONS, MODES, PRESET_LABELS, Analysis, analyze_captures, analyze_parquet
 from flowprofile.operators import reports
+from flowprofile.operators.columns import clean_name
 from flowprofile.sources.captures import PRESET_FEATURES, Captures
 from flowprofile.sources.tables import action_names
 
@@ -32,6 +34,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         analysis = _run(spark, options)
         if analysis.has_profiles:
             _show(analysis)
+    except (ValueError, AnalysisException) as error:
+        log.error("Cannot analyse %s: %s", options.input, error)
+        return 1
     except Exception:
         log.exception("The analysis of %s failed.", options.input)
         return 1
@@ -43,19 +48,19 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--mode", choices=MODES, required=True, help="demo analyses 5%% of every label")
     parser.add_argument("--input", required=True, help="a file, folder or glob")
     parser.add_argument("--output", required=True, help="the folder that receives the report")
-    parser.add_argument("--format", choices=("parquet", "csv"), help="default: csv for .csv and .csv.gz")
+    parser.add_argument("--format", choices=("parquet", "csv"), help="default: csv if the files end in .csv or .csv.gz")
     parser.add_argument(
         "--analysis",
         choices=("auto", "preset"),
         help="auto finds the features and labels, preset uses fixed ones; default: preset for CSV",
     )
-    parser.add_argument("--key", nargs="+", default=[], help="the Parquet columns that identify a flow")
+    parser.add_argument("--key", nargs="+", type=clean_name, default=[], help="columns that identify a flow")
     parser.add_argument("--mitigations", help="a Parquet table whose action column lists what to recommend")
     return parser
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> Analysis:
-    is_csv = options.format == "csv" if options.format else options.input.lower().endswith((".csv", ".csv.gz"))
+    is_csv = options.format == "csv" if options.format else _holds_csv(spark, options.input)
     preset = options.analysis == "preset" if options.analysis else is_csv
     choices = {"features": PRESET_FEATURES if preset else None, "labels": PRESET_LABELS if preset else None}
     actions = action_names(spark.read.parquet(options.mitigations)) if options.mitigations else DEFAULT_ACTIONS
@@ -68,6 +73,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Analysis:
     return analysis
 
 
+def _holds_csv(spark: SparkSession, path: str) -> bool:
+    return all(name.lower().endswith((".csv", ".csv.gz")) for name in spark.read.text(path).inputFiles())
+
+
 def _show(analysis: Analysis) -> None:
     tables = analysis.tables
     means = reports.fingerprint_table(tables["fingerprints"])

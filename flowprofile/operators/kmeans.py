@@ -15,7 +15,6 @@ from __future__ import annotations
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +29,7 @@ from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.labels import MIN_SUPPORT
 from flowprofile.operators.profiles import MEASURED_PROFILE, Profiles, nest_profiles
 from flowprofile.operators.relational import Lookup, top_per_group
-from flowprofile.runtime import local_table
+from flowprofile.runtime import local_table, materialize
 from flowprofile.sources.store import Store
 
 PROFILES_PER_GROUP = 3
@@ -236,15 +235,14 @@ def _fill_empty(points: DataFrame, state: Profiles, k: str | None) -> Profiles:
         added = "IF(farthest.squared_distance > 0, array(farthest.point), array())"
         centres = F.expr(_numbered(f"concat({occupied}.centre, {added})"))
         completed = lacking.groups.table.join(farthest, list(state.keys)).withColumn("profiles", centres)
-        state = _remeasure(points, state, short, state.with_groups(completed).groups.table)
+        state = _remeasure(points, state, short, materialize(completed))
     return state
 
 
 def _remeasure(points: DataFrame, state: Profiles, condition: str, changed: DataFrame) -> Profiles:
     """Replace the groups that meet ``condition`` by their ``changed`` rows, measured on the points."""
-    measured = replace(state, groups=state.groups.narrowed(changed)).measure(points)
-    unchanged = state.groups.table.where(f"NOT ({condition})")
-    return state.with_groups(unchanged.unionByName(nest_profiles(measured, state.keys)))
+    measured = nest_profiles(state.revised(changed).measure(points), state.keys)
+    return state.revised(materialize(state.groups.table.where(f"NOT ({condition})").unionByName(measured)))
 
 
 def _numbered(centres: str) -> str:

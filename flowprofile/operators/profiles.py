@@ -76,7 +76,11 @@ class Profiles:
 
     def where(self, condition: str) -> Profiles:
         """Only the groups that meet an SQL condition on their keys and ``profiles``."""
-        return replace(self, groups=self.groups.narrowed(self.groups.table.where(condition)))
+        return self.revised(self.groups.table.where(condition))
+
+    def revised(self, groups: DataFrame) -> Profiles:
+        """Some or all of the same groups with other numbers in them, which need not be measured again."""
+        return replace(self, groups=self.groups.narrowed(groups))
 
     def with_groups(self, groups: DataFrame) -> Profiles:
         """The same kind of model with other content, which is computed and checkpointed now."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +31,7 @@ def silhouette_scores(points: DataFrame, measured: Profiles) -> DataFrame:
     groups = measured.groups.table.withColumn(
         "profiles", F.expr(f"transform(profiles, p -> struct({fields}, abs({variance}) AS variance))")
     )
-    assigned = replace(measured, groups=measured.groups.narrowed(groups)).assign(points, also=["mean"])
+    assigned = measured.revised(groups).assign(points, also=["mean"])
 
     def to_points_of(slot: str) -> str:
         return f"(get(mean_distances, {slot}) + get(profiles, {slot}).variance)"
