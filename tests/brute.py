@@ -113,6 +113,30 @@ def pick_chances(origins: np.ndarray, centres: np.ndarray, noise: float, trials:
     return np.bincount(gaps(copies, centres).argmin(axis=1), minlength=len(centres)) / len(copies)
 
 
+def greedy_tree(values: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The accuracy on all rows and the importances of a depth-10, 32-bin Gini tree grown on a random tenth."""
+    classes = labels[:, None] == np.unique(labels)
+    trains = np.random.default_rng(0).random(len(labels)) < 0.1
+    cuts = [(f, t) for f, column in enumerate(values[trains].T) for t in set(np.quantile(column, np.arange(32) / 32))]
+    goes_left = np.column_stack([values[:, f] <= t for f, t in cuts])
+    importances = np.zeros(values.shape[1])
+
+    def purity(counts: np.ndarray) -> np.ndarray:
+        return (counts**2).sum(axis=-1) / np.maximum(counts.sum(axis=-1), 1)
+
+    def correct_below(rows: np.ndarray, depth: int) -> int:
+        seen = rows[trains[rows]]
+        counts, left = classes[seen].sum(axis=0), goes_left[seen].T @ classes[seen].astype(float)
+        gains = purity(left) + purity(counts - left) - purity(counts)
+        if depth == 10 or gains.max() < 1e-9:
+            return classes[rows, counts.argmax()].sum()
+        importances[cuts[gains.argmax()][0]] += gains.max()
+        side = goes_left[rows, gains.argmax()]
+        return correct_below(rows[side], depth + 1) + correct_below(rows[~side], depth + 1)
+
+    return correct_below(np.arange(len(labels)), 0) / len(labels), importances / importances.sum()
+
+
 def factor_loss(ratings: dict[tuple[str, str], float], profiles: dict, actions: dict) -> float:
     pairs = [(rating, np.array(profiles[key]), np.array(actions[action])) for (key, action), rating in ratings.items()]
     return sum((rating - p @ q) ** 2 + 0.1 * (p @ p + q @ q) for rating, p, q in pairs)

@@ -94,10 +94,17 @@ def test_rules_and_confusion_agree_with_walking_the_rules(spark, data_dir):
     assert_same_rows(rows_of(ranking.label_tree_confusion(spark, data_dir)), expected)
 
 
-def test_the_tree_predicts_flows_that_it_did_not_train_on(spark, small):
+def test_the_tree_is_as_good_as_a_plain_one_grown_on_another_sample(spark, small):
+    flows = brute.flows_in(small)
+    known = np.array([label is not None for label in flows.labels])
+    accuracy, importances = brute.greedy_tree(flows.filled(flows.candidates)[known], flows.labels[known])
+
     rows = ranking.label_tree_confusion(spark, small).collect()
-    right = sum(row.unseen_flows for row in rows if row.label == row.predicted_label)
-    assert right / sum(row.unseen_flows for row in rows) > 0.75
+    assert sum(row.flow_count for row in rows if row.label == row.predicted_label) / known.sum() >= accuracy - 0.06
+    right_on_unseen = sum(row.unseen_flows for row in rows if row.label == row.predicted_label)
+    assert right_on_unseen / sum(row.unseen_flows for row in rows) > 0.75
+    selected = [row.feature for row in ranking.feature_importance(spark, small).where("selected").collect()]
+    assert importances[np.isin(flows.candidates, selected)].sum() >= 0.5
 
 
 def test_a_narrow_best_threshold_between_the_cuts_is_found(spark):
