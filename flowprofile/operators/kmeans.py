@@ -4,32 +4,34 @@ MLlib fits one model per call, and a group per task fails on a label that holds
 So the work is divided by measured size:
 
 * A group of at most ``TASK_VALUES`` numbers is clustered inside one task.
-* A larger group is never gathered. Each iteration is a scan that assigns its rows where they lie
-  and shuffles only per-profile totals. All large groups share these scans.
+* A larger group is never gathered. Its points are packed into blocks and cached where they were
+  read. Each iteration joins the centres onto the blocks and shuffles one row of totals per task and
+  group. All large groups share these passes, and their centres are checkpointed in between.
 
 The number of Spark jobs therefore does not depend on the number of groups.
 """
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections import deque
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import result_schema, split_groups, to_matrix
+from flowprofile.functions.arrow import rebatch, result_schema, split_groups, to_matrix
 from flowprofile.functions.draws import SEED
-from flowprofile.functions.geometry import squared_distances, totals_by_centre
-from flowprofile.functions.sql import double_literal
+from flowprofile.functions.lloyd import Lloyd, Totals, measured_profiles, spread_out
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.labels import MIN_SUPPORT
 from flowprofile.operators.profiles import MEASURED_PROFILE, Profiles, nest_profiles
 from flowprofile.operators.relational import Lookup, top_per_group
-from flowprofile.runtime import local_table, materialize
+from flowprofile.runtime import cached, local_table, materialize
 from flowprofile.sources.store import Store
 
 PROFILES_PER_GROUP = 3
@@ -42,11 +44,14 @@ TASK_VALUES = 8_000_000
 START_ROWS = 50_000
 
 # A group has settled when moving its centres would lower its cost by less than this share: where an
-# iteration takes a scan, where it is cheap, and where only floating-point error may be ignored.
-_SCAN_TOLERANCE = 1e-4
+# iteration is a pass over the cluster, where it is cheap, and where only floating-point error may be ignored.
+_PASS_TOLERANCE = 1e-4
 _TASK_TOLERANCE = 1e-6
 _EXACT_TOLERANCE = 1e-24
 
+_PACKING_BYTES = 32 * 2**20
+_BLOCK_ROWS = 8192
+
 
 def fit_profiles(
     points: DataFrame,
@@ -71,11 +76,10 @@ def fit_profiles(
         sample = sized.where(f"_whole OR rand({int(seed)}) * count < {START_ROWS}").drop("count")
     several = not isinstance(k, int)
     if several:
-        points, sample = (rows.withColumn("k", F.explode(F.lit(list(k)))) for rows in (points, sample))
-        keys = (*keys, "k")
+        sample, keys = sample.withColumn("k", F.explode(F.lit(list(k)))), (*keys, "k")
 
     schema, arrow_schema = result_schema(sample, keys, f"profiles array<{MEASURED_PROFILE}>, whole boolean")
-    weights = space.weights
+    width, lloyd = space.width, Lloyd(space.weights, iterations, _TASK_TOLERANCE, keep_identity=False)
 
     def cluster(key: tuple, rows: pa.Table) -> pa.Table:
         group = {name: value.as_py() for name, value in zip(keys, key)}
@@ -83,10 +87,10 @@ def fit_profiles(
         if whole and rows.num_rows < min_rows:
             return arrow_schema.empty_table()
         # Ordering by content makes the seeded choices independent of how the rows arrived.
-        matrix = to_matrix(rows["point"], len(weights))[np.argsort(rows["_order"].to_numpy())]
+        matrix = to_matrix(rows["point"], width)[np.argsort(rows["_order"].to_numpy())]
         random = np.random.default_rng([seed, zlib.crc32(repr(group).encode())])
-        start = _spread_out(matrix, weights, group["k"] if several else k, random)
-        profiles = _iterate_in_task(matrix, start, weights, iterations, keep_identity=False)
+        start = spread_out(matrix, lloyd.weights, group["k"] if several else k, random)
+        profiles = measured_profiles(*lloyd.run(matrix, start))
         return pa.Table.from_pylist([{**group, "profiles": profiles, "whole": whole}], arrow_schema)
 
     ordered = sample.withColumn("_order", F.xxhash64("point"))
@@ -94,9 +98,9 @@ def fit_profiles(
     fitted = Profiles(space, groups, max(k) if several else k)
     if large.is_empty:
         return fitted
-    steps = _iterate_across_tasks(points, fitted.where("NOT whole"), iterations, "k" if several else str(k))
-    small = fitted.where("whole").groups.table.drop("whole")
-    return fitted.with_groups(small.unionByName(_last(steps).groups.table))
+    on_all_rows = Lloyd(space.weights, iterations, _PASS_TOLERANCE, keep_identity=False)
+    finished = _last(_iterate_across_tasks(points, fitted.where("NOT whole"), on_all_rows))
+    return fitted.revised(fitted.where("whole").groups.table.drop("whole").unionByName(finished.groups.table))
 
 
 def refine_profiles(points: DataFrame, start: Profiles, iterations: int = ITERATIONS) -> Profiles:
@@ -109,7 +113,7 @@ def refine_resumably(
 ) -> Profiles:
     """Like ``refine_profiles``, but saves the centres on the way; ``saved_progress`` picks them up.
 
-    They are saved after every scan of the points. A scan is one iteration if any group is large, and
+    They are saved after every pass over the points. A pass is one iteration if any group is large, and
     otherwise ``stride`` of them.
     """
     profiles = start
@@ -167,122 +171,120 @@ def large_groups(points: DataFrame, space: FeatureSpace, keys: Sequence[str]) ->
 
 
 def _refine(points: DataFrame, start: Profiles, iterations: int, stride: int) -> Iterator[tuple[int, Profiles]]:
-    """The number of iterations done and the measured profiles, after each scan of the points."""
-    space, keys = start.space, start.keys
-    points = points.select(*keys, "point")
+    """The number of iterations done and the measured profiles, after each pass over the points."""
+
+    def exact(moves: int) -> Lloyd:
+        return Lloyd(start.space.weights, moves, _EXACT_TOLERANCE, keep_identity=True)
+
+    points = points.select(*start.keys, "point")
     known = start.groups.join(points, "left_semi")
-    if not large_groups(known, space, keys).is_empty:
-        yield from _iterate_across_tasks(points, start, iterations)
+    if not large_groups(known, start.space, start.keys).is_empty:
+        yield from _iterate_across_tasks(points, start, exact(iterations))
         return
     profiles, done = start, 0
     for target in [*range(stride, iterations, max(stride, 1)), iterations]:
-        profiles = _refine_in_tasks(known, profiles, target - done)
-        done = target
+        profiles, done = _refine_in_tasks(known, profiles, exact(target - done)), target
         yield done, profiles
 
 
-def _refine_in_tasks(points: DataFrame, start: Profiles, iterations: int) -> Profiles:
-    keys, weights = start.keys, start.space.weights
+def _refine_in_tasks(points: DataFrame, start: Profiles, lloyd: Lloyd) -> Profiles:
+    keys, width = start.keys, start.space.width
     schema, arrow_schema = result_schema(points, keys, f"profiles array<{MEASURED_PROFILE}>")
 
     def refine(rows: pa.Table, model: pa.Table) -> pa.Table:
         [group] = model.to_pylist()
-        centres = np.array([profile["centre"] for profile in group["profiles"]])
-        matrix = to_matrix(rows["point"], len(weights))
-        moved = _iterate_in_task(matrix, centres, weights, iterations, keep_identity=True)
-        for profile, before in zip(moved, group["profiles"]):
-            profile["profile_id"] = before["profile_id"]
-        return pa.Table.from_pylist([{**group, "profiles": moved}], arrow_schema)
+        moved = lloyd.run(to_matrix(rows["point"], width), np.array(group["centres"]))
+        return pa.Table.from_pylist([{**group, "profiles": measured_profiles(*moved, group["ids"])}], arrow_schema)
 
     # The points were filtered by this same table; fresh aliases keep the two sides of the cogroup apart.
-    models = start.groups.table.selectExpr(*[f"{key} AS {key}" for key in keys], "profiles AS profiles")
+    aliases = [f"{key} AS {key}" for key in keys]
+    models = start.groups.table.selectExpr(*aliases, "profiles.profile_id AS ids", "profiles.centre AS centres")
     return start.with_groups(points.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(refine, schema))
 
 
-def _iterate_across_tasks(
-    points: DataFrame, start: Profiles, iterations: int, k: str | None = None
-) -> Iterator[tuple[int, Profiles]]:
-    """Lloyd's algorithm as joins and aggregations. Settled groups drop out of later scans.
+def _iterate_across_tasks(points: DataFrame, start: Profiles, lloyd: Lloyd) -> Iterator[tuple[int, Profiles]]:
+    """Like ``_refine``, for groups of any size. A group whose centres are final drops out of later passes.
 
-    With ``k``, an SQL expression, the centres are being learned afresh: empty ones are replaced and
-    ids follow their order. Without it they keep their identity.
+    The model may have the further key ``k``, whose values then share their group's blocks.
     """
-    saving = f"p.flow_count * {start.space.squared_distance('p.mean', 'p.centre')}"
-    tolerance = double_literal(_SCAN_TOLERANCE if k else _EXACT_TOLERANCE)
-    moving = f"aggregate(profiles, 0D, (sum, p) -> sum + {saving} - {tolerance} * p.cost) > 0"
-    same_ids = "transform(profiles, p -> struct(p.profile_id AS profile_id, p.mean AS centre))"
-
-    state = _fill_empty(points, start.measured(points), k)
-    for done in range(iterations):
-        unsettled = state.groups.table.where(moving)
-        if unsettled.isEmpty():
-            break
-        if done:
-            yield done, state
-        moved = unsettled.withColumn("profiles", F.expr(_numbered("profiles.mean") if k else same_ids))
-        state = _fill_empty(points, _remeasure(points, state, moving, moved), k)
-    yield iterations, state
-
-
-def _fill_empty(points: DataFrame, state: Profiles, k: str | None) -> Profiles:
-    """Give each group with fewer than ``k`` occupied profiles its farthest point as a centre, until none is left."""
-    occupied = "filter(profiles, p -> p.flow_count > 0)"
-    short = f"size({occupied}) < {k} AND exists(profiles, p -> p.cost > 0 OR p.flow_count = 0)"
-    while k and not state.groups.table.where(short).isEmpty():
-        lacking = state.where(short)
-        assigned = lacking.assign(points).groupBy(*state.keys)
-        farthest = assigned.agg(F.expr("max(struct(squared_distance, point)) AS farthest"))
-        added = "IF(farthest.squared_distance > 0, array(farthest.point), array())"
-        centres = F.expr(_numbered(f"concat({occupied}.centre, {added})"))
-        completed = lacking.groups.table.join(farthest, list(state.keys)).withColumn("profiles", centres)
-        state = _remeasure(points, state, short, materialize(completed))
-    return state
-
-
-def _remeasure(points: DataFrame, state: Profiles, condition: str, changed: DataFrame) -> Profiles:
-    """Replace the groups that meet ``condition`` by their ``changed`` rows, measured on the points."""
-    measured = nest_profiles(state.revised(changed).measure(points), state.keys)
-    return state.revised(materialize(state.groups.table.where(f"NOT ({condition})").unionByName(measured)))
-
-
-def _numbered(centres: str) -> str:
-    return f"transform(sort_array({centres}), (centre, i) -> struct(i AS profile_id, centre AS centre))"
+    keys = start.keys
+    point_keys = [key for key in keys if key in points.columns]
+    lookup = start.groups.by(*point_keys)
+    ids = "profiles.profile_id" if lloyd.keep_identity else "CAST(NULL AS array<int>)"
+    active = lookup.table.selectExpr(*keys, f"{ids} AS ids", "profiles.centre AS centres", "0 AS moves")
+    settled = []
+    with cached(_pack(lookup.join(points, "left_semi"), point_keys, start.space.width)) as packed:
+        # An empty block each lets groups without any points take part.
+        blocks = packed.union(lookup.table.select(*point_keys, F.lit(0), F.lit(b"")))
+        for done in itertools.count():
+            partial = _measure_blocks(lookup.narrowed(active).join(blocks), keys, lloyd)
+            state = materialize(reduce(DataFrame.union, settled, _advance(partial, keys, lloyd, start.slots)))
+            active, settled = state.where("centres IS NOT NULL").drop("profiles"), [state.where("centres IS NULL")]
+            profiles = start.revised(state.select(*keys, "profiles"))
+            if active.isEmpty():
+                break
+            if done:
+                yield done, profiles
+    yield lloyd.iterations, profiles
+
+
+def _pack(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
+    """Each task's points as binary blocks of one group each, which reach Python without any conversion."""
+    schema, arrow_schema = result_schema(points, keys, "rows int, block binary")
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rebatch(batches, _PACKING_BYTES):
+            matrix = to_matrix(batch["point"], width)
+            blocks = [
+                {**dict(zip(keys, key)), "rows": len(part), "block": matrix[part].tobytes()}
+                for key, rows in split_groups(batch, keys)
+                for part in np.split(rows, range(_BLOCK_ROWS, len(rows), _BLOCK_ROWS))
+            ]
+            yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+
+    return points.mapInArrow(pack, schema)
+
+
+def _measure_blocks(blocks: DataFrame, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
+    """From blocks joined with their group's state, one row of that state and ``Totals`` per task and group."""
+    schema, arrow_schema = result_schema(
+        blocks, [*keys, "ids", "centres", "moves"], "sums array<double>, gap double, farthest array<double>"
+    )
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        states, totals = {}, {}
+        for batch in batches:
+            for state, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
+                key = tuple(state[name] for name in keys)
+                points = np.frombuffer(block.as_buffer()).reshape(state["rows"], len(lloyd.weights))
+                found = lloyd.totals(points, np.array(state["centres"]))
+                states[key], totals[key] = state, totals[key].plus(found) if key in totals else found
+        rows = [{**states[key], **found._asdict(), "sums": found.sums.ravel()} for key, found in totals.items()]
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
+    return blocks.mapInArrow(measure, schema)
 
-def _last(steps: Iterator[tuple[int, Profiles]]) -> Profiles:
-    return deque(steps, maxlen=1)[0][1]
 
+def _advance(partial: DataFrame, keys: Sequence[str], lloyd: Lloyd, k: int) -> DataFrame:
+    """Add up each group's totals, giving its measured ``profiles`` and its next ``centres``, if any."""
+    schema, arrow_schema = result_schema(
+        partial, [*keys, "ids", "centres", "moves"], f"profiles array<{MEASURED_PROFILE}>"
+    )
 
-def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct starting centres by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    centres = points[random.integers(len(points), size=1)]
-    gaps = squared_distances(points, centres, weights)[:, 0]
-    while len(centres) < k and gaps.any():
-        candidates = points[random.choice(len(points), size=4, p=gaps / gaps.sum())]
-        remaining = np.minimum(squared_distances(points, candidates, weights), gaps[:, None])
-        best = remaining.sum(axis=0).argmin()
-        centres, gaps = np.vstack([centres, candidates[best]]), remaining[:, best]
-    return centres
-
-
-def _iterate_in_task(
-    points: np.ndarray, centres: np.ndarray, weights: np.ndarray, iterations: int, keep_identity: bool
-) -> list[dict]:
-    """Lloyd's algorithm on a group that fits in memory, giving its measured profiles."""
-    moves, tolerance = 0, 0.0 if keep_identity else _TASK_TOLERANCE
-    while True:
-        if not keep_identity:
-            centres = np.array(sorted(centres.tolist()))
-        distances = squared_distances(points, centres, weights)
-        nearest, gaps = distances.argmin(axis=1), distances.min(axis=1)
-        counts, sums = totals_by_centre(points, nearest, len(centres))
-        costs = np.bincount(nearest, gaps, len(centres))
-        means = np.where(costs[:, None] > 0, sums / np.maximum(counts, 1)[:, None], centres)
-        saving = counts @ (((means - centres) * weights) ** 2).sum(axis=1)
-        if not keep_identity and not counts.all() and gaps.any():
-            centres[counts.argmin()] = points[gaps.argmax()]
-        elif moves < iterations and saving > tolerance * costs.sum():
-            centres, moves = means, moves + 1
-        else:
-            fields = ("profile_id", "centre", "flow_count", "cost", "mean")
-            return [dict(zip(fields, row)) for row in zip(range(len(centres)), centres, counts, costs, means)]
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
+        for batch in batches:
+            [state] = batch.slice(batch["gap"].to_numpy().argmax(), 1).to_pylist()
+            sums = to_matrix(batch["sums"], len(state["sums"])).sum(axis=0).reshape(len(state["centres"]), -1)
+            parts.append(Totals(sums, state["gap"], np.array(state["farthest"])))
+        centres, totals = np.array(state["centres"]), reduce(Totals.plus, parts)
+        following, state["moves"] = lloyd.advance(centres, totals, state["moves"], state.get("k", k))
+        state["centres"] = None if following is None else following.tolist()
+        state["profiles"] = measured_profiles(centres, totals, state["ids"])
+        yield pa.RecordBatch.from_pylist([state], arrow_schema)
+
+    return partial.groupBy(*keys).applyInArrow(advance, schema)
+
+
+def _last(steps: Iterator[tuple[int, Profiles]]) -> Profiles:
+    return deque(steps, maxlen=1)[0][1]

@@ -86,20 +86,13 @@ class Profiles:
         """The same kind of model with other content, which is computed and checkpointed now."""
         return replace(self, groups=Lookup.of(groups, *self.keys))
 
-    def distances(self, field: str = "centre") -> str:
-        """SQL for a joined point's squared distances to a vector of each profile, null in unused slots."""
-        if self.slots * self.space.width > MAX_COMPILED_TERMS:
-            return f"transform(_{field}s, vector -> {self.space.squared_distance('point', 'vector')})"
-        gaps = [self.space.squared_gaps("point", f"_{field}{slot}") for slot in range(self.slots)]
-        return f"array({', '.join(map(compiled_total, gaps))})"
-
     def assign(self, points: DataFrame, keep_unmatched: bool = False, also: Sequence[str] = ()) -> DataFrame:
         """Give each point the nearest profile of its own group; ties go to the lowest ``profile_id``.
 
         Adds ``profile_id``, ``squared_distance``, ``distance``, the whole ``profile`` and its ``slot``
         among the group's ``profiles``. Points of unknown groups are left out or, with
-        ``keep_unmatched``, get nulls. ``also`` names further vectors to make available to ``distances``.
-        Works on streams too.
+        ``keep_unmatched``, get nulls. ``also`` names further vectors of the profiles, such as ``mean``,
+        and adds the squared distances to them as ``mean_distances``. Works on streams too.
         """
         vectors = [f"profiles.{field} AS _{field}s" for field in ("profile_id", "centre", *also)]
         for field in ("centre", *also):
@@ -108,7 +101,7 @@ class Profiles:
         nearest = "int(array_position(_distances, array_min(_distances))) - 1"
         return (
             lookup.join(points, "left" if keep_unmatched else "inner")
-            .selectExpr("*", f"{self.distances()} AS _computed")
+            .selectExpr("*", f"{self._distances()} AS _computed")
             # Filters are not pushed through a generator, so later ones do not compute the distances again.
             .selectExpr("*", "explode(array(_computed)) AS _distances")
             .selectExpr("*", f"nvl2(_profile_ids, {nearest}, NULL) AS slot")
@@ -120,7 +113,7 @@ class Profiles:
                 "get(profiles, slot) AS profile",
                 "slot",
                 "profiles",
-                *[f"{self.distances(field)} AS {field}_distances" for field in also],
+                *[f"{self._distances(field)} AS {field}_distances" for field in also],
             )
         )
 
@@ -128,8 +121,8 @@ class Profiles:
         """``assign`` for raw flows, of which the ``keep`` columns are carried along."""
         return self.assign(self.space.locate(flows, *self.keys, *keep), keep_unmatched)
 
-    def measure(self, points: DataFrame) -> DataFrame:
-        """A row per profile with the ``flow_count``, ``cost`` and ``mean`` of the points nearest to it.
+    def measured(self, points: DataFrame) -> Profiles:
+        """The same centres, each with the ``flow_count``, ``cost`` and ``mean`` of the points nearest to it.
 
         One scan with partial aggregation; only a few numbers per task and profile are shuffled. The
         mean is the centre itself if no point lies off it.
@@ -137,16 +130,13 @@ class Profiles:
         measures = ["count(*) AS n", "sum(squared_distance) AS sse", f"{self.space.aggregate('avg')} AS average"]
         totals = self.assign(points).groupBy(*self.keys, "profile_id").agg(*map(F.expr, measures))
         centres = self.table.select(*self.keys, "profile_id", "centre")
-        return centres.join(totals, [*self.keys, "profile_id"], "left").selectExpr(
+        table = centres.join(totals, [*self.keys, "profile_id"], "left").selectExpr(
             *centres.columns,
             "coalesce(n, 0L) AS flow_count",
             "coalesce(sse, 0D) AS cost",
             "IF(sse > 0, average, centre) AS mean",
         )
-
-    def measured(self, points: DataFrame) -> Profiles:
-        """The same centres, carrying what ``measure`` finds."""
-        return self.with_groups(nest_profiles(self.measure(points), self.keys))
+        return self.with_groups(nest_profiles(table, self.keys))
 
     def sized(self, total: str) -> DataFrame:
         """A row per measured profile, with the number of flows in its whole group in ``total``."""
@@ -158,6 +148,13 @@ class Profiles:
         centre = f"{self.space.scaled('centre')} AS centre"
         return self.sized(total).selectExpr(*self.keys, "profile_id", centre, "flow_count", "cost", total)
 
+    def _distances(self, field: str = "centre") -> str:
+        """SQL for a joined point's squared distances to a vector of each profile, null in unused slots."""
+        if self.slots * self.space.width > MAX_COMPILED_TERMS:
+            return f"transform(_{field}s, vector -> {self.space.squared_distance('point', 'vector')})"
+        gaps = [self.space.squared_gaps("point", f"_{field}{slot}") for slot in range(self.slots)]
+        return f"array({', '.join(map(compiled_total, gaps))})"
+
 
 def nest_profiles(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Gather each group's few profiles into one row."""

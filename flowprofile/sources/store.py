@@ -153,6 +153,7 @@ class UpsertTable:
         return bool(self.store.versions())
 
     def merge(self, rows: DataFrame) -> None:
+        """Insert new keys and update stored ones. Without an ``order``, a key must occur only once."""
         compact = len(self.store.versions()) >= self.compact_after
         with self.store.new_version(full=compact) as version:
             rows = rows.withColumn("_version", F.lit(version.number))
