@@ -55,8 +55,8 @@ class Version:
         """Write a dataset. Splitting it ``by_label`` needs no shuffle, so a large label stays spread out."""
         if by_label:
             table = table.withColumn(_LABEL_FOLDER, label_folder(F.col("label")))
-        table.write.parquet(f"{self.path}/{name}", partitionBy=_LABEL_FOLDER if by_label else None)
-        # An empty partitioned dataset has no Parquet file to take a schema from.
+        table.write.save(f"{self.path}/{name}", self.store.format, partitionBy=_LABEL_FOLDER if by_label else None)
+        # An empty partitioned dataset has no data file to take a schema from.
         _write_text(self.store.spark, f"{self.path}/{name}/_schema.json", table.schema.json())
 
     def write_all(self, tables: Mapping[str, DataFrame], by_label: Sequence[str] = ()) -> None:
@@ -69,7 +69,7 @@ class Version:
 
     def read(self, name: str, labels: Sequence[str | None] | None = None) -> DataFrame:
         """Read a dataset. Of one that is split by label, ``labels`` reads only those folders."""
-        table = self.store.spark.read.schema(self.schema(name)).parquet(f"{self.path}/{name}")
+        table = self.store.spark.read.load(f"{self.path}/{name}", self.store.format, self.schema(name))
         if labels is not None:
             wanted = [F.lit(label).cast("string") for label in labels]
             table = table.where(F.col("label").isin(wanted) | (F.isnull("label") & F.lit(None in labels)))
@@ -80,10 +80,11 @@ class Version:
 
 @dataclass(frozen=True)
 class Store:
-    """A folder of named datasets that change together."""
+    """A folder of named datasets that change together, in any Spark file ``format`` that can hold them."""
 
     spark: SparkSession
     path: str
+    format: str = "parquet"
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None, name: str) -> Store:
@@ -119,8 +120,8 @@ class Store:
         """An unsplit dataset's rows in all current versions, with every column that any of them has."""
         versions = self.versions() or [self.latest()]
         fields = {field.name: field for version in versions for field in version.schema(name)}
-        reader = self.spark.read.schema(StructType(list(fields.values())))
-        return reader.parquet(*[f"{version.path}/{name}" for version in versions])
+        paths = [f"{version.path}/{name}" for version in versions]
+        return self.spark.read.load(paths, self.format, StructType(list(fields.values())))
 
     def superseded(self) -> list[str]:
         """The folders older than the current content, which no new reader will open."""

@@ -7,6 +7,7 @@ from its checkpoint and takes only the new files.
 from __future__ import annotations
 
 import re
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -29,6 +30,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Streams that start at the same time would otherwise take away each other's settings.
+_STARTING = threading.Lock()
+
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, bounded_batches: bool = True) -> DataFrame:
     """A table as a stream of its Parquet files, in its declared schema."""
@@ -79,7 +83,7 @@ def for_each_batch(
 
 
 def _drain(writer: DataStreamWriter, store: Store) -> None:
-    with _state_defaults(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=f"{store.path}/checkpoint")
     query.awaitTermination()
 

@@ -21,15 +21,14 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, data_dir)
+def assert_matches_sql(result: pa.Table | DataFrame, statement: str, data_dir: str | Path) -> None:
+    actual, expected = _as_arrow(result), run_sql(statement, data_dir)
     assert actual.column_names == expected.column_names
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 
 def rows_of(table: pa.Table | DataFrame) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -40,6 +39,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert _same(got, wanted), f"{got} != {wanted}"
 
 
+def _as_arrow(table: pa.Table | DataFrame) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _order(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
     return exact, [value for value in row if isinstance(value, float)]

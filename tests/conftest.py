@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
@@ -57,6 +59,22 @@ def data_dir(request: pytest.FixtureRequest) -> str:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def finished_jobs(request: pytest.FixtureRequest, spark: SparkSession) -> dict[tuple, Future]:
+    """Run the jobs of a module's selected tests several at a time; one small job leaves most cores idle."""
+    tests = [item for item in request.session.items if item.module is request.module and "result" in item.fixturenames]
+    cases = [(item.callspec.params["job"], item.callspec.params["tables"]) for item in tests]
+    folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+    with ThreadPoolExecutor(4) as pool:
+        return {case: pool.submit(lambda job, tables: job(spark, folders[tables]).toArrow(), *case) for case in cases}
+
+
+@pytest.fixture
+def result(finished_jobs: dict[tuple, Future], job: Callable, tables: str) -> pa.Table:
+    """What the test's ``job`` returns from the data folder whose fixture is named by ``tables``."""
+    return finished_jobs[job, tables].result()
+
+
 @pytest.fixture
 def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small tables take the paths that huge ones would."""

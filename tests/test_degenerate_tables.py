@@ -54,8 +54,8 @@ def identical(tiny, tmp_path_factory):
     return save(tmp_path_factory.mktemp("identical"), tables)
 
 
+@pytest.mark.parametrize("tables", ["empty", "identical"])
 @pytest.mark.parametrize("job", ROW_COUNTS)
-def test_empty_and_featureless_tables(spark, empty, identical, job):
-    results = [job(spark, data_dir) for data_dir in (empty, identical)]
-    assert tuple(len(result.collect()) for result in results) == ROW_COUNTS[job]
-    assert results[0].dtypes == results[1].dtypes
+def test_empty_and_featureless_tables(finished_jobs, result, job, tables):
+    assert result.num_rows == ROW_COUNTS[job][tables == "identical"]
+    assert all(result.schema == other.result().schema for (same, _), other in finished_jobs.items() if same is job)

@@ -39,6 +39,13 @@ def test_a_stopped_write_leaves_the_earlier_content(spark, store):
     assert store.superseded() == [f"{store.path}/v000001", f"{store.path}/v000002"]
 
 
+@pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
+def test_results_can_be_stored_in_other_formats(spark, tmp_path, file_format):
+    stored = Store(spark, str(tmp_path), file_format).replace({"a": pairs(spark, ("x, y", 1))})
+    assert rows_of(stored.read("a")) == [("x, y", 1)]
+    assert list(tmp_path.glob(f"v000001/a/*.{file_format}"))
+
+
 def test_reading_an_unwritten_store_fails_clearly(store):
     with pytest.raises(FileNotFoundError, match="Nothing has been stored"):
         store.read_history("rows")
