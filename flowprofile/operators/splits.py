@@ -57,8 +57,9 @@ def best_single_splits(flows: DataFrame, features: Sequence[str]) -> DataFrame:
 
     at_cuts = _gains(_count_labels_by_threshold(points, cuts), labels, thresholds=2 * CUTS + 1)
     promising = _promising_intervals(at_cuts, labels.rows).collect()
-    opened = [np.isin(own, [row.cut for row in promising if row.position == i]) for i, own in enumerate(cuts)]
-    thresholds = 2 * CUTS + 1 + sum(row.inside for row in promising)
+    by_feature = [[row for row in promising if row.position == i] for i in range(len(features))]
+    opened = [np.isin(own, [row.cut for row in rows]) for own, rows in zip(cuts, by_feature)]
+    thresholds = 2 * CUTS + 1 + max((sum(row.inside for row in rows) for rows in by_feature), default=0)
     candidates = _gains(_count_labels_by_threshold(points, cuts, opened), labels, thresholds)
     candidates = materialize(candidates.where(F.col("left_flows") < labels.rows))
 

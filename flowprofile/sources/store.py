@@ -14,6 +14,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ from flowprofile.runtime import concurrently, work_dir
 _FULL, _CHANGES = "_FULL", "_CHANGES"
 _LABEL_FOLDER = "label_key"
 
+log = logging.getLogger(__name__)
+
 
 def label_folder(label: Column) -> Column:
     """The partition in which a label's rows are stored: a readable stem and a hash of the exact text.
@@ -97,6 +100,7 @@ class Store:
         version = Version(self, max(self._numbers("v*"), default=0) + 1)
         yield version
         _write_text(self.spark, f"{version.path}/{_FULL if full else _CHANGES}", "")
+        log.info("Stored %s.", version.path)
 
     def replace(self, tables: Mapping[str, DataFrame], by_label: Sequence[str] = ()) -> Version:
         """Replace the store's content by these datasets, all or none."""
