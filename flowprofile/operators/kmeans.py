@@ -50,7 +50,7 @@ _TASK_TOLERANCE = 1e-6
 _EXACT_TOLERANCE = 1e-24
 
 _PACKING_BYTES = 32 * 2**20
-_BLOCK_ROWS = 8192
+BLOCK_ROWS = 8192
 
 
 def fit_profiles(
@@ -238,7 +238,7 @@ def _pack(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
             blocks = [
                 {**dict(zip(keys, key)), "rows": len(part), "block": matrix[part].tobytes()}
                 for key, rows in split_groups(batch, keys)
-                for part in np.split(rows, range(_BLOCK_ROWS, len(rows), _BLOCK_ROWS))
+                for part in np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
             ]
             yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
 
