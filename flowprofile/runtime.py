@@ -55,6 +55,11 @@ def stage(table: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(path)
 
 
+def stage_compact(table: DataFrame, purpose: str) -> DataFrame:
+    """Like ``stage``, for narrow or filtered tables: the files are as few and as even as their size allows."""
+    return stage(table.hint("rebalance"), purpose)
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block. What a lost executor held is computed again."""
