@@ -40,10 +40,10 @@ def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_semi")
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is null or not listed."""
+def without(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """The documents whose ``key``, by default their ``doc_id``, is null or not listed."""
     listed = id_list(ids)
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_anti")
+    return docs.join(listed, (docs["doc_id"] if key is None else key) == listed["doc_id"], "left_anti")
 
 
 def shuffle_partitions(table: DataFrame) -> int:
