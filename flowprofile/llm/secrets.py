@@ -1,0 +1,193 @@
+"""Finding and redacting credentials with a character convolutional network.
+
+Patterns propose candidates (see ``findings``) and the network reads each with the text around it. A long
+candidate is read whole, in several windows, and scores as the highest of them. Matches of the certain rules
+are reported whatever they score; the network decides on all other candidates.
+
+The network learns from a bounded sample of labelled findings. Its scores are then calibrated, and its
+thresholds set, on all findings that were held out of training. Scanning shuffles nothing.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowprofile.llm.arrays import Ragged, offsets_of
+from flowprofile.llm.convnet import ConvNet, platt_scaling, sigmoid
+from flowprofile.llm.findings import AFTER, BEFORE, KINDS, Candidate, find_candidates
+from flowprofile.llm.tasks import Batches, Columns, id_and_text, map_batches, map_documents, map_texts
+from flowprofile.runtime import stage
+
+# The characters of a candidate in one window.
+TILE = 40
+WINDOW = BEFORE + TILE + AFTER
+# One in this many distinct values is held out of training.
+HOLD_OUT = 4
+
+_LOGIT_STEP = 0.05
+_ASSIGNMENT = re.compile(r"""[:=]\x20*["']?$""")
+_AS_VALUE = bytes(code | 0x80 for code in range(256))
+
+
+@dataclass(frozen=True)
+class SecretModel:
+    """``thresholds`` are the least probabilities of a secret, for a bare candidate and for an assigned one.
+
+    Without a ``net`` only the certain rules find anything.
+    """
+
+    net: ConvNet | None = None
+    slope: float = 1.0
+    intercept: float = 0.0
+    thresholds: tuple[float, float] = (0.5, 0.5)
+
+    def find(self, texts: pa.Array) -> list[tuple[Candidate, float | None]]:
+        """The secrets in order, each with its probability."""
+        candidates = find_candidates(texts)
+        if self.net is None:
+            return [(one, None) for one in candidates if one.is_certain]
+        windows, counts = _windows((one.before, one.value, one.after) for one in candidates)
+        logits = np.maximum.reduceat(self.net.logits(windows), offsets_of(counts)[:-1])
+        scored = zip(candidates, sigmoid(self.slope * logits + self.intercept).tolist())
+        return [(one, p) for one, p in scored if one.is_certain or p >= self.thresholds[_is_assigned(one.before)]]
+
+
+def fit_secret_model(findings: DataFrame, recall: float = 0.98, max_examples: int = 10_000) -> SecretModel:
+    """Train on findings: a ``value``, the text ``before`` and ``after`` it, and whether it ``is_secret``.
+
+    At most ``max_examples`` windows of each label train the network. A threshold is a probability of one
+    half, or lower if it takes that to catch the share ``recall`` of the held-out secrets.
+
+    Rows without a value or label are ignored, and a null context is empty. Unless both labels are left to
+    train on, the model has no network.
+    """
+    examples = stage(_examples(findings), "secret-examples")
+    training = examples.where("NOT held_out").orderBy(F.xxhash64("window"))
+    harmless, secret = (
+        _matrix(training.where(F.col("is_secret") == label).limit(max_examples).toArrow()["window"].combine_chunks())
+        for label in (False, True)
+    )
+    if not len(harmless) or not len(secret):
+        return SecretModel()
+    labels = np.repeat([False, True], [len(harmless), len(secret)])
+    net = ConvNet.untrained(_symbol_classes()).trained(np.vstack([harmless, secret]), labels)
+
+    is_secret, is_assigned, logits, counts = _score_histogram(examples.where("held_out"), net)
+    slope, intercept = platt_scaling(logits + _LOGIT_STEP / 2, is_secret, counts)
+    probabilities = sigmoid(slope * logits + intercept)
+    groups = (is_secret & (is_assigned == assigned) for assigned in (False, True))
+    bare, assigned = (recall_threshold(probabilities[group], counts[group], recall) for group in groups)
+    return SecretModel(net, slope, intercept, (bare, assigned))
+
+
+def recall_threshold(probabilities: np.ndarray, counts: np.ndarray, recall: float) -> float:
+    """The highest threshold up to one half that at least ``recall`` of the counted secrets reach."""
+    order = np.argsort(-probabilities)
+    enough = order[np.cumsum(counts[order]) >= recall * counts.sum()]
+    return float(probabilities[enough[:1]].min(initial=0.5))
+
+
+def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
+    """Per input row: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``probability``.
+
+    Positions are code points, the end exclusive; the span of an assignment is its value. Spans are ordered by
+    start and then as in ``KINDS``, and those of different kinds may overlap. A null text has none. Ids may be
+    null or repeated.
+    """
+
+    def scan(texts: pa.Array) -> Columns:
+        spans = [[] for _ in range(len(texts))]
+        for one, probability in model.find(texts):
+            spans[one.row].append((KINDS[one.kind], one.start, one.end, probability))
+        return [spans]
+
+    columns = "spans array<struct<kind: string, start: int, end: int, probability: double>>"
+    return map_texts(id_and_text(docs), scan, columns)
+
+
+def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
+    """All rows and columns, with each secret in ``text`` replaced by ``mask``. Overlapping ones share a mask.
+
+    A text without secrets, null included, is unchanged.
+    """
+
+    def redact(texts: pa.Array) -> Columns:
+        strings, counts = texts.to_pylist(), np.zeros(len(texts), np.int64)
+        for row, secrets in groupby((one for one, _ in model.find(texts)), lambda one: one.row):
+            kept, done = [], 0
+            for one in secrets:
+                if one.start >= done:
+                    kept.append(strings[row][done : one.start])
+                done = max(done, one.end)
+            strings[row], counts[row] = mask.join([*kept, strings[row][done:]]), len(kept)
+        return [strings, counts]
+
+    return map_documents(docs, redact, "n_masks long").select("doc.*")
+
+
+def _examples(findings: DataFrame) -> DataFrame:
+    """A row per window. All occurrences of a value fall on the same side of the hold-out."""
+
+    def cut(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            before, value, after = (batch[name].to_pylist() for name in ("before", "value", "after"))
+            windows, counts = _windows(zip(before, value, after))
+            rows = np.repeat(np.arange(len(batch)), counts)
+            packed = Ragged(windows.ravel(), WINDOW * np.arange(len(windows) + 1)).to_binary()
+            is_assigned = np.array([_is_assigned(text) for text in before], bool)
+            yield [batch["is_secret"].take(rows), batch["held_out"].take(rows), is_assigned[rows], packed]
+
+    usable = findings.where("value != '' AND is_secret IS NOT NULL").select("before", "value", "after", "is_secret")
+    split = usable.fillna("").withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(HOLD_OUT)) == 0)
+    return map_batches(split, cut, "is_assigned boolean, window binary", keep=["is_secret", "held_out"])
+
+
+def _score_histogram(examples: DataFrame, net: ConvNet) -> tuple[np.ndarray, ...]:
+    """Label, setting, logit rounded down to a step, and the number of windows that have those."""
+
+    def score(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            steps = np.floor(net.logits(_matrix(batch["window"])).clip(-100, 100) / _LOGIT_STEP)
+            yield [batch["is_secret"], batch["is_assigned"], steps * _LOGIT_STEP]
+
+    scored = map_batches(examples, score, "logit double", keep=["is_secret", "is_assigned"])
+    counted = scored.groupBy(*scored.columns).count().toArrow().sort_by([(name, "ascending") for name in scored.columns])
+    return tuple(column.to_numpy() for column in counted.columns)
+
+
+def _windows(findings: Iterable[tuple[str, str, str]]) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of all findings as lines of symbols, and how many each has.
+
+    A symbol is an ASCII code, with the high bit set inside the value. The last window of a long value ends with it.
+    """
+    windows, counts = [], []
+    for parts in findings:
+        before, value, after = (part.encode("ascii", "replace") for part in parts)
+        line = before[-BEFORE:].rjust(BEFORE) + value.translate(_AS_VALUE) + after[:AFTER].ljust(AFTER)
+        starts = [*range(0, len(value) - TILE, TILE), max(len(value) - TILE, 0)]
+        windows += [line[start : start + WINDOW].ljust(WINDOW, b"\0") for start in starts]
+        counts.append(len(starts))
+    return np.frombuffer(b"".join(windows), np.uint8).reshape(-1, WINDOW), np.array(counts, np.int64)
+
+
+def _matrix(windows: pa.Array) -> np.ndarray:
+    return Ragged.from_binary(windows).values.reshape(-1, WINDOW)
+
+
+def _is_assigned(before: str) -> bool:
+    return bool(_ASSIGNMENT.search(before))
+
+
+def _symbol_classes() -> np.ndarray:
+    """Other, lower case, upper case, digit or blank: first in the context, then in the value."""
+    chars = [chr(code) for code in range(0x80)]
+    classes = np.array([c.islower() + 2 * c.isupper() + 3 * c.isdigit() + 4 * (c <= " ") for c in chars])
+    return np.concatenate([classes, classes + 5])
