@@ -6,12 +6,20 @@ of them, ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, rol
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofile.llm.backoff import score_corpus
+from flowprofile.llm.contamination import flag_contaminated
+from flowprofile.llm.findings import RULES, weakly_labelled_findings
+from flowprofile.llm.language import fit_languages, identify_languages
 from flowprofile.llm.near_duplicates import Similarity, near_duplicates
+from flowprofile.llm.pieces import PieceModel, encode_documents
+from flowprofile.llm.quality import fit_log_ratios, judge_quality
+from flowprofile.llm.quotes import format_conversations, link_replies
 from flowprofile.llm.repeats import remove_repeats
+from flowprofile.llm.secrets import fit_secret_model, scan_secrets
+from flowprofile.llm.sharding import shard_documents
 from flowprofile.sources.tables import read_stored
 
 
@@ -19,6 +27,36 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stored(spark, data_dir, "documents")
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_stored(spark, data_dir, "benchmark")
+
+
+def read_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of the documents that are labelled as good and not as toxic."""
+    return read_stored(spark, data_dir, "labels").where("quality = 1 AND toxic IS DISTINCT FROM 1").select("doc_id")
+
+
+def chat_records(messages: DataFrame) -> DataFrame:
+    """A row per conversation, or part of a long one, with its messages as JSON in reply order and without quotes."""
+    n_replies = F.size(F.array_compact("messages.reply_to")).alias("n_replies")
+    return format_conversations(link_replies(messages)).select(
+        "conv_id", "part", F.size("messages").alias("n_messages"), n_replies, F.to_json("messages").alias("messages")
+    )
+
+
+def reply_ordered_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``chat_records`` of all conversations."""
+    return chat_records(read_stored(spark, data_dir, "conversations"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's nearest language, learned from the three quarters of them that are not ``held_out``."""
+    docs = read_documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("nearest").alias("lang_pred"), "score", "rejected")
+
+
 def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictable each document is under a trigram model of all the others."""
     return score_corpus(read_documents(spark, data_dir), order=3)
@@ -29,7 +67,57 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_documents(spark, data_dir), Similarity(threshold=0.85))
 
 
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how often each certain rule matches, a digest of those spans, and all spans as ``kind:start:end``."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    docs, certain = read_documents(spark, data_dir), [rule.kind for rule in RULES]
+    return scan_secrets(docs, fit_secret_model(weakly_labelled_findings(docs))).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's measures and verdict, with the well-labelled documents as the trusted target."""
+    docs = read_documents(spark, data_dir)
+    return judge_quality(docs, fit_log_ratios(docs, read_trusted(spark, data_dir)))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_documents(read_documents(spark, data_dir), PieceModel.load(model_path), verify=True)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds at least 80% of the 5-word shingles of a benchmark item."""
+    return flag_contaminated(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeated passages of 35 words or more, and a digest of the rest."""
     cut = remove_repeats(read_documents(spark, data_dir), min_words=35, single_spaces=True)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def shard_manifest(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Each document's place among shards of equal bytes, with a checksum of its text (0 for none).
+
+    ``grown_shard`` is null: shards that are balanced by bytes say nothing about those of another shard count.
+    """
+    return shard_documents(read_documents(spark, data_dir).select("doc_id", "text"), shards).select(
+        "doc_id",
+        "size",
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )

@@ -1,0 +1,120 @@
+"""Every credential in these tests is made up."""
+
+from __future__ import annotations
+
+import hashlib
+import random
+import re
+import string
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from flowprofile.llm import jobs
+from flowprofile.llm.convnet import ConvNet, platt_scaling, sigmoid
+from flowprofile.llm.findings import FINDINGS, weakly_labelled_findings
+from flowprofile.llm.secrets import SecretModel, fit_secret_model, recall_threshold, redact_secrets, scan_secrets
+from flowprofile.runtime import local_table
+from tests.compare import assert_same_rows, rows_of
+from tests.llm.corpus import documents, odd_documents, prose, stored_documents
+
+CERTAIN = {
+    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 8),
+    "access": ("(AKIA[A-Z0-9]+)", 16),
+    "hex": ("([0-9a-f]+)", 32),
+}
+
+
+def certain_spans(text: str | None) -> list[tuple]:
+    found = [(kind, *m.span(1)) for kind, (p, n) in CERTAIN.items() for m in re.finditer(p, text or "") if len(m[1]) >= n]
+    return sorted(found, key=lambda span: span[1])
+
+
+def random_key(seed: int, length: int, alphabet: str = string.ascii_letters + string.digits) -> str:
+    return "".join(random.Random(seed).choices(alphabet, k=length))
+
+
+@pytest.fixture(scope="module")
+def model(spark, small) -> SecretModel:
+    return fit_secret_model(weakly_labelled_findings(jobs.read_documents(spark, small)))
+
+
+def test_job_reports_the_certain_spans_and_leaves_prose_alone(spark, small):
+    found = {row.doc_id: row for row in jobs.secret_findings(spark, small).collect()}
+    for doc_id, text in stored_documents(small):
+        spans = certain_spans(text)
+        listed = ",".join("{}:{}:{}".format(*span) for span in spans)
+        counts = [sum(span[0] == kind for span in spans) for kind in CERTAIN]
+        assert tuple(found[doc_id]) == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_rules_at_their_limits_and_on_odd_rows(spark, model):
+    digits = "0123456789abcdef"
+    texts = [
+        f"é\U0001f600 API_KEY\": '{digits * 2}' {digits * 2}"[:-1],
+        "AKIA" + "A" * 11 + " AKIA" + "B" * 12,
+        "token=token= abcdefghij passwd:1234567 Secret = 12345678 toKen=12345678",
+    ]
+    docs = [*enumerate(texts), *odd_documents()]
+    found = scan_secrets(documents(spark, docs), model).collect()
+    certain = [(row.doc_id, repr([span[:3] for span in row.spans if span.kind in CERTAIN])) for row in found]
+    assert_same_rows(certain, [(doc_id, repr(certain_spans(text))) for doc_id, text in docs])
+
+
+def test_the_network_adds_keys_that_no_rule_knows(model):
+    settings = ["Bearer {}", "pwd={}", "see {} for", "sk_test_{}"]
+    keys = [f"{prose(i, 9)} {settings[i % 4].format(random_key(i, 24 + i % 60))} {prose(i, 5)}" for i in range(400)]
+    assert len({one.row for one, _ in model.find(pa.array(keys))}) >= 0.97 * len(keys)
+    harmless = "internationalization 4111111111111111 /usr/local/share/documents MAXIMUM_RETRY_COUNT date: 2024-01-15"
+    assert model.find(pa.array([f"{prose(1, 9)} {harmless}"])) == []
+
+
+def test_a_key_at_the_end_of_a_long_candidate_is_seen(model):
+    assert len(model.find(pa.array(["plain/" * 200, "plain/" * 200 + random_key(1, 40)]))) == 1
+
+
+def test_reviewed_findings_teach_the_network_to_read_the_context(spark):
+    rows = [(["commit ", "signed with "][i % 2], random_key(i, 30), None, i % 2 == 1) for i in range(600)]
+    findings = local_table(spark, [*rows, (None, None, None, True), ("a", "b", "c", None)], FINDINGS)
+    texts = [f"commit {random_key(-1, 30)}", f"signed with {random_key(-2, 30)}"]
+    assert [one.row for one, _ in fit_secret_model(findings, max_examples=200).find(pa.array(texts))] == [1]
+
+
+def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark, model):
+    leaky = (1, f'ü token = "{"0a" * 20}" and {random_key(1, 32)}')
+    docs = documents(spark, [leaky, *odd_documents()])
+    expected = documents(spark, [(1, 'ü token = "[SECRET]" and [SECRET]'), *odd_documents()])
+    assert_same_rows(rows_of(redact_secrets(docs, model)), rows_of(expected))
+
+
+def test_without_findings_only_the_rules_apply(spark):
+    bare = fit_secret_model(weakly_labelled_findings(documents(spark, [])))
+    spans = scan_secrets(documents(spark, [(1, f"token=abcdefgh {random_key(1, 32)}")]), bare).first().spans
+    assert [tuple(span) for span in spans] == [("assign", 6, 14, None)]
+    assert scan_secrets(documents(spark, []), bare).collect() == []
+
+
+def test_gradient_agrees_with_finite_differences():
+    draw = np.random.default_rng(0)
+    net = ConvNet(*(part.astype(np.float64) for part in ConvNet.untrained(np.arange(20) % 3, 4, 3, 5)))
+    windows, labels = draw.integers(20, size=(6, 15)), draw.random(6) < 0.5
+
+    def loss(name: str, change: np.ndarray) -> float:
+        logits = net._replace(**{name: getattr(net, name) + change}).logits(windows)
+        return np.mean(np.logaddexp(0, logits) - labels * logits)
+
+    for name, slope in net.gradient(windows, labels)._asdict().items():
+        step = 1e-7 * draw.normal(size=slope.shape)
+        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), rel=1e-4)
+
+
+def test_calibration_recovers_the_true_line():
+    logits, labels = np.tile(np.linspace(-8, 8, 50), 2), np.repeat([True, False], 50)
+    counts = 1e5 * np.where(labels, sigmoid(0.5 * logits - 1), sigmoid(1 - 0.5 * logits))
+    assert platt_scaling(logits, labels, counts) == pytest.approx((0.5, -1), abs=1e-3)
+
+
+@pytest.mark.parametrize("recall, threshold", [(0.9, 0.5), (0.95, 0.3), (0.98, 0.3), (0.99, 0.1)])
+def test_the_threshold_falls_only_as_far_as_recall_needs(recall, threshold):
+    assert recall_threshold(np.array([0.3, 0.9, 0.1]), np.array([8, 90, 2]), recall) == threshold
