@@ -8,18 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 INFINITY = "double('Infinity')"
 
 _TERMS_PER_METHOD = 24
 
 
+def column(name: str) -> Column:
+    """The column of this name, whatever characters it holds."""
+    return F.col(_in_backticks(name))
+
+
 def quoted(name: str) -> str:
     """A column name that is safe in SQL whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+    return f"IDENTIFIER({text_literal(_in_backticks(name))})" if "${" in name else _in_backticks(name)
 
 
 def text_literal(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A dollar sign is written in octal, because Spark expands ``${...}`` anywhere in SQL text before it parses."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\044") + "'"
 
 
 def double_literal(value: float) -> str:
@@ -74,3 +83,7 @@ def compiled_total(terms: Sequence[str]) -> str:
 def clock_hour(timestamp: str) -> str:
     """The start of the hour of a ``timestamp_ntz``; ``date_trunc`` would apply the session time zone."""
     return f"CAST(date({timestamp}) AS timestamp_ntz) + make_dt_interval(0, hour({timestamp}))"
+
+
+def _in_backticks(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

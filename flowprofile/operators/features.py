@@ -125,7 +125,7 @@ def fill_missing(flows: DataFrame, names: Sequence[str]) -> DataFrame:
     types = dict(flows.dtypes)
     gaps = {name: F.expr(finite(quoted(name), types[name])).isNull() for name in names}
     return flows.withColumns(
-        {name: F.when(gap, 0).otherwise(F.col(quoted(name))).cast(types[name]) for name, gap in gaps.items()}
+        {name: F.when(gap, 0).otherwise(F.expr(quoted(name))).cast(types[name]) for name, gap in gaps.items()}
     )
 
 

@@ -97,7 +97,7 @@ class Profiles:
         vectors = [f"profiles.{field} AS _{field}s" for field in ("profile_id", "centre", *also)]
         for field in ("centre", *also):
             vectors += [f"get(profiles, {slot}).{field} AS _{field}{slot}" for slot in range(self.slots)]
-        lookup = self.groups.narrowed(self.groups.table.selectExpr(*self.keys, "profiles", *vectors))
+        lookup = self.groups.narrowed(self.groups.table.selectExpr(*self.keys, "profiles", *vectors), copies=3)
         nearest = "int(array_position(_distances, array_min(_distances))) - 1"
         return (
             lookup.join(points, "left" if keep_unmatched else "inner")

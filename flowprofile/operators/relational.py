@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowprofile.runtime import materialize
+from flowprofile.functions.sql import column
+from flowprofile.runtime import materialize, materialize_measuring
 
 BROADCAST_BYTES = 128 * 2**20
 HOT_KEYS = 10_000
+STREAM_LANES = 32
 WINDOW_ROWS = 2_000_000
 
 
@@ -25,17 +28,16 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
-        stored = materialize(table)
-        size = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-        return cls(stored, keys, size)
+        stored, size = materialize_measuring(table, F.sum(F.octet_length(F.to_json(F.struct(*map(column, table.columns))))))
+        return cls(stored, keys, size or 0)
 
     @property
     def is_empty(self) -> bool:
         return self.size_bytes == 0
 
-    def narrowed(self, table: DataFrame) -> Lookup:
-        """A lookup of some rows or columns of this one, whose size then bounds it."""
-        return replace(self, table=table)
+    def narrowed(self, table: DataFrame, copies: int = 1) -> Lookup:
+        """A lookup that holds each value of this one at most ``copies`` times, which bounds its size."""
+        return replace(self, table=table, size_bytes=copies * self.size_bytes)
 
     def by(self, *keys: str) -> Lookup:
         """The same table, looked up by other columns that also identify its rows."""
@@ -45,14 +47,16 @@ class Lookup:
         """Join the lookup onto ``rows``: by broadcast if it is small enough, otherwise by shuffle.
 
         The shuffle leaves out the ``HOT_KEYS`` most frequent keys, whose entries are broadcast, so no
-        shuffled key holds more than a ten-thousandth of the rows. A stream cannot be counted ahead
-        and is shuffled whole, one bounded micro-batch at a time.
+        shuffled key holds more than a ten-thousandth of the rows. A stream cannot be counted ahead,
+        so every key's rows are dealt into ``STREAM_LANES`` lanes that each get a copy of its entry.
         """
         keys = list(self.keys)
         if self.size_bytes <= BROADCAST_BYTES:
             return rows.join(F.broadcast(self.table), keys, how)
         if rows.isStreaming:
-            return rows.join(self.table, keys, how)
+            dealt = rows.withColumn("_lane", F.pmod(F.hash("*"), F.lit(STREAM_LANES)))
+            copies = self.table.withColumn("_lane", F.explode(F.lit(list(range(STREAM_LANES)))))
+            return dealt.join(copies, [*keys, "_lane"], how).drop("_lane")
         counts = rows.groupBy(F.struct(*keys).alias("_hot")).count()
         hot = F.broadcast(materialize(counts.orderBy(F.desc("count")).limit(HOT_KEYS).select("_hot")))
         # Structs compare null fields as equal, so a frequent null key is kept out of the shuffle too.
@@ -103,12 +107,19 @@ def running_totals(
 
 def number_rows(table: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows from 0 in the given order, however many there are."""
-    table = materialize(table)
-    numbered = running_totals(table, (), order, {name: F.lit(1)}, largest_group=table.count())
+    table, size = materialize_measuring(table, F.count("*"))
+    numbered = running_totals(table, (), order, {name: F.lit(1)}, largest_group=size)
     return numbered.withColumn(name, (F.col(name) - 1).cast("int"))
 
 
-def index_strings(table: DataFrame, column: str, index: str) -> DataFrame:
-    """A dictionary that numbers the column's non-null values from 0 by falling frequency, ties by value."""
-    counts = table.where(F.col(column).isNotNull()).groupBy(column).count()
-    return number_rows(counts, [F.desc("count"), column], index).select(column, index)
+def index_strings(table: DataFrame, name: str, index: str) -> DataFrame:
+    """A dictionary that numbers a column's non-null values from 0 by falling frequency, ties by value."""
+    counts = table.where(F.col(name).isNotNull()).groupBy(name).count()
+    return number_rows(counts, [F.desc("count"), name], index).select(name, index)
+
+
+def content_digest(table: DataFrame) -> str:
+    """Text that changes with the table's schema or rows, but not with their order or where they are stored."""
+    hashes = F.xxhash64("*", F.array(*(column(name).isNull() for name in table.columns))).cast("decimal(38, 0)")
+    size, total = table.agg(F.count("*"), F.sum(hashes)).first()
+    return hashlib.sha256(f"{table.schema.simpleString()} {size} {total}".encode()).hexdigest()

@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -47,6 +47,18 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
+def materialize_measuring(table: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize`` a table, and take an aggregate of its rows in the same job.
+
+    This uses a named metric, because an ``Observation`` leaves the session unserialisable, which breaks
+    MLlib models that refer to it.
+    """
+    name = f"measure_{uuid.uuid4().hex}"
+    observed = table.observe(name, aggregate)
+    stored = materialize(observed)
+    return stored, observed._jdf.queryExecution().observedMetrics().apply(name).get(0)
+
+
 def stage(table: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once into Parquet, for large tables whose readers want only some columns."""
     spark = table.sparkSession
