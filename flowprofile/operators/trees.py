@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-import re
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,16 +19,14 @@ from flowprofile.functions.text import is_benign
 from flowprofile.operators.features import filled_vector
 from flowprofile.operators.labels import count_labels, filter_labels, labelled
 from flowprofile.operators.sampling import TRAINING_FRACTION, in_training_sample, sample_rows
-from flowprofile.runtime import cached, concurrently, local_table
+from flowprofile.runtime import cached, concurrently, local_table, work_dir
 
 MAX_DEPTH = 10
 TOP_FEATURES = 10
 
-# MLlib keeps a counter per node, feature, bin and class. Labels rarer than the most frequent
-# ``MAX_CLASSES`` train as one class; predictions and counts still use every label separately.
-MAX_CLASSES = 255
-
-_SPLIT_OR_LEAF = re.compile(r"^ *(?:If \(feature ([0-9]+) <= (\S+)\)|Predict: \S+)$", re.MULTILINE)
+# MLlib's defaults: the candidate thresholds per feature, and the memory for the counters of one pass.
+_BINS = 32
+_COUNTER_MB = 256
 
 
 class Node(NamedTuple):
@@ -42,10 +41,12 @@ class Node(NamedTuple):
 class LabelTree:
     """A Gini tree that predicts the label from zero-filled features in original units.
 
-    ``model`` is None if there was nothing to tell apart, and the tree is then a single leaf.
+    ``labels`` are its classes: every label that it was trained on, the most frequent first. ``model`` is None
+    if there was nothing to tell apart, and the tree is then a single leaf.
     """
 
     features: tuple[str, ...]
+    labels: tuple[str, ...]
     model: DecisionTreeClassificationModel | None
 
     def importances(self) -> list[tuple[str, float]]:
@@ -57,25 +58,39 @@ class LabelTree:
         rows = [(feature, share, rank) for rank, (feature, share) in enumerate(self.importances(), 1)]
         return local_table(spark, rows, "feature string, importance double, rank int")
 
+    @cached_property
     def nodes(self) -> list[Node]:
-        """The nodes in preorder, read from the model's own description."""
-        nodes, pending = [], [1]
-        for position, threshold in _SPLIT_OR_LEAF.findall(self.model.toDebugString) if self.model else [("", "")]:
-            node_id = pending.pop()
-            if position:
-                nodes.append(Node(node_id, self.features[int(position)], float(threshold)))
-                pending += [2 * node_id + 1, 2 * node_id]
-            else:
+        """The nodes in preorder, from the table in which MLlib saves them."""
+        if not self.model:
+            return [Node(1, None, None)]
+        writer = self.model.write()
+        path = work_dir(writer.sparkSession, "tree")
+        writer.save(path)
+        nodes, numbers = [], {0: 1}
+        saved = writer.sparkSession.read.parquet(f"{path}/data").select("id", "leftChild", "rightChild", "split")
+        for saved_id, left, right, split in sorted(saved.collect()):
+            node_id = numbers[saved_id]
+            if left < 0:
                 nodes.append(Node(node_id, None, None))
+            else:
+                nodes.append(Node(node_id, self.features[split.featureIndex], split.leftCategoriesOrThreshold[0]))
+                numbers |= {left: 2 * node_id, right: 2 * node_id + 1}
         return nodes
 
+    def predict(self, flows: DataFrame, name: str) -> DataFrame:
+        """Add the predicted label as the column ``name``. It is null if the tree was trained on nothing."""
+        rows = flows.select(F.struct("*").alias("flow"), _vectors(flows, self.features))
+        predicted = self.model.transform(rows) if self.model else rows.withColumn("prediction", F.lit(0))
+        label = F.get(F.lit(list(self.labels)).cast("array<string>"), F.col("prediction").cast("int"))
+        return predicted.select("flow.*", label.alias(name))
+
     def route(self, flows: DataFrame, *keep: Column | str) -> DataFrame:
         """The ``keep`` columns of every flow and the id of the ``leaf`` that it reaches."""
         if not self.model:
             return flows.select(*keep, F.lit(1).alias("leaf"))
         router = self.model.copy().setLeafCol("leaf").setPredictionCol("").setProbabilityCol("").setRawPredictionCol("")
         routed = router.transform(flows.select(*keep, _vectors(flows, self.features)))
-        leaves = ", ".join(str(node.node_id) for node in self.nodes() if node.feature is None)
+        leaves = ", ".join(str(node.node_id) for node in self.nodes if node.feature is None)
         return routed.withColumn("leaf", F.expr(f"coalesce(array({leaves})[int(leaf)], 1)")).drop("features")
 
 
@@ -134,7 +149,7 @@ def tree_rules(tree: LabelTree, traffic: DataFrame) -> DataFrame:
     by_node = by_label.groupBy("node_id").agg(
         F.expr("sum(flows) AS flow_count"), F.expr("min(struct(-trained, label, flows)) AS best")
     )
-    nodes = local_table(traffic.sparkSession, tree.nodes(), "node_id int, feature string, threshold double")
+    nodes = local_table(traffic.sparkSession, tree.nodes, "node_id int, feature string, threshold double")
     return nodes.join(by_node, "node_id", "left").selectExpr(
         *nodes.columns,
         "best.label AS predicted_label",
@@ -163,18 +178,21 @@ def _training_set(
     """
     sample = sample_rows(flows, key, fraction, seed).select("label", _vectors(flows, features))
     cores = flows.sparkSession.sparkContext.defaultParallelism
-    return sample.coalesce(max(cores, int(len(flows.inputFiles()) * fraction)))
+    return sample.coalesce(max(cores, int(sample.rdd.getNumPartitions() * fraction)))
 
 
 def _grow(training: DataFrame, features: Sequence[str], seed: int, max_depth: int) -> LabelTree:
-    frequent = count_labels(training).orderBy(F.desc("flow_count"), "label").take(MAX_CLASSES + 1)
-    if len(frequent) < 2 or not features:
-        return LabelTree(tuple(features), None)
-    # The last of these labels and all rarer ones are not found in the array, and so become class 0.
-    target = F.array_position(F.lit([row.label for row in frequent[:-1]]), F.col("label")).cast("double")
-    classes = {"ml_attr": {"type": "nominal", "num_vals": len(frequent)}}
-    learner = DecisionTreeClassifier(impurity="gini", maxDepth=max_depth, seed=seed)
-    return LabelTree(tuple(features), learner.fit(training.select(target.alias("label", metadata=classes), "features")))
+    """The labels come to the driver, where MLlib keeps a count of each for every node anyway."""
+    counts = count_labels(training.select(F.col("label").cast("string"))).collect()
+    labels = tuple(label for label, _ in sorted(counts, key=lambda row: (-row.flow_count, row.label)))
+    if len(labels) < 2 or not features:
+        return LabelTree(tuple(features), labels, None)
+    numbered = StringIndexerModel.from_labels(list(labels), "label", "class").transform(training)
+    node_mb = math.ceil(8 * _BINS * len(features) * len(labels) / 2**20)
+    learner = DecisionTreeClassifier(
+        labelCol="class", maxDepth=max_depth, maxBins=_BINS, maxMemoryInMB=max(_COUNTER_MB, node_mb), seed=seed
+    )
+    return LabelTree(tuple(features), labels, learner.fit(numbered))
 
 
 def _vectors(flows: DataFrame, features: Sequence[str]) -> Column:

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from flowprofile.operators import splits, trees
 from flowprofile.plans import ranking, selection
@@ -49,12 +50,13 @@ def test_a_single_label_gives_a_single_leaf(planted):
     assert rows_of(rules) == [(1, None, None, "Scan", 3000, 3000)]
 
 
-def test_labels_that_train_as_one_class_are_still_predicted_by_name(planted, monkeypatch):
-    monkeypatch.setattr(trees, "MAX_CLASSES", 1)
-    tree = trees.fit_label_tree(planted, FEATURES, ["id"])
-    confusion = trees.tree_confusion(trees.leaf_traffic(tree, planted, ["id"])).collect()
-    assert sum(row.flow_count for row in confusion) == 6000
-    assert sum(row.flow_count for row in confusion if row.label == row.predicted_label) == 4000
+def test_hundreds_of_separable_labels_are_all_told_apart(spark):
+    bits = {f"bit_{i}": F.expr(f"int(getbit(id, {i}))") for i in range(9)}
+    flows = spark.range(102_400).withColumns({"label": F.expr("string(id % 512)"), **bits})
+    tree = trees.fit_label_tree(flows, list(bits), ["id"])
+    confusion = trees.tree_confusion(trees.leaf_traffic(tree, flows, ["id"])).collect()
+    assert len(tree.nodes) == tree.model.numNodes
+    assert sum(row.flow_count for row in confusion if row.label == row.predicted_label) == 102_400
 
 
 def test_importances_cover_every_candidate(spark, data_dir):
