@@ -6,17 +6,13 @@ The same seed gives the same result however the input is ordered or split.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import result_schema
 from flowprofile.functions.draws import SEED, gaussians, random_bits
-from flowprofile.functions.geometry import squared_distances
-from flowprofile.functions.sql import double_array, double_literal, quoted
+from flowprofile.functions.sql import column, double_array, double_literal, quoted
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.profiles import Profiles
 
@@ -34,55 +30,49 @@ def noisy_picks(
 
     A row per ``noise``, profile and ``assigned_id``, with the count in ``picks``.
     """
-    keys = profiles.keys
-    groups = profiles.groups.table.selectExpr(
-        *keys,
-        "profiles.profile_id AS ids",
-        f"transform(profiles, p -> {profiles.space.scaled('p.centre')}) AS centres",
-        f"explode(array({', '.join(map(double_literal, noises))})) AS noise",
-    )
-    tests = groups.selectExpr("*", "posexplode(ids) AS (slot, profile_id)")
-    tests = tests.withColumn("seed", F.xxhash64(F.lit(seed), *keys, "profile_id", "noise"))
-    if trials > TRIALS_PER_CHUNK:
-        tests = tests.repartition(tests.sparkSession.sparkContext.defaultParallelism, "seed")
-    schema, arrow_schema = result_schema(tests, ["noise", *keys, "profile_id"], "assigned_id int, picks int")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                {**test, "assigned_id": assigned_id, "picks": picks}
-                for test in batch.to_pylist()
-                for assigned_id, picks in zip(test["ids"], _count_picks(test, trials))
-            ]
-            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
-    return tests.mapInArrow(run, schema)
+    test = ["noise", *profiles.keys, "origin"]
+    counts = [F.count_if(F.col("slot") == slot) for slot in range(profiles.slots)]
+    picked = _trials(profiles, noises, trials, seed).groupBy(*test).agg(F.array(*counts).alias("counts"))
+    listed = profiles.groups.join(picked).selectExpr("*", "posexplode(profiles.profile_id) AS (slot, assigned_id)")
+    return listed.selectExpr(*test, "assigned_id", "counts[slot] AS picks").withColumnRenamed("origin", "profile_id")
 
 
 def centre_stability(profiles: Profiles, noise: float = NOISE, trials: int = TRIALS, seed: int = SEED) -> DataFrame:
     """The percentage of a centre's noisy copies that stay nearest to it: how well centres are separated."""
-    own = noisy_picks(profiles, [noise], trials, seed).where("assigned_id = profile_id")
-    percentage = f"100D * picks / {trials} AS stability_pct"
-    return own.selectExpr(*profiles.keys, "profile_id", f"{trials} AS trials", "picks AS hits", percentage)
+    return (
+        _trials(profiles, [noise], trials, seed)
+        .groupBy(*profiles.keys, "origin")
+        .agg(F.expr("int(count(*)) AS trials"), F.expr("int(count_if(profile_id = origin)) AS hits"))
+        .selectExpr("*", "100D * hits / trials AS stability_pct")
+        .withColumnRenamed("origin", "profile_id")
+    )
 
 
-def perturb(points: DataFrame, space: FeatureSpace, key: str, noise: float = NOISE, seed: int = SEED) -> DataFrame:
+def perturb(
+    points: DataFrame,
+    space: FeatureSpace,
+    key: str,
+    noise: float | Column = NOISE,
+    seed: int = SEED,
+    spread_all: bool = False,
+) -> DataFrame:
     """Turn every point into as many noisy copies as its ``trials`` column says. ``key`` must be unique.
 
-    A point with very many trials has them spread over the cluster in chunks.
+    A point with very many trials has them spread over the cluster in chunks. With ``spread_all`` every point
+    has, which suits a few points that lie in one partition.
     """
-    few = points.where(f"trials <= {TRIALS_PER_CHUNK}").selectExpr("*", "0L AS _first")
-    many = points.where(f"trials > {TRIALS_PER_CHUNK}").selectExpr(
-        "*", f"explode(sequence(0L, trials - 1, {TRIALS_PER_CHUNK}L)) AS _first"
-    )
+    points = points.withColumn("_noise", F.lit(noise))
+    is_spread = F.lit(spread_all) | (F.col("trials") > TRIALS_PER_CHUNK)
+    few = points.where(~is_spread).selectExpr("*", "0L AS _first")
+    many = points.where(is_spread).selectExpr("*", f"explode(sequence(0L, trials - 1, {TRIALS_PER_CHUNK}L)) AS _first")
     chunks = few.union(many.repartition(points.sparkSession.sparkContext.defaultParallelism, key, "_first"))
     draws = zip(space.elements(), space.scales, gaussians("_bits", space.width))
-    noisy = double_array(f"{value} + {double_literal(noise * scale)} * {draw}" for value, scale, draw in draws)
+    noisy = double_array(f"{value} + _noise * {double_literal(scale)} * {draw}" for value, scale, draw in draws)
     return (
         chunks.selectExpr("*", f"explode(sequence(_first, least(_first + {TRIALS_PER_CHUNK}, trials) - 1)) AS _trial")
         .selectExpr("*", f"{random_bits(seed, 'noise', quoted(key), '_trial')} AS _bits")
         .withColumn("point", F.expr(noisy))
-        .drop("trials", "_first", "_trial", "_bits")
+        .drop("trials", "_noise", "_first", "_trial", "_bits")
     )
 
 
@@ -95,7 +85,7 @@ def flow_stability(
     numbered through.
     """
     space, keys = profiles.space, profiles.keys
-    distinct = profiles.groups.join(flows, "left_semi").groupBy(*keys, key, *map(quoted, space.names)).count()
+    distinct = profiles.groups.join(flows, "left_semi").groupBy(*keys, key, *map(column, space.names)).count()
     points = profiles.score(distinct, key, "count").selectExpr(
         *keys, key, "point", "profile_id AS origin", f"count * {trials} AS trials"
     )
@@ -111,13 +101,14 @@ def flow_stability(
     )
 
 
-def _count_picks(test: dict, trials: int) -> np.ndarray:
-    centres = np.array(test["centres"])
-    random = np.random.default_rng(test["seed"] % 2**64)
-    picks = np.zeros(len(centres), int)
-    for done in range(0, trials, TRIALS_PER_CHUNK):
-        shape = (min(TRIALS_PER_CHUNK, trials - done), centres.shape[1])
-        copies = centres[test["slot"]] + test["noise"] * random.standard_normal(shape)
-        nearest = squared_distances(copies, centres, np.ones(shape[1])).argmin(axis=1)
-        picks += np.bincount(nearest, minlength=len(centres))
-    return picks
+def _trials(profiles: Profiles, noises: Sequence[float], trials: int, seed: int) -> DataFrame:
+    """For each ``noise``, so many noisy copies of every centre, with their ``origin`` and their assigned profile."""
+    centres = profiles.table.selectExpr(
+        *profiles.keys,
+        "profile_id AS origin",
+        "centre AS point",
+        f"{int(trials)}L AS trials",
+        f"explode({double_array(map(double_literal, noises))}) AS noise",
+    )
+    tests = centres.withColumn("_test", F.xxhash64(*profiles.keys, "origin", "noise"))
+    return profiles.assign(perturb(tests, profiles.space, "_test", F.col("noise"), seed, spread_all=True))

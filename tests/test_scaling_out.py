@@ -102,3 +102,9 @@ def test_an_oversized_catalogue_is_refused_rather_than_cut_short(spark):
     assert len(runtime.collect_bounded(spark.range(5), 5, "actions")) == 5
     with pytest.raises(ValueError, match="at most 5 actions"):
         runtime.collect_bounded(spark.range(6), 5, "actions")
+
+
+@pytest.mark.parametrize("job", [validation.profile_stability, validation.stability_noise_sweep])
+def test_noise_trials_are_spread_over_tasks_and_stay_in_the_jvm(spark, tiny, job):
+    plan = explained(job(spark, tiny))
+    assert "REPARTITION_BY_NUM" in plan and not re.search("Python|Arrow", plan)
