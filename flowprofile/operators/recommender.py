@@ -9,7 +9,8 @@ equations, so only a few hundred numbers leave each task.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +30,18 @@ RANK = 5
 PENALTY = 0.1
 BACKTEST_DAYS = 7
 
-# The action factors start from a fit to this many profiles, which saves most passes over all of them.
-START_PROFILES = 1_000
+# A fit has converged when a pass lowers the loss by less than this share.
+LOSS_TOLERANCE = 1e-5
+MAX_PASSES = 100
+# Up to this many tasks hand their sums straight to the driver. Those of more are added up by a shuffle.
+DIRECT_TASKS = 64
 
-_MAX_PASSES = 50
-_LOSS_TOLERANCE = 1e-4
+# The share of a pass's change that the next pass anticipates.
+_MOMENTUM = 0.5
 _SOLVER_SWEEPS = 40
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -85,13 +91,8 @@ def fit_recommender(
     catalogued = ratings.where(F.col("action").isin(list(actions)))
     rows = materialize(catalogued.groupBy("profile_key").agg(F.expr(f"{means} AS ratings")))
 
-    factors = _starting_factors(rows, np.random.default_rng(seed).uniform(0.1, 0.6, (len(actions), rank)), penalty)
-    for _ in range(_MAX_PASSES):
-        gram, target, pairs, constant = _action_equations(rows, factors, penalty)
-        before = constant + _quadratic_loss(gram, target, factors)
-        factors = _solve(gram, target, factors, _SOLVER_SWEEPS)
-        if before - (constant + _quadratic_loss(gram, target, factors)) <= _LOSS_TOLERANCE * before:
-            break
+    guess = np.random.default_rng(seed).uniform(0.1, 0.6, (len(actions), rank))
+    factors, pairs = _converge(rows, _starting_factors(rows, guess, penalty), penalty)
 
     def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,48 +171,71 @@ def compare_with_baselines(earlier: DataFrame, later: DataFrame, actions: Sequen
 
 
 def _starting_factors(rows: DataFrame, guess: np.ndarray, penalty: float) -> np.ndarray:
-    """Action factors that have converged on a bounded, repeatable sample of the profiles."""
-
-    def converge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        factors = guess
-        if sample := list(batches):
-            ratings, rated = _unpack(pa.concat_batches(sample), len(factors))
-            own = _profile_factors(ratings, rated, factors, penalty)
-            for _ in range(500):
-                previous, factors = factors, _solve(*_equations(ratings.T, rated.T, own, penalty), factors, 2)
-                own = _solve(*_equations(ratings, rated, factors, penalty), own, 2)
-                if np.abs(factors - previous).max() < 1e-5:
-                    break
-        yield pa.record_batch({"factors": to_vectors(factors)})
-
-    sample = rows.orderBy(F.xxhash64("profile_key")).limit(START_PROFILES).select("ratings")
-    found = sample.mapInArrow(converge, "factors array<double>").collect()
-    return np.array([row.factors for row in found]) if found else guess
-
-
-def _action_equations(
-    rows: DataFrame, factors: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """Action factors from the mean product of every two actions' ratings, over all profiles.
+
+    If every pair is rated and no profile factor is held at 0, the loss depends on the ratings only through
+    these products, so this is already the solution. The more pairs are unrated, the less it is shrunk.
+    """
+    actions, rank = guess.shape
+    products, both = _sum_profiles(rows, actions, lambda ratings, rated: (ratings.T @ ratings, rated.T @ rated))
+    if not both.any():
+        return guess
+    values, vectors = np.linalg.eigh(products / np.maximum(both, 1))
+    means = vectors * values.clip(0) @ vectors.T
+    ridge = penalty * both.sum() / (actions * both.trace()) * np.eye(rank)
+    factors = guess
+    for _ in range(100):
+        own = np.linalg.pinv(factors.T @ factors + actions * ridge) @ factors.T
+        factors = _solve(np.broadcast_to(own @ means @ own.T + ridge, (actions, rank, rank)), means @ own.T, factors, 1)
+    return factors
+
+
+def _converge(rows: DataFrame, factors: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray]:
+    """The action factors after passes over all profiles, and each action's number of rated pairs."""
+    solved, loss = factors, -np.inf
+    for _ in range(MAX_PASSES):
+        gram, target, pairs, constant = _action_equations(rows, factors, penalty)
+        previous, solved = solved, _solve(gram, target, factors, _SOLVER_SWEEPS)
+        before, loss = loss, constant + _quadratic_loss(gram, target, factors)
+        if loss - (constant + _quadratic_loss(gram, target, solved)) <= LOSS_TOLERANCE * loss:
+            break
+        factors = np.maximum(solved + _MOMENTUM * (solved - previous), 0) if loss < before else solved
+    else:
+        log.warning("The recommender has not converged after %d passes; its scores may be off.", MAX_PASSES)
+    return solved, pairs.astype(int)
+
+
+def _action_equations(rows: DataFrame, factors: np.ndarray, penalty: float) -> list[np.ndarray]:
     """One pass over all profiles: the actions' normal equations, rated pairs, and the rest of the loss."""
-    actions, rank = factors.shape
-    sizes = [actions * rank * rank, actions * rank, actions, 1]
+
+    def measure(ratings: np.ndarray, rated: np.ndarray) -> Sequence[np.ndarray]:
+        own = _profile_factors(ratings, rated, factors, penalty)
+        constant = (ratings**2).sum() + penalty * rated.sum(axis=1) @ (own**2).sum(axis=1)
+        return *_equations(ratings.T, rated.T, own, penalty), rated.sum(axis=0), constant
+
+    return _sum_profiles(rows, len(factors), measure)
+
+
+def _sum_profiles(
+    rows: DataFrame, actions: int, measure: Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
+) -> list[np.ndarray]:
+    """The sums over all profiles of the arrays that ``measure`` makes of a batch of them."""
+    totals = [np.array(zeros) for zeros in measure(*np.zeros((2, 0, actions)))]
+    ends = np.cumsum([total.size for total in totals])
 
     def accumulate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(sum(sizes))
+        sums = np.zeros(ends[-1])
         for batch in batches:
-            ratings, rated = _unpack(batch, len(factors))
-            own = _profile_factors(ratings, rated, factors, penalty)
-            gram, target = _equations(ratings.T, rated.T, own, penalty)
-            constant = (ratings**2).sum() + penalty * rated.sum(axis=1) @ (own**2).sum(axis=1)
-            sums += np.concatenate([gram.ravel(), target.ravel(), rated.sum(axis=0), [constant]])
+            sums += np.concatenate([part.ravel() for part in measure(*_unpack(batch, actions))])
         yield pa.record_batch({"position": np.arange(len(sums)), "value": sums})
 
-    sums = np.zeros(sum(sizes))
     partial = rows.select("ratings").mapInArrow(accumulate, "position bigint, value double")
-    for position, value in partial.groupBy("position").sum("value").collect():
-        sums[position] = value
-    gram, target, pairs, constant = np.split(sums, np.cumsum(sizes)[:-1])
-    return gram.reshape(actions, rank, rank), target.reshape(actions, rank), pairs.astype(int), constant[0]
+    if rows.rdd.getNumPartitions() > DIRECT_TASKS:
+        partial = partial.groupBy("position").sum("value")
+    sums = np.zeros(ends[-1])
+    for position, value in partial.collect():
+        sums[position] += value
+    return [part.reshape(total.shape) for part, total in zip(np.split(sums, ends[:-1]), totals)]
 
 
 def _equations(
@@ -220,7 +244,7 @@ def _equations(
     """The normal equations of each line of ``ratings``, given the ``fixed`` factors of its columns."""
     rank = fixed.shape[1]
     per_pair = fixed[:, :, None] * fixed[:, None, :] + penalty * np.eye(rank)
-    return (rated @ per_pair.reshape(len(fixed), -1)).reshape(-1, rank, rank), ratings @ fixed
+    return (rated @ per_pair.reshape(len(fixed), rank * rank)).reshape(-1, rank, rank), ratings @ fixed
 
 
 def _solve(gram: np.ndarray, target: np.ndarray, start: np.ndarray, sweeps: int) -> np.ndarray:

@@ -80,9 +80,8 @@ def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
     """Lower the size limits, so that small tables take the paths that huge ones would."""
     monkeypatch.setattr(relational, "WINDOW_ROWS", 5)
     monkeypatch.setattr(kmeans, "TASK_VALUES", 2_000)
-    monkeypatch.setattr(kmeans, "START_ROWS", 40)
     monkeypatch.setattr(kmeans, "BLOCK_ROWS", 64)
-    monkeypatch.setattr(recommender, "START_PROFILES", 5)
+    monkeypatch.setattr(recommender, "DIRECT_TASKS", 0)
     monkeypatch.setattr(neighbours, "CATALOGUE_PAGE", 12)
     monkeypatch.setattr(stability, "TRIALS_PER_CHUNK", 128)
 

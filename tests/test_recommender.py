@@ -23,9 +23,9 @@ from tests.tables import load
 ATTACKS = "profile_key NOT ILIKE '%benign%'"
 
 
-@pytest.fixture(params=["started on all profiles", "started on a sample"])
-def either_start(request):
-    if request.param == "started on a sample":
+@pytest.fixture(params=["summed by the caller", "summed by a shuffle"])
+def either_sum(request):
+    if request.param == "summed by a shuffle":
         request.getfixturevalue("as_if_large")
 
 
@@ -47,7 +47,7 @@ def assert_three_ranked_actions_each(rows, keys):
     assert all(scores[key, 1] >= scores[key, 2] >= scores[key, 3] >= 0 for key in keys)
 
 
-@pytest.mark.usefixtures("either_start")
+@pytest.mark.usefixtures("either_sum")
 def test_factors_reach_the_least_loss(spark, data_dir):
     observed = mean_ratings(data_dir)
     rows = mitigation.fit_recommender(spark, data_dir).collect()
@@ -59,6 +59,22 @@ def test_factors_reach_the_least_loss(spark, data_dir):
         assert row.rated_pairs == sum(pair[row.side == "action"] == row.name for pair in observed) > 0
 
 
+def test_thousands_of_profiles_reach_the_least_loss_or_warn(spark, monkeypatch, caplog):
+    draw, actions = np.random.default_rng(0), list("abcdefg")
+    true = (draw.random((2500, 3)) ** 3 @ draw.random((3, 7))).clip(0, 1)
+    observed = {(f"k{i}", actions[j]): float(true[i, j]) for i, j in np.argwhere(draw.random(true.shape) < 0.6)}
+    rows = [(*pair, rating) for pair, rating in observed.items()]
+    history = local_table(spark, rows, "profile_key string, action string, effectiveness double")
+    factors = recommender.fit_recommender(history, actions).factors().collect()
+    sides = [{row.name: row.factors for row in factors if row.side == side} for side in ("profile", "action")]
+    assert brute.factor_loss(observed, *sides) <= 1.005 * brute.factor_loss(observed, *brute.least_loss_factors(observed))
+    assert "not converged" not in caplog.text
+
+    monkeypatch.setattr(recommender, "MAX_PASSES", 1)
+    recommender.fit_recommender(history, actions)
+    assert "not converged" in caplog.text
+
+
 def test_the_loss_is_no_worse_than_that_of_mllib(spark, small):
     observed = mean_ratings(small)
     keys, actions = (sorted(set(side)) for side in zip(*observed))
@@ -72,7 +88,7 @@ def test_the_loss_is_no_worse_than_that_of_mllib(spark, small):
     assert brute.factor_loss(observed, *ours) <= brute.factor_loss(observed, *theirs)
 
 
-@pytest.mark.usefixtures("either_start")
+@pytest.mark.usefixtures("either_sum")
 def test_recommendations_from_history(spark, data_dir):
     observed = mean_ratings(data_dir)
     rows = mitigation.recommend_from_history(spark, data_dir).collect()
