@@ -18,14 +18,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowprofile.functions.sql import double_array, quoted, text_array
+from flowprofile.functions.sql import column, double_array, text_array
 from flowprofile.functions.text import profile_key
 from flowprofile.operators import reports
+from flowprofile.operators.cohort import Cohort
 from flowprofile.operators.columns import normalize_columns, numeric_columns, require_columns, resolve_label
-from flowprofile.operators.covariance import Projection
-from flowprofile.operators.features import fit_features
-from flowprofile.operators.kmeans import fit_profiles
-from flowprofile.operators.labels import filter_labels, main_attack_labels, supported_labels
+from flowprofile.operators.labels import exclude_benign
 from flowprofile.operators.profiles import Profiles
 from flowprofile.operators.ratings import ratings_from_responses
 from flowprofile.operators.recommender import recommend_from_outcomes, recommend_from_priors
@@ -60,7 +58,8 @@ class Analysis:
     """What an analysis found.
 
     ``tables`` holds the report: ``summary``, ``top_features``, ``scales``, ``centres``, ``fingerprints``,
-    ``projection``, ``recommendations`` and ``stability``. Only the projection has a row per flow.
+    ``projection``, ``recommendations``, ``stability`` and ``skipped_labels``, and laid out for reading,
+    ``fingerprint_table`` and ``recommendation_table``. Only the projection has a row per flow.
     """
 
     profiles: Profiles
@@ -116,8 +115,8 @@ def flows_for_mode(flows: DataFrame, mode: str, key: Sequence[str] = ()) -> Data
 
 def captures_for_mode(captures: Captures, mode: str) -> DataFrame:
     """CSV captures made ready for ``analyze``: the lines of the mode, typed and staged so as to be parsed once."""
-    chosen = Captures(captures.files, sample_for_mode(captures.lines, mode, LINE_KEY))
-    return stage(_needed_columns(chosen.inferred_flows(), LINE_KEY), "captured-flows")
+    chosen = captures.with_lines(sample_for_mode(captures.lines, mode, LINE_KEY))
+    return stage(chosen.inferred_flows(("int", "double")), "captured-flows")
 
 
 def analyze(
@@ -136,13 +135,10 @@ def analyze(
     profiled in place of the main attacks. With ``responses``, recommendations are learned from them.
     """
     spark = flows.sparkSession
-    space, chosen, records = concurrently(
-        spark,
-        lambda: fit_features(flows, numeric_columns(flows, exclude=key)),
-        lambda: main_attack_labels(flows) if labels is None else list(supported_labels(flows, labels)),
-        flows.count,
-    )
-    points = space.locate(filter_labels(flows, chosen), *key, "label")
+    cohort = Cohort.of(flows, key, labels, staged=True)
+    space, choice = cohort.space, cohort.labels
+    for label, size in choice.skipped.items():
+        log.warning("The label %r is skipped: %d flow(s) are too few to profile.", label, size)
 
     def rank_features() -> list[tuple[str, float | None]]:
         if features is not None:
@@ -156,7 +152,7 @@ def analyze(
         return recommend_from_outcomes(keys, ratings_from_responses(responses, flows, profiles, actions), actions)
 
     def learn_profiles() -> list:
-        profiles = fit_profiles(points, space)
+        profiles = cohort.fit_profiles()
         return [profiles] + concurrently(
             spark,
             lambda: materialize(recommend(profiles)),
@@ -164,14 +160,17 @@ def analyze(
         )
 
     ranking, (profiles, recommendations, stability), plane = concurrently(
-        spark, rank_features, learn_profiles, lambda: Projection.fit(points, space)
+        spark, rank_features, learn_profiles, cohort.fit_projection
     )
     top = tuple(name for name, _ in ranking)
+    projected = plane.project(profiles.assign(cohort.points))
+    fingerprints = reports.fingerprint_cells(profiles.table, space, top)
+    attack_keys = exclude_benign(profiles.table).select(profile_key())
     tables = {
-        "projection": plane.project(profiles.assign(points)).select(*key, "label", "profile_id", "pc1", "pc2"),
+        "projection": projected.select(*map(column, key), "label", "profile_id", "pc1", "pc2"),
         "summary": local_table(
             spark,
-            [(mode.capitalize(), records, reports.key_features(top))],
+            [(mode.capitalize(), choice.records, reports.key_features(top))],
             "mode string, records_processed bigint, key_features string",
         ),
         "top_features": local_table(
@@ -180,11 +179,14 @@ def analyze(
             "rank int, feature string, importance double",
         ),
         **profiles.to_tables(),
-        "fingerprints": reports.fingerprint_cells(profiles.table, space, top),
+        "fingerprints": fingerprints,
+        "fingerprint_table": reports.fingerprint_table(fingerprints.where("mean IS NOT NULL")),
         "recommendations": recommendations,
+        "recommendation_table": reports.recommendation_table(recommendations, attack_keys),
         "stability": stability,
+        "skipped_labels": local_table(spark, choice.skipped.items(), "label string, flow_count bigint"),
     }
-    return Analysis(profiles, top, bool(chosen), tables)
+    return Analysis(profiles, top, bool(choice.profiled), tables)
 
 
 def analyze_parquet(
@@ -230,7 +232,7 @@ def analyze_captures(
 
 def _needed_columns(flows: DataFrame, key: Sequence[str]) -> DataFrame:
     require_columns(flows, key, "flow")
-    return flows.select(*map(quoted, [*key, "label", *numeric_columns(flows, exclude=key)]))
+    return flows.select(*map(column, [*key, "label", *numeric_columns(flows, exclude=key)]))
 
 
 def _report_refused(captures: Captures, store: Store) -> None:

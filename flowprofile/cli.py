@@ -10,7 +10,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flowprofile.analysis import DEFAULT_ACTIONS, MODES, PRESET_LABELS, Analysis, analyze_captures, analyze_parquet
-from flowprofile.operators import reports
 from flowprofile.operators.columns import clean_name
 from flowprofile.sources.captures import PRESET_FEATURES, Captures
 from flowprofile.sources.tables import action_names
@@ -68,7 +67,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> Analysis:
         return analyze_parquet(spark, options.input, options.mode, options.output, actions, options.key, **choices)
     captures = Captures.from_csv(spark, options.input)
     analysis = analyze_captures(captures, options.mode, options.output, actions, **choices)
-    if not captures.usable_names():
+    if captures.layouts.usable.isEmpty():
         raise ValueError("No capture file has a label column and distinct column names.")
     return analysis
 
@@ -79,10 +78,10 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 
 def _show(analysis: Analysis) -> None:
     tables = analysis.tables
-    means = reports.fingerprint_table(tables["fingerprints"])
+    means = tables["fingerprint_table"]
     sections = {
         "Summary": tables["summary"],
-        "Recommended actions": reports.recommendation_table(tables["recommendations"]),
+        "Recommended actions": tables["recommendation_table"],
         "Stability under noise": tables["stability"].select("label", "profile_name", "score_text"),
         "Fingerprints": means.select("label", "display_name", means.colRegex("`text_.*`")),
     }

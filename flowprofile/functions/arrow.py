@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+# Partial results meet in this many tasks per group before they meet in one.
+MERGE_LANES = 256
+
 
 def result_schema(source: DataFrame, keys: Sequence[str], columns: str) -> tuple[StructType, pa.Schema]:
     """The schema of a task's result, for Spark and for Arrow: the source's ``keys``, then ``columns``."""
@@ -52,3 +57,28 @@ def split_groups(batch: pa.RecordBatch, keys: Sequence[str]) -> Iterator[tuple[t
     groups = numbered.group_by(list(keys), use_threads=False).aggregate([("_row", "list")])
     for key, rows in zip(zip(*(groups[name].to_pylist() for name in keys)), groups["_row_list"]):
         yield key, rows.values.to_numpy()
+
+
+def merge_partials(
+    partials: DataFrame,
+    keys: Sequence[str],
+    merge: Callable[[dict, dict], dict],
+    finish: Callable[[dict], list[dict]],
+    schema: StructType,
+) -> DataFrame:
+    """Combine the rows that tasks made for each group with ``merge``, and ``finish`` the result into rows of ``schema``.
+
+    They are merged in two levels, so that no task has to take a row from every other.
+    """
+
+    def step(table: DataFrame, by: list[str], then: Callable[[dict], list[dict]], result: StructType) -> DataFrame:
+        arrow_schema = to_arrow_schema(result)
+
+        def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            merged = reduce(merge, (row for batch in batches for row in batch.to_pylist()))
+            yield pa.RecordBatch.from_pylist(then(merged), arrow_schema)
+
+        return table.groupBy(*by).applyInArrow(fold, result)
+
+    dealt = partials.withColumn("_lane", F.spark_partition_id() % MERGE_LANES)
+    return step(step(dealt, [*keys, "_lane"], lambda row: [row], partials.schema), list(keys), finish, schema)

@@ -1,7 +1,11 @@
 """The arithmetic of k-means inside tasks.
 
 A step is split in two: ``Totals`` of any share of a group's points, which add up, and the decision
-that follows from the totals of all of them. So the same step serves one task or thousands.
+that follows from the totals of all of them. So the same steps serve one task or thousands.
+
+That includes the greedy k-means++ start (Arthur and Vassilvitskii, 2007). To draw a point in proportion
+to its squared distance from the centres, every point divides that distance by an exponential variate
+hashed from its own coordinates, and the highest bid wins. No order or split of the rows can change that.
 """
 
 from __future__ import annotations
@@ -12,17 +16,52 @@ from typing import NamedTuple
 import numpy as np
 
 from flowprofile.functions.geometry import squared_distances, totals_by_centre
+from flowprofile.functions.hashing import mix
+
+# The points that are drawn for each starting centre; the one that lowers the cost most is taken.
+CANDIDATES = 4
+# Costs that differ by less than this share count as equal, so that the order of summation decides nothing.
+_TIE = 1e-9
+
+
+class State(NamedTuple):
+    """A group on its way to ``k`` centres, with the ``candidates`` for the next one and the ``moves`` made."""
+
+    k: int
+    centres: np.ndarray
+    candidates: np.ndarray
+    moves: int
+
+    @classmethod
+    def from_row(cls, row: dict, width: int) -> State:
+        lists = (row.get(name) or [] for name in ("centres", "candidates"))
+        return cls(row["wanted"], *(np.reshape(rows, (len(rows), width)) for rows in lists), row.get("moves", 0))
 
 
 class Totals(NamedTuple):
-    """``sums`` has a line per centre: count, cost and sum of its points. ``gap`` is that of the ``farthest``."""
+    """What a step needs to know of the points.
+
+    ``sums`` has a line per centre: count, cost and sum of its points. ``trial_costs`` are the costs with each
+    candidate as a further centre. ``bids`` are the highest of each draw, made by the ``bidders``.
+    """
 
     sums: np.ndarray
-    gap: float
-    farthest: np.ndarray
+    trial_costs: np.ndarray
+    bids: np.ndarray
+    bidders: np.ndarray
 
     def plus(self, other: Totals) -> Totals:
-        return (self if self.gap >= other.gap else other)._replace(sums=self.sums + other.sums)
+        bidders = np.where((self.bids >= other.bids)[:, None], self.bidders, other.bidders)
+        bids = np.maximum(self.bids, other.bids)
+        return Totals(self.sums + other.sums, self.trial_costs + other.trial_costs, bids, bidders)
+
+    def to_row(self) -> dict:
+        return {name: values.ravel() for name, values in self._asdict().items()}
+
+    @classmethod
+    def from_row(cls, row: dict, width: int) -> Totals:
+        shapes = (-1, width + 2), -1, -1, (CANDIDATES, width)
+        return cls(*(np.reshape(row[name], shape) for name, shape in zip(cls._fields, shapes)))
 
 
 @dataclass(frozen=True)
@@ -30,57 +69,59 @@ class Lloyd:
     """At most ``iterations`` moves, ending early once a move would save under ``tolerance`` of the cost.
 
     With ``keep_identity`` a centre without points stays where it is. Otherwise centres are kept in
-    ascending order, and the farthest point stands in for one that is empty or missing.
+    ascending order, and one that is empty or missing is drawn anew under the ``seed``.
     """
 
     weights: np.ndarray
     iterations: int
     tolerance: float
     keep_identity: bool
-
-    def totals(self, points: np.ndarray, centres: np.ndarray) -> Totals:
-        distances = squared_distances(points, centres, self.weights)
-        nearest = distances.argmin(axis=1)
-        gaps = distances[np.arange(len(points)), nearest]
-        counts, sums = totals_by_centre(points, nearest, len(centres))
-        table = np.column_stack([counts, np.bincount(nearest, gaps, len(centres)), sums])
-        return Totals(table, gaps.max(), points[gaps.argmax()].copy()) if len(gaps) else Totals(table, 0.0, centres[0])
-
-    def advance(self, centres: np.ndarray, totals: Totals, moves: int, k: int) -> tuple[np.ndarray | None, int]:
-        """The centres to measure next, or None if these are final, and the number of moves made."""
-        counts, costs, means = _describe(centres, totals)
-        if not self.keep_identity and np.count_nonzero(counts) < k:
-            if totals.gap > 0:
-                return self.arranged(np.vstack([centres[counts > 0], totals.farthest])), moves
-            if not counts.all():
-                return centres[counts > 0], moves
-        saving = counts @ (((means - centres) * self.weights) ** 2).sum(axis=1)
-        if moves < self.iterations and saving > self.tolerance * costs.sum():
-            return self.arranged(means), moves + 1
-        return None, moves
-
-    def run(self, points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, Totals]:
+    seed: int = 0
+
+    def totals(self, points: np.ndarray, state: State) -> Totals:
+        size, width = len(state.centres), len(self.weights)
+        table, gaps = np.zeros((size, width + 2)), np.ones(len(points))
+        if size:
+            distances = squared_distances(points, state.centres, self.weights)
+            nearest = distances.argmin(axis=1)
+            gaps = distances[np.arange(len(points)), nearest]
+            counts, sums = totals_by_centre(points, nearest, size)
+            table = np.column_stack([counts, np.bincount(nearest, gaps, size), sums])
+        trial_costs = np.minimum(squared_distances(points, state.candidates, self.weights), gaps[:, None]).sum(axis=0)
+        if size == state.k or len(state.candidates) or not len(points):
+            return Totals(table, trial_costs, np.zeros(CANDIDATES), np.zeros((CANDIDATES, width)))
+        bids = gaps[:, None] / self._exponentials(points, size)
+        return Totals(table, trial_costs, bids.max(axis=0), points[bids.argmax(axis=0)])
+
+    def advance(self, state: State, totals: Totals) -> State | None:
+        """The state to measure next, or None if this one is final."""
+        counts, costs, means = _describe(state.centres, totals)
+        if len(state.candidates):
+            best = state.candidates[(totals.trial_costs <= totals.trial_costs.min() * (1 + _TIE)).argmax()]
+            return state._replace(centres=self._arranged([*state.centres, best]), candidates=state.candidates[:0])
+        if totals.bids.any():
+            return state._replace(candidates=totals.bidders) if len(counts) else state._replace(centres=totals.bidders[:1])
+        if not self.keep_identity and not counts.all():
+            return state._replace(centres=state.centres[counts > 0])
+        saving = counts @ (((means - state.centres) * self.weights) ** 2).sum(axis=1)
+        if state.moves < self.iterations and saving > self.tolerance * costs.sum():
+            return state._replace(centres=self._arranged(means), moves=state.moves + 1)
+        return None
+
+    def run(self, points: np.ndarray, state: State) -> tuple[np.ndarray, Totals]:
         """The final centres of a group that fits in memory, and their totals."""
-        following, moves, k = self.arranged(centres), 0, len(centres)
-        while following is not None:
-            centres, totals = following, self.totals(points, following)
-            following, moves = self.advance(centres, totals, moves, k)
-        return centres, totals
-
-    def arranged(self, centres: np.ndarray) -> np.ndarray:
-        return centres if self.keep_identity else np.array(sorted(centres.tolist()))
-
-
-def spread_out(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct starting centres by greedy k-means++ (Arthur and Vassilvitskii, 2007)."""
-    centres = points[random.integers(len(points), size=1)]
-    gaps = squared_distances(points, centres, weights)[:, 0]
-    while len(centres) < k and gaps.any():
-        candidates = points[random.choice(len(points), size=4, p=gaps / gaps.sum())]
-        remaining = np.minimum(squared_distances(points, candidates, weights), gaps[:, None])
-        best = remaining.sum(axis=0).argmin()
-        centres, gaps = np.vstack([centres, candidates[best]]), remaining[:, best]
-    return centres
+        while following := self.advance(state, totals := self.totals(points, state)):
+            state = following
+        return state.centres, totals
+
+    def _arranged(self, centres: np.ndarray | list) -> np.ndarray:
+        return np.array(centres if self.keep_identity else sorted(map(tuple, centres)))
+
+    def _exponentials(self, points: np.ndarray, step: int) -> np.ndarray:
+        """A variate per point and draw. Copies of a point get the same ones, so together they bid once."""
+        content = mix((points + 0.0).view(np.uint64), np.arange(points.shape[1])).sum(axis=1)
+        bits = mix(mix(content, self.seed)[:, None], step * CANDIDATES + np.arange(CANDIDATES))
+        return -np.log(((bits >> np.uint64(12)) + 0.5) * 2.0**-52)
 
 
 def measured_profiles(centres: np.ndarray, totals: Totals, ids: list[int] | None = None) -> list[dict]:

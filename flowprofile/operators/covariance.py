@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import result_schema, split_groups, to_matrix
+from flowprofile.functions.arrow import merge_partials, result_schema, split_groups, to_matrix
 from flowprofile.functions.sql import compiled_total, double_literal, text_array
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.relational import Lookup
@@ -22,9 +21,6 @@ CELL_SIZE = 0.25
 
 _GROUPS_PER_FLUSH = 10_000
 
-# A set of points as its count, its mean and its scatter matrix about that mean.
-Moments = tuple[int, np.ndarray, np.ndarray]
-
 
 def correlations(points: DataFrame, space: FeatureSpace, redundant: float = REDUNDANT_CORRELATION) -> DataFrame:
     """The Pearson correlation of every two features, null where one is constant."""
@@ -117,56 +113,40 @@ def _from_scatter(
 ) -> DataFrame:
     """The rows that ``describe`` makes of each group's scatter matrix in scaled space.
 
-    Every task reduces its rows to one set of moments per group. Only those are shuffled, and they
-    are merged as they stream in.
+    Every task reduces its rows to one set of moments per group, and only those are shuffled.
     """
     points, weights = points.select(*keys, "point"), space.weights
     partial_schema, partial_arrow = result_schema(points, keys, "n bigint, mean array<double>, scatter array<double>")
-    schema, arrow_schema = result_schema(points, keys, columns)
-
-    def to_batch(groups: dict[tuple, Moments]) -> pa.RecordBatch:
-        rows = [
-            {**dict(zip(keys, key)), "n": n, "mean": mean, "scatter": scatter.ravel()}
-            for key, (n, mean, scatter) in groups.items()
-        ]
-        return pa.RecordBatch.from_pylist(rows, partial_arrow)
 
     def reduce_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict[tuple, Moments] = {}
+        groups: dict[tuple, dict] = {}
         for batch in batches:
             matrix = to_matrix(batch["point"], len(weights))
             for key, rows in split_groups(batch, keys):
-                found = _moments(matrix[rows])
+                found = dict(zip(keys, key)) | _moments(matrix[rows])
                 groups[key] = _merge(groups[key], found) if key in groups else found
             if len(groups) >= _GROUPS_PER_FLUSH:
-                yield to_batch(groups)
+                yield pa.RecordBatch.from_pylist(list(groups.values()), partial_arrow)
                 groups = {}
-        yield to_batch(groups)
-
-    def finish(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shape = (len(weights), len(weights))
-        parts = (
-            (row["n"], np.array(row["mean"]), np.reshape(row["scatter"], shape))
-            for batch in batches
-            for row in batch.to_pylist()
-        )
-        group = {name: value.as_py() for name, value in zip(keys, key)}
-        rows = describe(reduce(_merge, parts)[2] * np.outer(weights, weights))
-        yield pa.RecordBatch.from_pylist([{**group, **row} for row in rows], arrow_schema)
+        yield pa.RecordBatch.from_pylist(list(groups.values()), partial_arrow)
+
+    def finish(group: dict) -> list[dict]:
+        scales = np.outer(weights, weights)
+        return [group | row for row in describe(np.reshape(group["scatter"], scales.shape) * scales)]
 
-    return points.mapInArrow(reduce_task, partial_schema).groupBy(*keys).applyInArrow(finish, schema)
+    partials = points.mapInArrow(reduce_task, partial_schema)
+    return merge_partials(partials, keys, _merge, finish, result_schema(points, keys, columns)[0])
 
 
-def _moments(points: np.ndarray) -> Moments:
-    """Measured from the first point, so that a constant feature has a scatter of exactly 0."""
+def _moments(points: np.ndarray) -> dict:
+    """Count, mean and flattened scatter matrix. Measuring from the first point gives a constant a scatter of exactly 0."""
     offsets = points - points[0]
     shift = offsets.mean(axis=0)
     offsets -= shift
-    return len(points), points[0] + shift, offsets.T @ offsets
+    return {"n": len(points), "mean": points[0] + shift, "scatter": (offsets.T @ offsets).ravel()}
 
 
-def _merge(left: Moments, right: Moments) -> Moments:
-    (n_left, mean_left, scatter_left), (n_right, mean_right, scatter_right) = left, right
-    n, gap = n_left + n_right, mean_right - mean_left
-    between = np.outer(gap, gap) * (n_left * n_right / n)
-    return n, mean_left + gap * (n_right / n), scatter_left + scatter_right + between
+def _merge(left: dict, right: dict) -> dict:
+    n, gap = left["n"] + right["n"], np.subtract(right["mean"], left["mean"])
+    between = np.outer(gap, gap).ravel() * (left["n"] * right["n"] / n)
+    return left | {"n": n, "mean": gap * (right["n"] / n) + left["mean"], "scatter": between + left["scatter"] + right["scatter"]}

@@ -1,7 +1,7 @@
 """K-means for every group of a table at once, for groups of any size.
 
 MLlib fits one model per call, and a group per task fails on a label that holds a third of all flows.
-So the work is divided by measured size:
+Every group gets the same start, tolerance and iterations; its measured size decides only where they run:
 
 * A group of at most ``TASK_VALUES`` numbers is clustered inside one task.
 * A larger group is never gathered. Its points are packed into blocks and cached where they were
@@ -13,10 +13,8 @@ The number of Spark jobs therefore does not depend on the number of groups.
 
 from __future__ import annotations
 
-import itertools
-import zlib
-from collections import deque
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
@@ -24,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import rebatch, result_schema, split_groups, to_matrix
+from flowprofile.functions.arrow import merge_partials, rebatch, result_schema, split_groups, to_matrix
 from flowprofile.functions.draws import SEED
-from flowprofile.functions.lloyd import Lloyd, Totals, measured_profiles, spread_out
+from flowprofile.functions.lloyd import CANDIDATES, Lloyd, State, Totals, measured_profiles
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.labels import MIN_SUPPORT
 from flowprofile.operators.profiles import MEASURED_PROFILE, Profiles, nest_profiles
 from flowprofile.operators.relational import Lookup, top_per_group
-from flowprofile.runtime import cached, local_table, materialize
+from flowprofile.runtime import cached, local_table, materialize_measuring
 from flowprofile.sources.store import Store
 
 PROFILES_PER_GROUP = 3
@@ -40,18 +38,16 @@ ITERATIONS = 20
 # The most numbers that one task clusters by itself: 64 MB of doubles.
 TASK_VALUES = 8_000_000
 
-# The expected size of the sample from which a large group takes its starting centres.
-START_ROWS = 50_000
-
-# A group has settled when moving its centres would lower its cost by less than this share: where an
-# iteration is a pass over the cluster, where it is cheap, and where only floating-point error may be ignored.
-_PASS_TOLERANCE = 1e-4
-_TASK_TOLERANCE = 1e-6
+# A group has settled when moving its centres would lower its cost by less than this share: for a fit, and
+# where only floating-point error may be ignored.
+TOLERANCE = 1e-4
 _EXACT_TOLERANCE = 1e-24
 
 _PACKING_BYTES = 32 * 2**20
 BLOCK_ROWS = 8192
 
+_STATE = "ids array<int>, wanted int, centres array<array<double>>, candidates array<array<double>>, moves int"
+
 
 def fit_profiles(
     points: DataFrame,
@@ -61,75 +57,83 @@ def fit_profiles(
     seed: int = SEED,
     iterations: int = ITERATIONS,
     min_rows: int = MIN_SUPPORT,
+    largest_group: int | None = None,
 ) -> Profiles:
-    """Learn ``k`` profiles for every group of at least ``min_rows`` points, measured on all its points.
+    """Learn ``k`` profiles for every group of at least ``min_rows`` points.
 
     A group gets fewer only if it has fewer distinct points. No profile is empty, and they are numbered
     in the order of their centres. Several values of ``k`` are all fitted, under the further key ``k``.
-    A large group starts from a random sample of its rows, which repeats while they are read the same way.
+    The result depends on the seed and on a group's points, but not on their order or partitioning.
+    A known bound on the rows of the ``largest_group`` can save the scan that counts them.
     """
     points = points.select(*keys, "point").dropna(subset=list(keys))
-    large = large_groups(points, space, keys)
-    sample = points.withColumn("_whole", F.lit(True))
-    if not large.is_empty:
-        sized = large.join(points, "left").withColumn("_whole", F.isnull("count"))
-        sample = sized.where(f"_whole OR rand({int(seed)}) * count < {START_ROWS}").drop("count")
     several = not isinstance(k, int)
-    if several:
-        sample, keys = sample.withColumn("k", F.explode(F.lit(list(k)))), (*keys, "k")
+    counts, model_keys = (list(k), (*keys, "k")) if several else ([k], tuple(keys))
+    width, lloyd = space.width, Lloyd(space.weights, iterations, TOLERANCE, keep_identity=False, seed=seed)
+    all_small = largest_group is not None and largest_group <= _task_rows(space, keys)
+    large = None if all_small else _large_groups(points, space, keys)
+
+    def for_each_k(table: DataFrame) -> DataFrame:
+        return table.withColumn("k", F.explode(F.lit(counts)))
 
-    schema, arrow_schema = result_schema(sample, keys, f"profiles array<{MEASURED_PROFILE}>, whole boolean")
-    width, lloyd = space.width, Lloyd(space.weights, iterations, _TASK_TOLERANCE, keep_identity=False)
+    small = for_each_k(large.join(points, "left_anti") if large else points)
+    schema, arrow_schema = result_schema(small, model_keys, f"profiles array<{MEASURED_PROFILE}>")
 
-    def cluster(key: tuple, rows: pa.Table) -> pa.Table:
-        group = {name: value.as_py() for name, value in zip(keys, key)}
-        whole = rows["_whole"][0].as_py()
-        if whole and rows.num_rows < min_rows:
+    def cluster(rows: pa.Table) -> pa.Table:
+        if rows.num_rows < min_rows:
             return arrow_schema.empty_table()
-        # Ordering by content makes the seeded choices independent of how the rows arrived.
+        [group] = rows.slice(0, 1).to_pylist()
+        # Adding up in the order of content makes even the rounding repeatable.
         matrix = to_matrix(rows["point"], width)[np.argsort(rows["_order"].to_numpy())]
-        random = np.random.default_rng([seed, zlib.crc32(repr(group).encode())])
-        start = spread_out(matrix, lloyd.weights, group["k"] if several else k, random)
-        profiles = measured_profiles(*lloyd.run(matrix, start))
-        return pa.Table.from_pylist([{**group, "profiles": profiles, "whole": whole}], arrow_schema)
+        profiles = measured_profiles(*lloyd.run(matrix, State.from_row({"wanted": group["k"]}, width)))
+        return pa.Table.from_pylist([{**group, "profiles": profiles}], arrow_schema)
 
-    ordered = sample.withColumn("_order", F.xxhash64("point"))
-    groups = Lookup.of(ordered.groupBy(*keys).applyInArrow(cluster, schema), *keys)
-    fitted = Profiles(space, groups, max(k) if several else k)
-    if large.is_empty:
-        return fitted
-    on_all_rows = Lloyd(space.weights, iterations, _PASS_TOLERANCE, keep_identity=False)
-    finished = _last(_iterate_across_tasks(points, fitted.where("NOT whole"), on_all_rows))
-    return fitted.revised(fitted.where("whole").groups.table.drop("whole").unionByName(finished.groups.table))
+    fitted = small.withColumn("_order", F.xxhash64("point")).groupBy(*model_keys).applyInArrow(cluster, schema)
+    if large:
+        unseeded = for_each_k(large.table.where(F.col("count") >= min_rows))
+        states = _states(unseeded, model_keys, ids="NULL", wanted="k", centres="array()")
+        # An entry of the lookup takes ten bytes or more, and its states hold at most so many numbers.
+        numbers = sum((count + CANDIDATES) * width + 1 for count in counts)
+        fitted = fitted.unionByName(_iterate_across_tasks(points, large.narrowed(states, numbers), model_keys, lloyd))
+    return Profiles(space, Lookup.of(fitted, *model_keys), max(counts))
 
 
 def refine_profiles(points: DataFrame, start: Profiles, iterations: int = ITERATIONS) -> Profiles:
     """Move the given centres by Lloyd's algorithm. Each keeps its id, and stays put while it has no points."""
-    return _last(_refine(points, start, iterations, stride=iterations))
+    [refined] = _refine(points, start, [iterations])
+    return refined
 
 
-def refine_resumably(
-    points: DataFrame, start: Profiles, store: Store, done: int = 0, iterations: int = ITERATIONS, stride: int = 10
-) -> Profiles:
-    """Like ``refine_profiles``, but saves the centres on the way; ``saved_progress`` picks them up.
+@dataclass(frozen=True)
+class ResumableFit:
+    """Like ``refine_profiles``, with the centres saved after every ``stride`` iterations.
 
-    They are saved after every pass over the points. A pass is one iteration if any group is large, and
-    otherwise ``stride`` of them.
+    ``source`` identifies the input. What was saved for another input is not resumed.
     """
-    profiles = start
-    if done < iterations:
-        for advanced, profiles in _refine(points, start, iterations - done, stride):
-            progress = local_table(store.spark, [(done + advanced,)], "iterations_done int")
-            store.replace({**profiles.to_tables(), "progress": progress})
-    return profiles
-
 
-def saved_progress(store: Store) -> tuple[Profiles, int] | None:
-    """The centres that ``refine_resumably`` saved last, and the number of iterations behind them."""
-    if not store.versions():
-        return None
-    saved = store.latest()
-    return Profiles.from_tables(saved.read("scales"), saved.read("centres")), saved.read("progress").first()[0]
+    store: Store
+    source: str
+    stride: int = 5
+
+    def progress(self) -> tuple[Profiles, int] | None:
+        """The centres that were saved last, and the number of iterations behind them."""
+        if not self.store.versions():
+            return None
+        saved = self.store.latest()
+        progress = saved.read("progress").first().asDict()
+        if progress.get("source") != self.source:
+            return None
+        return Profiles.from_tables(saved.read("scales"), saved.read("centres")), progress["iterations_done"]
+
+    def finish(self, points: DataFrame, start: Profiles, done: int = 0, iterations: int = ITERATIONS) -> Profiles:
+        """Go on from centres that have ``done`` iterations behind them."""
+        strides = [min(self.stride, iterations - at) for at in range(done, iterations, self.stride)]
+        profiles = start
+        for stride, profiles in zip(strides, _refine(points, start, strides)):
+            done += stride
+            progress = local_table(self.store.spark, [(done, self.source)], "iterations_done int, source string")
+            self.store.replace({**profiles.to_tables(), "progress": progress})
+        return profiles
 
 
 def first_distinct_points(
@@ -164,27 +168,29 @@ def first_distinct_points(
     return Profiles(space, Lookup.of(nest_profiles(centres, keys), *keys), k)
 
 
-def large_groups(points: DataFrame, space: FeatureSpace, keys: Sequence[str]) -> Lookup:
-    """The groups that must not be gathered in one task, with their row ``count``."""
-    counts = points.groupBy(*keys).count()
-    return Lookup.of(counts.where(F.col("count") > TASK_VALUES // (space.width + len(keys))), *keys)
+def _task_rows(space: FeatureSpace, keys: Sequence[str]) -> int:
+    return TASK_VALUES // (space.width + len(keys))
 
 
-def _refine(points: DataFrame, start: Profiles, iterations: int, stride: int) -> Iterator[tuple[int, Profiles]]:
-    """The number of iterations done and the measured profiles, after each pass over the points."""
+def _large_groups(points: DataFrame, space: FeatureSpace, keys: Sequence[str]) -> Lookup | None:
+    """The groups that must not be gathered in one task, if there are any, with their row ``count``."""
+    large = Lookup.of(points.groupBy(*keys).count().where(F.col("count") > _task_rows(space, keys)), *keys)
+    return None if large.is_empty else large
 
-    def exact(moves: int) -> Lloyd:
-        return Lloyd(start.space.weights, moves, _EXACT_TOLERANCE, keep_identity=True)
 
-    points = points.select(*start.keys, "point")
-    known = start.groups.join(points, "left_semi")
-    if not large_groups(known, start.space, start.keys).is_empty:
-        yield from _iterate_across_tasks(points, start, exact(iterations))
-        return
-    profiles, done = start, 0
-    for target in [*range(stride, iterations, max(stride, 1)), iterations]:
-        profiles, done = _refine_in_tasks(known, profiles, exact(target - done)), target
-        yield done, profiles
+def _refine(points: DataFrame, profiles: Profiles, strides: Sequence[int]) -> Iterator[Profiles]:
+    """The measured profiles after each of these numbers of further iterations."""
+    keys, points = profiles.keys, points.select(*profiles.keys, "point")
+    known = profiles.groups.join(points, "left_semi")
+    has_large = _large_groups(known, profiles.space, keys) is not None
+    for iterations in strides:
+        lloyd = Lloyd(profiles.space.weights, iterations, _EXACT_TOLERANCE, keep_identity=True)
+        if has_large:
+            states = _states(profiles.groups.table, keys, "profiles.profile_id", "size(profiles)", "profiles.centre")
+            profiles = profiles.with_groups(_iterate_across_tasks(points, profiles.groups.narrowed(states), keys, lloyd))
+        else:
+            profiles = _refine_in_tasks(known, profiles, lloyd)
+        yield profiles
 
 
 def _refine_in_tasks(points: DataFrame, start: Profiles, lloyd: Lloyd) -> Profiles:
@@ -193,39 +199,36 @@ def _refine_in_tasks(points: DataFrame, start: Profiles, lloyd: Lloyd) -> Profil
 
     def refine(rows: pa.Table, model: pa.Table) -> pa.Table:
         [group] = model.to_pylist()
-        moved = lloyd.run(to_matrix(rows["point"], width), np.array(group["centres"]))
+        moved = lloyd.run(to_matrix(rows["point"], width), State.from_row(group, width))
         return pa.Table.from_pylist([{**group, "profiles": measured_profiles(*moved, group["ids"])}], arrow_schema)
 
     # The points were filtered by this same table; fresh aliases keep the two sides of the cogroup apart.
     aliases = [f"{key} AS {key}" for key in keys]
-    models = start.groups.table.selectExpr(*aliases, "profiles.profile_id AS ids", "profiles.centre AS centres")
+    models = _states(start.groups.table, aliases, "profiles.profile_id", "size(profiles)", "profiles.centre")
     return start.with_groups(points.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInArrow(refine, schema))
 
 
-def _iterate_across_tasks(points: DataFrame, start: Profiles, lloyd: Lloyd) -> Iterator[tuple[int, Profiles]]:
-    """Like ``_refine``, for groups of any size. A group whose centres are final drops out of later passes.
+def _states(groups: DataFrame, keys: Sequence[str], ids: str, wanted: str, centres: str) -> DataFrame:
+    """Each group's first ``State``, from SQL for its parts."""
+    state = f"CAST(struct({ids}, {wanted}, {centres}, array(), 0) AS struct<{_STATE}>)"
+    return groups.selectExpr(*keys, f"inline(array({state}))")
 
-    The model may have the further key ``k``, whose values then share their group's blocks.
+
+def _iterate_across_tasks(points: DataFrame, start: Lookup, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
+    """The measured ``profiles`` that the ``_states`` in ``start`` end at. A group that is final drops out of later passes.
+
+    The states may have the further key ``k``, whose values then share their group's blocks.
     """
-    keys = start.keys
-    point_keys = [key for key in keys if key in points.columns]
-    lookup = start.groups.by(*point_keys)
-    ids = "profiles.profile_id" if lloyd.keep_identity else "CAST(NULL AS array<int>)"
-    active = lookup.table.selectExpr(*keys, f"{ids} AS ids", "profiles.centre AS centres", "0 AS moves")
-    settled = []
-    with cached(_pack(lookup.join(points, "left_semi"), point_keys, start.space.width)) as packed:
+    active, settled = start.table, []
+    with cached(_pack(start.join(points, "left_semi"), start.keys, len(lloyd.weights))) as packed:
         # An empty block each lets groups without any points take part.
-        blocks = packed.union(lookup.table.select(*point_keys, F.lit(0), F.lit(b"")))
-        for done in itertools.count():
-            partial = _measure_blocks(lookup.narrowed(active).join(blocks), keys, lloyd)
-            state = materialize(reduce(DataFrame.union, settled, _advance(partial, keys, lloyd, start.slots)))
-            active, settled = state.where("centres IS NOT NULL").drop("profiles"), [state.where("centres IS NULL")]
-            profiles = start.revised(state.select(*keys, "profiles"))
-            if active.isEmpty():
-                break
-            if done:
-                yield done, profiles
-    yield lloyd.iterations, profiles
+        blocks = packed.union(start.table.select(*start.keys, F.lit(0), F.lit(b"")))
+        while True:
+            advanced = _advance(_measure_blocks(start.narrowed(active).join(blocks), keys, lloyd), keys, lloyd)
+            states, moving = materialize_measuring(reduce(DataFrame.union, settled, advanced), F.count("centres"))
+            if not moving:
+                return states.select(*keys, "profiles")
+            active, settled = states.where("centres IS NOT NULL").drop("profiles"), [states.where("centres IS NULL")]
 
 
 def _pack(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
@@ -247,44 +250,35 @@ def _pack(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
 
 def _measure_blocks(blocks: DataFrame, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
     """From blocks joined with their group's state, one row of that state and ``Totals`` per task and group."""
-    schema, arrow_schema = result_schema(
-        blocks, [*keys, "ids", "centres", "moves"], "sums array<double>, gap double, farthest array<double>"
-    )
+    columns = ", ".join([_STATE, *(f"{name} array<double>" for name in Totals._fields)])
+    (schema, arrow_schema), width = result_schema(blocks, keys, columns), len(lloyd.weights)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states, totals = {}, {}
         for batch in batches:
             for state, block in zip(batch.drop_columns("block").to_pylist(), batch["block"]):
                 key = tuple(state[name] for name in keys)
-                points = np.frombuffer(block.as_buffer()).reshape(state["rows"], len(lloyd.weights))
-                found = lloyd.totals(points, np.array(state["centres"]))
+                points = np.frombuffer(block.as_buffer()).reshape(state["rows"], width)
+                found = lloyd.totals(points, State.from_row(state, width))
                 states[key], totals[key] = state, totals[key].plus(found) if key in totals else found
-        rows = [{**states[key], **found._asdict(), "sums": found.sums.ravel()} for key, found in totals.items()]
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+        yield pa.RecordBatch.from_pylist([states[key] | found.to_row() for key, found in totals.items()], arrow_schema)
 
     return blocks.mapInArrow(measure, schema)
 
 
-def _advance(partial: DataFrame, keys: Sequence[str], lloyd: Lloyd, k: int) -> DataFrame:
-    """Add up each group's totals, giving its measured ``profiles`` and its next ``centres``, if any."""
-    schema, arrow_schema = result_schema(
-        partial, [*keys, "ids", "centres", "moves"], f"profiles array<{MEASURED_PROFILE}>"
-    )
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
-        for batch in batches:
-            [state] = batch.slice(batch["gap"].to_numpy().argmax(), 1).to_pylist()
-            sums = to_matrix(batch["sums"], len(state["sums"])).sum(axis=0).reshape(len(state["centres"]), -1)
-            parts.append(Totals(sums, state["gap"], np.array(state["farthest"])))
-        centres, totals = np.array(state["centres"]), reduce(Totals.plus, parts)
-        following, state["moves"] = lloyd.advance(centres, totals, state["moves"], state.get("k", k))
-        state["centres"] = None if following is None else following.tolist()
-        state["profiles"] = measured_profiles(centres, totals, state["ids"])
-        yield pa.RecordBatch.from_pylist([state], arrow_schema)
+def _advance(partials: DataFrame, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
+    """Add up each group's totals, giving either its next state or its final measured ``profiles``."""
+    width = len(lloyd.weights)
 
-    return partial.groupBy(*keys).applyInArrow(advance, schema)
+    def merge(left: dict, right: dict) -> dict:
+        return left | Totals.from_row(left, width).plus(Totals.from_row(right, width)).to_row()
 
+    def advance(group: dict) -> list[dict]:
+        state, totals = State.from_row(group, width), Totals.from_row(group, width)
+        if following := lloyd.advance(state, totals):
+            centres, candidates = following.centres.tolist(), following.candidates.tolist()
+            return [group | {"centres": centres, "candidates": candidates, "moves": following.moves}]
+        return [group | {"centres": None, "profiles": measured_profiles(state.centres, totals, group["ids"])}]
 
-def _last(steps: Iterator[tuple[int, Profiles]]) -> Profiles:
-    return deque(steps, maxlen=1)[0][1]
+    schema, _ = result_schema(partials, keys, f"{_STATE}, profiles array<{MEASURED_PROFILE}>")
+    return merge_partials(partials, keys, merge, advance, schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofile.functions.text import is_benign, mentions_benign
 from flowprofile.operators.relational import number_rows, top_per_group
-from flowprofile.runtime import local_table
+from flowprofile.runtime import local_table, materialize_measuring
 
 MIN_SUPPORT = 3
 MAIN_LABELS = 6
@@ -51,16 +52,36 @@ def top_attack_labels(flows: DataFrame, n: int = MAIN_LABELS, pool: int | None =
 
     By default the pool leaves room for one benign label, so a second spelling of it costs a place.
     """
-    counts = count_labels(labelled(flows)).withColumn("benign", is_benign("label"))
-    frequent = counts.orderBy(F.desc("flow_count"), "label").take(n + 1 if pool is None else pool)
-    attacks = [row for row in frequent if not row.benign][:n]
-    ranked = [(rank, row.label, row.flow_count) for rank, row in enumerate(attacks, 1)]
+    attacks = _frequent_attacks(count_labels(flows), n, n + 1 if pool is None else pool)
+    ranked = [(rank, *entry) for rank, entry in enumerate(attacks.items(), 1)]
     return local_table(flows.sparkSession, ranked, "rank int, label string, flow_count bigint")
 
 
+@dataclass(frozen=True)
+class LabelChoice:
+    """The row counts of the labels that are ``profiled``, of those ``skipped`` as too small, and of all ``records``."""
+
+    profiled: dict[str, int]
+    skipped: dict[str, int]
+    records: int
+
+
+def choose_labels(
+    flows: DataFrame, labels: Sequence[str] | None = None, n: int = MAIN_LABELS, min_rows: int = MIN_SUPPORT
+) -> LabelChoice:
+    """Sort the given labels, or else the ``top_attack_labels``, by whether they can be profiled. One scan."""
+    counts, records = materialize_measuring(count_labels(flows), F.sum("flow_count"))
+    if labels is None:
+        sizes = _frequent_attacks(counts, n, n + 1)
+    else:
+        sizes = dict.fromkeys(labels, 0) | dict(filter_labels(counts, labels).collect())
+    profiled = {label: size for label, size in sizes.items() if size >= min_rows}
+    return LabelChoice(profiled, {label: size for label, size in sizes.items() if size < min_rows}, records or 0)
+
+
 def main_attack_labels(flows: DataFrame, n: int = MAIN_LABELS, min_rows: int = MIN_SUPPORT) -> list[str]:
     """The labels that the automatic analysis profiles."""
-    return [row.label for row in top_attack_labels(flows, n).collect() if row.flow_count >= min_rows]
+    return list(choose_labels(flows, None, n, min_rows).profiled)
 
 
 def supported_labels(flows: DataFrame, labels: Sequence[str], min_rows: int = MIN_SUPPORT) -> dict[str, int]:
@@ -87,3 +108,8 @@ def attack_labels_by_target(flows: DataFrame, n: int = MAIN_LABELS) -> DataFrame
     )
     ranked = top_per_group(counts, ["dst_ip"], [F.desc("flow_count"), "label"], n)
     return ranked.select("dst_ip", "rank", "label", "flow_count", "sources", "share")
+
+
+def _frequent_attacks(counts: DataFrame, n: int, pool: int) -> dict[str, int]:
+    frequent = labelled(counts).withColumn("benign", is_benign("label")).orderBy(F.desc("flow_count"), "label").take(pool)
+    return dict([(row.label, row.flow_count) for row in frequent if not row.benign][:n])

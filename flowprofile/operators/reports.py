@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.sql import text_literal, typed_array
-from flowprofile.functions.text import NO_ACTION, display_name, display_number, profile_name
+from flowprofile.functions.text import NO_ACTION, display_name, display_number, profile_key, profile_name
 from flowprofile.operators.features import FeatureSpace
 from flowprofile.operators.kmeans import PROFILES_PER_GROUP
 from flowprofile.operators.ratings import TOP_ACTIONS
 
 KEY_FEATURES = 3
 
+_NO_PROFILES = "CAST(array() AS array<bigint>) AS profile_flows"
+
 
 def key_features(ranked: Sequence[str]) -> str:
     """The few best features, as the summary names them."""
@@ -58,3 +61,50 @@ def stability_table(stability: DataFrame) -> DataFrame:
         "stability_pct",
         display_number("stability_pct", grouping=False).alias("score_text"),
     )
+
+
+def skipped_lines(skipped: DataFrame) -> DataFrame:
+    """The labels that had too few flows, as ``report_lines``."""
+    return _section(skipped, "skipped", "1", "array(label, string(flow_count))").selectExpr("*", _NO_PROFILES)
+
+
+def report_lines(read: Callable[[str], DataFrame]) -> DataFrame:
+    """A stored report, whose tables ``read`` gives by name, as the lines that one would print.
+
+    A line has its ``section``, ``label``, ``line_no`` within those, text ``cells``, and the label's profile sizes.
+    """
+    profiles = read("centres").select("label", "profile_id", "flow_count", profile_key(), profile_name().alias("name"))
+    in_order = F.expr("sort_array(collect_list(struct(profile_id, flow_count, name))) AS profiles")
+    labels = profiles.groupBy("label").agg(in_order)
+    actions = ", ".join(f"action_{rank}" for rank in range(1, TOP_ACTIONS + 1))
+    means = f"slice(array({', '.join(f'text_{i}' for i in range(PROFILES_PER_GROUP))}), 1, size(profiles))"
+    best = read("top_features").selectExpr(f"slice(sort_array(collect_list(struct(rank, feature))).feature, 1, {KEY_FEATURES})")
+    sections = [
+        _section(
+            read("summary").withColumns({"label": F.lit(None).cast("string"), "best": best.scalar()}),
+            "summary",
+            "1",
+            "array(mode, string(records_processed)) || best",
+        ),
+        _section(
+            read("recommendation_table").join(profiles, "profile_key"),
+            "recommendations",
+            "profile_id + 1",
+            f"array(profile_key, {actions})",
+        ),
+        _section(read("stability"), "stability", "profile_id + 1", "array(label, profile_name, score_text)"),
+        _section(labels, "fingerprints", "1", "array('Feature') || profiles.name"),
+        _section(
+            read("fingerprint_table").join(read("top_features"), "feature").join(labels, "label"),
+            "fingerprints",
+            "1 + row_number() OVER (PARTITION BY label ORDER BY rank)",
+            f"array(display_name) || {means}",
+        ),
+    ]
+    lines = reduce(DataFrame.union, sections)
+    sized = lines.join(labels, "label", "left").selectExpr(*lines.columns, "coalesce(profiles.flow_count, array())")
+    return skipped_lines(read("skipped_labels")).union(sized)
+
+
+def _section(table: DataFrame, name: str, line_no: str, cells: str) -> DataFrame:
+    return table.selectExpr(f"{text_literal(name)} AS section", "label", f"{line_no} AS line_no", f"{cells} AS cells")

@@ -154,3 +154,20 @@ def refit_agreement(
         WHEN mean_jaccard > {DISSOLVED} THEN 'uncertain'
         ELSE 'dissolved' END"""
     return agreement.selectExpr("*", f"{verdict} AS verdict")
+
+
+def fit_on_later_flows(model: Profiles, scored: DataFrame) -> DataFrame:
+    """Each profile's flows and cost as it was trained, beside those of later flows that were ``scored`` with it."""
+    profile = [*model.keys, "profile_id"]
+    later = scored.groupBy(*profile).agg(F.expr("count(*) AS n"), F.expr("sum(distance * distance) AS sse"))
+    both = model.report("label_train_flows").join(later, profile, "left").fillna(0, ["n", "sse"])
+    return both.selectExpr(
+        *profile,
+        "centre",
+        "flow_count AS train_flows",
+        "n AS later_flows",
+        "cost AS train_cost",
+        "sse AS later_cost",
+        "label_train_flows",
+        f"sum(n) OVER (PARTITION BY {', '.join(model.keys)}) AS label_later_flows",
+    )

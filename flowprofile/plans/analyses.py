@@ -6,14 +6,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowprofile.analysis import analyze_captures, analyze_parquet, flows_for_mode
+from flowprofile.analysis import PRESET_LABELS, analyze, analyze_captures, analyze_parquet, flows_for_mode
 from flowprofile.functions.text import profile_key
 from flowprofile.operators.columns import numeric_columns
-from flowprofile.operators.reports import key_features
+from flowprofile.operators.labels import MIN_SUPPORT
+from flowprofile.operators.reports import key_features, report_lines, skipped_lines
 from flowprofile.operators.trees import fit_label_tree
 from flowprofile.plans.inputs import FLOW_KEY
 from flowprofile.runtime import concurrently, local_table
 from flowprofile.sources.captures import PRESET_FEATURES, Captures
+from flowprofile.sources.store import Store
 from flowprofile.sources.tables import read_actions, read_flows, read_table, table_path
 
 
@@ -52,6 +54,28 @@ def outcome_driven_analysis(spark: SparkSession, data_dir: str, output_dir: str
     return profiles.join(analysis.tables["recommendations"], "profile_key")
 
 
+def analysis_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the report of one automatic analysis, and return it line by line as it reads back.
+
+    If no label can be profiled, only the notices of skipped labels are stored and returned.
+    """
+    flows = flows_for_mode(read_flows(spark, data_dir), "full", FLOW_KEY)
+    analysis = analyze(flows, "full", read_actions(spark, data_dir), FLOW_KEY)
+    with Store.at(spark, output_dir, "report").new_version() as report:
+        if analysis.has_profiles:
+            report.write_all(analysis.tables, by_label=["projection"])
+            report.write("lines", report_lines(report.read))
+        else:
+            report.write("skipped_labels", analysis.tables["skipped_labels"])
+            report.write("lines", skipped_lines(report.read("skipped_labels")))
+    return report.read("lines")
+
+
+def skipped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a preset analysis of each capture file, or of all together, would skip ATTACK or BENIGN as too rare."""
+    return Captures.from_tables(spark, data_dir).label_support(PRESET_LABELS, MIN_SUPPORT)
+
+
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each mode, how many records it analyses and the three features that best tell traffic apart."""
     flows = read_flows(spark, data_dir)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowprofile.functions.sql import compiled_total
+from flowprofile.functions.sql import column, compiled_total
 from flowprofile.operators import kmeans
-from flowprofile.operators.covariance import Projection
+from flowprofile.operators.columns import numeric_columns
 from flowprofile.operators.features import fit_features, vector_points
 from flowprofile.operators.labels import exclude_benign, labelled
-from flowprofile.plans.inputs import flows_and_signatures, main_attack_points
+from flowprofile.operators.relational import content_digest
+from flowprofile.plans.inputs import flows_and_signatures, main_attacks
 from flowprofile.runtime import concurrently
 from flowprofile.sources.store import Store
 from flowprofile.sources.tables import read_flows, read_stored
@@ -17,7 +18,7 @@ from flowprofile.sources.tables import read_flows, read_stored
 
 def fit_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Discover three behaviours in each main attack label. The model is stored for later runs to score with."""
-    profiles = kmeans.fit_profiles(*main_attack_points(spark, data_dir))
+    profiles = main_attacks(spark, data_dir).fit_profiles()
     Store.at(spark, output_dir, "profiles").replace(profiles.to_tables())
     return profiles.report()
 
@@ -25,16 +26,16 @@ def fit_profiles(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def fit_all_labels_resumable(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile every label from its first three distinct flows, so that every run finds the same centres.
 
-    Run again with the same ``output_dir``, it continues from the last iteration that was saved.
+    Run again on the same flows with the same ``output_dir``, it continues from the last iteration that was saved.
     """
     flows = read_flows(spark, data_dir)
-    store = Store.at(spark, output_dir, "all_label_profiles")
-    start, done = kmeans.saved_progress(store) or (None, 0)
+    flows = flows.select("flow_id", "label", *map(column, numeric_columns(flows)))
+    fit = kmeans.ResumableFit(Store.at(spark, output_dir, "all_label_profiles"), content_digest(flows))
+    start, done = fit.progress() or (None, 0)
     space = start.space if start else fit_features(flows)
     points = space.locate(flows, "flow_id", "label")
     start = start or kmeans.first_distinct_points(points, space, order="flow_id")
-    profiles = kmeans.refine_resumably(points, start, store, done)
-    return profiles.report().select("label", "profile_id", "centre", "flow_count")
+    return fit.finish(points, start, done).report().select("label", "profile_id", "centre", "flow_count")
 
 
 def refine_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,19 +66,17 @@ def vector_profiles(spark: SparkSession, data_dir: str, width: int = 64) -> Data
 
 def principal_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the two axes of each main attack label's view are made of, and how much they capture."""
-    return Projection.fit(*main_attack_points(spark, data_dir)).loadings()
+    return main_attacks(spark, data_dir).fit_projection().loadings()
 
 
 def project_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every flow of the main attack labels in its label's plane, with its learned profile."""
-    points, space = main_attack_points(spark, data_dir, "flow_id")
-    profiles, plane = concurrently(
-        spark, lambda: kmeans.fit_profiles(points, space), lambda: Projection.fit(points, space)
-    )
-    return plane.project(profiles.assign(points)).select("flow_id", "label", "profile_id", "pc1", "pc2")
+    cohort = main_attacks(spark, data_dir, "flow_id", staged=True)
+    profiles, plane = concurrently(spark, cohort.fit_profiles, cohort.fit_projection)
+    return plane.project(profiles.assign(cohort.points)).select("flow_id", "label", "profile_id", "pc1", "pc2")
 
 
 def projection_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each main attack label's plane as a grid of counts, which can be plotted at any data size."""
-    points, space = main_attack_points(spark, data_dir)
-    return Projection.fit(points, space).density(points)
+    cohort = main_attacks(spark, data_dir)
+    return cohort.fit_projection().density(cohort.points)

@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flowprofile.operators.features import FeatureSpace, fit_features
-from flowprofile.operators.labels import filter_labels, main_attack_labels
+from flowprofile.operators.cohort import Cohort
 from flowprofile.operators.profiles import Profiles
 from flowprofile.operators.ratings import valid_ratings
-from flowprofile.runtime import concurrently
 from flowprofile.sources.tables import SIGNATURE_FEATURES, read_actions, read_flows, read_table
 
 FLOW_KEY = ("flow_id",)
@@ -20,11 +18,9 @@ def flows_and_signatures(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return flows, Profiles.from_signatures(read_table(spark, data_dir, "signatures"), flows, SIGNATURE_FEATURES)
 
 
-def main_attack_points(spark: SparkSession, data_dir: str, *keep: str) -> tuple[DataFrame, FeatureSpace]:
-    """The flows of the main attack labels, as points in the feature space of the whole table."""
-    flows = read_flows(spark, data_dir)
-    space, labels = concurrently(spark, lambda: fit_features(flows), lambda: main_attack_labels(flows))
-    return space.locate(filter_labels(flows, labels), *keep, "label"), space
+def main_attacks(spark: SparkSession, data_dir: str, *key: str, staged: bool = False) -> Cohort:
+    """The flows of the main attack labels."""
+    return Cohort.of(read_flows(spark, data_dir), key, staged=staged)
 
 
 def rating_history(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofile.functions.text import profile_key, split_profile_key
-from flowprofile.operators import priors, ratings, recommender, reports
+from flowprofile.operators import impact, priors, ratings, recommender, reports
 from flowprofile.operators.labels import exclude_benign
 from flowprofile.plans.inputs import flows_and_signatures, rating_history
 from flowprofile.runtime import materialize
@@ -108,6 +108,13 @@ def target_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.target_action_plan(flows, signatures, proven)
 
 
+def mitigation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per behaviour and action, how often the behaviour hit its target in the hour before and after a response."""
+    flows, signatures = flows_and_signatures(spark, data_dir)
+    responses = read_table(spark, data_dir, "responses")
+    return impact.mitigation_impact(responses, flows, signatures, read_actions(spark, data_dir))
+
+
 def _signature_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "signatures").select(profile_key())
 

@@ -88,3 +88,24 @@ targets AS (
 SELECT targets.*, coalesce(action, 'N/A') AS action, effectiveness
 FROM targets LEFT JOIN (SELECT * FROM ranked WHERE rank = 1) USING (profile_key)
 """
+
+MITIGATION_IMPACT = f"""
+WITH {NUMBERED}, {ASSIGNED},
+attacks AS (
+    SELECT DISTINCT flow_id, profile_key, dst_ip, started_at FROM assigned
+    WHERE dst_ip IS NOT NULL AND label NOT ILIKE '%benign%'),
+taken AS (
+    SELECT DISTINCT response_id, flow_id, action, applied_at FROM responses
+    WHERE applied_at IS NOT NULL AND action IN (SELECT action FROM mitigations)),
+around AS (
+    SELECT own.profile_key, action, response_id,
+           count(*) FILTER (other.started_at >= applied_at - INTERVAL 1 HOUR AND other.started_at < applied_at) AS pre,
+           count(*) FILTER (other.started_at >= applied_at AND other.started_at < applied_at + INTERVAL 1 HOUR) AS post
+    FROM taken JOIN attacks own USING (flow_id)
+    LEFT JOIN attacks other
+           ON other.profile_key = own.profile_key AND other.dst_ip = own.dst_ip AND other.flow_id != own.flow_id
+    GROUP BY ALL)
+SELECT profile_key, action, count(*) AS response_count, sum(pre)::BIGINT AS flows_before,
+       sum(post)::BIGINT AS flows_after, count(*) FILTER (post > 0) AS recurred
+FROM around GROUP BY ALL
+"""

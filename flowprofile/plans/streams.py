@@ -6,11 +6,14 @@ Run again with the same ``output_dir``, it resumes without losing or doubling a
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowprofile.operators.profiles import Profiles
 from flowprofile.operators.ratings import proven_actions
+from flowprofile.operators.relational import Lookup
 from flowprofile.plans.inputs import flows_and_signatures
 from flowprofile.sources.captures import PRESET_FEATURES, Captures
 from flowprofile.sources.store import Store
@@ -53,10 +56,18 @@ def stream_fingerprints(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def stream_mitigation_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """One alert per attacked host, behaviour and hour; further flows update it and raise no second one."""
+    """One alert per attacked host, behaviour and hour; further flows update it and raise no second one.
+
+    Its action is the one that was rated best when the stream first started.
+    """
     store = Store.at(spark, output_dir, "alerts")
     signatures = _fixed_signatures(store, data_dir)
-    proven = proven_actions(signatures, read_table(spark, data_dir, "ratings"), read_actions(spark, data_dir))
+
+    def rate() -> dict[str, DataFrame]:
+        ratings, actions = read_table(spark, data_dir, "ratings"), read_actions(spark, data_dir)
+        return {"actions": proven_actions(signatures, ratings, actions).table}
+
+    proven = Lookup.of(_fixed(store, "proven_actions", rate)("actions"), "profile_key")
     alerts = monitors.mitigation_alerts(read_stream(spark, data_dir, "flows"), signatures, proven)
     return upsert_to(alerts, store, ["dst_ip", "profile_key", "hour_start"])
 
@@ -83,22 +94,17 @@ def stream_top_actions(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def stream_profile_learning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Let the signatures follow the traffic, moving them once per day of arrivals.
-
-    All waiting files form one micro-batch, whose days are taken in order, so the files need not be sorted.
-    """
+    """Let the signatures follow the traffic. They move, and are stored, once per day of arrivals."""
     store = Store.at(spark, output_dir, "learned_centres")
-    learner = DailyLearner(_fixed_signatures(store, data_dir), store)
-    learner.follow(read_stream(spark, data_dir, "flows", bounded_batches=False))
-    return learner.centres()
+    return DailyLearner(_fixed_signatures(store, data_dir), store).follow(read_stream(spark, data_dir, "flows"))
 
 
 def _fixed_signatures(stream: Store, data_dir: str) -> Profiles:
-    """The signatures and scales as they were when the stream first started, so restarts score alike."""
-    model = Store(stream.spark, f"{stream.path}/model")
-    if model.versions():
-        saved = model.latest()
-        return Profiles.from_tables(saved.read("scales"), saved.read("centres"))
-    _, signatures = flows_and_signatures(stream.spark, data_dir)
-    model.replace(signatures.to_tables())
-    return signatures
+    read = _fixed(stream, "model", lambda: flows_and_signatures(stream.spark, data_dir)[1].to_tables())
+    return Profiles.from_tables(read("scales"), read("centres"))
+
+
+def _fixed(stream: Store, name: str, compute: Callable[[], Mapping[str, DataFrame]]) -> Callable[[str], DataFrame]:
+    """A reader of tables as they were computed when the stream first started, so that restarts decide alike."""
+    store = Store(stream.spark, f"{stream.path}/{name}")
+    return (store.latest() if store.versions() else store.replace(compute())).read

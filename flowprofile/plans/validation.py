@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flowprofile.operators import reports, stability, validation
 from flowprofile.operators.kmeans import fit_profiles
 from flowprofile.operators.labels import exclude_benign
-from flowprofile.plans.inputs import flows_and_signatures, main_attack_points
+from flowprofile.plans.inputs import flows_and_signatures, main_attacks
 from flowprofile.runtime import concurrently
 from flowprofile.sources.tables import read_flows
 
@@ -45,28 +45,29 @@ def profile_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def choose_profile_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of two to six profiles for each main attack label, marking the best number."""
-    return validation.compare_profile_counts(*main_attack_points(spark, data_dir))
+    cohort = main_attacks(spark, data_dir, staged=True)
+    return validation.compare_profile_counts(cohort.points, cohort.space)
 
 
 def refit_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each learned profile comes out again from other flows and other random starts."""
-    points, space = main_attack_points(spark, data_dir, "flow_id")
-    return validation.refit_agreement(points, space, key="flow_id")
+    cohort = main_attacks(spark, data_dir, "flow_id", staged=True)
+    return validation.refit_agreement(cohort.points, cohort.space, key="flow_id")
 
 
 def learned_against_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which signature each learned profile corresponds to; one far from all is a behaviour nobody has described."""
     learned, (_, signatures) = concurrently(
-        spark, lambda: fit_profiles(*main_attack_points(spark, data_dir)), lambda: flows_and_signatures(spark, data_dir)
+        spark, lambda: main_attacks(spark, data_dir).fit_profiles(), lambda: flows_and_signatures(spark, data_dir)
     )
     return validation.match_to_signatures(read_flows(spark, data_dir), learned, signatures)
 
 
 def label_granularity_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and stability of profiling each attack label by itself against profiling all as one ATTACK."""
-    points, space = main_attack_points(spark, data_dir)
+    cohort = main_attacks(spark, data_dir)
     schemes = "stack(2, 'specific', label, 'generic', 'ATTACK') AS (scheme, label)"
     keys = ["scheme", "label"]
-    profiles = fit_profiles(exclude_benign(points).selectExpr(schemes, "point"), space, keys)
+    profiles = fit_profiles(exclude_benign(cohort.points).selectExpr(schemes, "point"), cohort.space, keys)
     scored = profiles.report().join(stability.centre_stability(profiles), [*keys, "profile_id"])
     return scored.select(*keys, "profile_id", "centre", "flow_count", "label_flows", "cost", "stability_pct")

@@ -54,11 +54,11 @@ class Version:
     def path(self) -> str:
         return f"{self.store.path}/v{self.number:06d}"
 
-    def write(self, name: str, table: DataFrame, by_label: bool = False) -> None:
-        """Write a dataset. Splitting it ``by_label`` needs no shuffle, so a large label stays spread out."""
+    def write(self, name: str, table: DataFrame, by_label: bool = False, by: str | None = None) -> None:
+        """Write a dataset, if wanted split ``by_label`` or ``by`` a column. That needs no shuffle, so it cannot skew."""
         if by_label:
-            table = table.withColumn(_LABEL_FOLDER, label_folder(F.col("label")))
-        table.write.save(f"{self.path}/{name}", self.store.format, partitionBy=_LABEL_FOLDER if by_label else None)
+            table, by = table.withColumn(_LABEL_FOLDER, label_folder(F.col("label"))), _LABEL_FOLDER
+        table.write.save(f"{self.path}/{name}", self.store.format, partitionBy=by)
         # An empty partitioned dataset has no data file to take a schema from.
         _write_text(self.store.spark, f"{self.path}/{name}/_schema.json", table.schema.json())
 

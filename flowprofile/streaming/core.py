@@ -34,11 +34,10 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, bounded_batches: bool = True) -> DataFrame:
-    """A table as a stream of its Parquet files, in its declared schema."""
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream of its Parquet files, in its declared schema and in micro-batches of bounded size."""
     reader = spark.readStream.schema(SCHEMAS[name])
-    if bounded_batches:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
     # The file source takes a folder or a glob; this glob matches the table whether it is a folder or a file.
     return reader.parquet(re.sub(r"\.parquet$", ".{parquet}", table_path(data_dir, name)))
 
@@ -57,10 +56,10 @@ def each_once(stream: DataFrame, *key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
 
-def append_to(stream: DataFrame, store: Store) -> DataFrame:
+def append_to(stream: DataFrame, store: Store, partition_by: Sequence[str] = ()) -> DataFrame:
     """Append the stream to a Parquet table exactly once, and return the table."""
     path = f"{store.path}/rows"
-    _drain(stream.writeStream.format("parquet").option("path", path), store)
+    _drain(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), store)
     return store.spark.read.schema(stream.schema).parquet(path)
 
 

@@ -1,126 +1,71 @@
 """Profile centres that follow the traffic, moving once per day of arrivals.
 
-A flow joins the centre that is nearest when its day begins, and stays there. What is stored is a
-ledger of how many flows each centre received on each day and their sum. The centres at the start of
-any day follow from the earlier days' entries, so old flows are never read again.
+A flow joins the centre that is nearest when its day begins, and after each day a centre is the mean of all
+flows that it has received. The stream lands its points by day, in bounded micro-batches, so files may arrive
+in any order. The days are then taken in order, each read once, and the centres and their counts are committed
+as each day completes.
 """
 
 from __future__ import annotations
 
 import datetime
 from dataclasses import dataclass
+from itertools import accumulate
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import result_schema, to_matrix
-from flowprofile.functions.geometry import squared_distances, totals_by_centre
-from flowprofile.operators.kmeans import large_groups
+from flowprofile.functions.sql import double_array
 from flowprofile.operators.profiles import Profiles, nest_profiles
-from flowprofile.runtime import cached, local_table, materialize
-from flowprofile.sources.store import Store, UpsertTable
-from flowprofile.streaming.core import for_each_batch
+from flowprofile.sources.store import Store
+from flowprofile.streaming.core import append_to
 
-_ENTRY = "profile_id int, day date, flow_count bigint, total array<double>"
+_PROFILE = ("label", "profile_id")
 
 
 @dataclass(frozen=True)
 class DailyLearner:
-    """Learns from a stream whose micro-batches come in order of day; a batch may hold any part of any days.
+    """Learns from a stream of flows, starting at the centres of ``start``.
 
-    A straggler still joins the centres of its own day, but the days after it are not assigned again.
+    A committed day is not read again, unless further flows of that day or an earlier one turn up.
     """
 
     start: Profiles
     store: Store
 
-    def follow(self, flows: DataFrame) -> None:
-        """Learn from all flows of the stream that have not been seen yet."""
-        points = self.start.space.locate(flows, "label", "date(received_at) AS day")
-        for_each_batch(self.start.groups.join(points, "left_semi"), self.store, self.learn)
-
-    def learn(self, points: DataFrame, batch: int) -> None:
-        """Enter one micro-batch in the ledger. Entering the same batch again replaces its entries."""
-        earlier = self._entries().where(F.col("batch") < batch).drop("batch")
-        with cached(points):
-            small = large_groups(points, self.start.space, ["label"]).is_empty
-            entries = self._learn_in_tasks(points, earlier) if small else self._learn_day_by_day(points, earlier)
-            self._ledger.merge(entries.withColumn("batch", F.lit(batch).cast("bigint")))
-
-    def centres(self, before: datetime.date | None = None) -> DataFrame:
-        """Every ``centre`` with its ``flow_count``, after all days so far or as the day ``before`` began."""
-        return self._centres(self._entries(), before)
-
-    @property
-    def _ledger(self) -> UpsertTable:
-        return UpsertTable(self.store, ("label", "profile_id", "day", "batch"))
-
-    def _entries(self) -> DataFrame:
-        if self._ledger.exists():
-            return self._ledger.read()
-        return local_table(self.store.spark, [], f"label string, {_ENTRY}, batch bigint")
-
-    def _centres(self, entries: DataFrame, before: datetime.date | None) -> DataFrame:
-        if before is not None:
-            entries = entries.where(F.col("day") < before)
-        means = ", ".join(f"sum({value}) / sum(flow_count)" for value in self.start.space.elements("total"))
-        received = entries.groupBy("label", "profile_id").agg(
-            F.expr(f"array({means}) AS mean"), F.expr("sum(flow_count) AS n")
-        )
-        centres = self.start.table.select("label", "profile_id", "centre")
-        return centres.join(received, ["label", "profile_id"], "left").selectExpr(
-            "label", "profile_id", "coalesce(mean, centre) AS centre", "coalesce(n, 0L) AS flow_count"
-        )
-
-    def _learn_day_by_day(self, points: DataFrame, earlier: DataFrame) -> DataFrame:
-        """For labels of any size: a scan with partial aggregation for each day of the batch."""
-        entries = earlier.limit(0)
-        for (day,) in sorted(points.select("day").distinct().collect()):
-            centres = self._centres(earlier.unionByName(entries), day)
-            profiles = self.start.with_groups(nest_profiles(centres, ["label"]))
-            totals = (
-                profiles.assign(points.where(F.col("day") == day))
-                .groupBy("label", "profile_id", "day")
-                .agg(F.expr("count(*) AS flow_count"), F.expr(f"{profiles.space.aggregate('sum')} AS total"))
-            )
-            entries = entries.unionByName(materialize(totals))
-        return entries
-
-    def _learn_in_tasks(self, points: DataFrame, earlier: DataFrame) -> DataFrame:
-        """When every label of the batch is small: one task takes a label through all of its days."""
-        weights = self.start.space.weights
-        schema, arrow_schema = result_schema(points, ["label"], _ENTRY)
-
-        def learn(rows: pa.Table, history: pa.Table) -> pa.Table:
-            known = history.sort_by("profile_id").to_pylist()
-            starts = {entry["profile_id"]: entry["total"] for entry in known if entry["day"] is None}
-            entries = [entry for entry in known if entry["day"] is not None]
-            matrix, days, old = to_matrix(rows["point"], len(weights)), rows["day"].to_numpy(), len(entries)
-            for day in np.unique(days):
-                past = [entry for entry in entries if entry["day"] < day.item()]
-                centres = np.array([_mean(past, profile_id, start) for profile_id, start in starts.items()])
-                arrived = matrix[days == day]
-                nearest = squared_distances(arrived, centres, weights).argmin(axis=1)
-                for profile_id, n, total in zip(starts, *totals_by_centre(arrived, nearest, len(starts))):
-                    if n:
-                        values = (known[0]["label"], profile_id, day.item(), n, total)
-                        entries.append(dict(zip(arrow_schema.names, values)))
-            return pa.Table.from_pylist(entries[old:], arrow_schema)
-
-        # A label's history is its starting centres, as entries without a day, and its totals per day.
-        by_day = earlier.groupBy("label", "profile_id", "day").agg(
-            F.expr("sum(flow_count) AS flow_count"), F.expr(f"{self.start.space.aggregate('sum', 'total')} AS total")
-        )
-        starts = self.start.table.selectExpr("label", "profile_id", "centre AS total")
-        history = by_day.unionByName(starts, allowMissingColumns=True)
-        return points.groupBy("label").cogroup(history.groupBy("label")).applyInArrow(learn, schema)
-
-
-def _mean(entries: list[dict], profile_id: int, start: list[float]) -> np.ndarray:
-    """The mean of all flows that the entries gave a profile, or its starting centre if there were none."""
-    own = [entry for entry in entries if entry["profile_id"] == profile_id]
-    if not own:
-        return np.array(start)
-    return np.sum([entry["total"] for entry in own], axis=0) / sum(entry["flow_count"] for entry in own)
+    def follow(self, flows: DataFrame) -> DataFrame:
+        """Learn from all flows that have not been seen yet, and return every ``centre`` with its ``flow_count``."""
+        points = self.start.space.locate(flows, "label", "date(received_at) AS day").where("day IS NOT NULL")
+        landed = append_to(self.start.groups.join(points, "left_semi"), self.store, partition_by=["day"])
+        sizes = dict(sorted(landed.groupBy("day").count().collect()))
+        centres, done = self._progress(sizes)
+        for day in list(sizes)[done:]:
+            moved = self._moved(centres, landed.where(F.col("day") == day))
+            centres = self._day_store(day).replace({"centres": moved}).read("centres")
+        return centres
+
+    def centres_after(self, day: datetime.date) -> DataFrame | None:
+        """The centres and counts that were committed for a day, if any."""
+        versions = self._day_store(day).versions()
+        return versions[-1].read("centres") if versions else None
+
+    def _day_store(self, day: datetime.date) -> Store:
+        return Store(self.store.spark, f"{self.store.path}/days/{day.isoformat()}")
+
+    def _progress(self, sizes: dict[datetime.date, int]) -> tuple[DataFrame, int]:
+        """The latest committed centres that have received every flow up to their day, and how many days that is."""
+        for done, (day, flows) in reversed(list(enumerate(zip(sizes, accumulate(sizes.values())), 1))):
+            centres = self.centres_after(day)
+            if centres is not None and centres.agg(F.sum("flow_count")).first()[0] == flows:
+                return centres, done
+        unmoved = self.start.table.selectExpr(*_PROFILE, "centre", "0L AS flow_count")
+        return Store(self.store.spark, f"{self.store.path}/start").replace({"centres": unmoved}).read("centres"), 0
+
+    def _moved(self, centres: DataFrame, points: DataFrame) -> DataFrame:
+        """One scan with partial aggregation, in which an old centre is a point that weighs as much as its flows."""
+        assigned = self.start.revised(nest_profiles(centres.drop("flow_count"), ["label"])).assign(points)
+        new = assigned.selectExpr(*_PROFILE, "point", "1L AS weight")
+        old = centres.selectExpr(*_PROFILE, "centre AS point", "flow_count AS weight")
+        means = (f"coalesce(try_divide(sum({x} * weight), sum(weight)), max({x}))" for x in self.start.space.elements())
+        merged = F.expr(f"{double_array(means)} AS centre"), F.sum("weight").alias("flow_count")
+        return new.union(old).groupBy(*_PROFILE).agg(*merged)

@@ -91,11 +91,15 @@ def test_planted_clusters_rare_points_and_small_groups(spark):
     ]
 
 
-def test_small_groups_do_not_depend_on_row_order(spark):
-    rows = [("blob", x, y) for x, y in np.random.default_rng(0).normal(size=(300, 2))]
-    first = kmeans.fit_profiles(plane_points(spark, rows, 1), PLANE)
-    second = kmeans.fit_profiles(plane_points(spark, rows[::-1], 7), PLANE)
-    assert rows_of(first.table) == rows_of(second.table)
+def test_centres_depend_neither_on_row_order_nor_on_where_they_are_computed(spark, request):
+    rows = [("blob", x, y) for x, y in np.random.default_rng(0).normal(size=(1500, 2)).round(1)]
+    first = rows_of(kmeans.fit_profiles(plane_points(spark, rows, 1), PLANE).table)
+    assert rows_of(kmeans.fit_profiles(plane_points(spark, rows[::-1], 7), PLANE).table) == first
+    assert rows_of(kmeans.fit_profiles(plane_points(spark, rows), PLANE, seed=1).table) != first
+
+    request.getfixturevalue("as_if_large")
+    for ordered, partitions in [(rows, 2), (rows[::-1], 7), (sorted(rows), 7)]:
+        assert_same_rows(rows_of(kmeans.fit_profiles(plane_points(spark, ordered, partitions), PLANE).table), first)
 
 
 def expected_from_first_flows(data_dir):
@@ -124,12 +128,20 @@ def test_a_stopped_fit_continues_from_its_last_save(spark, tiny, tmp_path, monke
     with monkeypatch.context() as stopping, pytest.raises(InterruptedError):
         stopping.setattr(Store, "replace", save_and_stop)
         clustering.fit_all_labels_resumable(spark, tiny, str(tmp_path))
-    assert 0 < kmeans.saved_progress(Store.at(spark, str(tmp_path), "all_label_profiles"))[1] < 20
+    store = Store.at(spark, str(tmp_path), "all_label_profiles")
+    assert store.latest().read("progress").first().iterations_done == 5
 
     monkeypatch.delattr(kmeans, "first_distinct_points")
     for _ in range(2):
         resumed = clustering.fit_all_labels_resumable(spark, tiny, str(tmp_path))
         assert_same_rows(rows_of(resumed), expected_from_first_flows(tiny))
+    assert store.latest().number == 4
+
+
+def test_a_finished_fit_is_not_resumed_for_other_flows(spark, tiny, awkward, tmp_path):
+    clustering.fit_all_labels_resumable(spark, tiny, str(tmp_path))
+    refitted = clustering.fit_all_labels_resumable(spark, awkward, str(tmp_path))
+    assert_same_rows(rows_of(refitted), expected_from_first_flows(awkward))
 
 
 @pytest.mark.usefixtures("either_path")

@@ -4,7 +4,17 @@ from __future__ import annotations
 
 import pytest
 
-from flowprofile.plans import analyses, clustering, mitigation, preparation, ranking, scoring, streams, validation
+from flowprofile.plans import (
+    analyses,
+    clustering,
+    mitigation,
+    preparation,
+    ranking,
+    scoring,
+    streams,
+    transfer,
+    validation,
+)
 from tests.tables import TABLES, load, save
 
 # The rows that each job returns from empty tables, and from tables of four identical flows and ratings.
@@ -12,6 +22,7 @@ ROW_COUNTS = {
     analyses.auto_analysis_full: (0, 1),
     analyses.preset_analysis_full: (0, 0),
     analyses.outcome_driven_analysis: (0, 3),
+    analyses.analysis_report: (0, 4),
     analyses.run_summary: (2, 2),
     clustering.fit_profiles: (0, 1),
     clustering.fit_all_labels_resumable: (0, 1),
@@ -34,6 +45,8 @@ ROW_COUNTS = {
     ranking.label_tree_rules: (1, 1),
     scoring.profile_reach_approx: (0, 1),
     streams.stream_profile_learning: (0, 35),
+    transfer.relabel_captures: (0, 0),
+    transfer.score_with_saved_model: (0, 0),
     validation.choose_profile_count: (0, 0),
     validation.flow_noise_stability: (0, 1),
     validation.label_granularity_study: (0, 2),

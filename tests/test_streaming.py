@@ -5,12 +5,15 @@ from __future__ import annotations
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from flowprofile.plans import streams, streams_sql
 from flowprofile.plans.inputs import flows_and_signatures
-from flowprofile.sources.store import UpsertTable
+from flowprofile.sources.store import Store, UpsertTable
 from flowprofile.sources.tables import SIGNATURE_FEATURES
+from flowprofile.streaming import core
 from tests import brute
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import TABLES, deliver, load, save
@@ -85,17 +88,55 @@ def centres_learned_day_by_day(data_dir: str) -> list[tuple]:
     return expected
 
 
-@pytest.mark.parametrize("large", [False, True])
-def test_daily_learning_ignores_where_batches_cut_the_days(spark, awkward, tmp_path, monkeypatch, request, large):
-    if large:
-        request.getfixturevalue("as_if_large")
+def test_daily_learning_ignores_where_batches_cut_the_days_and_in_which_order_they_come(spark, awkward, tmp_path):
     inbox = inbox_without(awkward, ["flows"], tmp_path)
     flows = load(awkward, "flows").sort_by("received_at")
-    for rows in np.array_split(np.arange(flows.num_rows), 3):
+    first, second, third = np.array_split(np.arange(flows.num_rows), 3)
+    for rows in (first, third, second):
         deliver(inbox, "flows", flows.take(rows[::-1]))
-        result = run_with_a_stop(streams.stream_profile_learning, spark, inbox, monkeypatch)
+        result = streams.stream_profile_learning(spark, str(inbox), str(tmp_path / "out"))
     assert_same_rows(rows_of(result), centres_learned_day_by_day(awkward))
 
 
-def test_daily_learning_takes_an_unsorted_backlog_in_order(spark, awkward):
-    assert_same_rows(rows_of(streams.stream_profile_learning(spark, awkward)), centres_learned_day_by_day(awkward))
+def test_daily_learning_of_an_unsorted_backlog_resumes_at_the_day_after_a_stop(spark, awkward, tmp_path, monkeypatch):
+    monkeypatch.setattr(core, "BATCH_BYTES_PER_CORE", 1)
+    replace, committed = Store.replace, []
+
+    def replace_and_stop_after_a_week(store, tables):
+        version = replace(store, tables)
+        if "/days/" in store.path:
+            committed.append(store.path.rsplit("/", 1)[1])
+            if len(committed) == 7:
+                raise InterruptedError
+        return version
+
+    monkeypatch.setattr(Store, "replace", replace_and_stop_after_a_week)
+    with pytest.raises(InterruptedError):
+        streams.stream_profile_learning(spark, awkward, str(tmp_path))
+    result = streams.stream_profile_learning(spark, awkward, str(tmp_path))
+    assert committed == sorted({str(moment.date()) for moment in brute.flows_in(awkward).columns["received_at"]})
+    assert_same_rows(rows_of(result), centres_learned_day_by_day(awkward))
+
+
+def test_alerts_keep_their_actions_when_ratings_are_added_between_runs(spark, awkward, tmp_path):
+    inbox = inbox_without(awkward, ["flows", "ratings"], tmp_path)
+    flows, ratings = load(awkward, "flows"), load(awkward, "ratings")
+    praise = {"action": "Block-Port-80", "effectiveness": 1.0}
+    added = [{**row, **praise, "rating_id": -1 - i} for i, row in enumerate(ratings.to_pylist())]
+    for half, new_ratings in enumerate([ratings, ratings.from_pylist(added, ratings.schema)]):
+        deliver(inbox, "ratings", new_ratings)
+        deliver(inbox, "flows", flows.take(np.arange(half, flows.num_rows, 2)))
+        result = streams.stream_mitigation_alerts(spark, str(inbox), str(tmp_path / "out"))
+    assert_matches_sql(result, streams_sql.STREAM_MITIGATION_ALERTS, awkward)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_one_huge_file_is_ingested_by_several_tasks(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines = [{"file_id": 1, "line_no": n, "line_text": "ATTACK"} for n in range(2, 5002)]
+    files = [{"file_id": 1, "file_name": "huge.csv", "header_line": "Label"}]
+    save(tmp_path, {"capture_files": pa.Table.from_pylist(files), "capture_lines": pa.Table.from_pylist(lines)})
+    assert streams.stream_capture_ingest(session, str(tmp_path), str(tmp_path)).first().flow_count == 5000
+    assert max(pq.read_metadata(part).num_rows for part in tmp_path.glob("captured_flows/rows/*.parquet")) < 2000
