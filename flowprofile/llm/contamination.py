@@ -23,7 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.llm.arrays import Ragged, chunks, find_sorted, mix, offsets_of, permuted, ranges, run_offsets
+from flowprofile.functions.hashing import mix
+from flowprofile.llm.arrays import Ragged, chunks, find_sorted, offsets_of, permuted, ranges, run_offsets
 from flowprofile.llm.joins import without
 from flowprofile.llm.tasks import Batches, Columns, id_and_text, map_batches, map_texts, slices, valid_text
 from flowprofile.llm.texts import Words, is_alphanumeric, shingles, text_bytes

@@ -26,7 +26,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.llm.arrays import Ragged, mix, offsets_of, permuted, run_offsets
+from flowprofile.functions.hashing import mix
+from flowprofile.llm.arrays import Ragged, offsets_of, permuted, run_offsets
 from flowprofile.llm.components import connected_components
 from flowprofile.llm.joins import only, per_key, without
 from flowprofile.llm.tasks import Columns, id_and_text, map_groups, map_texts

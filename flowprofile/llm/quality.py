@@ -15,7 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.llm.arrays import Ragged, mix
+from flowprofile.functions.hashing import mix
+from flowprofile.llm.arrays import Ragged
 from flowprofile.llm.joins import id_list
 from flowprofile.llm.tasks import Columns, id_and_text, map_documents, map_texts, sum_counts
 from flowprofile.llm.texts import Words, is_alphanumeric, is_space, ngrams, sliding_hashes, text_bytes, window_starts

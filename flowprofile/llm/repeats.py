@@ -24,7 +24,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowprofile.llm.arrays import Ragged, covered, find_sorted, mix, offsets_of, ranges, run_offsets
+from flowprofile.functions.hashing import mix
+from flowprofile.llm.arrays import Ragged, covered, find_sorted, offsets_of, ranges, run_offsets
 from flowprofile.llm.joins import per_key
 from flowprofile.llm.tasks import Batches, Columns, id_and_text, map_batches, map_groups, slices
 from flowprofile.llm.texts import Words, sliding_hashes, window_starts

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.arrow import result_schema
-from flowprofile.functions.sql import quoted
+from flowprofile.functions.sql import column
 from flowprofile.llm.arrays import chunks, run_offsets
 
 # Text handled at once. The arrays made from this much stay within a core's cache.
@@ -78,7 +78,7 @@ def map_documents(docs: DataFrame, compute: Callable[[pa.Array], Columns], colum
     The whole input row, with its new text, comes back as the struct ``doc``, where no name can clash.
     """
     aliases = {name: f"_{place}" for place, name in enumerate(docs.columns) if name != "text"}
-    carried = docs.select(valid_text(), *(F.col(quoted(name)).alias(alias) for name, alias in aliases.items()))
+    carried = docs.select(valid_text(), *(column(name).alias(alias) for name, alias in aliases.items()))
     mapped = map_texts(carried, compute, f"text string, {columns}", keep=list(aliases.values()))
     doc = F.struct(*(F.col(aliases.get(name, name)).alias(name) for name in docs.columns))
     return mapped.select(doc.alias("doc"), *mapped.columns[len(aliases) + 1 :])

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from flowprofile.llm.arrays import GOLDEN, Ragged, mix, offsets_of, ranges
+from flowprofile.functions.hashing import GOLDEN, mix
+from flowprofile.llm.arrays import Ragged, offsets_of, ranges
 
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 

@@ -8,8 +8,9 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
+from flowprofile.functions.hashing import mix
 from flowprofile.llm import jobs, joins
-from flowprofile.llm.arrays import Ragged, mix
+from flowprofile.llm.arrays import Ragged
 from flowprofile.llm.components import connected_components
 from flowprofile.llm.near_duplicates import Similarity, drop_near_duplicates, min_max_signatures, near_duplicates
 from flowprofile.runtime import local_table
