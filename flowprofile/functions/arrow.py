@@ -66,7 +66,7 @@ def merge_partials(
     finish: Callable[[dict], list[dict]],
     schema: StructType,
 ) -> DataFrame:
-    """Combine the rows that tasks made for each group with ``merge``, and ``finish`` the result into rows of ``schema``.
+    """``merge`` the rows that tasks made for each group, and ``finish`` the result into rows of ``schema``.
 
     They are merged in two levels, so that no task has to take a row from every other.
     """

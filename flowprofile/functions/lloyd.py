@@ -99,8 +99,10 @@ class Lloyd:
         if len(state.candidates):
             best = state.candidates[(totals.trial_costs <= totals.trial_costs.min() * (1 + _TIE)).argmax()]
             return state._replace(centres=self._arranged([*state.centres, best]), candidates=state.candidates[:0])
+        if not len(state.centres):
+            return state._replace(centres=totals.bidders[:1])
         if totals.bids.any():
-            return state._replace(candidates=totals.bidders) if len(counts) else state._replace(centres=totals.bidders[:1])
+            return state._replace(candidates=totals.bidders)
         if not self.keep_identity and not counts.all():
             return state._replace(centres=state.centres[counts > 0])
         saving = counts @ (((means - state.centres) * self.weights) ** 2).sum(axis=1)

@@ -139,7 +139,7 @@ def _from_scatter(
 
 
 def _moments(points: np.ndarray) -> dict:
-    """Count, mean and flattened scatter matrix. Measuring from the first point gives a constant a scatter of exactly 0."""
+    """Count, mean and flat scatter matrix, measured from the first point so that a constant scatters exactly 0."""
     offsets = points - points[0]
     shift = offsets.mean(axis=0)
     offsets -= shift
@@ -149,4 +149,5 @@ def _moments(points: np.ndarray) -> dict:
 def _merge(left: dict, right: dict) -> dict:
     n, gap = left["n"] + right["n"], np.subtract(right["mean"], left["mean"])
     between = np.outer(gap, gap).ravel() * (left["n"] * right["n"] / n)
-    return left | {"n": n, "mean": gap * (right["n"] / n) + left["mean"], "scatter": between + left["scatter"] + right["scatter"]}
+    scatter = between + left["scatter"] + right["scatter"]
+    return left | {"n": n, "mean": gap * (right["n"] / n) + left["mean"], "scatter": scatter}

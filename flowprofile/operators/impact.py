@@ -29,10 +29,10 @@ def mitigation_impact(
     """
     attacks = profiles.score(exclude_benign(flows).where("dst_ip IS NOT NULL"), "flow_id", "dst_ip", "started_at")
     attacks = stage(attacks.select("flow_id", profile_key(), "dst_ip", "started_at").distinct(), "attacks")
-    taken = responses.where(F.col("action").isin(list(actions))).select("response_id", "flow_id", "action", "applied_at")
+    taken = responses.select("response_id", "flow_id", "action", "applied_at").dropna()
     moment = f"applied_at + step * INTERVAL {int(minutes)} MINUTES"
     probes = (
-        taken.dropna()
+        taken.where(F.col("action").isin(list(actions)))
         .distinct()
         .join(attacks, "flow_id")
         .selectExpr("*", "explode(array(-1, 0, 1)) AS step")

@@ -187,7 +187,8 @@ def _refine(points: DataFrame, profiles: Profiles, strides: Sequence[int]) -> It
         lloyd = Lloyd(profiles.space.weights, iterations, _EXACT_TOLERANCE, keep_identity=True)
         if has_large:
             states = _states(profiles.groups.table, keys, "profiles.profile_id", "size(profiles)", "profiles.centre")
-            profiles = profiles.with_groups(_iterate_across_tasks(points, profiles.groups.narrowed(states), keys, lloyd))
+            moved = _iterate_across_tasks(points, profiles.groups.narrowed(states), keys, lloyd)
+            profiles = profiles.with_groups(moved)
         else:
             profiles = _refine_in_tasks(known, profiles, lloyd)
         yield profiles
@@ -215,7 +216,7 @@ def _states(groups: DataFrame, keys: Sequence[str], ids: str, wanted: str, centr
 
 
 def _iterate_across_tasks(points: DataFrame, start: Lookup, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
-    """The measured ``profiles`` that the ``_states`` in ``start`` end at. A group that is final drops out of later passes.
+    """The measured ``profiles`` that the states in ``start`` end at. A final group drops out of later passes.
 
     The states may have the further key ``k``, whose values then share their group's blocks.
     """

@@ -111,5 +111,6 @@ def attack_labels_by_target(flows: DataFrame, n: int = MAIN_LABELS) -> DataFrame
 
 
 def _frequent_attacks(counts: DataFrame, n: int, pool: int) -> dict[str, int]:
-    frequent = labelled(counts).withColumn("benign", is_benign("label")).orderBy(F.desc("flow_count"), "label").take(pool)
+    marked = labelled(counts).withColumn("benign", is_benign("label"))
+    frequent = marked.orderBy(F.desc("flow_count"), "label").take(pool)
     return dict([(row.label, row.flow_count) for row in frequent if not row.benign][:n])

@@ -28,7 +28,8 @@ class Lookup:
 
     @classmethod
     def of(cls, table: DataFrame, *keys: str) -> Lookup:
-        stored, size = materialize_measuring(table, F.sum(F.octet_length(F.to_json(F.struct(*map(column, table.columns))))))
+        as_text = F.to_json(F.struct(*map(column, table.columns)))
+        stored, size = materialize_measuring(table, F.sum(F.octet_length(as_text)))
         return cls(stored, keys, size or 0)
 
     @property
@@ -77,19 +78,19 @@ def running_totals(
     by: Sequence[str],
     order: Sequence[Column | str],
     totals: Mapping[str, Column],
-    largest_group: int,
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add the named running sums, current row included; ``order`` must tell a group's rows apart.
 
     ``largest_group`` is a bound on a group's rows. Up to ``WINDOW_ROWS`` this is a plain window. Beyond
-    that the table is cut into ranges that are summed in parallel, each starting from the total of the
-    ranges before it.
+    that, or without a bound, the table is cut into ranges that are summed in parallel, each starting from
+    the total of the ranges before it.
     """
 
     def so_far(*partition: Column | str) -> Window:
         return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
-    if largest_group <= WINDOW_ROWS:
+    if largest_group is not None and largest_group <= WINDOW_ROWS:
         return table.withColumns({name: F.sum(value).over(so_far(*by)) for name, value in totals.items()})
 
     ranges = materialize(table.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))

@@ -78,7 +78,8 @@ def report_lines(read: Callable[[str], DataFrame]) -> DataFrame:
     labels = profiles.groupBy("label").agg(in_order)
     actions = ", ".join(f"action_{rank}" for rank in range(1, TOP_ACTIONS + 1))
     means = f"slice(array({', '.join(f'text_{i}' for i in range(PROFILES_PER_GROUP))}), 1, size(profiles))"
-    best = read("top_features").selectExpr(f"slice(sort_array(collect_list(struct(rank, feature))).feature, 1, {KEY_FEATURES})")
+    best = read("top_features").where(F.col("rank") <= KEY_FEATURES)
+    best = best.selectExpr("sort_array(collect_list(struct(rank, feature))).feature")
     sections = [
         _section(
             read("summary").withColumns({"label": F.lit(None).cast("string"), "best": best.scalar()}),

@@ -21,7 +21,9 @@ from flowprofile.sources.tables import read_flows
 GENERIC_LABEL = "ATTACK"
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = 7
+) -> DataFrame:
     """Learn profiles from the flows before the last ``days``, and show how well they fit the flows since.
 
     The model is stored in ``model``. Scoring reads it back, needs nothing else of the earlier flows, and stores every
@@ -35,7 +37,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str, output_dir: str |
     model = Profiles.from_tables(saved.read("scales"), saved.read("centres"))
     scored = model.score(flows.where(is_later), "flow_id", "received_at", keep_unmatched=True)
     scored = scored.select("flow_id", "received_at", "label", "profile_id", "distance")
-    return fit_on_later_flows(model, Store.at(spark, output_dir, "later_flows").replace({"flows": scored}).read("flows"))
+    stored = Store.at(spark, output_dir, "later_flows").replace({"flows": scored})
+    return fit_on_later_flows(model, stored.read("flows"))
 
 
 def relabel_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +51,8 @@ def relabel_captures(spark: SparkSession, data_dir: str, output_dir: str | None
     shared = captures.shared_names(numeric_columns(flows))
     specific = exclude_benign(flows).where(f"NOT {is_blank('label')}").where(F.col("label") != GENERIC_LABEL)
     tree = fit_label_tree(specific, shared, ["flow_id"], fraction=1.0)
-    generic = captures.flows({"label": "string", **dict.fromkeys(shared, "double")}).where(F.col("label") == GENERIC_LABEL)
-    tables = {"features": local_table(spark, zip(shared), "feature string"), "flows": tree.predict(generic, "specific_label")}
+    lines = captures.flows({"label": "string", **dict.fromkeys(shared, "double")})
+    relabelled = tree.predict(lines.where(F.col("label") == GENERIC_LABEL), "specific_label")
+    tables = {"features": local_table(spark, zip(shared), "feature string"), "flows": relabelled}
     stored = Store.at(spark, output_dir, "relabelled_captures").replace(tables)
     return stored.read("flows").select(*LINE_KEY, "specific_label")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -12,6 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -72,6 +74,19 @@ def stage_compact(table: DataFrame, purpose: str) -> DataFrame:
     return stage(table.hint("rebalance"), purpose)
 
 
+def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str, purpose: str) -> DataFrame:
+    """Apply ``step`` for as long as any row meets the SQL condition ``unfinished``, with a checkpoint each time.
+
+    A checkpoint keeps its plan's size estimate, which self-joins square until the number itself is too long to
+    work with. Writing a table every few steps resets it.
+    """
+    for steps in itertools.count(1):
+        state, remaining = materialize_measuring(state, F.count_if(F.expr(unfinished)))
+        if not remaining:
+            return state
+        state = step(state if steps % 4 else stage(state, purpose))
+
+
 @contextmanager
 def cached(table: DataFrame) -> Iterator[DataFrame]:
     """Keep a table on the executors for the length of a block. What a lost executor held is computed again."""

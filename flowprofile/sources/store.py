@@ -55,7 +55,7 @@ class Version:
         return f"{self.store.path}/v{self.number:06d}"
 
     def write(self, name: str, table: DataFrame, by_label: bool = False, by: str | None = None) -> None:
-        """Write a dataset, if wanted split ``by_label`` or ``by`` a column. That needs no shuffle, so it cannot skew."""
+        """Write a dataset, if wanted split ``by_label`` or ``by`` a column. That needs no shuffle, so cannot skew."""
         if by_label:
             table, by = table.withColumn(_LABEL_FOLDER, label_folder(F.col("label"))), _LABEL_FOLDER
         table.write.save(f"{self.path}/{name}", self.store.format, partitionBy=by)

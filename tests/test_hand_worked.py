@@ -37,7 +37,7 @@ FLOWS = {
 }
 SD = math.sqrt(856 / 8)
 SIGNATURES = [("Flood", 0, 10.0), ("Flood", 1, 29.0), ("Scan", 0, 50.0), ("Benign", 0, 36.0)]
-RATINGS = [(1, "Isolate-Host", 0.2), (2, "Isolate-Host", 1.0), *[(3, "Blacklist-IP", 0.9)] * 3, (4, "Blacklist-IP", 0.1)]
+RATINGS = [(1, "Isolate-Host", 0.2), (2, "Isolate-Host", 1), *[(3, "Blacklist-IP", 0.9)] * 3, (4, "Blacklist-IP", 0.1)]
 
 EXPECTED = {
     scoring.profile_contrast: [
@@ -79,8 +79,13 @@ def by_hand(tiny, tmp_path_factory) -> str:
             dict.fromkeys(SIGNATURE_FEATURES, 0.0) | {"label": label, "profile_id": i, "flow_duration": duration}
             for label, i, duration in SIGNATURES
         ],
-        "ratings": [dict(zip(("rating_id", "action", "effectiveness"), row), profile_key="Flood_P0") for row in RATINGS],
-        "responses": [{"response_id": i, "flow_id": i, "action": "Isolate-Host", "applied_at": NOON} for i in (2, 2, 3, 6, 7)],
+        "ratings": [
+            {"rating_id": i, "profile_key": "Flood_P0", "action": action, "effectiveness": effectiveness}
+            for i, action, effectiveness in RATINGS
+        ],
+        "responses": [
+            {"response_id": i, "flow_id": i, "action": "Isolate-Host", "applied_at": NOON} for i in (2, 2, 3, 6, 7)
+        ],
         "mitigations": [{"action": "Isolate-Host"}, {"action": "Blacklist-IP"}],
     }
     tables = {name: pa.Table.from_pylist(content, load(tiny, name).schema) for name, content in rows.items()}

@@ -67,7 +67,8 @@ def test_thousands_of_profiles_reach_the_least_loss_or_warn(spark, monkeypatch,
     history = local_table(spark, rows, "profile_key string, action string, effectiveness double")
     factors = recommender.fit_recommender(history, actions).factors().collect()
     sides = [{row.name: row.factors for row in factors if row.side == side} for side in ("profile", "action")]
-    assert brute.factor_loss(observed, *sides) <= 1.005 * brute.factor_loss(observed, *brute.least_loss_factors(observed))
+    least = brute.factor_loss(observed, *brute.least_loss_factors(observed))
+    assert brute.factor_loss(observed, *sides) <= 1.005 * least
     assert "not converged" not in caplog.text
 
     monkeypatch.setattr(recommender, "MAX_PASSES", 1)

@@ -46,7 +46,8 @@ def test_every_attack_line_gets_a_specific_label(spark, data_dir, awkward):
     lines = run_sql(f"SELECT file_id, line_no FROM ({ingestion_sql.READ_FLOWS_CSV}) WHERE label = 'ATTACK'", data_dir)
     assert_same_rows([row[:2] for row in rows], rows_of(lines))
     given = {row.specific_label for row in rows}
-    assert (len(given) == 1 if data_dir == awkward else len(given) > 3) and given <= set(brute.flows_in(data_dir).labels)
+    assert len(given) == 1 if data_dir == awkward else len(given) > 3
+    assert given <= set(brute.flows_in(data_dir).labels)
     assert all(label.strip() and "benign" not in label.lower() for label in given)
 
 
