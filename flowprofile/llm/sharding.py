@@ -15,13 +15,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofile.llm.joins import shuffle_partitions
+from flowprofile.operators.relational import running_totals
 from flowprofile.runtime import stage
 
 KEY_BITS = 56
 # Each round cuts the interval around an unsettled splitter into 2 ** PROBE_BITS parts.
 PROBE_BITS = 8
-# Slots are numbered in key ranges of about this size, so that no task sorts a whole shard.
-CELL_BYTES = 32 * 2**20
+# A task sorts a cell, a range of keys with at most about this much text, and never a whole large shard.
+CELL_BYTES = 128 * 2**20
 
 _ADDED = ("size", "shard", "slot")
 
@@ -49,17 +50,19 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.01, s
     targets = list(accumulate(mean - load for load in loads))[:-1]
     splitters = find_splitters(_keyed(sizes, heavy).where("pinned IS NULL"), targets, slack=tolerance * mean / 2)
 
-    cell_bits = min(max(total // CELL_BYTES, 8 * shuffle_partitions(docs)).bit_length(), 20)
+    cells = max(total // CELL_BYTES, shuffle_partitions(docs))
     place = {
         "shard": F.coalesce("pinned", _interval(F.col("key"), splitters)),
-        "cell": F.shiftright("key", KEY_BITS - cell_bits),
+        "cell": F.expr(f"int(key div {-(-(2**KEY_BITS) // cells)})"),
     }
-    cells = _keyed(sizes, heavy).withColumns(place).groupBy(*place).count()
-    before = F.sum("count").over(Window.partitionBy("shard").orderBy("cell")) - F.col("count")
-    within = F.row_number().over(Window.partitionBy(*place).orderBy("key", "doc_id")) - 1
-    exchanged = _keyed(rows, heavy).withColumns(place).withColumn("within", within)
-    numbered = exchanged.join(cells.withColumn("before", before), list(place))
-    return numbered.select("doc.*", "size", "shard", (F.col("before") + F.col("within")).alias("slot"))
+    counts = _keyed(sizes, heavy).withColumns(place).groupBy(*place).count()
+    # Each cell of a shard is headed by a row that steps over the slots of the cells before it.
+    heads = running_totals(counts, ["shard"], ["cell"], {"through": F.col("count")})
+    heads = heads.selectExpr(*place, "-1L AS key", "through - count - 1 AS step")
+    stepping = _keyed(rows, heavy).withColumns({**place, "step": F.lit(1)}).unionByName(heads, allowMissingColumns=True)
+    in_order = Window.partitionBy("cell", "shard").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = stepping.repartitionById(cells, "cell").withColumn("slot", F.sum("step").over(in_order))
+    return numbered.where("key >= 0").select("doc.*", "size", "shard", "slot")
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -130,4 +133,6 @@ def _interval(key: Column, splitters: Sequence[int]) -> Column:
     """How many of the sorted splitters are at or below the key, by binary search."""
     table = F.lit(list(splitters)).cast("array<long>")
     steps = F.lit([1 << bit for bit in reversed(range(len(splitters).bit_length()))]).cast("array<int>")
-    return F.aggregate(steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n))
+    return F.aggregate(
+        steps, F.lit(0), lambda n, step: F.when(F.get(table, n + step - 1) <= key, n + step).otherwise(n)
+    )
