@@ -33,7 +33,7 @@ BACKTEST_DAYS = 7
 # A fit has converged when a pass lowers the loss by less than this share.
 LOSS_TOLERANCE = 1e-5
 MAX_PASSES = 100
-# Up to this many tasks hand their sums straight to the driver. Those of more are added up by a shuffle.
+# The sums of up to this many tasks are collected as they are. Those of more are added up by a shuffle first.
 DIRECT_TASKS = 64
 
 # The share of a pass's change that the next pass anticipates.

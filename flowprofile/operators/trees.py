@@ -182,7 +182,7 @@ def _training_set(
 
 
 def _grow(training: DataFrame, features: Sequence[str], seed: int, max_depth: int) -> LabelTree:
-    """The labels come to the driver, where MLlib keeps a count of each for every node anyway."""
+    """The labels are collected, being smaller than the model, which has a count of each for every node."""
     counts = count_labels(training.select(F.col("label").cast("string"))).collect()
     labels = tuple(label for label, _ in sorted(counts, key=lambda row: (-row.flow_count, row.label)))
     if len(labels) < 2 or not features:

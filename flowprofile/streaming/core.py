@@ -11,7 +11,6 @@ import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -43,17 +42,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def each_once(stream: DataFrame, *key: str) -> DataFrame:
-    """Pass each ``key`` once, however late its copies arrive; there is no watermark to drop rows by.
-
-    Spark shuffles all copies of a row to one task before it drops them. Thinning them out where they
-    are read keeps a flood of re-deliveries from landing there.
-    """
-
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(key).to_pandas().duplicated().to_numpy())
-
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
+    """Pass each ``key`` once, however late its copies arrive; there is no watermark to drop rows by."""
+    return stream.dropDuplicates(list(key))
 
 
 def append_to(stream: DataFrame, store: Store, partition_by: Sequence[str] = ()) -> DataFrame:
