@@ -106,6 +106,9 @@ class Ragged:
     def sizes(self) -> np.ndarray:
         return np.diff(self.offsets)
 
+    def sizes_of(self, rows: np.ndarray | slice) -> np.ndarray:
+        return self.offsets[1:][rows] - self.offsets[:-1][rows]
+
     @property
     def owners(self) -> np.ndarray:
         """The row of every value."""
@@ -119,9 +122,8 @@ class Ragged:
         return totals
 
     def take(self, rows: np.ndarray | slice) -> Ragged:
-        starts = self.offsets[:-1][rows]
-        sizes = self.offsets[1:][rows] - starts
-        return Ragged(self.values[ranges(starts, sizes)], offsets_of(sizes))
+        sizes = self.sizes_of(rows)
+        return Ragged(self.values[ranges(self.offsets[:-1][rows], sizes)], offsets_of(sizes))
 
     def where(self, keep: np.ndarray) -> Ragged:
         return Ragged(self.values[keep], offsets_of(self.sums(keep)))

@@ -6,28 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.llm.joins import per_key
-from flowprofile.runtime import stage_compact
+from flowprofile.runtime import iterate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For links ``(a, b)``: every ``node`` that can reach a smaller one, and the smallest such, ``component``.
 
-    A round hooks each node to its least neighbour and moves both ends of every link to their hooks.
-    That keeps the components and halves long paths, so the rounds grow with the logarithm of the longest.
+    A step hooks each node to its least neighbour and moves both ends of every link to their hooks.
+    That keeps the components and halves long paths, so the steps grow with the logarithm of the longest.
     """
     edges = links.select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    while True:
-        hooked = stage_compact(_with_hooks(edges.where("high != low").distinct()), "components")
-        if hooked.where("high_hook != low OR low_hook != low").isEmpty():
-            return hooked.select(F.col("high").alias("node"), F.col("low").alias("component"))
-        ends = F.array("high", F.greatest("high_hook", "low_hook"))
-        edges = hooked.select(F.explode(ends).alias("high"), F.least("high_hook", "low_hook").alias("low"))
+    stars = iterate(_with_hooks(edges), _rehooked, "high_hook != low OR low_hook != low", "components")
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def _rehooked(edges: DataFrame) -> DataFrame:
+    ends = F.array("high", F.greatest("high_hook", "low_hook"))
+    return _with_hooks(edges.select(F.explode(ends).alias("high"), F.least("high_hook", "low_hook").alias("low")))
 
 
 def _with_hooks(edges: DataFrame) -> DataFrame:
+    edges = edges.where("high != low")
     hooks = per_key(edges, ["high"], F.min("low"))
     return (
-        edges.join(hooks.toDF("high", "high_hook"), "high")
+        edges.distinct()
+        .join(hooks.toDF("high", "high_hook"), "high")
         .join(hooks.toDF("low", "low_hook"), "low", "left")
         .withColumn("low_hook", F.coalesce("low_hook", "low"))
     )

@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.runtime import stage, work_dir
+from flowprofile.runtime import materialize_measuring, work_dir
 
-# Ids that may be broadcast: 16 MB of them, and about 64 MB as a hash table.
-BROADCAST_IDS = 2_000_000
+# Ids that may be broadcast: 8 MB of them, and about 80 MB as a hash table.
+BROADCAST_IDS = 1_000_000
 
 
 def per_key(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
@@ -30,8 +30,8 @@ def id_list(ids: DataFrame) -> DataFrame:
 
     Otherwise the join is a shuffle by document, which no key can skew.
     """
-    stored = stage(ids.select("doc_id").dropna(), "ids")
-    return F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+    stored, size = materialize_measuring(ids.select(F.col("doc_id").alias("doc_id")).dropna(), F.count("*"))
+    return F.broadcast(stored) if size <= BROADCAST_IDS else stored
 
 
 def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -60,3 +60,11 @@ def stage_bucketed(table: DataFrame, key: str, purpose: str) -> DataFrame:
     stored = spark.table(name).select(*table.columns)
     spark.sql(f"DROP TABLE {name}")
     return stored
+
+
+def in_sample(draw: Column, size: int, population: Column | int) -> Column:
+    """Whether a uniform 64-bit ``draw`` is among about the lowest ``size`` of a population, erring on more.
+
+    A filter by this comes before ``orderBy().limit()``, which by itself takes ``size`` rows from every task.
+    """
+    return (draw / 2.0**64 + 0.5) * population <= 1.25 * size

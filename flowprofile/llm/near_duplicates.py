@@ -3,12 +3,14 @@
 1. **Sketch.** Each permutation of a document's shingles yields two signature values, its minimum and its
    maximum. Either agrees between two documents with a probability equal to their Jaccard similarity, so a
    signature costs half the permutations of MinHash. Documents with equal sets go on as one.
-2. **Band.** Documents that agree on a band share a bucket, whose least id is its *leader*. All buckets of
-   one leader make a *neighbourhood*, so every candidate pair lies in one and pairs are never listed.
-3. **Confirm.** Neighbourhoods are cut into blocks of bounded size, each with a copy of the leader. A task
-   compares a block's full sets and reports just enough links to connect what is similar.
-4. **Finish.** Where a neighbourhood was cut and still has several components, its blocks are compared with
-   each other, except that the largest component need not be compared with itself.
+2. **Band.** Documents that agree on a band share a bucket. Its *leader* is its most central member, the one
+   that collides most overall. All buckets of one leader make a *neighbourhood*, so every candidate pair
+   lies in one and pairs are never listed.
+3. **Confirm.** Neighbourhoods are cut into small blocks, each with a copy of the leader. A task compares a
+   block's full sets and reports just enough links to connect what is similar.
+4. **Finish.** Where a neighbourhood was cut and still has several components, the members outside the largest
+   meet all the others, block by block. If they are many, those that share too few shingles with other
+   components are ruled out first, which is what becomes of documents that only share a template.
 """
 
 from __future__ import annotations
@@ -16,26 +18,27 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flowprofile.functions.hashing import mix
-from flowprofile.llm.arrays import Ragged, offsets_of, permuted, run_offsets
+from flowprofile.llm.arrays import Ragged, chunks, offsets_of, permuted, run_offsets
 from flowprofile.llm.components import connected_components
 from flowprofile.llm.joins import only, per_key, without
-from flowprofile.llm.tasks import Columns, id_and_text, map_groups, map_texts
+from flowprofile.llm.tasks import SLICE_BYTES, Batches, Columns, id_and_text, map_batches, map_groups, map_texts
 from flowprofile.llm.texts import Words, shingles
-from flowprofile.runtime import stage, stage_compact
+from flowprofile.runtime import materialize, materialize_measuring, stage
 
 # What a document counts for in a block beside its shingles, which bounds the documents of a block too.
 _MEMBER_WEIGHT = 200
+# The first blocks are this much smaller than the later ones. They mainly meet the leader, which is best spread thin.
+_FIRST_BLOCK_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,10 @@ class Similarity:
         band_miss = max(1 - self.threshold**self.band_rows, self.miss_rate)
         return self.band_rows * math.ceil(math.log(self.miss_rate) / math.log(band_miss) / 2)
 
+    def is_reached(self, common: np.ndarray | Column, sizes: np.ndarray | Column) -> np.ndarray | Column:
+        """Whether two sets with these summed ``sizes`` and so many shingles in ``common`` are linked, in integers."""
+        return 10**6 * common >= round(10**6 * self.threshold) * (sizes - common)
+
     def sets(self, texts: pa.Array) -> Ragged:
         return shingles(Words.split(pc.ascii_lower(texts)).hashes, self.shingle_words).distinct()
 
@@ -79,23 +86,24 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     texts = id_and_text(docs)
     columns = "n_shingles long, digest binary, buckets array<long>"
     sketches = stage(map_texts(texts, partial(_sketch, similarity), columns), "sketches")
-    classes = stage_compact(
+    classes = stage(
         sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
         .groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.any_value("buckets").alias("buckets")),
         "classes",
     )
-    members = stage_compact(_neighbourhoods(classes, block_shingles), "neighbourhoods")
+    members = materialize(_neighbourhoods(classes, block_shingles * _FIRST_BLOCK_SHARE))
     candidates = only(texts, members.select(F.col("node").alias("doc_id")).distinct())
     sets = map_texts(candidates, lambda batch: [similarity.sets(batch).to_binary()], "shingles binary")
     sets = stage(sets.withColumnRenamed("doc_id", "node"), "sets")
 
     components = connected_components(_confirm(_blocks(members), sets, similarity))
-    cut = members.where("blocks > 1")
-    if not cut.isEmpty():
-        further = _confirm(_block_pairs(cut, components, block_shingles), sets, similarity)
-        if not further.isEmpty():
-            components = connected_components(further.union(components))
+    cut = members.where("blocks > 1").join(components, "node", "left")
+    unsettled, outer_blocks = _unsettled(cut.withColumn("label", F.coalesce("component", "node")), block_shingles)
+    if outer_blocks > 1:
+        unsettled, outer_blocks = _unsettled(_without_hopeless(unsettled, sets, similarity), block_shingles)
+    if outer_blocks and not (further := _confirm(_block_pairs(unsettled), sets, similarity)).isEmpty():
+        components = connected_components(further.union(components))
 
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
@@ -111,9 +119,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     groups = near_duplicates(docs, similarity).where("doc_id IS NOT NULL").groupBy("doc_id")
     verdicts = groups.agg(F.every("kept").alias("kept"), F.count("*").alias("n_rows"))
-    affected = stage_compact(verdicts.where("NOT kept OR n_rows > 1"), "duplicates")
+    affected, n_repeated = materialize_measuring(verdicts.where("NOT kept OR n_rows > 1"), F.count_if("kept"))
     rest, repeated = without(docs, affected), affected.where("kept")
-    if repeated.isEmpty():
+    if not n_repeated:
         return rest
     least = F.min_by(F.struct("*"), F.struct(F.isnull("text"), "text"))
     return rest.union(only(docs, repeated).groupBy("doc_id").agg(least.alias("row")).select("row.*"))
@@ -141,13 +149,16 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> Columns:
     return [sets.sizes, digests.to_binary(), Ragged(buckets, offsets_of(bands)).to_lists()]
 
 
-def _neighbourhoods(classes: DataFrame, block_shingles: int) -> DataFrame:
+def _neighbourhoods(classes: DataFrame, block_shingles: float) -> DataFrame:
     """A row per ``leader`` and ``node`` that share a bucket, with the number of ``blocks`` of that leader."""
     entries = classes.select("node", F.explode("buckets").alias("bucket"))
-    buckets = per_key(entries, ["bucket"], F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    weights = classes.select("node", (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"))
-    members = entries.join(buckets, "bucket").select("leader", "node").distinct().join(weights, "node")
-    blocks = F.greatest(F.least(F.ceil(F.sum("weight") / block_shingles), F.count("*") - 1), F.lit(1))
+    shared = per_key(entries, ["bucket"], F.count("*").alias("n")).where("n > 1")
+    colliding = materialize(entries.join(shared, "bucket"))
+    ranked = colliding.withColumn("centrality", F.sum("n").over(Window.partitionBy("node")))
+    leaders = per_key(ranked, ["bucket"], F.min(F.struct(-F.col("centrality"), "node"))["node"].alias("leader"))
+    members = colliding.join(leaders, "bucket").select("leader", "node").distinct()
+    members = members.join(classes.select("node", "n_shingles"), "node")
+    blocks = F.greatest(F.least(F.ceil(_weight() / block_shingles), F.count("*") - 1), F.lit(1))
     return members.join(per_key(members, ["leader"], blocks.alias("blocks")), "leader")
 
 
@@ -158,14 +169,12 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("leader", F.explode(blocks).alias("tile"), "node", F.col("node").alias("label"))
 
 
-def _block_pairs(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
-    """Tiles in which any two members of a neighbourhood meet, unless both are in its largest component.
+def _unsettled(members: DataFrame, block_shingles: int) -> tuple[DataFrame, int]:
+    """The members of the neighbourhoods that have more than one ``label``, and the most outer blocks of any.
 
-    The other members fill the first ``outer`` blocks and that component the rest. A tile is an outer block
-    together with itself or a later block.
+    Those ``in_core`` have the neighbourhood's largest, and fill ``inner`` blocks. The others fill ``outer`` blocks.
     """
-    labelled = members.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
-    weights = labelled.groupBy("leader", "label").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy("leader", "label").agg(_weight().alias("weight"))
     layout = per_key(
         weights,
         ["leader"],
@@ -173,13 +182,46 @@ def _block_pairs(members: DataFrame, components: DataFrame, block_shingles: int)
         F.ceil(F.max("weight") / block_shingles).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer"),
     )
+    laid_out = members.select("leader", "node", "label", "n_shingles").join(layout.where("outer > 0"), "leader")
+    return materialize_measuring(laid_out.selectExpr("*", "label = core AS in_core"), F.expr("coalesce(max(outer), 0)"))
+
+
+def _without_hopeless(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Where there are several outer blocks, drop the outer members that provably link to no other component.
+
+    A member can have in common with another component only the shingles that occur in several. If all of those
+    would not do even against the neighbourhood's smallest set, nothing will.
+    """
+
+    def explode(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            members = Ragged.from_binary(batch["shingles"], np.uint64)
+            for some in chunks(members.sizes, SLICE_BYTES):
+                rows = batch[some].drop_columns("shingles").take(members.take(some).owners)
+                yield [*rows.columns, members.take(some).values]
+
+    crowded, described = unsettled.where("outer > 1"), ["node", "label", "is_outer"]
+    nodes = crowded.groupBy("node", "label").agg((~F.every("in_core")).alias("is_outer")).join(sets, "node")
+    held, asked = (map_batches(rows, explode, "shingle long", described) for rows in (nodes, nodes.where("is_outer")))
+    bridges = per_key(held, ["shingle"], (F.min("label") < F.max("label")).alias("is_bridge")).where("is_bridge")
+    at_most = asked.join(bridges, "shingle").groupBy("node").agg(F.count("*").alias("at_most"))
+    smallest = per_key(crowded, ["leader"], F.min("n_shingles").alias("smallest"))
+    judged = unsettled.join(smallest, "leader", "left").join(at_most, "node", "left").fillna(0, ["at_most"])
+    may_link = similarity.is_reached(F.col("at_most"), F.col("n_shingles") + F.greatest("smallest", "at_most"))
+    return judged.where(F.col("in_core") | (F.col("outer") == 1) | may_link)
+
+
+def _block_pairs(unsettled: DataFrame) -> DataFrame:
+    """Tiles in which any two members meet, unless both are in the core: an outer block with itself or a later block."""
     outer, inner = F.col("outer"), F.col("inner")
-    in_core = F.col("label") == F.col("core")
-    block = F.when(in_core, outer + _dealt(inner)).otherwise(_dealt(outer))
-    partners = _numbers(F.when(in_core, outer).otherwise(outer + inner))
-    met = labelled.join(layout.where(outer > 0), "leader").select("*", F.explode(partners).alias("partner"))
+    block = F.when(F.col("in_core"), outer + _dealt(inner)).otherwise(_dealt(outer))
+    partners = _numbers(F.when(F.col("in_core"), outer).otherwise(outer + inner))
     tile = F.least(block, "partner") * (outer + inner) + F.greatest(block, "partner")
-    return met.select("leader", tile.alias("tile"), "node", "label")
+    return unsettled.withColumn("partner", F.explode(partners)).select("leader", tile.alias("tile"), "node", "label")
+
+
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _MEMBER_WEIGHT)
 
 
 def _numbers(count: Column) -> Column:
@@ -192,44 +234,41 @@ def _dealt(count: Column) -> Column:
 
 def _confirm(tiles: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``(a, b)`` between labels, enough to connect all members of a tile that are similar."""
-    threshold = Fraction(similarity.threshold).limit_denominator(10**6)
 
     def link_tiles(rows: pa.RecordBatch) -> Iterator[Columns]:
         members, labels = Ragged.from_binary(rows["shingles"], np.uint64), rows["label"].to_numpy()
-        links = []
-        for start, stop in pairwise(run_offsets(rows["leader"].to_numpy(), rows["tile"].to_numpy())):
+        leaders, links = rows["leader"].to_numpy(), []
+        for start, stop in pairwise(run_offsets(leaders, rows["tile"].to_numpy())):
             before = labels[start:stop]
-            after = _unite(members.take(slice(start, stop)), before, threshold)
+            after = _unite(members.take(slice(start, stop)), before, similarity)
+            # Linking to the leader makes one star of all its blocks, which saves the components a step.
+            after[np.isin(after, after[before == leaders[start]])] = leaders[start]
             links += {(a, b) for a, b in zip(before.tolist(), after.tolist()) if a != b}
         yield [[a for a, _ in links], [b for _, b in links]]
 
     links = map_groups(tiles.join(sets, "node").drop("node"), ["leader", "tile"], link_tiles, "a long, b long")
-    return stage_compact(links, "links")
+    return materialize(links)
 
 
-def _unite(sets: Ragged, labels: np.ndarray, threshold: Fraction) -> np.ndarray:
+def _unite(sets: Ragged, labels: np.ndarray, similarity: Similarity) -> np.ndarray:
     """Give similar sets the same label, the least of theirs.
 
     Two sets are intersected only if their labels still differ and they could be similar enough, judging by
     how many shingles each of them shares with any other set here.
     """
-
-    def reaches(common: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        return threshold.denominator * common >= threshold.numerator * (sizes - common)
-
     _, numbered, holders = np.unique(sets.values, return_inverse=True, return_counts=True)
     shared = Ragged(numbered, sets.offsets).where(holders[numbered] > 1)
     sizes, at_most, labels = sets.sizes, shared.sizes, labels.copy()
-    hopeful = np.flatnonzero(reaches(at_most, sizes + at_most))
+    hopeful = np.flatnonzero(similarity.is_reached(at_most, sizes + at_most))
     is_held = np.zeros(len(holders), bool)
     for done, one in enumerate(hopeful[:-1], 1):
         others = hopeful[done:][labels[hopeful[done:]] != labels[one]]
-        others = others[reaches(np.minimum(at_most[others], at_most[one]), sizes[others] + sizes[one])]
+        others = others[similarity.is_reached(np.minimum(at_most[others], at_most[one]), sizes[others] + sizes[one])]
         if not len(others):
             continue
         theirs = shared.take(others)
         is_held[shared.row(one)] = True
-        similar = others[reaches(theirs.sums(is_held[theirs.values]), sizes[others] + sizes[one])]
+        similar = others[similarity.is_reached(theirs.sums(is_held[theirs.values]), sizes[others] + sizes[one])]
         is_held[shared.row(one)] = False
         if len(similar):
             united = np.append(labels[similar], labels[one])

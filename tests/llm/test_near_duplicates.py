@@ -10,6 +10,7 @@ import pytest
 
 from flowprofile.functions.hashing import mix
 from flowprofile.llm import jobs, joins
+from flowprofile.llm import near_duplicates as operator
 from flowprofile.llm.arrays import Ragged
 from flowprofile.llm.components import connected_components
 from flowprofile.llm.near_duplicates import Similarity, drop_near_duplicates, min_max_signatures, near_duplicates
@@ -54,6 +55,17 @@ def test_a_large_group_around_the_threshold_a_chain_and_odd_rows(spark, block_sh
     assert_same_rows(rows_of(found), groups_from_all_pairs(docs, 80))
 
 
+def test_documents_that_only_share_a_template_are_not_compared_block_by_block(spark, monkeypatch):
+    template = prose(1, 150)
+    docs = [(i, f"{template} {prose(i + 2, 25)}") for i in range(600)]
+    docs += [(1000 + i, edited(docs[i][1], i, 1)) for i in range(5)]
+    compared, block_pairs = [], operator._block_pairs
+    monkeypatch.setattr(operator, "_block_pairs", lambda members: compared.append(members) or block_pairs(members))
+    found = near_duplicates(documents(spark, docs), block_shingles=10_000)
+    assert_same_rows(rows_of(found), groups_from_all_pairs(docs, 80))
+    assert all(members.where("outer > 1").isEmpty() for members in compared)
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(name: str, n_shingles: int) -> str:
         return " ".join(f"{name}{i}" for i in range(n_shingles + 4))
