@@ -8,6 +8,9 @@ A Spark row per n-gram would shuffle many times the size of the corpus. So docum
 *blocks*, and a row is a *run*: the distinct n-grams that one block has in one partition, sorted and
 compressed. A frequent n-gram thus reaches its partition once per block, and cannot skew it. The join
 answers each run with bare counts in the same order.
+
+With millions of partitions a run would shrink to a single n-gram. So beyond ``FAN_OUT`` partitions, runs are
+cut coarsely and go to *relays*, each of which merges those of many blocks and asks on their behalf.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from flowprofile.llm.arrays import Ragged, offsets_of, ranges, run_offsets
@@ -34,8 +37,12 @@ from flowprofile.runtime import stage
 KEY_BITS = 56
 # Words per block and per partition of a count table. A task needs about 120 bytes of memory for each.
 TASK_WORDS = 1_000_000
+# The runs that a block or a relay cuts its n-grams of one length into, at most. Two levels cover 6e13 words.
+FAN_OUT = 8192
 
-_RUNS = "n int, partition int, block long, keys binary, counts binary"
+# A run comes from a block or relay that awaits an answer or, with a negative ``source``, from stored counts.
+_RUNS = "n int, partition int, source long, keys binary, counts binary"
+_ANSWERS = "n int, partition int, source long, counts binary"
 
 
 @dataclass(frozen=True)
@@ -44,15 +51,16 @@ class NgramCounts:
 
     table: DataFrame
     order: int
-    partitions: int
     n_words: int
 
 
 def count_ngrams(corpus: DataFrame, order: int = 3, task_words: int = TASK_WORDS) -> NgramCounts:
     """Count all n-grams of 1 to ``order`` words into a stored table, for scoring other documents."""
-    counts = _exploded(_blocks(corpus, task_words), order, task_words)
-    table = counts.table.groupBy("n", "partition").applyInArrow(_sum_runs, _RUNS)
-    return NgramCounts(stage(table, "ngram-counts"), order, counts.partitions, counts.n_words)
+    blocks, n_words = _blocks(corpus, task_words)
+    routing = _Routing.of(blocks, n_words / task_words)
+    runs = routing.relayed(_explode(blocks, order, routing, weight=1))
+    table = routing.by_partition(runs).applyInArrow(lambda rows: _sum_runs(rows, routing), _RUNS)
+    return NgramCounts(stage(table, "ngram-counts"), order, n_words)
 
 
 def score_documents(
@@ -68,13 +76,15 @@ def score_documents(
     sum of the words' base-10 logarithms) and ``perplexity``. A null or wordless text has a log score of 0
     and a null perplexity. Ids may be null or repeated.
     """
-    blocks = _blocks(docs, task_words)
-    asked = _runs(blocks, counts.order, counts.partitions).withColumn("counts", F.lit(None).cast("binary"))
-    # A corpus larger than the model's would overfill its partitions, so each is copied to several tasks.
-    lanes = max(math.ceil(_total_words(blocks) / (task_words * counts.partitions)), 1)
-    copies = counts.table.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    runs = asked.withColumn("lane", F.pmod(F.hash("block"), F.lit(lanes))).unionByName(copies)
-    return _scores(blocks, runs, _Scorer(counts.order, counts.n_words, backoff, leave_out=False))
+    blocks, n_words = _blocks(docs, task_words)
+    routing = _Routing.of(blocks, (n_words + counts.n_words) / task_words)
+
+    def recut(batches: Batches) -> Batches:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            yield _cut(row["n"], row["source"], _unpack_keys(row["keys"]), _unpack(row["counts"]), routing.coarse_width)
+
+    runs = _explode(blocks, counts.order, routing, weight=0).union(counts.table.mapInArrow(recut, _RUNS))
+    return _Scorer(counts.order, counts.n_words, backoff, leave_out=False).scores(blocks, routing.answers(runs))
 
 
 def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4, task_words: int = TASK_WORDS) -> DataFrame:
@@ -83,60 +93,103 @@ def score_corpus(docs: DataFrame, order: int = 3, backoff: float = 0.4, task_wor
     A document's own n-grams are taken out of the counts, or it would know all of them and never back off.
     A copy or a repeated row is another document. Counting and joining share one shuffle.
     """
-    blocks = _blocks(docs, task_words)
-    counts = _exploded(blocks, order, task_words)
-    runs = counts.table.withColumn("lane", F.lit(0))
-    return _scores(blocks, runs, _Scorer(order, counts.n_words, backoff, leave_out=True))
+    blocks, n_words = _blocks(docs, task_words)
+    routing = _Routing.of(blocks, n_words / task_words)
+    answers = routing.answers(_explode(blocks, order, routing, weight=1))
+    return _Scorer(order, n_words, backoff, leave_out=True).scores(blocks, answers)
 
 
-def _blocks(docs: DataFrame, task_words: int) -> DataFrame:
-    """The documents as numbered words, stored so that a block is the same for every task that reads it."""
-    columns = "doc_ids array<long>, sizes array<long>, n_words long, vocabulary binary, words binary"
-    blocks = map_batches(id_and_text(docs), partial(_gather, task_words), columns)
-    return stage_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block", "word-blocks")
+@dataclass(frozen=True)
+class _Routing:
+    """The keys are cut into ``coarse`` ranges, and each of those into ``fine`` partitions with as many relays."""
 
+    coarse: int
+    fine: int
 
-def _total_words(blocks: DataFrame) -> int:
-    return blocks.agg(F.sum("n_words")).first()[0] or 0
+    @classmethod
+    def of(cls, blocks: DataFrame, partitions: float) -> _Routing:
+        partitions = max(partitions, shuffle_partitions(blocks))
+        fine = math.ceil(partitions / FAN_OUT)
+        return cls(math.ceil(partitions / fine), fine)
 
+    @property
+    def width(self) -> int:
+        return -(-(2**KEY_BITS) // (self.coarse * self.fine))
 
-def _exploded(blocks: DataFrame, order: int, task_words: int) -> NgramCounts:
-    """The counts of the blocks, not yet summed."""
-    if order < 1:
-        raise ValueError("order must be at least 1.")
-    n_words = _total_words(blocks)
-    partitions = math.ceil(max(n_words / task_words, shuffle_partitions(blocks) / order))
-    return NgramCounts(_runs(blocks, order, partitions), order, partitions, n_words)
+    @property
+    def coarse_width(self) -> int:
+        return self.width * self.fine
+
+    def relayed(self, runs: DataFrame) -> DataFrame:
+        """Coarse runs as runs of the partitions, which they already are if there are no relays."""
+
+        def merge(rows: pa.Table) -> pa.Table:
+            keys, totals, _ = _count_table(rows)
+            return pa.table(_cut(rows["n"][0].as_py(), rows["relay"][0].as_py(), keys, totals, self.width))
+
+        return runs if self.fine == 1 else self._by_relay(runs).applyInArrow(merge, _RUNS)
 
+    def by_partition(self, runs: DataFrame) -> GroupedData:
+        """A task per partition. Hashing the partitions to tasks would give some several and others none."""
+        return runs.repartitionById(self.coarse * self.fine, "partition").groupBy("partition", "n")
 
-def _runs(blocks: DataFrame, order: int, partitions: int) -> DataFrame:
-    width = np.uint64(-(-(2**KEY_BITS) // partitions))
+    def answers(self, runs: DataFrame) -> DataFrame:
+        """For every run of a block, the total counts of its keys."""
+        joined = self.by_partition(self.relayed(runs)).applyInArrow(lambda rows: _join(rows), _ANSWERS)
+        if self.fine == 1:
+            return joined
+        returning = joined.selectExpr("*", f"int(partition div {self.fine}) AS coarse").groupBy("n", "coarse", "source")
+        return self._by_relay(runs).cogroup(returning).applyInArrow(lambda rows, got: _join(rows, got), _ANSWERS)
 
-    def explode(batches: Batches) -> Iterator[Columns]:
+    def _by_relay(self, runs: DataFrame) -> GroupedData:
+        relay = F.pmod(F.xxhash64("source"), F.lit(self.fine))
+        return runs.withColumn("relay", relay).groupBy("n", "partition", "relay")
+
+
+def _blocks(docs: DataFrame, task_words: int) -> tuple[DataFrame, int]:
+    """The documents as numbered words, stored so that a block is the same for every task, and the count of words."""
+    columns = "doc_ids array<long>, sizes array<long>, n_words long, vocabulary binary, words binary"
+    blocks = map_batches(id_and_text(docs), partial(_gather, task_words), columns)
+    blocks = stage_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block", "word-blocks")
+    return blocks, blocks.agg(F.sum("n_words")).first()[0] or 0
+
+
+def _explode(blocks: DataFrame, order: int, routing: _Routing, weight: int) -> DataFrame:
+    """The blocks' n-grams as coarse runs, in which each occurrence counts ``weight`` times."""
+    if order < 1:
+        raise ValueError("order must be at least 1.")
+
+    def explode(batches: Batches) -> Batches:
         for block in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
             words = _words(block)
             for n in range(1, order + 1):
                 keys, counts = np.unique(_keys(words, n).values, return_counts=True)
-                partition = keys // width
-                bounds = run_offsets(partition)
-                runs = [slice(*ends) for ends in pairwise(bounds)]
-                packed = [_pack_keys(keys[run]) for run in runs], [_pack(counts[run]) for run in runs]
-                yield [[n] * len(runs), partition[bounds[:-1]], block["block"].to_pylist() * len(runs), *packed]
+                yield _cut(n, block["block"][0].as_py(), keys, weight * counts, routing.coarse_width)
 
-    return map_batches(blocks.drop("doc_ids"), explode, _RUNS)
+    return blocks.drop("doc_ids").mapInArrow(explode, _RUNS)
 
 
-def _scores(blocks: DataFrame, runs: DataFrame, scorer: _Scorer) -> DataFrame:
-    answers = runs.groupBy("n", "partition", "lane").applyInArrow(_join, "n int, partition int, block long, counts binary")
-    columns = "doc_id long, n_words long, n_backoffs long, n_unknown long, log_score double"
-    sums = blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(lambda b, a: scorer.sum(b, a), columns)
-    return sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log_score", "n_words")))
+def _cut(n: int, source: int, keys: np.ndarray, counts: np.ndarray, width: int) -> pa.RecordBatch:
+    """Sorted keys and their counts as a run per range of ``width`` keys."""
+    bounds = run_offsets(keys // width)
+    runs = [slice(*ends) for ends in pairwise(bounds)]
+    return pa.record_batch(
+        {
+            "n": np.full(len(runs), n, np.int32),
+            "partition": (keys[bounds[:-1]] // width).astype(np.int32),
+            "source": np.full(len(runs), source, np.int64),
+            "keys": pa.array([_pack(np.diff(keys[run], prepend=0)) for run in runs], pa.binary()),
+            "counts": pa.array([_pack(counts[run]) for run in runs], pa.binary()),
+        }
+    )
 
 
 def _gather(task_words: int, batches: Batches) -> Iterator[Columns]:
     def block(parts: list[tuple[list, Ragged]]) -> Columns:
         numbered = pa.array(np.concatenate([words.values for _, words in parts])).dictionary_encode()
-        packed = _pack(numbered.dictionary.to_numpy()), _pack(numbered.indices.to_numpy())
+        # Frequent words get the low numbers, which pack best.
+        by_count = np.argsort(-np.bincount(numbered.indices))
+        packed = _pack(numbered.dictionary.to_numpy()[by_count]), _pack(np.argsort(by_count)[numbered.indices])
         sizes = np.concatenate([words.sizes for _, words in parts])
         return [[value] for value in ([i for ids, _ in parts for i in ids], sizes, len(numbered), *packed)]
 
@@ -159,33 +212,37 @@ def _words(block: pa.RecordBatch | pa.Table) -> Ragged:
 
 def _keys(words: Ragged, n: int) -> Ragged:
     grams = ngrams(words, n)
-    return Ragged(grams.values >> np.uint64(64 - KEY_BITS), grams.offsets)
+    return Ragged((grams.values >> np.uint64(64 - KEY_BITS)).view(np.int64), grams.offsets)
 
 
 def _count_table(runs: pa.Table) -> tuple[np.ndarray, np.ndarray, Ragged]:
     """A partition's sorted keys, their total counts, and for every run the entries that its keys match."""
-    keys = [np.cumsum(_unpack(packed)) for packed in runs["keys"].to_pylist()]
+    keys = [_unpack_keys(packed) for packed in runs["keys"].to_pylist()]
     distinct, entries = np.unique(np.concatenate(keys), return_inverse=True)
     matches = Ragged(entries, offsets_of([len(run) for run in keys]))
     totals = np.zeros(len(distinct), np.int64)
     for run, packed in enumerate(runs["counts"].to_pylist()):
-        if packed is not None:
-            totals[matches.row(run)] += _unpack(packed)
+        totals[matches.row(run)] += _unpack(packed)
     return distinct, totals, matches
 
 
-def _sum_runs(runs: pa.Table) -> pa.Table:
+def _sum_runs(runs: pa.Table, routing: _Routing) -> pa.Table:
     keys, totals, _ = _count_table(runs)
-    summed = {"block": pa.nulls(1, pa.int64()), "keys": [_pack_keys(keys)], "counts": [_pack(totals)]}
-    return pa.table({"n": runs["n"][:1], "partition": runs["partition"][:1], **summed})
+    return pa.table(_cut(runs["n"][0].as_py(), -1 - runs["partition"][0].as_py(), keys, totals, routing.width))
 
 
-def _join(runs: pa.Table) -> pa.Table:
-    """Answer the runs that come from a block with the totals of the runs that carry counts."""
+def _join(runs: pa.Table, answers: pa.Table | None = None) -> pa.Table:
+    """Answer the runs with their own totals or, at a relay, with the ``answers`` that it got for them."""
     _, totals, matches = _count_table(runs)
-    asking = np.flatnonzero(runs["block"].is_valid().to_numpy())
-    answers = pa.array([_pack(totals[matches.row(run)]) for run in asking], pa.binary())
-    return runs.select(["n", "partition", "block"]).take(asking).append_column("counts", answers)
+    totals = totals if answers is None else _in_key_order(answers)
+    asking = np.flatnonzero(runs["source"].to_numpy() >= 0)
+    found = pa.array([_pack(totals[matches.row(run)]) for run in asking], pa.binary())
+    return runs.select(["n", "partition", "source"]).take(asking).append_column("counts", found)
+
+
+def _in_key_order(answers: pa.Table) -> np.ndarray:
+    """Partitions are ranges of keys, so in their order the answers line up with the sorted keys that were asked."""
+    return np.concatenate([np.zeros(0, np.int64), *map(_unpack, answers.sort_by("partition")["counts"].to_pylist())])
 
 
 @dataclass(frozen=True)
@@ -195,7 +252,13 @@ class _Scorer:
     backoff: float
     leave_out: bool
 
-    def sum(self, block: pa.Table, answers: pa.Table) -> pa.Table:
+    def scores(self, blocks: DataFrame, answers: DataFrame) -> DataFrame:
+        columns = "doc_id long, n_words long, n_backoffs long, n_unknown long, log_score double"
+        answered = blocks.groupBy("block").cogroup(answers.groupBy("source"))
+        sums = answered.applyInArrow(lambda block, got: self._sum(block, got), columns)
+        return sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log_score", "n_words")))
+
+    def _sum(self, block: pa.Table, answers: pa.Table) -> pa.Table:
         words = _words(block)
         owners, position = words.owners, ranges(0, words.sizes)
         counts = self._counts(words, answers, 1)
@@ -220,9 +283,8 @@ class _Scorer:
         )
 
     def _counts(self, words: Ragged, answers: pa.Table, n: int) -> np.ndarray:
-        """The count of each n-gram of the block. Partitions are ranges of keys, so the answers are in key order."""
-        runs = answers.filter(answers["n"].to_numpy() == n).sort_by("partition")["counts"].to_pylist()
-        totals = np.concatenate([np.zeros(0, np.int64), *map(_unpack, runs)])
+        """The count of each n-gram of the block."""
+        totals = _in_key_order(answers.filter(answers["n"].to_numpy() == n))
         keys = _keys(words, n)
         entries = np.unique(keys.values, return_inverse=True)[1]
         counts = totals[entries]
@@ -237,13 +299,17 @@ class _Scorer:
 def _pack(values: np.ndarray) -> bytes:
     """Compress integers byte plane by byte plane; the high planes of small numbers take next to no room."""
     planes = values.astype(np.int64, copy=False).view(np.uint8).reshape(-1, 8).T
-    return zstandard.compress(np.ascontiguousarray(planes).tobytes(), 1)
-
-
-def _pack_keys(keys: np.ndarray) -> bytes:
-    return _pack(np.diff(keys.astype(np.int64), prepend=0))
+    stream, packed = zstandard.ZstdCompressor(level=1).compressobj(planes.size), []
+    for plane in np.ascontiguousarray(planes):
+        packed += [stream.compress(plane.tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+    return b"".join([*packed, stream.flush()])
 
 
 def _unpack(packed: bytes) -> np.ndarray:
     planes = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1)
     return np.stack(list(planes), axis=1).view(np.int64).ravel()
+
+
+def _unpack_keys(packed: bytes) -> np.ndarray:
+    """Sorted keys are packed as the steps between them."""
+    return np.cumsum(_unpack(packed))

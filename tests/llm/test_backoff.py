@@ -5,12 +5,18 @@ from collections import Counter
 
 import pytest
 
-from flowprofile.llm import jobs
+from flowprofile.llm import backoff, jobs
 from flowprofile.llm.backoff import count_ngrams, score_corpus, score_documents
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import Doc, documents, odd_documents, prose, stored_documents, words_of
 
 
+@pytest.fixture(params=["direct", "through relays"])
+def either_route(request, monkeypatch):
+    if request.param == "through relays":
+        monkeypatch.setattr(backoff, "FAN_OUT", 5)
+
+
 def counts_of(docs: list[Doc], order: int) -> Counter:
     """The count of every n-gram, and that of all words under the empty one."""
     texts = [words_of(text) for _, text in docs]
@@ -37,6 +43,7 @@ def test_job_agrees_with_scoring_word_by_word(spark, tiny):
     assert_same_rows(rows_of(jobs.backoff_scores(spark, tiny)), scored_word_by_word(docs, counts_of(docs, 3), 3, True))
 
 
+@pytest.mark.usefixtures("either_route")
 @pytest.mark.parametrize("order", [1, 4])
 def test_odd_rows_in_small_blocks(spark, order):
     docs = [(i, prose(i, 60, "a b c")) for i in range(80)] + odd_documents()
@@ -44,6 +51,7 @@ def test_odd_rows_in_small_blocks(spark, order):
     assert_same_rows(rows_of(scores), scored_word_by_word(docs, counts_of(docs, order), order, True))
 
 
+@pytest.mark.usefixtures("either_route")
 def test_a_small_model_scores_a_larger_corpus(spark):
     corpus, docs = [(i, prose(i, 100)) for i in range(30)], [(1, prose(1, 50)), *odd_documents()]
     scores = score_documents(documents(spark, docs), count_ngrams(documents(spark, corpus)), task_words=5_000)
