@@ -28,8 +28,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece writes a space as this, and scores an unknown character this much below its worst piece.
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
-# Text whose words are made distinct together. More means fewer words to segment, and more memory.
-BATCH_BYTES = 4 * 2**20
+# Text whose words are made distinct together, at most, and distinct words that share a suffix array.
+DISTINCT_BYTES = 8 * 2**20
+INDEX_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,7 @@ class PieceModel:
     def encode(self, texts: pa.Array) -> Ragged:
         words, first_words = self._words(texts)
         distinct = words.dictionary
-        parts = [self._segment(distinct[some]) for some in chunks(pc.binary_length(distinct).to_numpy(), SLICE_BYTES)]
+        parts = [self._segment(distinct[some]) for some in chunks(pc.binary_length(distinct).to_numpy(), INDEX_BYTES)]
         spelt = Ragged.from_lists(pa.chunked_array(parts, pa.list_(pa.int32())).combine_chunks().take(words.indices))
         return Ragged(spelt.values, spelt.offsets[first_words])
 
@@ -156,7 +157,7 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
         return [pa.ListArray.from_arrays(ids.offsets, ids.values, mask=texts.is_null()), ids.sizes, *checked]
 
     columns = "token_ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-    return map_texts(id_and_text(docs), encode, columns, size_bytes=BATCH_BYTES)
+    return map_texts(id_and_text(docs), encode, columns, size_bytes=DISTINCT_BYTES)
 
 
 def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from flowprofile.llm.arrays import Ragged, offsets_of
 from flowprofile.llm.convnet import ConvNet, platt_scaling, sigmoid
 from flowprofile.llm.findings import AFTER, BEFORE, KINDS, Candidate, find_candidates
+from flowprofile.llm.joins import in_sample
 from flowprofile.llm.tasks import Batches, Columns, id_and_text, map_batches, map_documents, map_texts
 from flowprofile.runtime import stage
 
@@ -70,11 +71,8 @@ def fit_secret_model(findings: DataFrame, recall: float = 0.98, max_examples: in
     train on, the model has no network.
     """
     examples = stage(_examples(findings), "secret-examples")
-    training = examples.where("NOT held_out").orderBy(F.xxhash64("window"))
-    harmless, secret = (
-        _matrix(training.where(F.col("is_secret") == label).limit(max_examples).toArrow()["window"].combine_chunks())
-        for label in (False, True)
-    )
+    training = examples.where("NOT held_out")
+    harmless, secret = (_sample(training.where(F.col("is_secret") == label), max_examples) for label in (False, True))
     if not len(harmless) or not len(secret):
         return SecretModel()
     labels = np.repeat([False, True], [len(harmless), len(secret)])
@@ -113,10 +111,13 @@ def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     return map_texts(id_and_text(docs), scan, columns)
 
 
-def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, model: SecretModel, mask: str = "[SECRET]", length_column: str | None = None
+) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by ``mask``. Overlapping ones share a mask.
 
-    A text without secrets, null included, is unchanged.
+    A changed text gets its new length in ``length_column``, if the table has that. A row without secrets, one with
+    a null text included, is unchanged.
     """
 
     def redact(texts: pa.Array) -> Columns:
@@ -130,7 +131,12 @@ def redact_secrets(docs: DataFrame, model: SecretModel, mask: str = "[SECRET]")
             strings[row], counts[row] = mask.join([*kept, strings[row][done:]]), len(kept)
         return [strings, counts]
 
-    return map_documents(docs, redact, "n_masks long").select("doc.*")
+    masked = map_documents(docs, redact, "n_masks long")
+    if length_column in docs.columns:
+        length = F.length("doc.text").cast(docs.schema[length_column].dataType)
+        updated = F.when(F.col("n_masks") > 0, length).otherwise(F.col("doc")[length_column])
+        masked = masked.withColumn("doc", F.col("doc").withField(length_column, updated))
+    return masked.select("doc.*")
 
 
 def _examples(findings: DataFrame) -> DataFrame:
@@ -147,7 +153,15 @@ def _examples(findings: DataFrame) -> DataFrame:
 
     usable = findings.where("value != '' AND is_secret IS NOT NULL").select("before", "value", "after", "is_secret")
     split = usable.fillna("").withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(HOLD_OUT)) == 0)
-    return map_batches(split, cut, "is_assigned boolean, window binary", keep=["is_secret", "held_out"])
+    # Findings often come straight from Python, and two such steps in one stage would double an executor's workers.
+    return map_batches(stage(split, "findings"), cut, "is_assigned boolean, window binary", ["is_secret", "held_out"])
+
+
+def _sample(examples: DataFrame, size: int) -> np.ndarray:
+    """A repeatable draw of up to ``size`` distinct windows."""
+    draw = F.xxhash64("window")
+    drawn = examples.where(in_sample(draw, size, examples.count())).select("window").distinct()
+    return _matrix(drawn.orderBy(draw).limit(size).toArrow()["window"].combine_chunks())
 
 
 def _score_histogram(examples: DataFrame, net: ConvNet) -> tuple[np.ndarray, ...]:
@@ -159,7 +173,8 @@ def _score_histogram(examples: DataFrame, net: ConvNet) -> tuple[np.ndarray, ...
             yield [batch["is_secret"], batch["is_assigned"], steps * _LOGIT_STEP]
 
     scored = map_batches(examples, score, "logit double", keep=["is_secret", "is_assigned"])
-    counted = scored.groupBy(*scored.columns).count().toArrow().sort_by([(name, "ascending") for name in scored.columns])
+    counted = scored.groupBy(*scored.columns).count().toArrow()
+    counted = counted.sort_by([(name, "ascending") for name in scored.columns])
     return tuple(column.to_numpy() for column in counted.columns)
 
 

@@ -27,7 +27,8 @@ CERTAIN = {
 
 
 def certain_spans(text: str | None) -> list[tuple]:
-    found = [(kind, *m.span(1)) for kind, (p, n) in CERTAIN.items() for m in re.finditer(p, text or "") if len(m[1]) >= n]
+    matches = [(kind, match) for kind, (pattern, _) in CERTAIN.items() for match in re.finditer(pattern, text or "")]
+    found = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= CERTAIN[kind][1]]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -74,7 +75,7 @@ def test_a_key_at_the_end_of_a_long_candidate_is_seen(model):
     assert len(model.find(pa.array(["plain/" * 200, "plain/" * 200 + random_key(1, 40)]))) == 1
 
 
-def test_reviewed_findings_teach_the_network_to_read_the_context(spark):
+def test_hand_labelled_findings_teach_the_network_to_read_the_context(spark):
     rows = [(["commit ", "signed with "][i % 2], random_key(i, 30), None, i % 2 == 1) for i in range(600)]
     findings = local_table(spark, [*rows, (None, None, None, True), ("a", "b", "c", None)], FINDINGS)
     texts = [f"commit {random_key(-1, 30)}", f"signed with {random_key(-2, 30)}"]
@@ -86,6 +87,8 @@ def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark,
     docs = documents(spark, [leaky, *odd_documents()])
     expected = documents(spark, [(1, 'ü token = "[SECRET]" and [SECRET]'), *odd_documents()])
     assert_same_rows(rows_of(redact_secrets(docs, model)), rows_of(expected))
+    measured = redact_secrets(docs.selectExpr("*", "-1 AS n_chars"), model, length_column="n_chars")
+    assert rows_of(measured.where("n_chars != -1").select("doc_id", "n_chars")) == [(1, 33)]
 
 
 def test_without_findings_only_the_rules_apply(spark):
