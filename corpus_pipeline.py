@@ -7,7 +7,6 @@ tables. It learns what it needs from the documents that it is given, and all but
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flowprofile.llm.contamination import drop_contaminated
 from flowprofile.llm.findings import weakly_labelled_findings
@@ -35,9 +34,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the secrets in every text and count its characters anew. No document is dropped."""
-    masked = redact_secrets(docs, fit_secret_model(weakly_labelled_findings(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    """Mask every secret, and count the characters of the changed texts anew. No document is dropped."""
+    return redact_secrets(docs, fit_secret_model(weakly_labelled_findings(docs)), length_column="n_chars")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
