@@ -42,7 +42,7 @@ class ConvNet(NamedTuple):
         return np.concatenate([np.zeros(0), *blocks])
 
     def trained(self, windows: np.ndarray, labels: np.ndarray, steps: int = 600, batch: int = 64) -> ConvNet:
-        """The network after Adam steps on the log loss, at a rate that falls to 0. The same input gives the same one."""
+        """The network after Adam steps on the log loss, at a rate that falls to 0. Training is repeatable."""
         draw = np.random.default_rng(0)
         net = ConvNet(*(part.copy() for part in self))
         means, squares = ([np.zeros_like(part) for part in net] for _ in range(2))
@@ -71,7 +71,8 @@ class ConvNet(NamedTuple):
             d_input[:, shift : shift + positions] += d_patches[:, :, shift]
         d_embedding = np.zeros_like(self.embedding)
         np.add.at(d_embedding, windows, d_input)
-        return ConvNet(d_embedding, d_filters, d_hidden.sum(axis=(0, 1)), d_logits @ pooled, d_logits.sum(keepdims=True))
+        d_output = d_logits @ pooled, d_logits.sum(keepdims=True)
+        return ConvNet(d_embedding, d_filters, d_hidden.sum(axis=(0, 1)), *d_output)
 
     def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, ...]:
         """A small product per window: one large one would make BLAS start threads that compete with other tasks."""

@@ -37,7 +37,12 @@ class Pattern(NamedTuple):
 
 # What is a secret in any case: a value assigned to a telling name, a cloud access key id, a long hex string.
 RULES = (
-    Pattern("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Pattern(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=8,
+    ),
     Pattern("access", r"AKIA[A-Z0-9]{12,}"),
     Pattern("hex", r"[0-9a-f]{32,}"),
 )
@@ -104,7 +109,7 @@ def looks_harmless(value: str) -> bool:
 
 
 def weakly_labelled_findings(docs: DataFrame, variant_share: float = 0.5) -> DataFrame:
-    """Training examples (``FINDINGS``) for when no reviewed findings are at hand.
+    """Training examples (``FINDINGS``) for when no hand-labelled findings are at hand.
 
     Matches of the rules are secrets, suspects that look harmless are not, and the others are left for the
     network to judge. By themselves these labels would only teach it the rules. So ``variant_share`` of the

@@ -68,7 +68,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how often each certain rule matches, a digest of those spans, and all spans as ``kind:start:end``."""
+    """Per document, how often each certain rule matches, a digest of those spans, and all as ``kind:start:end``."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -98,7 +98,8 @@ class Merges:
         ids = {piece: i for i, piece in enumerate(pieces) if piece}
         ranks = dict(zip(pieces, np.unique(-scores, return_inverse=True)[1].tolist()))
         next_rank = np.full((len(pieces), max(map(len, pieces))), _NEVER, np.int32)
-        first_part, last_part = np.zeros((2, *next_rank.shape), np.int32) + np.arange(len(pieces), dtype=np.int32)[:, None]
+        first_part = np.indices(next_rank.shape, np.int32)[0]
+        last_part = first_part.copy()
         pairs = {}
         for piece, i in ids.items():
             for left, right in ((piece[:cut], piece[cut:]) for cut in range(1, len(piece))):

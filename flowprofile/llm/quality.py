@@ -3,7 +3,8 @@
 Tokens and token pairs are hashed into buckets, and the trusted documents and the whole corpus each give a
 multinomial over the buckets (as in Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023). A document scores its log-likelihood ratio per n-gram and is held against a fixed
-threshold, so nothing is sampled. Counting and scoring are one scan each, and no text is shuffled.
+threshold, so nothing is sampled. Counting and scoring are one scan each, and text is shuffled only
+to meet a list of trusted ids that is too long to broadcast.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n
 
 @dataclass(frozen=True)
 class QualityRules:
-    """What a document must meet. ``min_log_ratio`` is in nats per n-gram; text like the trusted scores about 0 or more."""
+    """What a document must meet. ``min_log_ratio`` is in nats per n-gram; trusted text scores 0 or a little more."""
 
     min_words: int = 50
     max_repeat_percent: int = 50

@@ -1,7 +1,7 @@
 """Cutting a corpus into shards of equal bytes by histogram sort (Kale and Krishnan, 1993).
 
 Documents are ordered by a hash of their text, which shuffles the corpus and puts equal texts side by side. The
-*splitters* between shards are found from a narrow table of keys and sizes: every round counts the exact bytes
+*splitters* between shards are found from a narrow table of keys and sizes: every pass counts the exact bytes
 between candidate boundaries, and probes more finely wherever a splitter is not yet within tolerance. Only then
 are the documents exchanged, once. All of it is DataFrame operations.
 """
@@ -19,7 +19,7 @@ from flowprofile.operators.relational import running_totals
 from flowprofile.runtime import stage
 
 KEY_BITS = 56
-# Each round cuts the interval around an unsettled splitter into 2 ** PROBE_BITS parts.
+# Each pass cuts the interval around an unsettled splitter into 2 ** PROBE_BITS parts.
 PROBE_BITS = 8
 # A task sorts a cell, a range of keys with at most about this much text, and never a whole large shard.
 CELL_BYTES = 128 * 2**20
@@ -73,7 +73,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 def find_splitters(keys: DataFrame, targets: Sequence[float], slack: float) -> list[int]:
     """For each target a boundary such that the ``size`` of the rows with a lower ``key`` is within ``slack`` of it.
 
-    Where one key weighs too much for that, the boundary is on the nearer side of that key. A round brings
+    Where one key weighs too much for that, the boundary is on the nearer side of that key. A pass brings
     back at most ``2 ** PROBE_BITS`` sums per target.
     """
     splitters = []

@@ -55,7 +55,8 @@ def test_any_texts(model, texts):
 def test_decoding_control_pieces_broken_bytes_and_bad_ids(spark, model):
     draw = random.Random(0)
     rows = [(i, draw.choices([0, 1, 2, 35, 131, 172, 198, 229, 259, 272, 28705], k=i % 7)) for i in range(300)]
-    encoded = local_table(spark, [*rows, (-1, [272, None, -5, 32_000]), (-2, None)], "doc_id long, token_ids array<int>")
+    broken = [(-1, [272, None, -5, 32_000]), (-2, None)]
+    encoded = local_table(spark, rows + broken, "doc_id long, token_ids array<int>")
     expected = [(i, model.processor.decode(ids)) for i, ids in [*rows, (-1, [272, 0, 0, 0])]] + [(-2, None)]
     assert_same_rows(rows_of(decode_documents(encoded, model)), expected)
 

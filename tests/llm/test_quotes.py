@@ -55,7 +55,7 @@ def test_hand_worked_threads(spark):
 
 def test_a_large_conversation_with_a_long_chain_and_a_popular_message(spark):
     draw, count = random.Random(0), 600
-    parents = {turn: turn - 1 if turn < 70 else draw.choice([0, None, draw.randrange(turn)]) for turn in range(1, count)}
+    parents = {n: n - 1 if n < 70 else draw.choice([0, None, draw.randrange(n)]) for n in range(1, count)}
     replies, rows = defaultdict(list), []
     for turn in range(count):
         parent = parents.get(turn)
