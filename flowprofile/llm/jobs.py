@@ -18,7 +18,7 @@ from flowprofile.llm.pieces import PieceModel, encode_documents
 from flowprofile.llm.quality import fit_log_ratios, judge_quality
 from flowprofile.llm.quotes import format_conversations, link_replies
 from flowprofile.llm.repeats import remove_repeats
-from flowprofile.llm.secrets import fit_secret_model, scan_secrets
+from flowprofile.llm.secret_scan import fit_secret_model, scan_secrets
 from flowprofile.llm.sharding import shard_documents
 from flowprofile.sources.tables import read_stored
 

@@ -14,7 +14,7 @@ import pytest
 from flowprofile.llm import jobs
 from flowprofile.llm.convnet import ConvNet, platt_scaling, sigmoid
 from flowprofile.llm.findings import FINDINGS, weakly_labelled_findings
-from flowprofile.llm.secrets import SecretModel, fit_secret_model, recall_threshold, redact_secrets, scan_secrets
+from flowprofile.llm.secret_scan import SecretModel, fit_secret_model, recall_threshold, redact_secrets, scan_secrets
 from flowprofile.runtime import local_table
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import documents, odd_documents, prose, stored_documents
