@@ -14,7 +14,7 @@ from flowprofile.llm.jobs import read_benchmark, read_documents, read_trusted
 from flowprofile.llm.near_duplicates import drop_near_duplicates
 from flowprofile.llm.pieces import PieceModel, encode_documents
 from flowprofile.llm.quality import drop_low_quality, fit_log_ratios
-from flowprofile.llm.secrets import fit_secret_model, redact_secrets
+from flowprofile.llm.secret_scan import fit_secret_model, redact_secrets
 from flowprofile.runtime import stage
 
 
