@@ -8,7 +8,7 @@ is DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.llm.joins import per_key
@@ -19,7 +19,6 @@ _MARKER = r"[ \t]*+>[ \t>]*+"
 _QUOTED_BLOCK = rf"(?md)^({_MARKER}).++(?:\n\1(?![ \t>]).++)*+"
 # A quoted line, with the line that introduces it ("Ann wrote:") if there is one.
 _QUOTED_LINE = rf"(?md)^(?:.*\b(?:wrote|writes|said):[ \t]*+\n++)?{_MARKER}.*+\n?"
-_SENTENCE_END = r"(?<=[.!?])\s++|\n\n"
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
@@ -71,17 +70,18 @@ def _parents(quotes: DataFrame, own: DataFrame) -> DataFrame:
     key = ["passage"]
     originals = per_key(_passages(own.drop("role")), key, F.min("node").alias("parent"))
     traced = _passages(quotes.drop("role")).join(originals, key)
-    earlier = traced.where((F.col("parent") < F.col("node")) & F.col("parent.conv_id").eqNullSafe(F.col("node.conv_id")))
+    earlier = traced.where("parent < node AND parent.conv_id <=> node.conv_id")
     votes = earlier.groupBy("node", "level", "parent").agg(F.sum("length").alias("length"))
     return votes.groupBy("node").agg(F.max(F.struct(-F.col("level"), "length", "parent"))["parent"].alias("parent"))
 
 
 def _passages(texts: DataFrame) -> DataFrame:
-    """In place of ``text``, a row per distinct line or sentence: its ``length`` and its hash within the conversation."""
-
-    def normalised(passage: Column) -> Column:
-        return F.lower(F.regexp_replace(passage, r"[^\p{L}\p{N}]+", ""))
-
-    units = F.array_union(F.split("text", "\n"), F.split("text", _SENTENCE_END))
-    passages = texts.withColumn("text", F.explode(F.array_distinct(F.transform(units, normalised)))).where("text != ''")
-    return passages.withColumns({"passage": F.xxhash64("node.conv_id", "text"), "length": F.length("text")}).drop("text")
+    """In place of ``text``, a row per distinct line or sentence: its ``length`` and a hash with its conversation."""
+    # One pattern pass serves both ways of cutting, and has little to replace once the spaces are out.
+    squeezed = F.lower(F.regexp_replace(F.replace("text", F.lit(" ")), r"[^\p{L}\p{N}.!?\n]+", ""))
+    texts = texts.withColumn("text", F.replace(F.replace(squeezed, F.lit("!"), F.lit(".")), F.lit("?"), F.lit(".")))
+    lines = F.split(F.replace("text", F.lit(".")), "\n")
+    sentences = F.split(F.replace(F.replace("text", F.lit("\n\n"), F.lit(".")), F.lit("\n")), r"\.")
+    passages = texts.withColumn("text", F.explode(F.array_union(lines, sentences))).where("text != ''")
+    described = {"passage": F.xxhash64("node.conv_id", "text"), "length": F.length("text")}
+    return passages.withColumns(described).drop("text")

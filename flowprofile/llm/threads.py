@@ -2,18 +2,18 @@
 
 A node's position is the sum, along its path from the root, of the nodes that lie between each ancestor and that
 ancestor's parent: the subtrees of its earlier siblings. Subtree sizes and path sums are both found by pointer
-doubling, in rounds that grow with the logarithm of the depth. No conversation is ever gathered in one place.
+doubling, in steps that grow with the logarithm of the depth. No conversation is ever gathered in one place.
 """
 
 from __future__ import annotations
 
-import sys
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.operators.relational import running_totals
-from flowprofile.runtime import stage_compact
+from flowprofile.runtime import iterate
+
+_CLIMBING = "up IS NOT NULL"
 
 
 def depth_first(links: DataFrame) -> DataFrame:
@@ -23,20 +23,17 @@ def depth_first(links: DataFrame) -> DataFrame:
     follow each other in the nodes' own order.
     """
     sized = _subtree_sizes(links).select("node", "parent", "size", "node.conv_id")
-    through = running_totals(sized, ["conv_id", "parent"], ["node"], {"through": F.col("size")}, sys.maxsize)
+    through = running_totals(sized, ["conv_id", "parent"], ["node"], {"through": F.col("size")})
     is_reply = F.isnotnull("parent").cast("long")
     offset = F.col("through") - F.col("size") + is_reply
     return _path_sums(through.select("node", "parent", offset.alias("position"), is_reply.alias("depth")))
 
 
 def _subtree_sizes(links: DataFrame) -> DataFrame:
-    """After round ``k``, ``up`` is the ancestor ``2 ** k`` steps away and ``size`` counts descendants nearer than that."""
-    state = links.select("node", "parent", F.col("parent").alias("up"), F.lit(1).cast("long").alias("size"))
-    while True:
-        state = stage_compact(state, "subtrees")
-        climbing = state.where("up IS NOT NULL")
-        if climbing.isEmpty():
-            return state
+    """After ``k`` doublings, ``up`` is the ancestor ``2 ** k`` steps away and ``size`` counts nearer descendants."""
+
+    def double(state: DataFrame) -> DataFrame:
+        climbing = state.where(_CLIMBING)
         jumps = climbing.join(climbing.select("node", "up").toDF("up", "higher"), "up")
         parts = (
             state.drop("up")
@@ -44,18 +41,18 @@ def _subtree_sizes(links: DataFrame) -> DataFrame:
             .unionByName(jumps.select("node", F.col("higher").alias("up")), allowMissingColumns=True)
         )
         merged = F.max("parent").alias("parent"), F.max("up").alias("up"), F.sum("size").alias("size")
-        state = parts.groupBy("node").agg(*merged)
+        return parts.groupBy("node").agg(*merged)
+
+    return iterate(links.selectExpr("node", "parent", "parent AS up", "1L AS size"), double, _CLIMBING, "subtrees")
 
 
 def _path_sums(steps: DataFrame) -> DataFrame:
     """Sum ``position`` and ``depth`` over each node and its ancestors; those below ``up`` are already included."""
-    state = steps.withColumn("up", F.col("parent"))
-    while True:
-        state = stage_compact(state, "paths")
-        climbing = state.where("up IS NOT NULL")
-        if climbing.isEmpty():
-            return state.drop("up")
+
+    def double(state: DataFrame) -> DataFrame:
         above = state.select(F.col("node").alias("up"), F.struct("position", "depth", "up").alias("above"))
         summed = {name: F.col(name) + F.col("above")[name] for name in ("position", "depth")}
-        jumped = climbing.join(above, "up").withColumns({**summed, "up": F.col("above.up")}).drop("above")
-        state = state.where("up IS NULL").unionByName(jumped)
+        jumped = state.where(_CLIMBING).join(above, "up").withColumns({**summed, "up": F.col("above.up")})
+        return state.where("up IS NULL").unionByName(jumped.drop("above"))
+
+    return iterate(steps.withColumn("up", F.col("parent")), double, _CLIMBING, "paths").drop("up")
