@@ -16,14 +16,13 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import to_matrix, to_vectors
+from flowprofile.llm.joins import in_sample
 from flowprofile.llm.tasks import SLICE_BYTES, Columns, id_and_text, map_texts, sum_counts
 from flowprofile.llm.texts import code_points
-from flowprofile.operators.relational import top_per_group
-from flowprofile.runtime import collect_bounded, local_table
+from flowprofile.runtime import collect_bounded, local_table, stage
 
 UNDETERMINED = "und"
 # More labels than there are written languages mean that the column holds something else.
@@ -69,25 +68,28 @@ def fit_languages(
     if buckets.bit_count() != 1:
         raise ValueError("buckets must be a power of two.")
     rows = id_and_text(labelled, "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    sizes = dict(collect_bounded(rows.groupBy("lang").count(), MAX_LANGUAGES, "languages"))
-    languages, row_bytes = tuple(sorted(sizes)), _row_bytes(buckets)
+    rows = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
+    by_language = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min("draw"))
+    counted = collect_bounded(by_language, MAX_LANGUAGES, "languages")
+    languages, row_bytes = tuple(sorted(row.lang for row in counted)), _row_bytes(buckets)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
         return (_ngram_counts(batch["text"], buckets) > 0).sum(axis=0, dtype=np.int32)
 
     frequencies = sum_counts(rows.select("text"), count, buckets, row_bytes)
-    idf = (np.log((1 + sum(sizes.values())) / (1 + frequencies)) + 1).astype(np.float32)
+    idf = (np.log((1 + sum(row.n for row in counted)) / (1 + frequencies)) + 1).astype(np.float32)
 
     def vectorise(texts: pa.Array) -> Columns:
-        return [to_vectors(_unit_vectors(_ngram_counts(texts, buckets), idf))]
-
-    sample = _sample(rows, sizes, sample_size)
-    vectors = map_texts(sample, vectorise, "vector array<float>", ["owner", "rank"], row_bytes=row_bytes)
-    columns = "owner int, vector array<float>"
-    fitted = vectors.groupBy("owner").applyInArrow(lambda group: _cluster(group, centroids), columns)
-    fitted = fitted.toArrow().sort_by("owner")
+        return [[vector.tobytes() for vector in _unit_vectors(_ngram_counts(texts, buckets), idf)]]
+
+    drawn = _sample(rows, counted, sample_size)
+    sample = map_texts(drawn, vectorise, "vector binary", ["lang", "draw"], row_bytes=row_bytes)
+    sample = stage(sample, "language-sample").orderBy("draw")
+    samples = (sample.where(F.col("lang") == lang).limit(sample_size).toArrow() for lang in languages)
+    fitted = [_cluster(own, centroids) for own in samples]
+    owners = np.repeat(np.arange(len(languages)), [len(own) for own in fitted])
     floors = np.zeros((len(languages) + 1, _LENGTH_CLASSES))
-    model = LanguageModel(languages, idf, to_matrix(fitted["vector"], buckets), fitted["owner"].to_numpy(), floors)
+    model = LanguageModel(languages, idf, np.vstack([np.zeros((0, buckets), np.float32), *fitted]), owners, floors)
     return replace(model, min_cosine=_rejection_floors(rows, model))
 
 
@@ -114,12 +116,11 @@ def _row_bytes(buckets: int) -> int:
     return max(buckets * SLICE_BYTES // 2**20, 1)
 
 
-def _sample(rows: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
-    """A repeatable draw of up to ``sample_size`` rows per language. Most rows are out before the shuffle."""
-    shares = [(lang, owner, 1.25 * sample_size / sizes[lang]) for owner, lang in enumerate(sorted(sizes))]
-    shares = local_table(rows.sparkSession, shares, "lang string, owner int, share double")
-    drawn = rows.join(F.broadcast(shares), "lang").withColumn("draw", F.xxhash64("doc_id", "text") / 2.0**64 + 0.5)
-    return top_per_group(drawn.where("draw <= share"), ["owner"], ["draw"], sample_size)
+def _sample(rows: DataFrame, counted: list[Row], sample_size: int) -> DataFrame:
+    """The rows of each language that have about the lowest ``sample_size`` draws, and at least one."""
+    sizes = local_table(rows.sparkSession, counted, "lang string, n long, lowest long")
+    is_drawn = in_sample(F.col("draw"), sample_size, F.col("n")) | (F.col("draw") == F.col("lowest"))
+    return rows.join(F.broadcast(sizes), "lang").where(is_drawn)
 
 
 def _rejection_floors(rows: DataFrame, model: LanguageModel) -> np.ndarray:
@@ -155,7 +156,8 @@ def _ngram_counts(texts: pa.Array, buckets: int) -> np.ndarray:
     for step in range(1, LONGEST_NGRAM):
         hashes = (hashes[:-1] + symbols[step:] + np.uint32(step)) * _FIBONACCI
         has_letter = has_letter[:-1] | (symbols[step:] > 0)
-        np.add.at(counts, lines[:-step] + (hashes >> np.uint32(33 - buckets.bit_length())), has_letter.astype(np.float32))
+        bucket = hashes >> np.uint32(33 - buckets.bit_length())
+        np.add.at(counts, lines[:-step] + bucket, has_letter.astype(np.float32))
     return counts.reshape(len(chars), buckets)
 
 
@@ -167,9 +169,9 @@ def _normalised(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
 
 
-def _cluster(sample: pa.Table, k: int) -> pa.Table:
+def _cluster(sample: pa.Table, k: int) -> np.ndarray:
     """Spherical k-means on one language's sample, from a k-means++ start. Fewer distinct texts give fewer centroids."""
-    vectors = to_matrix(sample.sort_by("rank")["vector"], len(sample["vector"][0]))
+    vectors = np.stack([np.frombuffer(vector.as_buffer(), np.float32) for vector in sample["vector"]])
     draw, centres = np.random.default_rng(0), vectors[:1]
     while len(centres) < k and (gaps := 1 - (vectors @ centres.T).max(axis=1).astype(np.float64)).max() > 1e-4:
         centres = np.vstack([centres, vectors[draw.choice(len(gaps), p=gaps.clip(0) / gaps.clip(0).sum())]])
@@ -179,4 +181,4 @@ def _cluster(sample: pa.Table, k: int) -> pa.Table:
         if np.array_equal(moved, centres):
             break
         centres = moved
-    return pa.table({"owner": sample["owner"][: len(centres)], "vector": to_vectors(centres)})
+    return centres
