@@ -116,6 +116,7 @@ class PieceModel:
         counts[closing] = 0
         unknown = np.flatnonzero((ids == self.segmenter.patterns.unknown) & (counts > 0))
         if self.byte_ids is None:
+            counts[unknown[1:][np.diff(unknown) == 1]] = 0
             return Ragged(ids.repeat(counts), offsets_of(counts)[np.insert(closing, 0, 0)]).to_lists()
         missing = chars.values[starts[unknown] - np.searchsorted(separators, starts[unknown])]
         counts[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], missing, "right")
@@ -145,8 +146,8 @@ def encode_documents(docs: DataFrame, model: PieceModel, verify: bool = False) -
     """Per input row: ``doc_id``, ``token_ids`` and ``n_tokens``, without begin or end marks.
 
     With ``verify`` the ids are decoded again, and ``round_trip`` says whether that gave the text back. It does
-    not if normalising changed the text, or if the text holds U+2581, which decodes as a space. A character
-    outside the vocabulary becomes its bytes or, if the model has no byte pieces, one unknown piece.
+    not if normalising changed the text, or if the text holds U+2581, which decodes as a space. Characters
+    outside the vocabulary become their bytes or, if the model has no byte pieces, one unknown piece per run.
 
     An empty text has no tokens. A null text has null ids and 0 tokens. Ids may be null or repeated.
     """

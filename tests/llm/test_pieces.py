@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import struct
 from functools import cache
 from itertools import pairwise, product
 
@@ -61,6 +62,24 @@ def test_decoding_control_pieces_broken_bytes_and_bad_ids(spark, model):
     assert_same_rows(rows_of(decode_documents(encoded, model)), expected)
 
 
+def test_a_made_up_unigram_model_without_byte_pieces(tmp_path):
+    def entry(piece: str, score: float, kind: int) -> bytes:
+        """A piece in the protocol-buffer form of a model file."""
+        fields = b"\x0a%c%s\x15%s\x18%c" % (len(piece.encode()), piece.encode(), struct.pack("<f", score), kind)
+        return b"\x0a%c%s" % (len(fields), fields)
+
+    draw = random.Random(0)
+    longer = ["".join(chars) for size in (1, 2, 3) for chars in product(SPACE_MARK + "abcd", *["abcd"] * size)]
+    pieces = [entry(piece, -draw.randint(64, 640) / 64, 1) for piece in [SPACE_MARK, *"abcd", *draw.sample(longer, 90)]]
+    (tmp_path / "unigram.model").write_bytes(b"".join([entry("<unk>", 0, 2), *pieces]))
+    unigram = PieceModel.load(str(tmp_path / "unigram.model"))
+
+    texts = ["".join(draw.choices("abcdabcd ?", k=40)) for _ in range(300)]
+    ids = unigram.encode(pa.array(texts))
+    assert ids.to_lists().to_pylist() == unigram.processor.encode(texts)
+    assert unigram.decode(ids).to_pylist() == unigram.processor.decode(unigram.processor.encode(texts))
+
+
 def test_empty_table(spark, model):
     assert decode_documents(encode_documents(documents(spark, []), model), model).collect() == []
 
