@@ -6,6 +6,8 @@ tables. It learns what it needs from the documents that it is given, and all but
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flowprofile.llm.contamination import drop_contaminated
@@ -58,3 +60,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, function in STAGES:
         docs = stage(function(spark, docs, sf_dir), name)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn a folder's documents into cleaned SentencePiece tokens.")
+    parser.add_argument("--input", required=True, help="the folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.input).write.parquet(options.output)
