@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -69,35 +69,32 @@ def find_leaks(docs: DataFrame, items: DataFrame, rule: Containment = Containmen
     only documents that say nothing else. Null and wordless texts match nothing. Repeated rows on either
     side give repeated leaks, and ids may be null.
     """
-    return _search(id_and_text(docs), items, rule)
+    texts, columns = id_and_text(docs), "item_id long, n_shingles long, n_shared long, containment double"
+    found = (map_batches(texts, _Index.of(page, rule).search, columns, ["doc_id"]) for page in _pages(items, rule))
+    return reduce(DataFrame.union, [stage_compact(leaks, "leaks") for leaks in found])
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
-    """Per input row: ``doc_id``, whether it is ``contaminated``, by ``n_items`` items, and their best ``containment``."""
-    leaks = _search(_keyed(docs), items, rule).groupBy(F.col("doc_id").alias("row"))
-    found = leaks.agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("containment").alias("containment"))
-    rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row")).join(found, "row", "left")
-    flagged = rows.select("doc_id", F.isnotnull("n_items").alias("contaminated"), "n_items", "containment")
-    return flagged.fillna(0, ["n_items", "containment"])
+    """Per input row: ``doc_id``, whether it is ``contaminated``, its number of leaks, and their best ``containment``.
+
+    The cases are those of ``find_leaks``. A clean document has 0 for both numbers.
+    """
+    texts = id_and_text(docs, F.xxhash64("doc_id", "text").alias("row"))
+    tallies = (_Index.of(page, rule).tally for page in _pages(items, rule))
+    columns = "n_items long, containment double"
+    flags, *further = (map_texts(texts, tally, columns, ["doc_id", "row"]) for tally in tallies)
+    merged = "n_items + coalesce(more, 0) AS n_items", "greatest(containment, best) AS containment"
+    for page in further:
+        found = stage(page.where("n_items > 0").drop("doc_id").distinct().toDF("row", "more", "best"), "leaks")
+        flags = flags.join(found, "row", "left").selectExpr("doc_id", "row", *merged)
+    return flags.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "containment")
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, rule: Containment = Containment()) -> DataFrame:
     """The rows that contain no benchmark item, with all their columns."""
-    return without(docs, _search(_keyed(docs), items, rule), key=F.xxhash64(docs["doc_id"], docs["text"]))
-
-
-def _keyed(docs: DataFrame) -> DataFrame:
-    """The texts under ids that tell rows apart even where ``doc_id`` is null or shared."""
-    return docs.select(F.xxhash64("doc_id", "text").alias("doc_id"), valid_text())
-
-
-def _search(texts: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    columns = "item_id long, n_shingles long, n_shared long, containment double"
-    found = [
-        stage_compact(map_batches(texts, partial(_Index.search, _Index.of(page, rule)), columns, ["doc_id"]), "leaks")
-        for page in _pages(items, rule)
-    ]
-    return reduce(lambda first, second: first.union(second), found)
+    # Unlike ``doc_id``, this tells rows apart even where their ids are null or shared.
+    row = F.xxhash64(docs["doc_id"], docs["text"])
+    return without(docs, find_leaks(docs.select(row.alias("doc_id"), "text"), items, rule), key=row)
 
 
 def _pages(items: DataFrame, rule: Containment) -> Iterator[pa.Table]:
@@ -136,16 +133,29 @@ class _Index:
         sieve = np.zeros(1 << min((64 * len(keys)).bit_length(), 24), bool)
         sieve[keys & (len(sieve) - 1)] = True
         holders = Ragged(order % max(len(sets), 1), runs)
-        return cls(rule, page["item_id"].combine_chunks(), sets, np.unique(levels).tolist(), keys[order][runs[:-1]], holders, sieve)
+        item_ids = page["item_id"].combine_chunks()
+        return cls(rule, item_ids, sets, np.unique(levels).tolist(), keys[order][runs[:-1]], holders, sieve)
 
     def search(self, batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
-            docs = self.rule.shingles(batch["text"])
-            for doc, item in self._candidates(docs):
-                shared, sizes = self._shared(docs, doc, item), self.sets.sizes[item]
-                leak = shared / sizes >= self.rule.threshold
-                ids = batch["doc_id"].take(doc[leak]), self.item_ids.take(item[leak])
-                yield [*ids, sizes[leak], shared[leak], (shared / sizes)[leak]]
+            for doc, item, sizes, shared in self._leaks(batch["text"]):
+                yield [batch["doc_id"].take(doc), self.item_ids.take(item), sizes, shared, shared / sizes]
+
+    def tally(self, texts: pa.Array) -> Columns:
+        """Each text's number of leaks and their highest containment."""
+        counts, best = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        for doc, _, sizes, shared in self._leaks(texts):
+            np.add.at(counts, doc, 1)
+            np.maximum.at(best, doc, shared / sizes)
+        return [counts, best]
+
+    def _leaks(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+        """The verified pairs: text, item, the item's shingles, and how many of them the text has."""
+        docs = self.rule.shingles(texts)
+        for doc, item in self._candidates(docs):
+            shared, sizes = self._shared(docs, doc, item), self.sets.sizes_of(item)
+            leak = shared / sizes >= self.rule.threshold
+            yield doc[leak], item[leak], sizes[leak], shared[leak]
 
     def _candidates(self, docs: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """The distinct pairs of a document and an item that agree on a key, a few documents at a time."""
@@ -159,7 +169,7 @@ class _Index:
                 hits.append(owners[passed[is_key]] << 32 | entry[is_key])
         doc, entry = np.divmod(np.unique(np.concatenate(hits)), 2**32)
         by_doc = Ragged(entry, np.searchsorted(doc, np.arange(len(docs) + 1)))
-        for some in chunks(by_doc.sums(self.holders.sizes[entry]), PAGE_SHINGLES // 4):
+        for some in chunks(by_doc.sums(self.holders.sizes_of(entry)), PAGE_SHINGLES // 4):
             entries = by_doc.take(some)
             items = self.holders.take(entries.values)
             yield np.divmod(np.unique((some.start + entries.owners[items.owners]) << 32 | items.values), 2**32)
@@ -170,7 +180,7 @@ class _Index:
         theirs = docs.take(suspects)
         held = np.sort(mix(theirs.values, suspects[theirs.owners]))
         shared = np.zeros(len(doc), np.int64)
-        for some in chunks(self.sets.sizes[item], PAGE_SHINGLES // 4):
+        for some in chunks(self.sets.sizes_of(item), PAGE_SHINGLES // 4):
             wanted = self.sets.take(item[some])
             shared[some] = wanted.sums(find_sorted(held, mix(wanted.values, doc[some][wanted.owners]))[0])
         return shared

@@ -49,13 +49,17 @@ def test_items_of_every_size_whole_edited_and_scattered(spark, monkeypatch, thre
     found = find_leaks(documents(spark, docs), benchmark(spark, items), Containment(threshold))
     assert_same_rows(rows_of(found), leaks_from_all_pairs(docs, items, threshold))
 
+    shares = [(doc[0], [leak[4] for leak in leaks_from_all_pairs([doc], items, threshold)]) for doc in docs]
+    flags = flag_contaminated(documents(spark, docs), benchmark(spark, items), Containment(threshold))
+    assert_same_rows(rows_of(flags), [(doc_id, bool(own), len(own), max(own, default=0.0)) for doc_id, own in shares])
+
 
 def test_rows_are_judged_singly_even_if_ids_are_null_or_shared(spark):
     item, clean = prose(1, 20), prose(2, 60)
     docs = documents(spark, [(1, f"{clean} {item}"), (1, clean), (None, item), (None, clean), (2, None)])
     items = benchmark(spark, [(7, item), (7, item), (None, item)])
     assert_same_rows(rows_of(drop_contaminated(docs, items)), [row for row in rows_of(docs) if item not in str(row[1])])
-    flags = [(1, True, 2, 1.0), (None, True, 2, 1.0), *((doc_id, False, 0, 0.0) for doc_id in (1, None, 2))]
+    flags = [(1, True, 3, 1.0), (None, True, 3, 1.0), *((doc_id, False, 0, 0.0) for doc_id in (1, None, 2))]
     assert_same_rows(rows_of(flag_contaminated(docs, items)), flags)
 
 
