@@ -3,7 +3,7 @@
 Tokens and token pairs are hashed into buckets, and the trusted documents and the whole corpus each give a
 multinomial over the buckets (as in Xie et al., "Data Selection for Language Models via Importance
 Resampling", 2023). A document scores its log-likelihood ratio per n-gram and is held against a fixed
-threshold, so nothing is sampled. Counting and scoring are one scan each, and text is shuffled only
+threshold, so nothing is sampled. Fitting takes two scans and scoring one. Text is shuffled only
 to meet a list of trusted ids that is too long to broadcast.
 """
 
@@ -27,6 +27,9 @@ REPEAT_WORDS = 3
 # A trusted count within this many standard errors of what the raw corpus predicts is no evidence. Without
 # that, a small trusted set would count against every document that happens not to be in it.
 NOISE_ERRORS = 3
+# All copies of one text together weigh at most this share of the documents. Otherwise a good text that was copied
+# very often would come to define the raw corpus, and be rejected for it.
+MAX_COPY_SHARE = 0.001
 
 _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, log_ratio double"""
@@ -48,12 +51,12 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000) -
     trusted document all ratios are 0.
     """
     listed = id_list(trusted.select("doc_id").distinct()).withColumn("listed", F.lit(True))
-    marked = id_and_text(docs).join(listed, "doc_id", "left").select("text", F.isnotnull("listed").alias("trusted"))
+    marked = _weighted(id_and_text(docs)).join(listed, "doc_id", "left")
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        half = buckets * batch["trusted"].to_numpy(zero_copy_only=False)
+        half, weight = buckets * batch["listed"].is_valid().to_numpy(zero_copy_only=False), batch["weight"].to_numpy()
         features = _features(text_bytes(batch["text"]), buckets)
-        return sum(np.bincount(f.values + np.repeat(half, f.sizes), minlength=2 * buckets) for f in features)
+        return sum(np.bincount(f.values + half.repeat(f.sizes), weight.repeat(f.sizes), 2 * buckets) for f in features)
 
     others, target = sum_counts(marked, count, 2 * buckets).reshape(2, buckets)
     raw = (others + target + 1) / (others + target + 1).sum()
@@ -81,6 +84,14 @@ def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRule
     return judged.where("kept").select("doc.*")
 
 
+def _weighted(texts: DataFrame) -> DataFrame:
+    """Add each document's ``weight``. Fewer than ``1 / MAX_COPY_SHARE`` texts can have one below 1."""
+    most = max(MAX_COPY_SHARE * texts.count(), 1)
+    texts = texts.withColumn("group", F.xxhash64("text"))
+    heavy = texts.groupBy("group").agg((most / F.count("*")).alias("weight")).where("weight < 1")
+    return texts.join(F.broadcast(heavy), "group", "left").fillna(1.0, ["weight"])
+
+
 def _features(text: Ragged, buckets: int) -> list[Ragged]:
     """The buckets of the tokens and of the token pairs. A token is a run of letters and digits, or of punctuation."""
     kinds = (~is_space(text.values)).view(np.int8) + is_alphanumeric(text.values)

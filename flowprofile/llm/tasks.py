@@ -121,14 +121,14 @@ def sum_counts(
     """
 
     def run(batches: Batches) -> Iterator[Columns]:
-        totals = np.zeros(size, np.int64)
+        totals = np.zeros(size)
         for batch in slices(batches, row_bytes=row_bytes):
             totals += count(batch)
         used = np.flatnonzero(totals)
         yield [used, totals[used]]
 
-    summed = map_batches(table, run, "counter int, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    totals = np.zeros(size, np.int64)
+    summed = map_batches(table, run, "counter int, n double").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    totals = np.zeros(size)
     totals[summed["counter"].to_numpy()] = summed["n"].to_numpy()
     return totals
 

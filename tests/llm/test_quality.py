@@ -44,6 +44,13 @@ def test_documents_whose_labels_were_held_out_are_judged_right(spark, small):
     assert np.mean([row.kept for row in held_out if not row.quality]) < 0.1
 
 
+def test_a_good_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spark):
+    rows = [(i, prose(min(i, 200), 200)) for i in range(300)] + [(300, prose(300, 200).replace(" ", " | "))]
+    docs = documents(spark, rows)
+    verdicts = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id < 100")))
+    assert rows_of(verdicts.where("NOT kept").select("doc_id")) == [(300,)]
+
+
 def test_measures_of_odd_rows_and_at_the_limits(spark):
     def distinct(count: int) -> str:
         return " ".join(f"w{i}" for i in range(count))

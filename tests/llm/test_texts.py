@@ -48,6 +48,6 @@ def test_chunks_cover_everything_within_the_limit(sizes, limit):
 def test_groups_arrive_whole_across_arrow_batches(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    table = session.range(900).selectExpr("long(sqrt(id)) AS key")
+    table = session.range(900).selectExpr("bigint(sqrt(id)) AS key")
     sizes = map_groups(table, ["key"], lambda batch: [np.unique(batch["key"], return_counts=True)], "key long, n long")
     assert sorted(sizes.collect()) == [(key, 2 * key + 1) for key in range(30)]
