@@ -10,7 +10,8 @@
    block's full sets and reports just enough links to connect what is similar.
 4. **Finish.** Where a neighbourhood was cut and still has several components, the members outside the largest
    meet all the others, block by block. If they are many, those that share too few shingles with other
-   components are ruled out first, which is what becomes of documents that only share a template.
+   components are ruled out first, and the rest try the smallest sets. That settles documents which share
+   a template.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -33,12 +34,15 @@ from flowprofile.llm.components import connected_components
 from flowprofile.llm.joins import only, per_key, without
 from flowprofile.llm.tasks import SLICE_BYTES, Batches, Columns, id_and_text, map_batches, map_groups, map_texts
 from flowprofile.llm.texts import Words, shingles
+from flowprofile.operators.relational import top_per_group
 from flowprofile.runtime import materialize, materialize_measuring, stage
 
 # What a document counts for in a block beside its shingles, which bounds the documents of a block too.
 _MEMBER_WEIGHT = 200
 # The first blocks are this much smaller than the later ones. They mainly meet the leader, which is best spread thin.
 _FIRST_BLOCK_SHARE = 1 / 16
+# The smallest sets of a crowded neighbourhood, which its unsettled members try before they meet all others.
+_SMALLEST = 32
 
 
 @dataclass(frozen=True)
@@ -97,14 +101,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     sets = map_texts(candidates, lambda batch: [similarity.sets(batch).to_binary()], "shingles binary")
     sets = stage(sets.withColumnRenamed("doc_id", "node"), "sets")
 
-    components = connected_components(_confirm(_blocks(members), sets, similarity))
-    cut = members.where("blocks > 1").join(components, "node", "left")
-    unsettled, outer_blocks = _unsettled(cut.withColumn("label", F.coalesce("component", "node")), block_shingles)
-    if outer_blocks > 1:
-        unsettled, outer_blocks = _unsettled(_without_hopeless(unsettled, sets, similarity), block_shingles)
-    if outer_blocks and not (further := _confirm(_block_pairs(unsettled), sets, similarity)).isEmpty():
-        components = connected_components(further.union(components))
-
+    components = _components(members, sets, similarity, block_shingles)
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
     return sketches.join(labels, "digest", "left").select(
@@ -162,6 +159,27 @@ def _neighbourhoods(classes: DataFrame, block_shingles: float) -> DataFrame:
     return members.join(per_key(members, ["leader"], blocks.alias("blocks")), "leader")
 
 
+def _components(members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
+    """The components that all links within neighbourhoods make. Only the last step can cost more than linear work."""
+    components = connected_components(_confirm(_blocks(members), sets, similarity))
+
+    def including(tiles: DataFrame) -> DataFrame:
+        links = _confirm(tiles, sets, similarity)
+        return components if links.isEmpty() else connected_components(links.union(components))
+
+    def narrowed(rest: DataFrame) -> tuple[DataFrame, int]:
+        rest, blocks = _unsettled(rest, components, block_shingles)
+        if blocks <= 1:
+            return rest, blocks
+        return _unsettled(_without_hopeless(rest, sets, similarity), components, block_shingles)
+
+    unsettled, outer_blocks = narrowed(members.where("blocks > 1"))
+    if outer_blocks > 1:
+        components = including(_with_smallest(unsettled.where("outer > 1")))
+        unsettled, outer_blocks = narrowed(unsettled)
+    return including(_block_pairs(unsettled)) if outer_blocks else components
+
+
 def _blocks(members: DataFrame) -> DataFrame:
     """Deal each neighbourhood's members to its blocks, and its leader to all of them."""
     is_leader = F.col("node") == F.col("leader")
@@ -169,11 +187,14 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("leader", F.explode(blocks).alias("tile"), "node", F.col("node").alias("label"))
 
 
-def _unsettled(members: DataFrame, block_shingles: int) -> tuple[DataFrame, int]:
-    """The members of the neighbourhoods that have more than one ``label``, and the most outer blocks of any.
+def _unsettled(members: DataFrame, components: DataFrame, block_shingles: int) -> tuple[DataFrame, int]:
+    """The members of the neighbourhoods that have several components, and the most outer blocks of any.
 
-    Those ``in_core`` have the neighbourhood's largest, and fill ``inner`` blocks. The others fill ``outer`` blocks.
+    A member's ``label`` is its component. Those ``in_core`` are in the neighbourhood's largest and fill ``inner``
+    blocks, and the others fill ``outer`` blocks.
     """
+    labelled = members.join(components, "node", "left")
+    members = labelled.selectExpr("leader", "node", "n_shingles", "coalesce(component, node) AS label")
     weights = members.groupBy("leader", "label").agg(_weight().alias("weight"))
     layout = per_key(
         weights,
@@ -182,15 +203,16 @@ def _unsettled(members: DataFrame, block_shingles: int) -> tuple[DataFrame, int]
         F.ceil(F.max("weight") / block_shingles).alias("inner"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer"),
     )
-    laid_out = members.select("leader", "node", "label", "n_shingles").join(layout.where("outer > 0"), "leader")
+    laid_out = members.join(layout.where("outer > 0"), "leader")
     return materialize_measuring(laid_out.selectExpr("*", "label = core AS in_core"), F.expr("coalesce(max(outer), 0)"))
 
 
 def _without_hopeless(unsettled: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Where there are several outer blocks, drop the outer members that provably link to no other component.
+    """Where there are several outer blocks, drop the members that provably link to no other component.
 
     A member can have in common with another component only the shingles that occur in several. If all of those
-    would not do even against the neighbourhood's smallest set, nothing will.
+    would not do even against the neighbourhood's smallest set, nothing will. A core member can go if it is too
+    large for every outer one that remains.
     """
 
     def explode(batches: Batches) -> Iterator[Columns]:
@@ -206,9 +228,21 @@ def _without_hopeless(unsettled: DataFrame, sets: DataFrame, similarity: Similar
     bridges = per_key(held, ["shingle"], (F.min("label") < F.max("label")).alias("is_bridge")).where("is_bridge")
     at_most = asked.join(bridges, "shingle").groupBy("node").agg(F.count("*").alias("at_most"))
     smallest = per_key(crowded, ["leader"], F.min("n_shingles").alias("smallest"))
-    judged = unsettled.join(smallest, "leader", "left").join(at_most, "node", "left").fillna(0, ["at_most"])
+    judged = crowded.where("NOT in_core").join(smallest, "leader").join(at_most, "node")
     may_link = similarity.is_reached(F.col("at_most"), F.col("n_shingles") + F.greatest("smallest", "at_most"))
-    return judged.where(F.col("in_core") | (F.col("outer") == 1) | may_link)
+    hopeful = materialize(judged.where(may_link))
+    partner_size = F.col("at_most") * (1 + 1 / similarity.threshold) - F.col("n_shingles")
+    limits = per_key(hopeful, ["leader"], F.ceil(F.max(partner_size)).alias("largest"))
+    partners = crowded.where("in_core").join(limits, "leader").where("n_shingles <= largest")
+    parts = (unsettled.where("outer = 1"), hopeful, partners)
+    return reduce(DataFrame.union, (part.select("leader", "node", "n_shingles") for part in parts))
+
+
+def _with_smallest(unsettled: DataFrame) -> DataFrame:
+    """Each outer block with the neighbourhood's smallest sets, which have the least to differ by."""
+    smallest = top_per_group(unsettled, ["leader"], ["n_shingles", F.xxhash64("node")], _SMALLEST)
+    dealt = unsettled.where("NOT in_core").select("leader", _dealt(F.col("outer")).alias("tile"), "node", "label")
+    return dealt.union(smallest.select("leader", F.explode(_numbers(F.col("outer"))), "node", "label"))
 
 
 def _block_pairs(unsettled: DataFrame) -> DataFrame:

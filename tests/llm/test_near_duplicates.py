@@ -55,15 +55,17 @@ def test_a_large_group_around_the_threshold_a_chain_and_odd_rows(spark, block_sh
     assert_same_rows(rows_of(found), groups_from_all_pairs(docs, 80))
 
 
-def test_documents_that_only_share_a_template_are_not_compared_block_by_block(spark, monkeypatch):
+@pytest.mark.parametrize("tails, borderline", [([25], 0), (range(10, 40), 100)])
+def test_documents_that_share_a_template_are_not_compared_block_by_block(spark, monkeypatch, tails, borderline):
+    """Only those within a shingle or two of the threshold may be, along with their possible partners."""
     template = prose(1, 150)
-    docs = [(i, f"{template} {prose(i + 2, 25)}") for i in range(600)]
+    docs = [(i, f"{template} {prose(i + 2, tails[i % len(tails)])}") for i in range(600)]
     docs += [(1000 + i, edited(docs[i][1], i, 1)) for i in range(5)]
     compared, block_pairs = [], operator._block_pairs
     monkeypatch.setattr(operator, "_block_pairs", lambda members: compared.append(members) or block_pairs(members))
-    found = near_duplicates(documents(spark, docs), block_shingles=10_000)
+    found = near_duplicates(documents(spark, docs), block_shingles=5_000)
     assert_same_rows(rows_of(found), groups_from_all_pairs(docs, 80))
-    assert all(members.where("outer > 1").isEmpty() for members in compared)
+    assert all(members.where("outer > 1").select("node").distinct().count() <= borderline for members in compared)
 
 
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
