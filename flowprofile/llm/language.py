@@ -84,7 +84,7 @@ def fit_languages(
 
     drawn = _sample(rows, counted, sample_size)
     sample = map_texts(drawn, vectorise, "vector binary", ["lang", "draw"], row_bytes=row_bytes)
-    sample = stage(sample, "language-sample").orderBy("draw")
+    sample = stage(sample.repartition(len(languages) + 1), "language-sample").orderBy("draw")
     samples = (sample.where(F.col("lang") == lang).limit(sample_size).toArrow() for lang in languages)
     fitted = [_cluster(own, centroids) for own in samples]
     owners = np.repeat(np.arange(len(languages)), [len(own) for own in fitted])
