@@ -154,7 +154,7 @@ def _examples(findings: DataFrame) -> DataFrame:
     usable = findings.where("value != '' AND is_secret IS NOT NULL").select("before", "value", "after", "is_secret")
     split = usable.fillna("").withColumn("held_out", F.pmod(F.xxhash64("value"), F.lit(HOLD_OUT)) == 0)
     # Findings often come straight from Python, and two such steps in one stage would double an executor's workers.
-    return map_batches(stage(split, "findings"), cut, "is_assigned boolean, window binary", ["is_secret", "held_out"])
+    return map_batches(split.hint("rebalance"), cut, "is_assigned boolean, window binary", ["is_secret", "held_out"])
 
 
 def _sample(examples: DataFrame, size: int) -> np.ndarray:
