@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowprofile.llm.joins import shuffle_partitions
 from flowprofile.operators.relational import running_totals
-from flowprofile.runtime import stage
+from flowprofile.runtime import stage_compact
 
 KEY_BITS = 56
 # Each pass cuts the interval around an unsettled splitter into 2 ** PROBE_BITS parts.
@@ -42,7 +42,7 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.01, s
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 1
     doc = docs.drop(*_ADDED).select(F.struct("*").alias("doc"), "doc_id", "text")
     rows = doc.select("doc", "doc_id", F.xxhash64(F.lit(seed), "text").alias("group"), size.alias("size"))
-    sizes = stage(rows.drop("doc"), "shard-keys")
+    sizes = stage_compact(rows.drop("doc"), "shard-keys")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     mean = total / shards
 
