@@ -195,13 +195,14 @@ def _unsettled(members: DataFrame, components: DataFrame, block_shingles: int) -
     """
     labelled = members.join(components, "node", "left")
     members = labelled.selectExpr("leader", "node", "n_shingles", "coalesce(component, node) AS label")
-    weights = members.groupBy("leader", "label").agg(_weight().alias("weight"))
+    weights = members.groupBy("leader", "label").agg(_weight().alias("weight"), F.count("*").alias("n"))
+    core = F.max(F.struct("weight", "label", "n"))
     layout = per_key(
         weights,
         ["leader"],
-        F.max(F.struct("weight", "label"))["label"].alias("core"),
-        F.ceil(F.max("weight") / block_shingles).alias("inner"),
-        F.ceil((F.sum("weight") - F.max("weight")) / block_shingles).alias("outer"),
+        core["label"].alias("core"),
+        F.least(F.ceil(core["weight"] / block_shingles), core["n"]).alias("inner"),
+        F.least(F.ceil((F.sum("weight") - core["weight"]) / block_shingles), F.sum("n") - core["n"]).alias("outer"),
     )
     laid_out = members.join(layout.where("outer > 0"), "leader")
     return materialize_measuring(laid_out.selectExpr("*", "label = core AS in_core"), F.expr("coalesce(max(outer), 0)"))
