@@ -34,10 +34,10 @@ def id_list(ids: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= BROADCAST_IDS else stored
 
 
-def only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is listed."""
+def only(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:
+    """The documents whose ``key``, by default their ``doc_id``, is listed."""
     listed = id_list(ids)
-    return docs.join(listed, docs["doc_id"] == listed["doc_id"], "left_semi")
+    return docs.join(listed, (docs["doc_id"] if key is None else key) == listed["doc_id"], "left_semi")
 
 
 def without(docs: DataFrame, ids: DataFrame, key: Column | None = None) -> DataFrame:

@@ -97,7 +97,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
         "classes",
     )
     members = materialize(_neighbourhoods(classes, block_shingles * _FIRST_BLOCK_SHARE))
-    candidates = only(texts, members.select(F.col("node").alias("doc_id")).distinct())
+    candidates = only(texts, _ids(members))
     sets = map_texts(candidates, lambda batch: [similarity.sets(batch).to_binary()], "shingles binary")
     sets = stage(sets.withColumnRenamed("doc_id", "node"), "sets")
 
@@ -162,21 +162,24 @@ def _neighbourhoods(classes: DataFrame, block_shingles: float) -> DataFrame:
 def _components(members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The components that all links within neighbourhoods make. Only the last step can cost more than linear work."""
     components = connected_components(_confirm(_blocks(members), sets, similarity))
+    unsettled, outer_blocks = _unsettled(members.where("blocks > 1"), components, block_shingles)
+    if not outer_blocks:
+        return components
+    sets = only(sets, _ids(unsettled), sets["node"])
 
     def including(tiles: DataFrame) -> DataFrame:
         links = _confirm(tiles, sets, similarity)
         return components if links.isEmpty() else connected_components(links.union(components))
 
-    def narrowed(rest: DataFrame) -> tuple[DataFrame, int]:
-        rest, blocks = _unsettled(rest, components, block_shingles)
+    def narrowed(rest: DataFrame, blocks: int) -> tuple[DataFrame, int]:
         if blocks <= 1:
             return rest, blocks
         return _unsettled(_without_hopeless(rest, sets, similarity), components, block_shingles)
 
-    unsettled, outer_blocks = narrowed(members.where("blocks > 1"))
+    unsettled, outer_blocks = narrowed(unsettled, outer_blocks)
     if outer_blocks > 1:
         components = including(_with_smallest(unsettled.where("outer > 1")))
-        unsettled, outer_blocks = narrowed(unsettled)
+        unsettled, outer_blocks = narrowed(*_unsettled(unsettled, components, block_shingles))
     return including(_block_pairs(unsettled)) if outer_blocks else components
 
 
@@ -255,6 +258,10 @@ def _block_pairs(unsettled: DataFrame) -> DataFrame:
     return unsettled.withColumn("partner", F.explode(partners)).select("leader", tile.alias("tile"), "node", "label")
 
 
+def _ids(members: DataFrame) -> DataFrame:
+    return members.select(F.col("node").alias("doc_id")).distinct()
+
+
 def _weight() -> Column:
     return F.sum(F.col("n_shingles") + _MEMBER_WEIGHT)
 
