@@ -74,6 +74,14 @@ def stage_compact(table: DataFrame, purpose: str) -> DataFrame:
     return stage(table.hint("rebalance"), purpose)
 
 
+def file_count(source: DataFrame, file_bytes: int = 128 * 2**20) -> int:
+    """Into how many files a copy of a scanned table should go: about this large, but at least one for each core."""
+    spark = source.sparkSession
+    to_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    size = source.rdd.getNumPartitions() * to_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    return max(size // file_bytes, spark.sparkContext.defaultParallelism)
+
+
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], unfinished: str, purpose: str) -> DataFrame:
     """Apply ``step`` for as long as any row meets the SQL condition ``unfinished``, with a checkpoint each time.
 
