@@ -17,12 +17,15 @@ from flowprofile.llm.near_duplicates import drop_near_duplicates
 from flowprofile.llm.pieces import PieceModel, encode_documents
 from flowprofile.llm.quality import drop_low_quality, fit_log_ratios
 from flowprofile.llm.secret_scan import fit_secret_model, redact_secrets
-from flowprofile.runtime import stage
+from flowprofile.runtime import file_count, stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short or repetitive, or unlike those labelled as good."""
-    return drop_low_quality(docs, fit_log_ratios(docs, read_trusted(spark, sf_dir)))
+    """Drop documents that are null, short or repetitive, or unlike those labelled as good.
+
+    Small input splits are merged here, so that this stage and all later ones write full-sized files.
+    """
+    return drop_low_quality(docs, fit_log_ratios(docs, read_trusted(spark, sf_dir))).coalesce(file_count(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
