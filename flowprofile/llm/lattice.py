@@ -4,7 +4,7 @@ The text is an array of symbols in which 0 matches nothing. Its suffixes are sor
 the range of suffixes that begin with each piece, and every occurrence becomes an *edge* from its start to
 its end. The edges are sorted by position and relaxed in that order, which leaves at every position the last
 piece of the best segmentation up to there. The text falls apart wherever no edge crosses, and all those
-segments advance side by side.
+segments advance side by side. The last few of great length, such as a run of one character, finish edge by edge.
 
 What "best" means depends on the model. A unigram model maximises the sum of scores. A BPE model has no such
 objective, but a sequence of pieces is the one that merging gives exactly if every two neighbours, merged on
@@ -13,7 +13,7 @@ their own, come out as themselves. So there an edge relaxes if it may follow the
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -25,6 +25,9 @@ from flowprofile.llm.arrays import find_sorted, ranges, run_offsets
 _NEVER = np.iinfo(np.int32).max
 # Pairs of pieces whose verdict a task remembers; a prime.
 _MEMO_SLOTS = 1_048_573
+# Past this position, an array operation per position pays only while so many segments are still advancing.
+_LONG_SEGMENT = 256
+_ABREAST = 16
 
 
 def suffix_array(symbols: np.ndarray, depth: int) -> np.ndarray:
@@ -161,11 +164,16 @@ class Segmenter:
         order = np.argsort(position, kind="stable")
         starts, ends, ids = starts[order], ends[order], ids[order]
         last = np.zeros(len(reach), np.int32)
-        improves = self._may_follow(last) if self.merges else self._scores_more(len(reach))
-        for first, stop in pairwise(run_offsets(position[order]).tolist()):
+        rule = _MayFollow(self.merges, last) if self.merges else _ScoresMore(self.scores, len(reach))
+        abreast = np.sort(np.diff(cuts))[:-_ABREAST].max(initial=_LONG_SEGMENT)
+        steps = run_offsets(position[order])[: abreast + 1].tolist()
+        for first, stop in pairwise(steps):
             step = slice(first, stop)
-            better = improves(starts[step], ends[step], ids[step], first == 0)
+            better = rule.improve(starts[step], ends[step], ids[step], first == 0)
             last[ends[step][better]] = ids[step][better]
+        for start, end, piece in zip(*(column[steps[-1] :].data for column in (starts, ends, ids))):
+            if rule.improves(start, end, piece):
+                last[end] = piece
 
         is_end, at = np.zeros(len(reach), bool), cuts[1:]
         while len(at):
@@ -175,31 +183,46 @@ class Segmenter:
         chosen = last[is_end]
         return np.flatnonzero(is_end) - self.patterns.lengths[chosen], chosen
 
-    def _scores_more(self, size: int) -> Callable[..., np.ndarray]:
-        best = np.full(size, -np.inf)
-
-        def improves(starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, opening: bool) -> np.ndarray:
-            totals = self.scores[ids] + (0 if opening else best[starts])
-            better = totals > best[ends]
-            best[ends[better]] = totals[better]
-            return better
-
-        return improves
-
-    def _may_follow(self, last: np.ndarray) -> Callable[..., np.ndarray]:
-        size = np.int64(len(self.scores))
-        memo = np.full(_MEMO_SLOTS, -1, np.int64)
-
-        def improves(starts: np.ndarray, _: np.ndarray, ids: np.ndarray, opening: bool) -> np.ndarray:
-            if opening:
-                return np.ones(len(ids), bool)
-            pairs = last[starts] * size + ids
-            verdicts = memo[pairs % _MEMO_SLOTS]
-            missed = verdicts >> 1 != pairs
-            if missed.any():
-                new, which = np.unique(pairs[missed], return_inverse=True)
-                memo[new % _MEMO_SLOTS] = found = new << 1 | self.merges.stay_apart(*np.divmod(new, size))
-                verdicts[missed] = found[which]
-            return (verdicts & 1).astype(bool)
-
-        return improves
+
+class _ScoresMore:
+    """The unigram rule: an edge relaxes if it raises the best sum of scores at its end."""
+
+    def __init__(self, scores: np.ndarray, positions: int) -> None:
+        self.scores, self.best = scores, np.full(positions, -np.inf)
+
+    def improve(self, starts: np.ndarray, ends: np.ndarray, ids: np.ndarray, opening: bool) -> np.ndarray:
+        totals = self.scores[ids] + (0 if opening else self.best[starts])
+        better = totals > self.best[ends]
+        self.best[ends[better]] = totals[better]
+        return better
+
+    def improves(self, start: int, end: int, piece: int) -> bool:
+        total = self.scores.item(piece) + self.best.item(start)
+        if better := total > self.best.item(end):
+            self.best[end] = total
+        return better
+
+
+class _MayFollow:
+    """The BPE rule: an edge relaxes if it stays apart from the piece that ``last`` has at its start."""
+
+    def __init__(self, merges: Merges, last: np.ndarray) -> None:
+        self.merges, self.last, self.size = merges, last, len(merges.next_rank)
+        self.memo = np.full(_MEMO_SLOTS, -1, np.int64)
+
+    def improve(self, starts: np.ndarray, _: np.ndarray, ids: np.ndarray, opening: bool) -> np.ndarray:
+        return np.ones(len(ids), bool) if opening else self._judge(self.last[starts] * np.int64(self.size) + ids)
+
+    def improves(self, start: int, _: int, piece: int) -> bool:
+        pair = self.last.item(start) * self.size + piece
+        verdict = self.memo.item(pair % _MEMO_SLOTS)
+        return verdict & 1 == 1 if verdict >> 1 == pair else self._judge(np.array([pair])).item()
+
+    def _judge(self, pairs: np.ndarray) -> np.ndarray:
+        verdicts = self.memo[pairs % _MEMO_SLOTS]
+        missed = verdicts >> 1 != pairs
+        if missed.any():
+            new, which = np.unique(pairs[missed], return_inverse=True)
+            self.memo[new % _MEMO_SLOTS] = found = new << 1 | self.merges.stay_apart(*np.divmod(new, self.size))
+            verdicts[missed] = found[which]
+        return (verdicts & 1).astype(bool)

@@ -47,6 +47,13 @@ def test_any_two_pieces_run_together(model):
     assert model.encode(pa.array(texts)).to_lists().to_pylist() == model.processor.encode(texts)
 
 
+@pytest.mark.parametrize("lengths", [[255, 256, 257, 30_001], range(250, 700, 7)])
+def test_long_runs_that_no_cut_divides(model, lengths):
+    texts = [unit * length + "s" for unit in ("a", " ", "=", "er") for length in lengths]
+    texts.append("".join(random.Random(0).choices("aeinrst", k=max(lengths))))
+    assert model.encode(pa.array(texts)).to_lists().to_pylist() == model.processor.encode(texts)
+
+
 @settings(deadline=None, max_examples=60)
 @given(st.lists(st.text() | st.text("ein  \n▁ß"), min_size=1))
 def test_any_texts(model, texts):
