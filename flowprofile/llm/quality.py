@@ -9,6 +9,7 @@ to meet a list of trusted ids that is too long to broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,20 +18,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flowprofile.functions.hashing import mix
-from flowprofile.llm.arrays import Ragged
+from flowprofile.llm.arrays import Ragged, permuted
 from flowprofile.llm.joins import id_list
 from flowprofile.llm.tasks import Columns, id_and_text, map_documents, map_texts, sum_counts
-from flowprofile.llm.texts import Words, is_alphanumeric, is_space, ngrams, sliding_hashes, text_bytes, window_starts
+from flowprofile.llm.texts import (
+    Words,
+    is_alphanumeric,
+    is_space,
+    ngrams,
+    shingles,
+    sliding_hashes,
+    text_bytes,
+    window_starts,
+)
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WORDS = 3
 # A trusted count within this many standard errors of what the raw corpus predicts is no evidence. Without
 # that, a small trusted set would count against every document that happens not to be in it.
 NOISE_ERRORS = 3
-# All copies of one text together weigh at most this share of the documents. Otherwise a good text that was copied
-# very often would come to define the raw corpus, and be rejected for it.
+# All exact and near copies of one text together weigh about this share of the documents at most. Otherwise a good
+# text that was copied very often would come to define the raw corpus, and be rejected for it.
 MAX_COPY_SHARE = 0.001
 
+# A text has as many copies as there are texts behind the sixth most common of its sixteen MinHash values. Light
+# edits leave more than six of them alone, while a shared header or footer seldom supplies as many.
+_MINIMA, _SHARED_MINIMA, _SHINGLE_WORDS = 16, 6, 5
+# Counters per MinHash value. Unrelated texts fill each to a sixteenth of ``MAX_COPY_SHARE``, at any corpus size.
+_COUNTERS = 2**14
+
 _VERDICT = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     base_failed boolean, kept boolean, log_ratio double"""
 
@@ -51,10 +67,11 @@ def fit_log_ratios(docs: DataFrame, trusted: DataFrame, buckets: int = 10_000) -
     trusted document all ratios are 0.
     """
     listed = id_list(trusted.select("doc_id").distinct()).withColumn("listed", F.lit(True))
-    marked = _weighted(id_and_text(docs)).join(listed, "doc_id", "left")
+    texts = id_and_text(docs)
+    marked, weigh = texts.join(listed, "doc_id", "left"), _copy_weights(texts)
 
     def count(batch: pa.RecordBatch) -> np.ndarray:
-        half, weight = buckets * batch["listed"].is_valid().to_numpy(zero_copy_only=False), batch["weight"].to_numpy()
+        half, weight = buckets * batch["listed"].is_valid().to_numpy(zero_copy_only=False), weigh(batch["text"])
         features = _features(text_bytes(batch["text"]), buckets)
         return sum(np.bincount(f.values + half.repeat(f.sizes), weight.repeat(f.sizes), 2 * buckets) for f in features)
 
@@ -84,12 +101,32 @@ def drop_low_quality(docs: DataFrame, log_ratios: np.ndarray, rules: QualityRule
     return judged.where("kept").select("doc.*")
 
 
-def _weighted(texts: DataFrame) -> DataFrame:
-    """Add each document's ``weight``. Fewer than ``1 / MAX_COPY_SHARE`` texts can have one below 1."""
-    most = max(MAX_COPY_SHARE * texts.count(), 1)
-    texts = texts.withColumn("group", F.xxhash64("text"))
-    heavy = texts.groupBy("group").agg((most / F.count("*")).alias("weight")).where("weight < 1")
-    return texts.join(F.broadcast(heavy), "group", "left").fillna(1.0, ["weight"])
+def _copy_weights(docs: DataFrame) -> Callable[[pa.Array], np.ndarray]:
+    """Count the MinHash values of all documents, and return what gives each of them its weight, 1 or less."""
+    size = _MINIMA * _COUNTERS
+
+    def count(batch: pa.RecordBatch) -> np.ndarray:
+        return np.bincount(_copy_counters(batch["text"])[1].ravel(), minlength=size)
+
+    counts = sum_counts(docs.select("text"), count, size)
+    most = max(MAX_COPY_SHARE * counts.sum() / _MINIMA, 1)
+    shares = (most / np.maximum(counts, most)).astype(np.float16)
+
+    def weigh(texts: pa.Array) -> np.ndarray:
+        has_words, counters = _copy_counters(texts)
+        weights = np.ones(len(texts))
+        weights[has_words] = np.sort(shares[counters])[:, _SHARED_MINIMA - 1]
+        return weights
+
+    return weigh
+
+
+def _copy_counters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which texts have words, and a line for each of those with the counters of its MinHash values."""
+    sets = shingles(Words.split(texts).hashes, _SHINGLE_WORDS)
+    starts = sets.offsets[:-1][sets.sizes > 0]
+    minima = np.stack([np.minimum.reduceat(values, starts) for values in permuted(sets.values, _MINIMA)], axis=1)
+    return sets.sizes > 0, minima % _COUNTERS + _COUNTERS * np.arange(_MINIMA)
 
 
 def _features(text: Ragged, buckets: int) -> list[Ragged]:

@@ -11,7 +11,7 @@ from flowprofile.llm import jobs, joins
 from flowprofile.llm.quality import QualityRules, drop_low_quality, fit_log_ratios, judge_quality
 from flowprofile.runtime import local_table
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import Doc, documents, odd_documents, prose, stored_documents, words_of
+from tests.llm.corpus import Doc, documents, edited, odd_documents, prose, stored_documents, words_of
 
 NEUTRAL = np.zeros(16)
 
@@ -51,6 +51,25 @@ def test_a_good_text_is_kept_although_its_copies_are_a_third_of_the_corpus(spark
     assert rows_of(verdicts.where("NOT kept").select("doc_id")) == [(300,)]
 
 
+@pytest.mark.parametrize(("n_words", "changes"), [(80, 1), (200, 4), (600, 12)])
+def test_a_good_text_is_kept_although_its_near_copies_are_a_third_of_the_corpus(spark, n_words, changes):
+    rows = [(i, prose(i, 200)) for i in range(1_000)] + [(-1, prose(-1, 400).replace(" ", " | "))]
+    rows += [(i, edited(prose(1_000, n_words), i, changes)) for i in range(1_000, 1_500)]
+    docs = documents(spark, rows)
+    verdicts = judge_quality(docs, fit_log_ratios(docs, docs.where("doc_id BETWEEN 0 AND 499")))
+    assert rows_of(verdicts.where("NOT kept").select("doc_id")) == [(-1,)]
+
+
+def test_junk_is_not_taken_for_copies_because_it_shares_a_header(spark, monkeypatch):
+    rows = [(i, prose(i, 200)) for i in range(200)]
+    rows += [(i, prose(0, 12) + " " + prose(i, 200).replace(" ", " | ")) for i in range(200, 300)]
+    docs = documents(spark, rows)
+    ratios = fit_log_ratios(docs, docs.where("doc_id < 100"))
+    assert all(row.kept == (row.doc_id < 200) for row in judge_quality(docs, ratios).collect())
+    monkeypatch.setattr("flowprofile.llm.quality.MAX_COPY_SHARE", 1)
+    np.testing.assert_array_equal(ratios, fit_log_ratios(docs, docs.where("doc_id < 100")))
+
+
 def test_measures_of_odd_rows_and_at_the_limits(spark):
     def distinct(count: int) -> str:
         return " ".join(f"w{i}" for i in range(count))
