@@ -82,6 +82,7 @@ def test_a_made_up_unigram_model_without_byte_pieces(tmp_path):
     unigram = PieceModel.load(str(tmp_path / "unigram.model"))
 
     texts = ["".join(draw.choices("abcdabcd ?", k=40)) for _ in range(300)]
+    texts += [(left + right) * 400 for left, right in product("abcd", repeat=2)]
     ids = unigram.encode(pa.array(texts))
     assert ids.to_lists().to_pylist() == unigram.processor.encode(texts)
     assert unigram.decode(ids).to_pylist() == unigram.processor.decode(unigram.processor.encode(texts))
