@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flowprofile.llm.joins import shuffle_partitions
 from flowprofile.operators.relational import running_totals
-from flowprofile.runtime import stage_compact
+from flowprofile.runtime import stage, stage_compact
 
 KEY_BITS = 56
 # Each pass cuts the interval around an unsettled splitter into 2 ** PROBE_BITS parts.
@@ -34,19 +34,20 @@ def shard_documents(docs: DataFrame, shards: int = 8, tolerance: float = 0.01, s
     is more. Equal texts share a shard: a group of copies too heavy for the tolerance is given room in one, and
     only a group that fits in none is spread out. The result does not depend on how the input is partitioned.
 
-    A null text has size 1. Repeated rows get a slot each, and ids may be null. With few documents a shard may be
-    empty. Input columns named like the added ones are replaced.
+    A null text has size 1. Ids may be null. Repeated rows get a slot each and are spread like any other copies. With
+    few documents a shard may be empty. Input columns named like the added ones are replaced.
     """
     if shards < 1 or tolerance <= 0:
         raise ValueError("shards and tolerance must be positive.")
     size = F.coalesce(F.octet_length("text").cast("long"), F.lit(0)) + 1
     doc = docs.drop(*_ADDED).select(F.struct("*").alias("doc"), "doc_id", "text")
-    rows = doc.select("doc", "doc_id", F.xxhash64(F.lit(seed), "text").alias("group"), size.alias("size"))
+    rows = doc.withColumns({"group": F.xxhash64(F.lit(seed), "text"), "size": size}).drop("text")
     sizes = stage_compact(rows.drop("doc"), "shard-keys")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     mean = total / shards
 
     heavy, loads = _place_heavy_groups(sizes, shards, mean, tolerance)
+    rows, sizes = _number_repeats(rows, sizes, list(heavy), tolerance * mean)
     targets = list(accumulate(mean - load for load in loads))[:-1]
     splitters = find_splitters(_keyed(sizes, heavy).where("pinned IS NULL"), targets, slack=tolerance * mean / 2)
 
@@ -109,10 +110,8 @@ def _place_heavy_groups(
 
     There are fewer than ``shards / tolerance`` such groups.
     """
-    groups = sizes.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
-    heavy = groups.where((F.col("copies") > 1) & (F.col("bytes") > tolerance * mean)).select("bytes", "group")
     placed, loads = {}, [0] * shards
-    for size, group in sorted(heavy.collect(), reverse=True):
+    for size, group in _heaviest(sizes, F.col("group"), tolerance * mean):
         emptiest = loads.index(min(loads))
         fits = loads[emptiest] + size <= mean
         placed[group] = emptiest if fits else None
@@ -120,11 +119,36 @@ def _place_heavy_groups(
     return placed, loads
 
 
+def _heaviest(sizes: DataFrame, key: Column, limit: float) -> list[tuple[int, int]]:
+    """The bytes and value of each key that several rows share and that weighs over ``limit``, heaviest first."""
+    groups = sizes.groupBy(key.alias("key")).agg(F.sum("size").alias("bytes"), F.count("*").alias("copies"))
+    heavy = groups.where((F.col("copies") > 1) & (F.col("bytes") > limit)).select("bytes", "key")
+    return sorted(heavy.collect(), reverse=True)
+
+
+def _number_repeats(rows: DataFrame, sizes: DataFrame, heavy: list[int], limit: float) -> tuple[DataFrame, DataFrame]:
+    """Add ``repeat`` to both tables. It tells apart rows of one id and text if together they weigh over ``limit``.
+
+    Those rows are stored with their numbers, so that every later pass and every retried task sees the same.
+    """
+    identity, unnumbered = F.xxhash64("group", "doc_id"), {"repeat": F.lit(None).cast("long")}
+    repeated = heavy and _heaviest(sizes.where(F.col("group").isin(heavy)), identity, limit)
+    if not repeated:
+        return rows.withColumns(unnumbered), sizes.withColumns(unnumbered)
+    is_repeated = identity.isin([key for _, key in repeated])
+    apart = stage(rows.where(is_repeated).withColumn("serial", F.monotonically_increasing_id()), "shard-repeats")
+    numbered = running_totals(apart, ["group", "doc_id"], ["serial"], {"repeat": F.lit(1)})
+    return tuple(
+        table.where(~is_repeated).withColumns(unnumbered).union(numbered.select(*table.columns, "repeat"))
+        for table in (rows, sizes)
+    )
+
+
 def _keyed(rows: DataFrame, heavy: dict[int, int | None]) -> DataFrame:
     """Add the sort ``key`` and the shard that a row is ``pinned`` to. Copies in a heavy group get keys of their own."""
     is_heavy = F.col("group").isin(list(heavy))
     shard_of = F.map_from_arrays(F.lit(list(heavy)).cast("array<long>"), F.lit(list(heavy.values())).cast("array<int>"))
-    key = F.when(is_heavy, F.xxhash64("group", "doc_id")).otherwise(F.col("group"))
+    key = F.when(is_heavy, F.xxhash64("group", "doc_id", "repeat")).otherwise(F.col("group"))
     pinned = F.when(is_heavy, F.try_element_at(shard_of, "group"))
     return rows.withColumns({"key": F.shiftrightunsigned(key, 64 - KEY_BITS), "pinned": pinned})
 

@@ -42,6 +42,16 @@ def test_copies_stay_together_unless_they_outweigh_a_shard(spark):
     assert [text for text, shards in homes.items() if len(shards) > 1] == [Counter(texts).most_common(1)[0][0]]
 
 
+def test_rows_that_are_repeated_whole_are_balanced_too(spark):
+    docs = [(i, prose(i, 8)) for i in range(900)] + [(7, prose(7, 8))] * 900 + [(None, prose(-1, 8))] * 900
+    docs += [(8, prose(8, 8))] * 100
+    rows = shard_documents(documents(spark, docs)).collect()
+    assert_same_rows([(row.doc_id, row.text) for row in rows], docs)
+    assert_balanced_and_gapless(rows, 8)
+    assert len({row.shard for row in rows if row.doc_id == 8}) == 1
+    assert_same_rows(shard_documents(documents(spark, docs[::-1], partitions=7)).collect(), rows)
+
+
 @pytest.mark.parametrize("shards", [1, 5, 40])
 def test_odd_rows_in_any_partitioning(spark, shards):
     docs = odd_documents() + [(i, prose(i, 3000)) for i in range(20)]
