@@ -14,6 +14,7 @@ Words are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -52,7 +53,7 @@ def remove_repeats(
     shape = _Shape(min_words, anchor_words)
     rows = id_and_text(docs).withColumns({"doc": F.coalesce("doc_id", F.xxhash64("text")), "version": F.hash("text")})
     spans = _matches(_seeds(rows, shape, cell_seeds), shape)
-    listed = spans.groupBy(*_ROW).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("spans"))
+    listed = per_key(spans, _ROW, F.flatten(F.collect_set(F.array("start", "end"))).alias("spans"))
     return map_batches(
         rows.join(listed, _ROW, "left"),
         partial(_cut, single_spaces),
@@ -115,7 +116,7 @@ def _seeds(rows: DataFrame, shape: _Shape, cell_seeds: int) -> DataFrame:
     anchors = map_batches(rows, partial(_count_anchors, shape), "anchor long, n int", keep=_ROW)
     shared = per_key(anchors, ["anchor"], F.sum("n").alias("total")).where("total > 1")
     entry = F.array("anchor", F.ceil(F.col("total") / cell_seeds))
-    wanted = anchors.join(shared, "anchor").groupBy(*_ROW).agg(F.flatten(F.collect_list(entry)).alias("shared"))
+    wanted = per_key(anchors.join(shared, "anchor"), _ROW, F.flatten(F.collect_set(entry)).alias("shared"))
     columns = "anchor long, cell int, is_split boolean, starts array<int>, n_left int, flanks binary"
     return map_batches(rows.join(wanted, _ROW), partial(_cut_seeds, shape), columns, keep=_ROW)
 
@@ -135,9 +136,20 @@ def _count_anchors(shape: _Shape, batches: Batches) -> Iterator[Columns]:
         yield [*_row_keys(batch, anchors.row[first]), anchors.hash[first], counts]
 
 
+def _at_most_twice(batches: Batches) -> Batches:
+    """A task's rows, with only two of any that is repeated. They share their spans, and two already match in full."""
+    seen = Counter()
+    for batch in batches:
+        is_needed = np.empty(len(batch), bool)
+        for place, row in enumerate(zip(*(batch[name].to_pylist() for name in _ROW))):
+            seen[row] += 1
+            is_needed[place] = seen[row] <= 2
+        yield batch.filter(is_needed)
+
+
 def _cut_seeds(shape: _Shape, batches: Batches) -> Iterator[Columns]:
     """Seeds of one document that have the same flanks travel as one row with several starts."""
-    for batch in slices(batches):
+    for batch in slices(_at_most_twice(batches)):
         shared, cells = Ragged.from_lists(batch["shared"]).values.view(np.uint64).reshape(-1, 2).T
         shared, entries = np.unique(shared, return_index=True)
         words = Words.split(batch["text"]).hashes

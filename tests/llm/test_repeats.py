@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from flowprofile.llm import jobs
+from flowprofile.llm import jobs, repeats
 from flowprofile.llm.repeats import remove_repeats
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import Doc, documents, odd_documents, prose, stored_documents, words_of
@@ -47,6 +47,15 @@ def test_a_passage_in_a_third_of_the_documents_and_odd_rows(spark):
     assert_same_rows(rows_of(cut.drop("repeats")), remaining_words(docs, 35))
 
 
+def test_a_row_that_is_repeated_whole_seeds_only_a_few_times(spark, monkeypatch):
+    text, seeds, matches = prose(1, 300), [], repeats._matches
+    monkeypatch.setattr(repeats, "_matches", lambda table, shape: seeds.append(table) or matches(table, shape))
+    docs = [(1, text), (None, prose(2, 300))] * 2_000 + [(2, f"{prose(3, 40)} {text[:600]}"), (3, prose(4, 90))]
+    cut = remove_repeats(documents(spark, docs), single_spaces=True)
+    assert_same_rows(rows_of(cut.drop("repeats")), remaining_words(docs, 35))
+    assert seeds[0].count() < 1_000
+
+
 def test_repeats_are_maximal_and_other_text_keeps_its_spacing(spark):
     long_enough, too_short = prose(1, 90), prose(2, 34)
     docs = [(1, f" A\tB\n{long_enough}\n\nC  {too_short}\n"), (2, f"{too_short} D {long_enough}"), (3, " as  is\n")]
