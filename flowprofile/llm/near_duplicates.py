@@ -97,9 +97,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), bloc
         "classes",
     )
     members = materialize(_neighbourhoods(classes, block_shingles * _FIRST_BLOCK_SHARE))
-    candidates = only(texts, _ids(members))
-    sets = map_texts(candidates, lambda batch: [similarity.sets(batch).to_binary()], "shingles binary")
-    sets = stage(sets.withColumnRenamed("doc_id", "node"), "sets")
+    sets = _stored_sets(only(texts, _ids(members)), similarity)
 
     components = _components(members, sets, similarity, block_shingles)
     labels = classes.join(components, "node", "left").select("digest", F.coalesce("component", "node").alias("label"))
@@ -159,6 +157,13 @@ def _neighbourhoods(classes: DataFrame, block_shingles: float) -> DataFrame:
     return members.join(per_key(members, ["leader"], blocks.alias("blocks")), "leader")
 
 
+def _stored_sets(candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``shingles`` of each ``node``, once however often its row is repeated, or they would flood its blocks."""
+    sets = map_texts(candidates, lambda batch: [similarity.sets(batch).to_binary()], "shingles binary")
+    sets = stage(sets.withColumnRenamed("doc_id", "node"), "sets")
+    return sets if sets.groupBy("node").count().where("count > 1").isEmpty() else stage(sets.distinct(), "sets")
+
+
 def _components(members: DataFrame, sets: DataFrame, similarity: Similarity, block_shingles: int) -> DataFrame:
     """The components that all links within neighbourhoods make. Only the last step can cost more than linear work."""
     components = connected_components(_confirm(_blocks(members), sets, similarity))

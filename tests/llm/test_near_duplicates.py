@@ -68,6 +68,14 @@ def test_documents_that_share_a_template_are_not_compared_block_by_block(spark,
     assert all(members.where("outer > 1").select("node").distinct().count() <= borderline for members in compared)
 
 
+def test_a_row_that_is_repeated_whole_is_compared_once(spark, monkeypatch):
+    text, compared, confirm = prose(1, 200), [], operator._confirm
+    monkeypatch.setattr(operator, "_confirm", lambda *given: compared.append(given[1]) or confirm(*given))
+    found = near_duplicates(documents(spark, [(1, edited(text, 1, 1)), *[(2, text)] * 2_000]))
+    assert_same_rows(rows_of(found.select("doc_id", "component_id")), [(1, 1), *[(2, 1)] * 2_000])
+    assert {sets.count() for sets in compared} == {2}
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     def text(name: str, n_shingles: int) -> str:
         return " ".join(f"{name}{i}" for i in range(n_shingles + 4))
