@@ -69,12 +69,16 @@ _UUID = re.compile(r"(?i)[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class Candidate(NamedTuple):
-    """A span in code points, end exclusive. Candidates sort by row, start and kind, which indexes ``KINDS``."""
+    """A value's span in code points, end exclusive. Candidates sort by row, start and kind, which indexes ``KINDS``.
+
+    ``match_start`` is where a rule's whole match begins, name included. For a suspect it is ``start``.
+    """
 
     row: int
     start: int
     kind: int
     end: int
+    match_start: int
     before: str
     value: str
     after: str
@@ -90,15 +94,16 @@ def find_candidates(texts: pa.Array) -> list[Candidate]:
     for kind, pattern in enumerate(RULES + SUSPECTS):
         starts = [(one.row, one.start) for one in found]
         reached = [(-1, 0), *accumulate(((one.row, one.end) for one in found), max)]
-        regex = re.compile(pattern.regex, re.ASCII)
+        regex, is_rule = re.compile(pattern.regex, re.ASCII), kind < len(RULES)
         # Arrow's matcher is much the faster at ruling a text out, but does not say where the matches are.
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.regex).fill_null(False)).tolist():
             text = strings[row]
-            for start, end in (match.span(pattern.group) for match in regex.finditer(text)):
-                is_new = kind < len(RULES) or reached[bisect_right(starts, (row, start))] < (row, end)
+            for match in regex.finditer(text):
+                start, end = match.span(pattern.group)
+                is_new = is_rule or reached[bisect_right(starts, (row, start))] < (row, end)
                 if is_new and end - start >= pattern.min_length:
                     parts = text[max(start - BEFORE, 0) : start], text[start:end], text[end : end + AFTER]
-                    found.append(Candidate(row, start, kind, end, *parts))
+                    found.append(Candidate(row, start, kind, end, match.start() if is_rule else start, *parts))
         found.sort()
     return found
 

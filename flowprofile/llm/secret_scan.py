@@ -96,15 +96,15 @@ def recall_threshold(probabilities: np.ndarray, counts: np.ndarray, recall: floa
 def scan_secrets(docs: DataFrame, model: SecretModel) -> DataFrame:
     """Per input row: ``doc_id`` and ``spans``, an array of ``kind``, ``start``, ``end`` and ``probability``.
 
-    Positions are code points, the end exclusive; the span of an assignment is its value. Spans are ordered by
-    start and then as in ``KINDS``, and those of different kinds may overlap. A null text has none. Ids may be
-    null or repeated.
+    Positions are code points, the end exclusive. The span of a rule is its whole match, so that of an assignment
+    begins with the name. Spans are ordered by start and then as in ``KINDS``, and those of different kinds may
+    overlap. A null text has none. Ids may be null or repeated.
     """
 
     def scan(texts: pa.Array) -> Columns:
         spans = [[] for _ in range(len(texts))]
-        for one, probability in model.find(texts):
-            spans[one.row].append((KINDS[one.kind], one.start, one.end, probability))
+        for one, probability in sorted(model.find(texts), key=lambda found: (found[0].match_start, found[0].kind)):
+            spans[one.row].append((KINDS[one.kind], one.match_start, one.end, probability))
         return [spans]
 
     columns = "spans array<struct<kind: string, start: int, end: int, probability: double>>"
@@ -116,8 +116,8 @@ def redact_secrets(
 ) -> DataFrame:
     """All rows and columns, with each secret in ``text`` replaced by ``mask``. Overlapping ones share a mask.
 
-    A changed text gets its new length in ``length_column``, if the table has that. A row without secrets, one with
-    a null text included, is unchanged.
+    An assignment keeps its name and loses its value. A changed text gets its new length in ``length_column``, if
+    the table has that. A row without secrets, one with a null text included, is unchanged.
     """
 
     def redact(texts: pa.Array) -> Columns:

@@ -28,7 +28,7 @@ CERTAIN = {
 
 def certain_spans(text: str | None) -> list[tuple]:
     matches = [(kind, match) for kind, (pattern, _) in CERTAIN.items() for match in re.finditer(pattern, text or "")]
-    found = [(kind, *match.span(1)) for kind, match in matches if len(match[1]) >= CERTAIN[kind][1]]
+    found = [(kind, *match.span()) for kind, match in matches if len(match[1]) >= CERTAIN[kind][1]]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -50,6 +50,24 @@ def test_job_reports_the_certain_spans_and_leaves_prose_alone(spark, small):
         assert tuple(found[doc_id]) == (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_job_digests_an_assignment_from_its_name_to_the_end_of_its_value(spark, tmp_path):
+    # The credentials are made up for this test.
+    cases = [
+        ("\U0001f600 db_Password' : 'abcdefgh'", (1, 0, 0), "assign:5:26"),
+        (f"token={'0a' * 16} apikey=AKIA{'B' * 12}", (2, 1, 1), "assign:0:38,hex:6:38,assign:39:62,access:46:62"),
+        (f"AKIA{'B' * 7}TOKEN:abcdefgh", (1, 1, 0), "access:0:16,assign:11:25"),
+        ("password=1234567", (0, 0, 0), ""),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _, _) in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+        for doc_id, (_, counts, listed) in enumerate(cases)
+    ]
+    assert_same_rows(rows_of(jobs.secret_findings(spark, str(tmp_path))), expected)
+
+
 def test_rules_at_their_limits_and_on_odd_rows(spark, model):
     digits = "0123456789abcdef"
     texts = [
@@ -94,7 +112,7 @@ def test_redaction_masks_overlapping_spans_once_and_changes_nothing_else(spark,
 def test_without_findings_only_the_rules_apply(spark):
     bare = fit_secret_model(weakly_labelled_findings(documents(spark, [])))
     spans = scan_secrets(documents(spark, [(1, f"token=abcdefgh {random_key(1, 32)}")]), bare).first().spans
-    assert [tuple(span) for span in spans] == [("assign", 6, 14, None)]
+    assert [tuple(span) for span in spans] == [("assign", 0, 14, None)]
     assert scan_secrets(documents(spark, []), bare).collect() == []
 
 
