@@ -11,6 +11,7 @@ hashed from its own coordinates, and the highest bid wins. No order or split of
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ from flowprofile.functions.hashing import mix
 CANDIDATES = 4
 # Costs that differ by less than this share count as equal, so that the order of summation decides nothing.
 _TIE = 1e-9
+# The numbers that are measured at once, which bounds each of the arrays that a step makes from them.
+_SHARE_VALUES = 2**17
 
 
 class State(NamedTuple):
@@ -112,9 +115,13 @@ class Lloyd:
 
     def run(self, points: np.ndarray, state: State) -> tuple[np.ndarray, Totals]:
         """The final centres of a group that fits in memory, and their totals."""
-        while following := self.advance(state, totals := self.totals(points, state)):
+        rows = max(_SHARE_VALUES // (len(self.weights) + CANDIDATES), 1)
+        shares = np.split(points, range(rows, len(points), rows))
+        while True:
+            totals = reduce(Totals.plus, (self.totals(share, state) for share in shares))
+            if not (following := self.advance(state, totals)):
+                return state.centres, totals
             state = following
-        return state.centres, totals
 
     def _arranged(self, centres: np.ndarray | list) -> np.ndarray:
         return np.array(centres if self.keep_identity else sorted(map(tuple, centres)))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import result_schema
+from flowprofile.functions.arrow import result_schema, use_small_batches
 from flowprofile.functions.sql import column
 from flowprofile.llm.arrays import chunks, run_offsets
 
@@ -18,10 +18,6 @@ from flowprofile.llm.arrays import chunks, run_offsets
 SLICE_BYTES = 2**19
 # What a row counts for beside its text, which bounds the rows of a slice too.
 ROW_BYTES = 256
-# The size of Arrow batches, unless the session has chosen one. Spark's own 64 MB is reached with rows as long as
-# documents, and is then held several times over outside the heap, by the executor and by each worker.
-BATCH_BYTES = 4 * 2**20
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Sequence[pa.Array | np.ndarray | list]
@@ -50,8 +46,7 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields lists of columns: those named in ``keep``, then ``columns``."""
     schema, arrow = result_schema(table, keep, columns)
-    if table.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        table.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+    use_small_batches(table.sparkSession)
 
     def run(batches: Batches) -> Batches:
         for values in compute(batches):

@@ -3,7 +3,7 @@
 MLlib fits one model per call, and a group per task fails on a label that holds a third of all flows.
 Every group gets the same start, tolerance and iterations; its measured size decides only where they run:
 
-* A group of at most ``TASK_VALUES`` numbers is clustered inside one task.
+* A group of at most ``TASK_VALUES`` numbers is clustered inside one task, which measures it a share at a time.
 * A larger group is never gathered. Its points are packed into blocks and cached where they were
   read. Each iteration joins the centres onto the blocks and shuffles one row of totals per task and
   group. All large groups share these passes, and their centres are checkpointed in between.
@@ -16,13 +16,15 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flowprofile.functions.arrow import merge_partials, rebatch, result_schema, split_groups, to_matrix
+from flowprofile.functions.arrow import merge_partials, result_schema, split_groups, to_matrix, use_small_batches
 from flowprofile.functions.draws import SEED
 from flowprofile.functions.lloyd import CANDIDATES, Lloyd, State, Totals, measured_profiles
 from flowprofile.operators.features import FeatureSpace
@@ -79,14 +81,14 @@ def fit_profiles(
     small = for_each_k(large.join(points, "left_anti") if large else points)
     schema, arrow_schema = result_schema(small, model_keys, f"profiles array<{MEASURED_PROFILE}>")
 
-    def cluster(rows: pa.Table) -> pa.Table:
-        if rows.num_rows < min_rows:
-            return arrow_schema.empty_table()
-        [group] = rows.slice(0, 1).to_pylist()
+    def cluster(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = next(batches)
+        [group] = first.slice(0, 1).to_pylist()
         # Adding up in the order of content makes even the rounding repeatable.
-        matrix = to_matrix(rows["point"], width)[np.argsort(rows["_order"].to_numpy())]
-        profiles = measured_profiles(*lloyd.run(matrix, State.from_row({"wanted": group["k"]}, width)))
-        return pa.Table.from_pylist([{**group, "profiles": profiles}], arrow_schema)
+        matrix = _gather_in_order(chain([first], batches), width)
+        if len(matrix) >= min_rows:
+            profiles = measured_profiles(*lloyd.run(matrix, State.from_row({"wanted": group["k"]}, width)))
+            yield pa.RecordBatch.from_pylist([{**group, "profiles": profiles}], arrow_schema)
 
     fitted = small.withColumn("_order", F.xxhash64("point")).groupBy(*model_keys).applyInArrow(cluster, schema)
     if large:
@@ -178,6 +180,19 @@ def _large_groups(points: DataFrame, space: FeatureSpace, keys: Sequence[str]) -
     return None if large.is_empty else large
 
 
+def _gather_in_order(batches: Iterator[pa.RecordBatch], width: int) -> np.ndarray:
+    """A group's points by ascending ``_order``. They are held only once: no batch is kept, and they move in place."""
+    values, orders = bytearray(), bytearray()
+    for batch in batches:
+        values += to_matrix(batch["point"], width).astype(float, copy=False).tobytes()
+        orders += batch["_order"].to_numpy().tobytes()
+    order = np.argsort(np.frombuffer(orders, np.int64))
+    matrix = np.frombuffer(values).reshape(len(order), width)
+    for feature in matrix.T:
+        feature[:] = feature[order]
+    return matrix
+
+
 def _refine(points: DataFrame, profiles: Profiles, strides: Sequence[int]) -> Iterator[Profiles]:
     """The measured profiles after each of these numbers of further iterations."""
     keys, points = profiles.keys, points.select(*profiles.keys, "point")
@@ -220,8 +235,10 @@ def _iterate_across_tasks(points: DataFrame, start: Lookup, keys: Sequence[str],
 
     The states may have the further key ``k``, whose values then share their group's blocks.
     """
-    active, settled = start.table, []
-    with cached(_pack(start.join(points, "left_semi"), start.keys, len(lloyd.weights))) as packed:
+    use_small_batches(points.sparkSession)
+    active, settled, width = start.table, [], len(lloyd.weights)
+    # Arrays of several megabytes can take far more heap than Spark counts for them, so the blocks stay on disk.
+    with cached(_pack(start.join(points, "left_semi"), start.keys, width), StorageLevel.DISK_ONLY) as packed:
         # An empty block each lets groups without any points take part.
         blocks = packed.union(start.table.select(*start.keys, F.lit(0), F.lit(b"")))
         while True:
@@ -237,18 +254,31 @@ def _pack(points: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
     schema, arrow_schema = result_schema(points, keys, "rows int, block binary")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rebatch(batches, _PACKING_BYTES):
-            matrix = to_matrix(batch["point"], width)
-            blocks = [
-                {**dict(zip(keys, key)), "rows": len(part), "block": matrix[part].tobytes()}
-                for key, rows in split_groups(batch, keys)
-                for part in np.split(rows, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
-            ]
-            yield pa.RecordBatch.from_pylist(blocks, arrow_schema)
+        for block in _fill_blocks(batches, keys, width):
+            yield pa.RecordBatch.from_pylist([block], arrow_schema)
 
     return points.mapInArrow(pack, schema)
 
 
+def _fill_blocks(batches: Iterator[pa.RecordBatch], keys: Sequence[str], width: int) -> Iterator[dict]:
+    """A block leaves as soon as it has ``BLOCK_ROWS``, and all unfinished ones once they hold ``_PACKING_BYTES``."""
+    unfinished = {}
+    for batch in batches:
+        matrix = to_matrix(batch["point"], width)
+        for key, rows in split_groups(batch, keys):
+            while len(rows):
+                block = unfinished.setdefault(key, {**dict(zip(keys, key)), "rows": 0, "block": bytearray()})
+                part, rows = np.split(rows, [BLOCK_ROWS - block["rows"]])
+                block["rows"] += len(part)
+                block["block"] += matrix[part].tobytes()
+                if block["rows"] == BLOCK_ROWS:
+                    yield unfinished.pop(key)
+        if sum(len(block["block"]) for block in unfinished.values()) >= _PACKING_BYTES:
+            yield from unfinished.values()
+            unfinished = {}
+    yield from unfinished.values()
+
+
 def _measure_blocks(blocks: DataFrame, keys: Sequence[str], lloyd: Lloyd) -> DataFrame:
     """From blocks joined with their group's state, one row of that state and ``Totals`` per task and group."""
     columns = ", ".join([_STATE, *(f"{name} array<double>" for name in Totals._fields)])
